@@ -225,14 +225,13 @@ def alert_lead_up(
         F.lit(1).alias("_point"),
         (F.col("alert_votes") > 0).cast("int").alias("_flagged"),
         F.col("voltage").isNotNull().cast("int").alias("_measured"),
-        F.col("voltage").alias("_addend"),
         "voltage",
     )
     totals = {
         "points": (F.sum, "_point"),
         "flagged_points": (F.sum, "_flagged"),
         "_voltages": (F.sum, "_measured"),
-        "_voltage_sum": (F.sum, "_addend"),
+        "_voltage_sum": (F.sum, "voltage"),
         "max_voltage": (F.max, "voltage"),
     }
     probes = from_both_sides(critical, is_alert=True)

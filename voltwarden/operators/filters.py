@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.functions.labels import SUBSTATIONS
-from voltwarden.functions.times import instant, is_usable_timestamp, utc_date
+from voltwarden.functions.times import instant, is_usable_timestamp, to_epoch, utc_date
 
 Closed = Literal["left", "both"]
 
@@ -17,17 +17,15 @@ def time_range(
 ) -> DataFrame:
     """The rows whose `event_time` lies from `start` up to `stop`, or without end.
 
-    `stop` itself is included only if `closed` is "both". Where the rows have an `event_date`,
-    it is tested too, so that other dates' folders are skipped.
+    `stop` itself is included only if `closed` is "both".
     """
     if closed not in ("left", "both"):
         raise ValueError(f"closed must be 'left' or 'both', not {closed!r}")
-    time, date = F.col("event_time"), F.col("event_date")
-    inside, on_date = time >= instant(start), date >= utc_date(instant(start))
+    time = F.col("event_time")
+    inside = time >= instant(start)
     if stop is not None:
         inside &= (time <= instant(stop)) if closed == "both" else (time < instant(stop))
-        on_date &= date <= utc_date(instant(stop))
-    return rows.where(inside & on_date if "event_date" in rows.columns else inside)
+    return _on_dates(rows, start, stop).where(inside)
 
 
 def trailing(
@@ -37,11 +35,21 @@ def trailing(
     return time_range(rows, as_of - duration, as_of, closed)
 
 
-def timestamp_range(baseline: DataFrame, start: datetime, stop: datetime | None = None) -> DataFrame:
+def timestamp_range(rows: DataFrame, start: datetime, stop: datetime | None = None) -> DataFrame:
     """The rows whose epoch-second `timestamp` is usable and in [start, stop], or without end."""
     seconds = F.col("timestamp")
-    rows = baseline.where(is_usable_timestamp(seconds) & (seconds >= instant(start).cast("double")))
-    return rows if stop is None else rows.where(seconds <= instant(stop).cast("double"))
+    inside = is_usable_timestamp(seconds) & (seconds >= to_epoch(instant(start)))
+    if stop is not None:
+        inside &= seconds <= to_epoch(instant(stop))
+    return _on_dates(rows, start, stop).where(inside)
+
+
+def _on_dates(rows: DataFrame, start: datetime, stop: datetime | None) -> DataFrame:
+    """Skip the folders of other dates, if the rows come from a table that has such folders."""
+    if "event_date" not in rows.columns:
+        return rows
+    rows = rows.where(F.col("event_date") >= utc_date(instant(start)))
+    return rows if stop is None else rows.where(F.col("event_date") <= utc_date(instant(stop)))
 
 
 def for_sensor(rows: DataFrame, sensor_id: str) -> DataFrame:

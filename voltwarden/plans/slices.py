@@ -110,29 +110,29 @@ class Slices:
     ) -> DataFrame:
         """Add running aggregates over all earlier rows of the key.
 
-        `totals` maps each new column to an aggregate and the column that it reads, one column
-        for each. The aggregate must give the same result when applied to its own partial results,
-        as `F.sum`, `F.min` and `F.max` do.
+        `totals` maps each new column to an aggregate and the column that it reads. The aggregate
+        must give the same result when applied to its own partial results, as `F.sum`, `F.min` and
+        `F.max` do.
         """
-        frame = (Window.unboundedPreceding, 0 if include_current else -1)
 
-        def over(window: WindowSpec) -> dict[str, Column]:
-            so_far = window.rowsBetween(*frame)
-            return {name: total(source).over(so_far) for name, (total, source) in totals.items()}
+        def over(window: WindowSpec, with_current: bool) -> dict[str, Column]:
+            so_far = window.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
+            return {name: total(name).over(so_far) for name, (total, _) in totals.items()}
 
+        rows = rows.withColumns({name: F.col(source) for name, (_, source) in totals.items()})
         if not self.cuts:
-            return rows.withColumns(over(Window.partitionBy(*self.key).orderBy(*self.order)))
+            in_key = Window.partitionBy(*self.key).orderBy(*self.order)
+            return rows.withColumns(over(in_key, include_current))
 
         sliced = self._with_slice(rows)
-        earlier = Window.partitionBy(*self.key).orderBy(_SLICE).rowsBetween(frame[0], -1)
         handed = (
             sliced.where(self._is_cut())
             .groupBy(*self.key, _SLICE)
-            .agg(*(total(source).alias(source) for total, source in totals.values()))
-            .withColumns({source: total(source).over(earlier) for total, source in totals.values()})
+            .agg(*(total(name).alias(name) for name, (total, _) in totals.items()))
+            .withColumns(over(Window.partitionBy(*self.key).orderBy(_SLICE), with_current=False))
         )
         in_slice = Window.partitionBy(*self.key, _SLICE).orderBy(F.desc(_HANDED_OVER), *self.order)
-        return _with_hand_over(sliced, handed, over(in_slice))
+        return _with_hand_over(sliced, handed, over(in_slice, include_current))
 
     def _is_cut(self) -> Column:
         return _key_hash(self.key).isin(sorted({cut["_key"] for cut in self.cuts}))

@@ -21,9 +21,14 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan Parquet under a declared schema, which spares the job that would infer it."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table under its declared schema, which spares the job that would infer it."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan one of a data folder's input tables."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -142,7 +142,10 @@ class UpsertTable(AppendTable):
         )
 
     def _resolve(self, writes: DataFrame) -> DataFrame:
-        return last_per_key(writes, self.key, self.version).select(*writes.columns)
+        # As part of the key, time and date can be filtered on before the versions are compared.
+        dating = (self.dated_by, "event_date") if self.dated_by else ()
+        key = list(dict.fromkeys([*self.key, *dating]))
+        return last_per_key(writes, key, self.version).select(*writes.columns)
 
 
 class SnapshotTable:
