@@ -150,6 +150,10 @@ def write_awkward_tables(folder: Path, models_from: str) -> None:
     """Write all input tables, in no particular row order, and copy the models beside them."""
     make = _Maker()
     baseline = [make.baseline_row(2 * number) for number in range(900)]
+    frozen = {"sensor_id": "FROZEN", "voltage": 230.0, "frequency": 50.0, "status": "NORMAL"}
+    for step, current in enumerate([15.0] * 40 + [15.1] * 9 + [15.0] * 10):
+        place = {"seq": 2 * step + 1, "timestamp": 1e9 + step}
+        baseline.append({**frozen, **place, "current": current})
     alerts = [make.alert() for _ in range(400)]
     tables = {
         "baseline_readings": baseline + baseline[:40] + [baseline[1]] * 400,
@@ -168,9 +172,8 @@ def write_awkward_tables(folder: Path, models_from: str) -> None:
         "has_manual_correlation": pa.int32(),
     }
     for name, rows in tables.items():
-        make.random.shuffle(rows)
-        table = pa.Table.from_pylist(rows)
-        schema = pa.schema((field.name, types.get(field.name, field.type)) for field in table.schema)
+        table = pa.Table.from_pylist(rows).take(make.random.sample(range(len(rows)), len(rows)))
+        schema = pa.schema((f.name, types.get(f.name, f.type)) for f in table.schema)
         pq.write_table(table.cast(schema), folder / f"{name}.parquet")
     for model in Path(models_from).glob("model_*.parquet"):
         shutil.copyfile(model, folder / model.name)

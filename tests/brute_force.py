@@ -110,7 +110,10 @@ class StoredModels:
 
     def decision(self, row: dict) -> float:
         z = self.z(row)
-        terms = (m["alpha"] * math.exp(-0.1 * math.dist(z, m["vector"]) ** 2) for m in self.landmarks)
+        terms = (
+            landmark["alpha"] * math.exp(-0.1 * math.dist(z, landmark["vector"]) ** 2)
+            for landmark in self.landmarks
+        )
         return sum(terms) - self.offset
 
     def error(self, window: list[dict]) -> float:

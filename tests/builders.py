@@ -62,7 +62,11 @@ def gaussian_baseline(spark: SparkSession, count: int, sensors: int = 3) -> Data
 
 
 def deliver(
-    spark: SparkSession, feed: Path, number: int, rows: list[tuple], schema: str = schemas.RAW_MESSAGE
+    spark: SparkSession,
+    feed: Path,
+    number: int,
+    rows: list[tuple],
+    schema: str = schemas.RAW_MESSAGE,
 ) -> Path:
     """Put one delivery into a folder feed, and return its file."""
     table: pa.Table = few_rows(spark, rows, schema).toArrow()

@@ -35,7 +35,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) ->
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The results have the same columns, types and rows."""
     found, wanted = (
-        result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected)
+        result.toArrow() if isinstance(result, DataFrame) else result
+        for result in (actual, expected)
     )
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_same_rows(found, rows_of(wanted))

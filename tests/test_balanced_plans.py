@@ -41,11 +41,14 @@ def test_looking_back_across_slices(skewed, finely_sliced, key, among, descendin
     assert_same_table(slices.look_back(skewed, 12, lags, among=among, descending=descending), plain)
 
 
-@pytest.mark.parametrize(("key", "include_current"), [(["key"], True), (["key"], False), ([], True)])
+@pytest.mark.parametrize(
+    ("key", "include_current"), [(["key"], True), (["key"], False), ([], True)]
+)
 def test_running_totals_across_slices(skewed, finely_sliced, key, include_current):
     frame = (Window.unboundedPreceding, 0 if include_current else -1)
     window = Window.partitionBy(*key).orderBy("time", "seq").rowsBetween(*frame)
-    plain = skewed.withColumns({"sum": F.sum("value").over(window), "top": F.max("seq").over(window)})
+    plain = skewed.withColumn("sum", F.sum("value").over(window))
+    plain = plain.withColumn("top", F.max("seq").over(window))
     totals = {"sum": (F.sum, "value"), "top": (F.max, "seq")}
     slices = Slices.plan(skewed, key, ["time", "seq"])
     assert_same_table(slices.running(skewed, totals, include_current=include_current), plain)
@@ -122,7 +125,8 @@ def test_text_at_rank(spark, monkeypatch, rank):
 
 
 def test_percentile_per_key(skewed, finely_sliced):
-    rows = skewed.dropna(subset="value").withColumn("n", F.count("*").over(Window.partitionBy("key")))
+    count = F.count("*").over(Window.partitionBy("key"))
+    rows = skewed.dropna(subset="value").withColumn("n", count)
     expected = rows.groupBy("key").agg(F.percentile("value", 0.83))
     assert_same_rows(ranks.percentile_per_key(rows, ["key"], "value", 0.83, "n"), rows_of(expected))
 

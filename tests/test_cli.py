@@ -47,4 +47,5 @@ def test_a_query_is_stored_for_the_given_moment(spark, small_dir, tmp_path):
     arguments = ["query", "current_severity", f"--data={small_dir}"]
     assert main([*arguments, f"--to={tmp_path}/now"]) == 0
     assert main([*arguments, f"--to={tmp_path}/before", "--as-of=2020-01-01"]) == 0
-    assert pq.read_table(tmp_path / "now").num_rows > 0 == pq.read_table(tmp_path / "before").num_rows
+    assert pq.read_table(tmp_path / "now").num_rows > 0
+    assert pq.read_table(tmp_path / "before").num_rows == 0

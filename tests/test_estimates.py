@@ -14,7 +14,7 @@ from voltwarden.queries.common import WITH_BASELINE
 def test_sensor_ranges_lie_within_two_thousandths_in_rank(spark, medium_dir):
     sql = f"""WITH {WITH_BASELINE} SELECT sensor_id, feature, list(x ORDER BY x)
         FROM baseline UNPIVOT (x FOR feature IN (voltage, frequency, current)) GROUP BY ALL"""
-    exact = {(sensor, feature): values for sensor, feature, values in rows_of(run_sql(sql, medium_dir))}
+    exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, medium_dir))}
     estimates = rows_of(reports.approx_sensor_ranges(spark, medium_dir))
     assert sorted(row[:2] for row in estimates) == sorted(exact)
     for sensor, feature, count, *quantiles in estimates:
@@ -31,7 +31,8 @@ def test_few_sensors_are_counted_exactly_even_with_an_empty_id(spark, awkward_di
             count(DISTINCT sensor_id) AS reporting_sensors,
             count(DISTINCT sensor_id) FILTER (severity <> 'NORMAL') AS alerting_sensors
         FROM metric_points WHERE sensor_id IS NOT NULL GROUP BY ALL"""
-    assert_same_table(reports.approx_reporting_sensors(spark, awkward_dir), run_sql(sql, awkward_dir))
+    estimated = reports.approx_reporting_sensors(spark, awkward_dir)
+    assert_same_table(estimated, run_sql(sql, awkward_dir))
 
 
 def test_many_sensors_are_counted_within_five_percent(spark):

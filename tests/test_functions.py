@@ -38,7 +38,8 @@ def test_epoch_units_round_down(spark, x, unit, expected):
 
 
 def test_iso_text_becomes_epoch_milliseconds(spark, x):
-    texts = ["1970-01-01T00:00:01.5", "1970-01-01T01:00:02+01:00", "1970-01-01T00:00:03Z", "?", None]
+    texts = [f"1970-01-01T{time}" for time in ("00:00:01.5", "01:00:02+01:00", "00:00:03Z")]
+    texts += ["?", None]
     assert evaluate(spark, times.iso_to_epoch_ms(x), "STRING", texts) == [1500, 2000, 3000, 0, 0]
 
 
@@ -67,7 +68,8 @@ def test_bad_time_parameters_are_refused(x):
 
 
 def test_rounding_takes_decimal_halves_away_from_zero(spark, x):
-    rounded = evaluate(spark, numbers.round_metric(x), "DOUBLE", [1.005, -1.005, 1e300, *NOT_FINITE])
+    values = [1.005, -1.005, 1e300, *NOT_FINITE]
+    rounded = evaluate(spark, numbers.round_metric(x), "DOUBLE", values)
     assert rounded == [1.01, -1.01, 1e300, None, None, None, None]
     texts = evaluate(spark, numbers.format_metric(x, 1, "V"), "DOUBLE", [0.15, -1234.25, math.nan])
     assert texts == ["0.2V", "-1234.3V", None]
@@ -90,7 +92,8 @@ def test_plain_decimals_are_the_shortest_that_read_back(spark, x):
 
 
 def test_two_votes_are_critical_and_one_is_a_warning(spark):
-    flags = few_rows(spark, list(product([False, True], repeat=3)), "a BOOLEAN, b BOOLEAN, c BOOLEAN")
+    combinations = list(product([False, True], repeat=3))
+    flags = few_rows(spark, combinations, "a BOOLEAN, b BOOLEAN, c BOOLEAN")
     votes = labels.count_votes("abc")
     assert sorted(rows_of(flags.select(votes, labels.severity(votes)))) == [
         (0, "NORMAL"),

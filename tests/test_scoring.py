@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from tests import brute_force
 from tests.builders import readings
 from tests.compare import assert_same_rows, assert_same_table, rows_of
+from voltwarden.functions.times import MINUTE, micros
 from voltwarden.models.forest import Forest, score_isolation_forest
 from voltwarden.models.lstm import Autoencoder, LstmSettings, score_lstm
 from voltwarden.models.scaler import Scaler
@@ -102,16 +104,39 @@ def test_verdicts_on_an_archive(spark, awkward_dir, finely_sliced, judged_messag
 
 
 def test_detector_quality(spark, awkward_dir, judged_messages):
-    rules = {"iforest": (0, 1), "svm": (1, 1), "lstm": (2, 1), "any_vote": (3, 1), "critical": (3, 2)}
+    flags = {"iforest": (0, 1), "svm": (1, 1), "lstm": (2, 1)}
+    rules = {**flags, "any_vote": (3, 1), "critical": (3, 2)}
     expected = []
     for name, (place, least) in rules.items():
         pairs = [(verdict[place] >= least, row["status"]) for row, verdict in judged_messages]
-        counts = [pairs.count((flag, status)) for flag in (True, False) for status in ("FAULT", "NORMAL")]
+        counts = list(map(pairs.count, product([True, False], ["FAULT", "NORMAL"])))
         hits, false_alarms, misses, _ = counts
         expected.append((name, *counts, hits / (hits + false_alarms), hits / (hits + misses)))
     assert_same_rows(scoring.detector_quality(spark, awkward_dir), expected)
 
 
+def test_fault_episodes(spark, awkward_dir, judged_messages):
+    faults = [
+        (row["sensor_id"], row["event_time"], verdict)
+        for row, verdict in judged_messages
+        if row["status"] == "FAULT"
+    ]
+    episodes = []
+    for sensor, time, verdict in sorted(faults):
+        last = episodes[-1][-1] if episodes else None
+        if last is None or last[0] != sensor or time - last[1] > MINUTE:
+            episodes.append([])
+        episodes[-1].append((sensor, time, verdict))
+    expected = []
+    for episode in episodes:
+        sensor, start, _ = episode[0]
+        delays = [micros(time - start) for _, time, verdict in episode if verdict[3]]
+        worst = max(verdict[3:] for *_, verdict in episode)[1]
+        delay = min(delays, default=None)
+        expected.append((sensor, start, episode[-1][1], len(episode), worst, delay))
+    assert_same_rows(scoring.fault_episodes(spark, awkward_dir), expected)
+
+
 def test_threshold_sweep(spark, awkward_dir, finely_sliced, scored_windows):
     faulty, clean = [], []
     for window, error in scored_windows:
@@ -124,7 +149,7 @@ def test_threshold_sweep(spark, awkward_dir, finely_sliced, scored_windows):
     assert_same_rows(scoring.lstm_threshold_sweep(spark, awkward_dir), expected)
 
 
-def test_estimated_cutoffs_lie_within_a_thousandth_in_rank(spark, awkward_dir, models, scored_windows):
+def test_cutoffs_lie_within_a_thousandth_in_rank(spark, awkward_dir, models, scored_windows):
     rows = brute_force.baseline_rows(awkward_dir)
     values = {
         "iforest": sorted(map(models.score, rows)),
@@ -159,4 +184,5 @@ def test_rescoring_replaces_verdicts_once(spark, awkward_dir, models, tmp_path):
     assert_same_table(scoring.rescore_metric_history(spark, awkward_dir, str(tmp_path)), first)
     assert sorted(tmp_path.rglob("*")) == files
     alerts = stores.alert_table(spark, f"{tmp_path}/alerts").read().select("seq", "severity")
-    assert_same_rows(alerts, [(seq, verdict[-1]) for seq, verdict in verdicts.items() if verdict[3]])
+    raised = [(seq, verdict[-1]) for seq, verdict in verdicts.items() if verdict[3]]
+    assert_same_rows(alerts, raised)

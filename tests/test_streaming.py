@@ -83,7 +83,8 @@ def test_a_running_collector_reports_its_batches_and_quarantines(spark, feed, tm
             job.processAllAvailable()
     finally:
         job.stop()
-    assert [line for line in caplog.messages if "batch" in line] == ["collector: batch 0 has 2 rows"]
+    reports = [line for line in caplog.messages if "batch" in line]
+    assert reports == ["collector: batch 0 has 2 rows"]
     assert stored_seqs(spark, tmp_path / "baseline") == [1]
     quarantined = stores.quarantine_table(spark, f"{tmp_path}/quarantine").read()
     assert rows_of(quarantined) == [(2, at(2), "link up", "unreadable")]

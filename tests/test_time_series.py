@@ -10,7 +10,16 @@ from tests.compare import assert_same_rows, rows_of
 from voltwarden import schemas
 from voltwarden.functions.times import DAY, MICROSECOND, MINUTE
 from voltwarden.jobs.dashboard import View
-from voltwarden.operators import alerts, buckets, buffers, filters, history, latest, notes, sequences
+from voltwarden.operators import (
+    alerts,
+    buckets,
+    buffers,
+    filters,
+    history,
+    latest,
+    notes,
+    sequences,
+)
 from voltwarden.operators.points import current_points, series_extent
 from voltwarden.sources.inputs import few_rows
 
@@ -34,7 +43,8 @@ def test_empty_buckets_repeat_the_one_before(view):
 
 def test_a_range_that_starts_inside_a_bucket_includes_that_bucket(spark):
     filled = buckets.fill_previous(buckets.bucket_last(points(spark)), at(90), at(181))
-    assert_same_rows(filled.select("bucket_start", "alert_votes"), zip(map(at, (60, 120, 180)), (0, 0, 1)))
+    expected = [(at(60), 0), (at(120), 0), (at(180), 1)]
+    assert_same_rows(filled.select("bucket_start", "alert_votes"), expected)
 
 
 def test_filling_an_absurd_number_of_buckets_is_refused(spark):

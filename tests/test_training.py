@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from voltwarden.jobs.trainer import TrainerSettings, run_trainer
 from voltwarden.jobs.tuning import SearchGrid
 from voltwarden.models import lstm, sensor_forests
+from voltwarden.models.forest import Forest
 from voltwarden.models.scaler import clipped_scaler_statistics, fit_scaler, standardize
 from voltwarden.models.training_set import NotEnoughDataError, draw_pool, row_count_gate
+from voltwarden.operators.ingest import valid_readings
 from voltwarden.queries import training
 from voltwarden.queries.common import SQL_FINITE
 
@@ -26,6 +29,10 @@ def training_rows(data_dir):
     return run_sql(f"FROM baseline_readings WHERE {SQL_FINITE}", data_dir).to_pylist()
 
 
+def end_of(window):
+    return window[-1]["event_time"], window[-1]["sensor_id"]
+
+
 def share_of_pairs_won(winners, losers):
     return (np.asarray(winners)[:, None] > np.asarray(losers)).mean()
 
@@ -110,7 +117,7 @@ def test_the_autoencoder(spark, small_dir, tmp_path, caplog):
     assert sum("validation error" in line for line in caplog.messages) == 10
 
     windows = brute_force.windows_by_time(brute_force.baseline_rows(small_dir)).values()
-    windows = sorted(windows, key=lambda window: (window[-1]["event_time"], window[-1]["sensor_id"]))
+    windows = sorted(windows, key=end_of)
     held = math.ceil(len(windows) / 10)
     assert result.held_out.tolist() == [False] * (len(windows) - held) + [True] * held
 
@@ -136,7 +143,7 @@ def test_refreshing_reports_the_errors_of_the_old_and_new_weights(
     monkeypatch.setattr(lstm, "MIN_SHARD_WINDOWS", 500)
     report = rows_of(training.refresh_lstm_autoencoder(spark, small_dir, 3, str(tmp_path)))
     windows = brute_force.windows_by_time(brute_force.baseline_rows(small_dir)).values()
-    windows = sorted(windows, key=lambda window: (window[-1]["event_time"], window[-1]["sensor_id"]))
+    windows = sorted(windows, key=end_of)
     held = math.ceil(len(windows) / 10)
 
     def mean_errors(folder):
@@ -161,14 +168,40 @@ def test_sensor_forests(spark, medium_dir, tmp_path, finely_sliced, monkeypatch)
     assert set(forests["sensor_id"].to_pylist()) == {None, *result.sensor_id[result.own_model]}
     z = np.array([[rows[seq][name] for name in brute_force.FEATURES] for seq in result.seq])
     for number, sensor in enumerate(forests["sensor_id"].to_pylist()):
-        scores = sensor_forests.Forest.from_grown(forests.slice(number)).score(z)
+        scores = Forest.from_grown(forests.slice(number)).score(z)
         judged = ~result.own_model if sensor is None else result.sensor_id == sensor
         cutoff = np.percentile(scores if sensor is None else scores[judged], 99)
         assert np.array_equal(result.score[judged], scores[judged])
         assert forests["cutoff"][number].as_py() == pytest.approx(cutoff, rel=1e-12)
         assert set(result.cutoff[judged]) == {forests["cutoff"][number].as_py()}
     status = result.seq.map(lambda seq: rows[seq]["status"])
-    assert share_of_pairs_won(result.score[status == "FAULT"], result.score[status == "NORMAL"]) >= 0.9
+    faulty, healthy = result.score[status == "FAULT"], result.score[status == "NORMAL"]
+    assert share_of_pairs_won(faulty, healthy) >= 0.9
+
+
+def test_stored_sensor_forests_judge_new_readings(spark, medium_dir, tmp_path):
+    result = training.score_sensor_forests(spark, medium_dir, f"{tmp_path}/forests")
+    forests = pq.read_table(tmp_path / "forests")
+    owners = forests["sensor_id"].to_pylist()
+    expected = []
+    for sensor, rows in pd.DataFrame(brute_force.live_rows(medium_dir)).groupby("sensor_id"):
+        stored = forests.slice(owners.index(sensor if sensor in owners else None))
+        scores = Forest.from_grown(stored).score(rows[list(brute_force.FEATURES)].to_numpy())
+        cutoff = stored["cutoff"][0].as_py()
+        expected += [
+            (seq, sensor, sensor in owners, score, cutoff, score > cutoff)
+            for seq, score in zip(rows.seq, scores.tolist())
+        ]
+    assert_same_rows(result, expected)
+
+
+def test_the_threshold_can_be_set_from_held_out_windows(spark):
+    baseline = valid_readings(gaussian_baseline(spark, 1027))
+    settings = lstm.LstmSettings(epochs=1, flagged_share=0.05)
+    data, scaler = lstm.prepare_windows(baseline), fit_scaler(baseline)
+    model, _ = lstm.fit_lstm_autoencoder(data, scaler, settings)
+    flagged = lstm.score_lstm(data.windows.where("held_out"), model, scaler).where("anomaly_lstm")
+    assert (data.validation, flagged.count()) == (100, 5)
 
 
 def test_the_whole_bundle(spark, small_dir, tmp_path):

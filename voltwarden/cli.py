@@ -150,7 +150,8 @@ def query(spark: SparkSession, given: Arguments) -> None:
 def _feed(given: Arguments) -> Feed:
     start = {"starting_offsets": given.starting_offsets} if given.starting_offsets else {}
     if given.kafka:
-        return KafkaFeed(given.kafka, given.topic, max_messages_per_batch=given.batch_limit, **start)
+        limit = given.batch_limit
+        return KafkaFeed(given.kafka, given.topic, max_messages_per_batch=limit, **start)
     return FolderFeed(given.folder, max_files_per_batch=given.batch_limit, **start)
 
 
@@ -215,7 +216,7 @@ def _parser() -> Parser:
             "--if-grown", type=float, metavar="SHARE", help="only if the baseline grew this much"
         )
     for command in (analyzing, both):
-        command.add_argument("--notes", metavar="PATH", help="attach operator notes from this table")
+        command.add_argument("--notes", metavar="PATH", help="attach this table's operator notes")
         command.add_argument("--follow-models", action="store_true", help="switch to new versions")
     for command in (refreshing, querying):
         command.add_argument("--as-of", type=_moment, help="ISO time; UTC unless it has a zone")

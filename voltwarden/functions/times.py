@@ -63,7 +63,8 @@ def to_epoch(time: Column, unit: str = "s") -> Column:
 def iso_to_epoch_ms(text: Column) -> Column:
     """ISO-8601 text as epoch milliseconds, or 0 if it is unreadable. No zone means UTC."""
     zoned = F.try_to_timestamp(text)
-    zoneless = F.try_to_timestamp(F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z")))
+    wall_clock = text.try_cast("timestamp_ntz").cast("string")
+    zoneless = F.try_to_timestamp(F.concat(wall_clock, F.lit("Z")))
     has_zone = text.rlike(r":[\d.]+\s*(Z|[+-][\d:]+)\s*$")
     return F.coalesce(F.unix_millis(F.when(has_zone, zoned).otherwise(zoneless)), F.lit(0))
 

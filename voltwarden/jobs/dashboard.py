@@ -14,7 +14,7 @@ from voltwarden.operators import buckets, latest
 from voltwarden.operators.filters import trailing
 from voltwarden.operators.points import current_points
 from voltwarden.plans.parallelism import run_together
-from voltwarden.plans.reuse import cached
+from voltwarden.plans.reuse import computed
 from voltwarden.sources import files
 from voltwarden.sources.tables import SNAPSHOTS_KEPT
 
@@ -83,8 +83,8 @@ class Dashboard:
         """Compute and publish every panel. The points and the baseline are scanned only once."""
         in_range = current_points(trailing(metric_points, span, as_of, "both"))
         with (
-            cached(in_range) as points,
-            cached(buckets.baseline_trend(baseline, as_of - BASELINE_SPAN, as_of)) as trend,
+            computed(in_range) as points,
+            computed(buckets.baseline_trend(baseline, as_of - BASELINE_SPAN, as_of)) as trend,
             self._refreshes.publishing() as folder,
         ):
             view = View(points, as_of, span, every)
@@ -99,11 +99,11 @@ class Dashboard:
                 "baseline_trend": trend,
                 "baseline_trend_summary": buckets.series_summary(trend),
             }
-            writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in panels.items())
+            writes = (partial(panels[name].write.parquet, f"{folder}/{name}") for name in panels)
             run_together(self.spark, *writes)
             contents = {name: rows.schema.toNullable().toDDL() for name, rows in panels.items()}
             files.write_json(
-                self.spark, f"{folder}/refresh.json", {"as_of": as_of.isoformat(), "panels": contents}
+                self.spark, f"{folder}/refresh.json", {"as_of": str(as_of), "panels": contents}
             )
 
     def panels(self) -> dict[str, DataFrame]:

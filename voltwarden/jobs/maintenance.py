@@ -25,7 +25,9 @@ def quarantine_messages(quarantine: AppendTable, raw: DataFrame) -> None:
     quarantine.write(_not_yet_in(quarantine.read(), rejected(screen_readings(raw))))
 
 
-def fill_outbox(outbox: AppendTable, requests: DataFrame, topic: str = alert_views.PUSH_TOPIC) -> None:
+def fill_outbox(
+    outbox: AppendTable, requests: DataFrame, topic: str = alert_views.PUSH_TOPIC
+) -> None:
     """Add a push message for each request that has none yet. Nothing is sent."""
     outbox.write(alert_views.notification_outbox(_not_yet_in(outbox.read(), requests), topic=topic))
 

@@ -175,7 +175,8 @@ def grow_forest(training: TrainingSet, settings: ForestSettings = ForestSettings
 
 def calibrate_forest(forest: Forest, training: TrainingSet, shares: list[float]) -> list[Forest]:
     """The forest with the exact cut-off for each share of training rows to flag."""
-    scores = training.vectors().select(score_column(forest.score, F.col("z")).alias("score"), "copies")
+    score = score_column(forest.score, F.col("z")).alias("score")
+    scores = training.vectors().select(score, "copies")
     with cached(scores):
         cutoffs = [
             percentile(scores, "score", 1 - share, training.count, weight="copies", bounds=(0, 1))

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -29,7 +30,7 @@ from voltwarden.models.network import (
 from voltwarden.models.scaler import Scaler
 from voltwarden.models.training_set import SEED, NotEnoughDataError
 from voltwarden.operators.sequences import WINDOW_SIZE, sliding_sequences
-from voltwarden.plans.ranks import number_at_rank, text_at_rank
+from voltwarden.plans.ranks import number_at_rank, percentile, text_at_rank
 from voltwarden.plans.reuse import cached, materialize
 from voltwarden.schemas import MEASUREMENTS, POINT_KEY
 
@@ -44,11 +45,16 @@ SHARD_MULTIPLE = 8
 
 @dataclass(frozen=True)
 class LstmSettings:
-    """How an autoencoder is shaped and trained. `validation` is the share that is held out."""
+    """How an autoencoder is shaped and trained. `validation` is the share that is held out.
+
+    A fixed `threshold` suits only some scalers: pure noise has an error of 0.8. With
+    `flagged_share`, the threshold is instead the error that this share of held-out windows exceed.
+    """
 
     window: int = WINDOW_SIZE
     hidden: int = 32
     threshold: float = 0.75
+    flagged_share: float | None = None
     epochs: int = 10
     batch_size: int = 32
     learning_rate: float = 0.001
@@ -97,17 +103,20 @@ class Autoencoder:
             ]
         )
 
+    def errors(self, sequences: np.ndarray, scaler: Scaler) -> np.ndarray:
+        """Each window's mean absolute reconstruction error, in standardised units."""
+        return errors(self.weights, self.hidden, scaler.windows(sequences))
+
     def error(self, sequence: Column, scaler: Scaler) -> Column:
-        """A window's mean absolute reconstruction error, in standardised units."""
-        return score_column(
-            lambda sequences: errors(self.weights, self.hidden, scaler.windows(sequences)), sequence
-        )
+        """`errors` for a column of windows."""
+        return score_column(partial(self.errors, scaler=scaler), sequence)
 
 
 def score_lstm(windows: DataFrame, model: Autoencoder | None, scaler: Scaler) -> DataFrame:
     """Add `error` and `anomaly_lstm`. Without a model or a window they are null and false."""
     if model is None:
-        return windows.withColumns({"error": F.lit(None).cast("double"), "anomaly_lstm": F.lit(False)})
+        unscored = {"error": F.lit(None).cast("double"), "anomaly_lstm": F.lit(False)}
+        return windows.withColumns(unscored)
     scored = windows.withColumn("error", model.error(F.col("sequence"), scaler))
     return scored.withColumn("anomaly_lstm", exceeds(F.col("error"), model.threshold))
 
@@ -135,7 +144,7 @@ def prepare_windows(
 
     The latest are the last share `validation`, rounded up, by final time and then by sensor.
     """
-    sequences = sliding_sequences(readings.select(*POINT_KEY, "seq", *MEASUREMENTS), settings.window)
+    sequences = sliding_sequences(readings, settings.window)
     windows = materialize(sequences.select(*POINT_KEY, "sequence"), path)
     time = F.unix_micros("event_time")
     count, *bounds = windows.agg(F.count("*"), F.min(time), F.max(time)).first()
@@ -149,7 +158,8 @@ def prepare_windows(
     first = number_at_rank(windows.select(time.alias("time")), "time", training, bounds=bounds)
     held_out = time >= first.value
     if first.below < training:
-        sensor = text_at_rank(windows.where(time == first.value), "sensor_id", training - first.below)
+        tied = windows.where(time == first.value)
+        sensor = text_at_rank(tied, "sensor_id", training - first.below)
         held_out &= (time > first.value) | (F.col("sensor_id") >= sensor)
     return WindowSet(windows.withColumn("held_out", held_out), training, validation)
 
@@ -190,9 +200,19 @@ def fit_lstm_autoencoder(
             error_on_the_way = sums[2]
             if task.trains:
                 model = replace(model, weights=sums[3:])
+    if settings.flagged_share is not None:
+        model = replace(model, threshold=_threshold(model, data, scaler, settings.flagged_share))
     return model, history
 
 
+def _threshold(model: Autoencoder, data: WindowSet, scaler: Scaler, flagged_share: float) -> float:
+    if data.validation == 0:
+        raise ValueError("a threshold can only be set from held-out windows")
+    error = F.nanvl(model.error(F.col("sequence"), scaler), F.lit(0.0)).alias("error")
+    with cached(data.windows.where("held_out").select(error)) as held_out:
+        return percentile(held_out, "error", 1 - flagged_share, data.validation)
+
+
 def _sharded(data: WindowSet, seed: int) -> DataFrame:
     """One partition per shard, shuffled by a hash so that a lost one is rebuilt exactly."""
     waves = math.ceil(data.training / (SHARD_MULTIPLE * MAX_SHARD_WINDOWS))
@@ -232,28 +252,25 @@ class _EpochTask:
         if not received:
             return
         shard = pa.Table.from_batches(received)
-        windows = self.scaler.windows(to_matrix(shard["sequence"]))
-        held_out = shard["held_out"].to_numpy()
-        training = windows[~held_out]
-        weights, on_the_way = np.zeros(0), 0.0
-        if self.trains:
-            weights, on_the_way = descend(
-                self.model.weights,
-                self.model.hidden,
-                self._shuffled(training),
-                self.settings.batch_size,
-                self.settings.learning_rate,
-            )
+        sequences, held_out = to_matrix(shard["sequence"]), shard["held_out"].to_numpy()
+        training = sequences[~held_out]
+        weights, on_the_way = self._train(training) if self.trains else (np.zeros(0), 0.0)
         shares = [
             self._error_sum(training) / self.training_total if self.remeasures else 0.0,
-            self._error_sum(windows[held_out]) / max(self.validation_total, 1),
+            self._error_sum(sequences[held_out]) / max(self.validation_total, 1),
             on_the_way / self.training_total,
         ]
         weighted = weights.astype(np.float64) * (len(training) / self.training_total)
         yield vector_batch(np.concatenate([shares, weighted]))
 
-    def _error_sum(self, windows: np.ndarray) -> float:
-        return errors(self.model.weights, self.model.hidden, windows).sum() if len(windows) else 0.0
+    def _train(self, sequences: np.ndarray) -> tuple[np.ndarray, float]:
+        model, settings = self.model, self.settings
+        shuffled = np.random.default_rng([settings.seed, self.epoch]).permutation(sequences)
+        # Training magnifies the smallest change of its input, and reruns have to agree.
+        windows = self.scaler.rounded().windows(shuffled)
+        return descend(
+            model.weights, model.hidden, windows, settings.batch_size, settings.learning_rate
+        )
 
-    def _shuffled(self, windows: np.ndarray) -> np.ndarray:
-        return np.random.default_rng([self.settings.seed, self.epoch]).permutation(windows)
+    def _error_sum(self, sequences: np.ndarray) -> float:
+        return self.model.errors(sequences, self.scaler).sum() if len(sequences) else 0.0

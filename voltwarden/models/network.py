@@ -80,61 +80,64 @@ def _matrices(flat: np.ndarray, features: int, hidden: int) -> list[np.ndarray]:
     return [part.reshape(count, -1) for part, count in zip(np.split(flat, ends), rows)]
 
 
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + 64, np.uint8)
+    start = -memory.ctypes.data % 64
+    return memory[start : start + size].view(dtype).reshape(shape)
+
+
 class _Layer:
     """One LSTM layer and its working memory."""
 
     def __init__(self, matrix: np.ndarray, steps: int, width: int) -> None:
-        self.matrix, self.hidden = matrix, len(matrix) // 4
-        self.seen = np.zeros((steps + 1, matrix.shape[1], width), matrix.dtype)
+        hidden = len(matrix) // 4
+        self.matrix, self.hidden = matrix, hidden
+        self.seen = _aligned_zeros((steps + 1, matrix.shape[1], width), matrix.dtype)
         self.seen[:, -1] = 1
-        self.inputs, self.outputs = self.seen[:-1, self.hidden : -1], self.seen[1:, : self.hidden]
-        # Per step: 1 / sigmoid of the three gates, the candidate, and the cell before the step.
-        self.state = np.zeros((steps + 1, 5, self.hidden, width), matrix.dtype)
-        # Per step: what the input gate admits and what the forget gate keeps.
-        self.terms = np.zeros((steps, 2, self.hidden, width), matrix.dtype)
-        self.slopes = np.zeros((steps, 6, self.hidden, width), matrix.dtype)
+        self.inputs, self.outputs = self.seen[:-1, hidden:-1], self.seen[1:, :hidden]
+        # Per step: the four gates, and what the three sigmoid ones let through.
+        self.gates, self.passed = _aligned_zeros((2, steps, 4, hidden, width), matrix.dtype)
+        self._ones, self._zeros = np.ones_like(self.gates[0, :3]), np.zeros_like(self.gates[0, 0])
         self._steps = [
-            (seen, now[:4].reshape(-1, width), now[:3], now[0], now[1:3], now[3], now[3:], *rest)
-            for seen, now, *rest in zip(
-                self.seen, self.state, self.terms, self.state[1:, 4], self.outputs
-            )
+            (seen, gates.reshape(-1, width), gates[:3], *gates, passed[1], passed[2], output)
+            for seen, gates, passed, output in zip(self.seen, self.gates, self.passed, self.outputs)
         ]
 
     def forward(self) -> None:
         """Compute `outputs` from `inputs`."""
-        ones, zeros = np.ones_like(self.state[0, :3]), np.zeros_like(self.state[0, 0])
-        for seen, total, gates, emit, pair, candidate, offered, terms, cell, output in self._steps:
+        cell = self._zeros
+        for seen, total, sigmoids, emit, admit, forget, candidate, new, kept, output in self._steps:
             np.dot(self.matrix, seen, total)
-            np.add(np.exp(gates, gates), ones, gates)
-            np.maximum(candidate, zeros, out=candidate)
-            np.divide(offered, pair, terms)
+            np.add(np.exp(sigmoids, sigmoids), self._ones, sigmoids)
+            np.divide(self._ones, sigmoids, sigmoids)
+            np.maximum(candidate, self._zeros, out=candidate)
+            cell = np.multiply(admit, candidate, new) + np.multiply(forget, cell, kept)
             # A cell only ever adds non-negative terms, so the ReLU on its way out changes nothing.
-            np.divide(np.add(terms[0], terms[1], cell), emit, output)
+            np.multiply(emit, cell, output)
 
     def backward(self, d_outputs: np.ndarray, d_matrix: np.ndarray) -> np.ndarray:
         """Back-propagate through time. Fill `d_matrix`, and return the gradient of the gates."""
-        # Slots 1 to 4 become the gates' gradients. Slots 0 and 5 pass the gradient on to the cell
-        # from this step's output and from the next step's cell.
-        slopes = self.slopes
-        np.reciprocal(self.state[:-1, :3], slopes[:, 1:4])
-        slopes[:, 0], slopes[:, 5] = slopes[:, 1], slopes[:, 3]
-        np.multiply(slopes[:, 2], self.state[:-1, 3] > 0, slopes[:, 4])
-        slopes[:, 1:4] -= 1
-        slopes[:, 1] *= self.outputs
-        slopes[:, 2:4] *= self.terms
-        d_gates = slopes[:, 1:5].reshape(len(slopes), len(self.matrix), -1)
+        slopes = self.passed
+        slopes[:, 0] = self.outputs
+        slopes *= self.gates - 1
+        slopes[:, 3] = (self.gates[:, 3] > 0) * self.gates[:, 1]
+        d_gates = slopes.reshape(len(slopes), len(self.matrix), -1)
         recurrent = np.ascontiguousarray(self.matrix[:, : self.hidden].T)
-        d_output, d_kept = d_outputs[-1], 0
+        d_output, d_cell = d_outputs[-1], self._zeros.copy()
         for step in reversed(range(len(slopes))):
-            by_output, by_cell = slopes[step, :2], slopes[step, 2:]
-            by_output *= d_output
-            by_cell *= by_output[0] + d_kept
+            d_cell += d_output * self.gates[step, 0]
+            of_output, of_cell = slopes[step, 0], slopes[step, 1:]
+            of_output *= d_output
+            of_cell *= d_cell
             if step:
-                d_output, d_kept = np.dot(recurrent, d_gates[step]), by_cell[3]
-                d_output += d_outputs[step - 1]
-        d_matrix[:] = 0
-        for d_step, seen in zip(d_gates, self.seen):
-            d_matrix += np.dot(d_step, seen.T)
+                d_cell *= self.gates[step, 2]
+                d_output = np.dot(recurrent, d_gates[step]) + d_outputs[step - 1]
+        seen = np.ascontiguousarray(self.seen[:-1].swapaxes(1, 2))
+        np.dot(d_gates[0], seen[0], d_matrix)
+        for d_step, seen_then in zip(d_gates[1:], seen[1:]):
+            d_matrix += np.dot(d_step, seen_then)
         return d_gates
 
 

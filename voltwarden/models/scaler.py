@@ -48,6 +48,12 @@ class Scaler:
             }
         )
 
+    def rounded(self) -> Self:
+        """The scaler to a millionth of its scales. Further digits depend on the order of sums."""
+        decimals = [6 - math.floor(math.log10(scale)) for scale in self.scales]
+        means, scales = (tuple(map(round, xs, decimals)) for xs in (self.means, self.scales))
+        return type(self)(means, scales)
+
     def columns(self) -> dict[str, Column]:
         """Each measurement's standardised value."""
         return {
@@ -61,7 +67,8 @@ class Scaler:
 
     def windows(self, sequences: np.ndarray) -> np.ndarray:
         """Flat sequences of measurements as standardised (window, step, feature) values."""
-        return (sequences.reshape(len(sequences), -1, len(self.means)) - self.means) / self.scales
+        shape = (len(sequences), sequences.shape[1] // len(self.means), len(self.means))
+        return (sequences.reshape(shape) - self.means) / self.scales
 
 
 def standardize(readings: DataFrame, scaler: Scaler) -> DataFrame:
@@ -151,7 +158,7 @@ def _kept_moments(counts: DataFrame, clips: dict[str, _Clip]) -> list[Row]:
     """Per feature: the kept values' count, extremes, and first two moments about the centre."""
 
     def setting(name: str) -> Column:
-        cases = (F.when(F.col("feature") == key, getattr(clip, name)) for key, clip in clips.items())
+        cases = (F.when(F.col("feature") == key, getattr(clips[key], name)) for key in clips)
         return F.coalesce(*cases)
 
     value, copies = F.col("value"), F.col("copies")

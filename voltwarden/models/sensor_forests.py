@@ -5,10 +5,10 @@ split is drawn within a feature's own range, which makes a forest indifferent to
 work on the measurements as they are.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.functions.numbers import exceeds
@@ -44,74 +44,103 @@ def fit_sensor_forests(
     settings: ForestSettings = ForestSettings(),
 ) -> SensorForests:
     """Fit a forest for each sensor with `min_rows` valid readings, and one on all for the rest."""
-    spark = readings.sparkSession
     rows = materialize(without_replays(readings.select("seq", "sensor_id", *MEASUREMENTS)))
     total = rows.count()
     if total == 0:
         raise NotEnoughDataError("there are no valid readings")
-    vectors = rows.select("seq", "sensor_id", feature_vector().alias("z"), F.lit(1).alias("copies"))
-    counts = rows.groupBy("sensor_id").agg(F.count("*").alias("readings"))
-    large = materialize(counts.where(F.col("readings") >= min_rows))
-    sized = vectors.join(large, "sensor_id", "left")
-    has_own = F.col("readings").isNotNull()
-
-    own_pools = draw_pool(sized.where(has_own), settings.pool_rows / F.col("readings"), settings.seed)
-    shared_pool = draw_pool(vectors.drop("sensor_id"), settings.pool_rows / total, settings.seed)
-    pools = own_pools.unionByName(shared_pool, allowMissingColumns=True)
-    forests = materialize(grow_forests(pools.repartition(shuffle_tasks(spark), "sensor_id"), settings))
-
-    shared = Forest.from_grown(forests.where(F.col("sensor_id").isNull()).toArrow())
+    large = materialize(_counts(rows).where(F.col("readings") >= min_rows))
+    vectors = _vectors(rows).join(large, "sensor_id", "left")
+    forests = materialize(grow_forests(_pools(vectors, total, settings), settings))
+
+    # The shared forest's cut-off needs its score of every reading, not only of those it judges.
     scores = materialize(
-        _own_scores(sized.where(has_own), forests.join(large, "sensor_id"))
-        .unionByName(sized.where(~has_own).drop("copies"), allowMissingColumns=True)
-        .withColumn("shared_score", score_column(shared.score, F.col("z")))
+        _with_own_scores(vectors, forests.join(large, "sensor_id"))
+        .withColumn("shared_score", score_column(_shared_forest(forests).score, F.col("z")))
         .drop("z")
     )
-    kept = 1 - settings.contamination
+    kept, own_scores = 1 - settings.contamination, scores.where(_has_own_forest())
     shared_cutoff, own_cutoffs = run_together(
-        spark,
+        readings.sparkSession,
         lambda: percentile(scores, "shared_score", kept, total, bounds=(0, 1)),
         lambda: materialize(
-            percentile_per_key(scores.where(has_own), ["sensor_id"], "own_score", kept, "readings")
+            percentile_per_key(own_scores, ["sensor_id"], "own_score", kept, "readings")
         ),
     )
 
-    cutoff = F.coalesce("percentile", F.lit(shared_cutoff))
-    score = F.coalesce("own_score", "shared_score")
-    return SensorForests(
-        forests.join(own_cutoffs, "sensor_id", "left").select(
-            "sensor_id", cutoff.alias("cutoff"), "sample_size", "nodes"
-        ),
-        scores.join(own_cutoffs, "sensor_id", "left").select(
-            "seq",
-            "sensor_id",
-            has_own.alias("own_model"),
-            score.alias("score"),
-            cutoff.alias("cutoff"),
-            exceeds(score, cutoff).alias("anomaly_iforest"),
-        ),
-    )
+    def with_cutoff(per_sensor: DataFrame) -> DataFrame:
+        joined = per_sensor.join(own_cutoffs, "sensor_id", "left")
+        return joined.withColumnRenamed("percentile", "cutoff").fillna(shared_cutoff, "cutoff")
+
+    return SensorForests(with_cutoff(forests), _judged(with_cutoff(scores)))
+
+
+def score_with_sensor_forests(readings: DataFrame, forests: DataFrame) -> DataFrame:
+    """Judge a stored table of readings, each by its sensor's own forest or else the shared one."""
+    own = forests.join(_counts(readings), "sensor_id")
+    shared = _shared_forest(forests)
+    vectors = _vectors(readings).join(own.drop("sample_size", "nodes"), "sensor_id", "left")
+    shared_score = score_column(shared.score, F.when(~_has_own_forest(), F.col("z")))
+    scores = _with_own_scores(vectors, own).withColumn("shared_score", shared_score)
+    return _judged(scores.fillna(shared.cutoff, "cutoff"))
+
+
+def _counts(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("sensor_id").agg(F.count("*").alias("readings"))
+
+
+def _vectors(readings: DataFrame) -> DataFrame:
+    return readings.select("seq", "sensor_id", feature_vector().alias("z"))
+
 
+def _has_own_forest() -> Column:
+    """Only sensors that have their own forest are given their number of `readings`."""
+    return F.col("readings").isNotNull()
 
-def _own_scores(vectors: DataFrame, forests: DataFrame) -> DataFrame:
-    """Add `own_score`. Both sides carry the sensor's number of `readings`, which sets the salt."""
+
+def _pools(vectors: DataFrame, total: int, settings: ForestSettings) -> DataFrame:
+    single = vectors.withColumn("copies", F.lit(1))
+    own_share = settings.pool_rows / F.col("readings")
+    own = draw_pool(single.where(_has_own_forest()), own_share, settings.seed)
+    shared = draw_pool(single.drop("sensor_id"), settings.pool_rows / total, settings.seed)
+    pools = own.unionByName(shared, allowMissingColumns=True)
+    return pools.repartition(shuffle_tasks(vectors.sparkSession), "sensor_id")
+
+
+def _shared_forest(forests: DataFrame) -> Forest:
+    row = forests.where(F.col("sensor_id").isNull()).toArrow()
+    forest = Forest.from_grown(row)
+    has_cutoff = "cutoff" in forests.columns
+    return replace(forest, cutoff=row["cutoff"][0].as_py()) if has_cutoff else forest
+
+
+def _with_own_scores(vectors: DataFrame, forests: DataFrame) -> DataFrame:
+    """Add `own_score`. On both sides, a sensor's number of `readings` sets its number of salts."""
 
     def score(group: pa.Table, forest: pa.Table) -> pa.Table:
         scores = Forest.from_grown(forest).score(to_matrix(group["z"])) if group.num_rows else []
         return group.drop_columns("salt").append_column("own_score", pa.array(scores, pa.float64()))
 
-    tasks = shuffle_tasks(vectors.sparkSession)
     salts = F.ceil(F.col("readings") / GROUP_ROWS)
-    salted = vectors.select(
-        "sensor_id", F.pmod(F.xxhash64("seq"), salts).alias("salt"), "seq", "readings", "z"
-    )
-    copies = forests.select(
-        "sensor_id", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), "sample_size", "nodes"
-    )
+    salted = vectors.where(_has_own_forest()).withColumn("salt", F.pmod(F.xxhash64("seq"), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    copies = forests.select("sensor_id", every_salt, "sample_size", "nodes")
+    tasks = shuffle_tasks(vectors.sparkSession)
     left, right = (
         side.repartition(tasks, "sensor_id", "salt").groupBy("sensor_id", "salt")
         for side in (salted, copies)
     )
-    return left.cogroup(right).applyInArrow(
-        score, "sensor_id STRING, seq BIGINT, readings BIGINT, z ARRAY<DOUBLE>, own_score DOUBLE"
+    schema = vectors.schema.toNullable().add("own_score", "double")
+    scored = left.cogroup(right).applyInArrow(score, schema)
+    return scored.unionByName(vectors.where(~_has_own_forest()), allowMissingColumns=True)
+
+
+def _judged(scores: DataFrame) -> DataFrame:
+    score = F.coalesce("own_score", "shared_score")
+    return scores.select(
+        "seq",
+        "sensor_id",
+        _has_own_forest().alias("own_model"),
+        score.alias("score"),
+        "cutoff",
+        exceeds(score, F.col("cutoff")).alias("anomaly_iforest"),
     )

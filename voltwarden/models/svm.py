@@ -180,7 +180,8 @@ def _hinge_loss(
     loss = np.where(is_curved, width * slope**2, shortfall)
     curved = direction[is_curved]
     hessian = (curved.T * (row_weights[is_curved] / (2 * width))) @ curved
-    return np.concatenate([[row_weights @ loss], (row_weights * slope) @ direction, hessian.ravel()])
+    gradient = (row_weights * slope) @ direction
+    return np.concatenate([[row_weights @ loss], gradient, hessian.ravel()])
 
 
 def _minimise(

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.functions.labels import CRITICAL, NORMAL, severity_level, substation_token
 from voltwarden.functions.numbers import finite_or_null, round_metric
 from voltwarden.functions.payloads import PUSH_TITLE, push_body
 from voltwarden.functions.times import MINUTE, iso_time, micros, utc_date
-from voltwarden.operators.buckets import activity_spans
+from voltwarden.operators.buckets import activity_spans, by_burst
 from voltwarden.operators.filters import by_substation_tab
 from voltwarden.operators.points import current_points
 from voltwarden.plans.picks import top
@@ -104,7 +104,7 @@ def alert_tabs(alerts: DataFrame) -> DataFrame:
 def notification_outbox(
     requests: DataFrame, message_col: str = "message", topic: str = PUSH_TOPIC
 ) -> DataFrame:
-    """Add the `topic`, `title` and `body` of a push message about each row's sensor and severity."""
+    """Add the `topic`, `title` and `body` of a push message about a row's sensor and severity."""
     body = push_body(F.col("sensor_id"), F.col("severity"), F.col(message_col))
     return requests.withColumns({"topic": F.lit(topic), "title": F.lit(PUSH_TITLE), "body": body})
 
@@ -119,7 +119,7 @@ def _is_critical() -> Column:
 
 
 def distinct_alerts(alerts: DataFrame) -> DataFrame:
-    """One alert per sensor and instant. It is critical if any of its rows is, in any letter case."""
+    """One alert per sensor and instant, critical if any of its rows is, in any letter case."""
     return (
         sensor_alerts(alerts)
         .groupBy(*POINT_KEY)
@@ -132,7 +132,7 @@ def distinct_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def alert_incidents(alerts: DataFrame, gap: timedelta = MINUTE) -> DataFrame:
-    """Chain each sensor's alerts into incidents; an alert more than `gap` later starts a new one."""
+    """Chain each sensor's alerts into incidents, which end at a silence longer than `gap`."""
     spans = activity_spans(
         distinct_alerts(alerts),
         gap,
@@ -141,16 +141,10 @@ def alert_incidents(alerts: DataFrame, gap: timedelta = MINUTE) -> DataFrame:
         peak_voltage=F.max("peak_voltage"),
         peak_current=F.max("peak_current"),
     )
-    so_far = Window.partitionBy("sensor_id").orderBy("bucket_start")
-    started_at = F.max(F.when(F.col("after_gap"), F.col("first"))).over(so_far)
-    return (
-        spans.withColumn("started_at", started_at)
-        .groupBy("sensor_id", "started_at")
-        .agg(
-            F.max("last").alias("ended_at"),
-            *(F.sum(name).alias(name) for name in ("alerts", "critical_alerts")),
-            *(F.max(name).alias(name) for name in ("peak_voltage", "peak_current")),
-        )
+    return by_burst(spans).agg(
+        F.max("last").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in ("alerts", "critical_alerts")),
+        *(F.max(name).alias(name) for name in ("peak_voltage", "peak_current")),
     )
 
 
@@ -191,7 +185,9 @@ def reconcile_alerts(points: DataFrame, alerts: DataFrame) -> DataFrame:
         .when(F.col("alert_count") == 0, F.when(F.col("point_severity") != NORMAL, "missing_alert"))
         .when(F.col("_agreeing") == 0, "severity_differs")
     )
-    findings = compared.select(*POINT_KEY, finding.alias("finding"), "point_severity", "alert_count")
+    findings = compared.select(
+        *POINT_KEY, finding.alias("finding"), "point_severity", "alert_count"
+    )
     return findings.where(F.col("finding").isNotNull())
 
 

@@ -15,6 +15,7 @@ from voltwarden.functions.numbers import is_finite
 from voltwarden.functions.times import MINUTE, bucket_start, epoch_micros, instant, micros
 from voltwarden.operators.filters import timestamp_range
 from voltwarden.operators.ingest import with_event_time
+from voltwarden.plans.parallelism import shuffle_tasks
 
 # The bucket widths of a zoomable chart, in minutes.
 ZOOM_WIDTHS = (1, 15, 60, 360, 1440)
@@ -66,7 +67,7 @@ def bucket_rollup(points: DataFrame, every: timedelta = MINUTE) -> DataFrame:
 def baseline_trend(
     baseline: DataFrame, start: datetime, stop: datetime, every: timedelta = MINUTE
 ) -> DataFrame:
-    """The baseline's mean voltage and number of `readings` per sensor and bucket in [start, stop]."""
+    """Mean voltage and number of `readings` per sensor and bucket of [start, stop]."""
     named = timestamp_range(baseline, start, stop).where(F.col("sensor_id").isNotNull())
     trend = bucket_mean(with_event_time(named), "voltage", every)
     return trend.withColumnRenamed("points", "readings")
@@ -93,14 +94,16 @@ def fill_previous(
     width = micros(every)
     first, last = epoch_micros(start) // width, (epoch_micros(stop) - 1) // width
     if last - first >= MAX_FILLED_BUCKETS:
-        raise ValueError(f"{last - first + 1:,} buckets per sensor; widen them or shorten the range")
+        raise ValueError(f"{last - first + 1:,} buckets per sensor; widen them or cut the range")
 
     values = [name for name in buckets.columns if name not in ("sensor_id", "bucket_start")]
     own, filled = F.col("_own"), F.col("_filled")
     in_order = Window.partitionBy("sensor_id").orderBy(own)
     bucket_number = F.call_function("div", F.unix_micros("bucket_start"), F.lit(width))
     spans = (
-        buckets.withColumn("_own", bucket_number)
+        # A fixed number of tasks: adaptive execution would merge them by their size before filling.
+        buckets.repartition(shuffle_tasks(buckets.sparkSession), "sensor_id")
+        .withColumn("_own", bucket_number)
         .where(own.between(first, last))
         .withColumns(
             {
@@ -180,3 +183,10 @@ def activity_spans(rows: DataFrame, gap: timedelta, **totals: Column) -> DataFra
     return spans.withColumn("previous", previous).withColumn(
         "after_gap", F.coalesce(silence > micros(gap), F.lit(True))
     )
+
+
+def by_burst(spans: DataFrame) -> GroupedData:
+    """Group `activity_spans` by sensor and by the unbroken burst that `started_at` names."""
+    so_far = Window.partitionBy("sensor_id").orderBy("bucket_start")
+    started_at = F.max(F.when(F.col("after_gap"), F.col("first"))).over(so_far)
+    return spans.withColumn("started_at", started_at).groupBy("sensor_id", "started_at")

@@ -30,7 +30,7 @@ def unseen_readings(live: DataFrame, history: DataFrame) -> DataFrame:
     # Keyed on the microseconds, the join gets shuffles of its own, which adaptive execution may
     # split when one reading was sent very often. It cannot split the shuffle of `distinct`.
     seen = seen.select(F.col("sensor_id").alias("_id"), F.unix_micros("event_time").alias("_at"))
-    same_point = (F.col("sensor_id") == F.col("_id")) & (F.unix_micros("event_time") == F.col("_at"))
+    same_point = [F.col("sensor_id") == F.col("_id"), F.unix_micros("event_time") == F.col("_at")]
     return live.join(seen, same_point, "left_anti")
 
 

@@ -2,17 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltwarden.functions.labels import NORMAL
 from voltwarden.functions.statistics import feature_rows, scale_of
 from voltwarden.functions.times import HOUR, MINUTE, bucket_start, instant, micros
 from voltwarden.operators.buckets import activity_spans
+from voltwarden.operators.buffers import dedup_readings
 from voltwarden.operators.ingest import reading_defect
 from voltwarden.plans.reuse import materialize
 from voltwarden.plans.slices import Slices
-from voltwarden.schemas import FAULT_STATUS, MEASUREMENTS
+from voltwarden.schemas import FAULT_STATUS, MEASUREMENTS, POINT_KEY
 
 RANGE_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # 2**14 registers give a distinct count a standard error of about 0.8 %.
@@ -31,7 +32,8 @@ def sensor_outages(readings: DataFrame, as_of: datetime, gap: timedelta = MINUTE
             F.lit(ongoing).alias("ongoing"),
         )
 
-    is_final = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("bucket_start")).isNull()
+    in_order = Window.partitionBy("sensor_id").orderBy("bucket_start")
+    is_final = F.lead("first").over(in_order).isNull()
     spans = activity_spans(readings, gap).withColumn("final", F.when(is_final, F.col("last")))
     candidates = F.array(
         silence(F.col("previous"), F.col("first"), ongoing=False),
@@ -40,6 +42,30 @@ def sensor_outages(readings: DataFrame, as_of: datetime, gap: timedelta = MINUTE
     return spans.select("sensor_id", F.inline(candidates)).where(F.col("gap_us") > micros(gap))
 
 
+def stuck_spells(readings: DataFrame, min_readings: int = 10) -> DataFrame:
+    """The runs in which a sensor repeats all three measurements at `min_readings` instants or more.
+
+    A frozen sensor reports plausible values, so no detector flags it.
+    """
+    values = F.struct(*MEASUREMENTS)
+
+    def start_of_run(in_order: WindowSpec) -> dict[str, Column]:
+        has_changed = ~values.eqNullSafe(F.lag(values).over(in_order))
+        return {"_start": F.when(has_changed, F.col("event_time"))}
+
+    slices = Slices.plan(readings, ["sensor_id"], ["event_time"])
+    instants = dedup_readings(readings).select(*POINT_KEY, *MEASUREMENTS)
+    marked = slices.look_back(instants, 1, start_of_run)
+    return (
+        slices.running(marked, {"started_at": (F.max, "_start")})
+        .where(F.col("_start").isNull())
+        .groupBy("sensor_id", "started_at", *MEASUREMENTS)
+        .agg(F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings"))
+        .where(F.col("readings") >= min_readings)
+        .select("sensor_id", "started_at", "ended_at", "readings", *MEASUREMENTS)
+    )
+
+
 def feed_health(decoded: DataFrame) -> DataFrame:
     """Each sensor's messages by kind (invalid, repeated, out of order, in order) and worst delay.
 

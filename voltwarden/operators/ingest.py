@@ -142,4 +142,5 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The screened messages that have a defect, with their original text and the `reason`."""
-    return screened.where(F.col("reason").isNotNull()).select("seq", "arrived_at", "value", "reason")
+    defective = screened.where(F.col("reason").isNotNull())
+    return defective.select("seq", "arrived_at", "value", "reason")

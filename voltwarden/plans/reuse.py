@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voltwarden.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A row group is the least that one task can read. Small ones let short-lived tables, whose readers
+# do much work per row, be divided evenly.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32768"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +48,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or fresh_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,3 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """`cached`, and filled at once: jobs that run side by side would otherwise each compute it."""
+    with cached(rows):
+        rows.count()
+        yield rows

@@ -8,6 +8,7 @@ are not cut, and when no key is large the plan is the plain window.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
@@ -22,10 +23,14 @@ from voltwarden.plans.parallelism import shuffle_tasks
 MIN_ROWS_SETTING = "spark.voltwarden.minSliceRows"
 DEFAULT_MIN_ROWS = 50_000
 
-SLICES_PER_TASK = 8
-# These two bound the collected sample and the list of cuts, whatever the size of the input.
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 16
+# A key is large if it holds this share of what one shuffle task gets on average.
+LARGE_SHARE_OF_TASK = 1 / 8
+# These bound the collected sample and the list of cuts, whatever the size of the input.
+MAX_LARGE_KEYS = 16_384
+SLICES_PER_LARGE_KEY = 4
+SAMPLES_PER_SLICE = 8
+
+_SLICE = 16
 
 _SLICE = "_slice"
 _HANDED_OVER = "_handed_over"
@@ -53,16 +58,18 @@ class Slices:
         """
         spark = rows.sparkSession
         count = rows.count() if count is None else count
-        slices = min(SLICES_PER_TASK * shuffle_tasks(spark), MAX_SLICES)
-        size = max(count / slices, int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))))
-        if count <= size:
+        share = max(LARGE_SHARE_OF_TASK / shuffle_tasks(spark), 1 / MAX_LARGE_KEYS)
+        large = max(share * count, int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))))
+        if count <= large:
             return cls(key, order)
 
-        step = min(SAMPLES_PER_SLICE, int(size))
-        sample = rows.select(*_place(rows, key, order)).sample(step / size, seed=0).toArrow()
+        slice_rows = max(large / SLICES_PER_LARGE_KEY, 1)
+        step = min(SAMPLES_PER_SLICE, int(slice_rows))
+        sample = rows.select(*_place(rows, key, order)).sample(step / slice_rows, seed=0).toArrow()
         sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
         marks = sample[::step].to_pylist() if sample.num_rows else []
-        cuts = [mark for before, mark in zip(marks, marks[1:]) if before["_key"] == mark["_key"]]
+        marks_of = Counter(mark["_key"] for mark in marks)
+        cuts = [mark for mark in marks if marks_of[mark["_key"]] > SLICES_PER_LARGE_KEY]
         return cls(key, order, cuts)
 
     def look_back(
@@ -87,18 +94,17 @@ class Slices:
         sliced = self._with_slice(rows)
         in_slice = Window.partitionBy(*group, _SLICE)
         from_the_end = F.row_number().over(in_slice.orderBy(*_sorted(self.order, not descending)))
-        values = [name for name in rows.columns if name not in group]
         tails = (
             sliced.where(self._is_cut())
             .withColumn("_from_the_end", from_the_end)
             .where(F.col("_from_the_end") <= reach)
-            .groupBy(*group, _SLICE)
-            .agg(F.collect_list(F.struct(*values)).alias("_tail"))
         )
-        # A slice may hold a single row, so `reach` rows can lie as many slices back.
-        earlier = Window.partitionBy(*group).orderBy(*_sorted([_SLICE], descending))
-        earlier_tails = F.flatten(F.collect_list("_tail").over(earlier.rowsBetween(-reach, -1)))
-        handed = tails.withColumn("_tail", earlier_tails).select(*group, _SLICE, F.inline("_tail"))
+        # A row goes to the slices of the next `reach` rows, which are several if they are short.
+        ahead = Window.partitionBy(*group).orderBy(*order).rowsBetween(1, reach)
+        receivers = F.array_remove(F.collect_set(_SLICE).over(ahead), F.col(_SLICE))
+        handed = tails.withColumn("_receivers", receivers).select(
+            *rows.columns, F.explode("_receivers").alias(_SLICE)
+        )
         return _with_hand_over(sliced, handed, columns(in_slice.orderBy(*order)))
 
     def running(
@@ -138,20 +144,22 @@ class Slices:
         return _key_hash(self.key).isin(sorted({cut["_key"] for cut in self.cuts}))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search of the cuts, unrolled into projections."""
+        """Number each row's slice: 0 in a small key, or else by a binary search of the cuts."""
         place = _place(rows, self.key, self.order)
         place_type = rows.select(*place).schema.toNullable()
         cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(place_type)))
-        searching = rows.withColumns(
-            {"_place": F.when(self._is_cut(), F.struct(*place)), _SLICE: F.lit(0)}
-        )
-        for power in reversed(range(len(self.cuts).bit_length())):
-            further = F.col(_SLICE) + 2**power
-            is_past = F.get(cuts, further - 1) <= F.col("_place")
-            searching = searching.withColumn(
-                _SLICE, F.when(is_past, further).otherwise(F.col(_SLICE))
-            )
-        return searching.drop("_place")
+        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
+
+        def cuts_passed(sought: Column) -> Column:
+            def stride_on(passed: Column, stride: Column) -> Column:
+                is_past = F.get(cuts, passed + stride - 1) <= sought
+                return F.when(is_past, passed + stride).otherwise(passed)
+
+            return F.aggregate(strides, F.lit(0), stride_on)
+
+        # Going through an array of one element builds the place once and not at every stride.
+        found = F.transform(F.array(F.struct(*place).cast(place_type)), cuts_passed)[0]
+        return rows.withColumn(_SLICE, F.when(self._is_cut(), found).otherwise(0))
 
 
 def _key_hash(key: Sequence[str]) -> Column:

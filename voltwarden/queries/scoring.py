@@ -101,7 +101,8 @@ def score_lstm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How badly the deployed autoencoder reconstructs each window of the baseline."""
     model, scaler = load_parts(spark, data_dir, "lstm", "scaler")
     windows = sliding_sequences(read_baseline(spark, data_dir), model.window)
-    return lstm.score_lstm(windows, model, scaler).select(*POINT_KEY, "seq", "error", "anomaly_lstm")
+    scored = lstm.score_lstm(windows, model, scaler)
+    return scored.select(*POINT_KEY, "seq", "error", "anomaly_lstm")
 
 
 def detect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +115,11 @@ def detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.detector_quality(_judged_messages(spark, data_dir))
 
 
+def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each burst of self-reported faults, its worst verdict, and the delay of its first alert."""
+    return evaluation.fault_episodes(_judged_messages(spark, data_dir))
+
+
 def lstm_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sequence detector's threshold trades missed faults against false alarms."""
     models = load_parts(spark, data_dir, "lstm", "scaler")

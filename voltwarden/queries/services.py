@@ -20,7 +20,11 @@ _SQL_ISO_TIME = """regexp_replace(
 
 
 def recent_history(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hours: float = 24, limit: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    hours: float = 24,
+    limit: int = 1000,
 ) -> DataFrame:
     """The newest baseline readings of the last day, over all sensors together."""
     baseline = read_input(spark, data_dir, "baseline_readings")

@@ -186,8 +186,10 @@ GROUP BY feature
 """
 
 
-def stream_minute_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The dashboard's per-minute voltage, votes and flags, kept up to date as points are written."""
+def stream_minute_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The dashboard's per-minute voltage, votes and flags, kept up to date as points come in."""
     rollups = stores.rollup_table(spark, output or fresh_path(spark, "rollups"))
     for feed, progress in replay(read_input(spark, data_dir, "metric_points")):
         summaries.start_rollup(spark, feed, rollups, progress).awaitTermination()

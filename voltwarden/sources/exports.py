@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from voltwarden.functions.payloads import flat_payload, line_protocol, nested_payload
 from voltwarden.plans.parallelism import run_together
@@ -42,7 +43,7 @@ def export_payloads(readings: DataFrame, folder: str) -> None:
 
 
 def export_alert_log(log: DataFrame, path: str) -> None:
-    """Write the alert log as JSON records. The files, taken by name, run from newest to oldest."""
-    # The further columns let the range sort divide an instant that many alerts share.
-    in_order = log.orderBy("position", "sensor_id", "voltage_val")
+    """Write a stored alert log as JSON records. The files, by name, run from newest to oldest."""
+    # The number of the input split lets the range sort divide an instant that many alerts share.
+    in_order = log.withColumn("_split", F.spark_partition_id()).orderBy("position", "_split")
     export_lines(in_order, flat_payload(log.columns), path)

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltwarden.plans.reuse import scratch_folder
+from voltwarden.plans.reuse import SMALL_ROW_GROUPS, scratch_folder
 from voltwarden.sources import files
 from voltwarden.sources.feeds import FolderFeed
 
@@ -48,7 +48,8 @@ class Replay:
         self.feed = FolderFeed(f"{folder}/feed", archive.schema.toNullable().toDDL())
         self._waiting = f"{folder}/waiting"
         part = _part_number(arrival_cuts(archive) if cuts is None else cuts)
-        archive.withColumn("part", part).write.partitionBy("part").parquet(self._waiting)
+        writer = archive.withColumn("part", part).write.options(**SMALL_ROW_GROUPS)
+        writer.partitionBy("part").parquet(self._waiting)
         files.make_folder(self.spark, self.feed.path)
         self.parts = files.numbered_children(self.spark, self._waiting, "part")
 

@@ -85,7 +85,8 @@ class RollingBuffers:
 
         def merge(batch: Batch) -> None:
             readings = accepted(batch.rows).select(*POINT_KEY, "seq", *MEASUREMENTS)
-            self._publish(readings.unionByName(self.table.read()), _latest(batch.rows, "arrived_at"))
+            now = _latest(batch.rows, "arrived_at")
+            self._publish(readings.unionByName(self.table.read()), now)
 
         screened = screen_readings(feed.read(self.table.spark, progress, fail_on_data_loss=False))
         return start_job("rolling buffers", screened.drop("value"), merge, progress, every)
