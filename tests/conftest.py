@@ -10,18 +10,20 @@ from voltwarden.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with a half-hour offset and summer time, which no result may show."""
+def spark() -> SparkSession:
+    """A session in a zone with a half-hour offset and summer time, which no result may show.
+
+    A task may fail once, as when its executor is lost.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
     }
-    return build_session("tests", "local[*]", settings)
+    return build_session("tests", "local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,11 @@ from voltwarden.plans.reuse import materialize, scratch_folder
 from voltwarden.sources.inputs import no_rows
 from voltwarden.sources.tables import conform
 
+# The session setting that names the database of jobs which are not given one.
+URL_SETTING = "spark.voltwarden.jdbcUrl"
 ROWS_PER_REQUEST = 10_000
+# The ids of up to this many finished writes are broadcast; they take 8 bytes each.
+MAX_BROADCAST_WRITES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,10 +53,16 @@ class Database:
         return spark.read.format("jdbc").options(url=self.url, **options)
 
 
+def default_database(spark: SparkSession) -> Database:
+    """The database that the session names, or else a new one inside its own process."""
+    url = spark.conf.get(URL_SETTING, None)
+    return Database(url) if url else in_process_database(spark)
+
+
 def in_process_database(spark: SparkSession) -> Database:
     """A new in-memory database inside a single-machine session, for trials. It opens no port."""
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("executors cannot reach an in-process database; pass a Database")
+        raise RuntimeError(f"executors cannot reach an in-process database; set {URL_SETTING}")
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
@@ -90,11 +100,13 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
-        finished = self._finished_writes()
+        finished = self._finished_writes().select("write_id")
+        if finished.count() <= MAX_BROADCAST_WRITES:
+            finished = F.broadcast(finished)
         return (
             self.database.read(self.spark, self.name, split_by="row_id")
-            .join(finished, "write_id", "left_semi")
             .dropDuplicates(["row_id", "write_id"])
+            .join(finished, "write_id", "left_semi")
             .drop("write_id", "row_id")
         )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltwarden.functions.times import MICROSECOND, from_epoch_micros, instant, utc_date
+from voltwarden.functions.times import epoch_micros, micros, utc_date
 from voltwarden.plans.picks import last_per_key
 from voltwarden.sources import files
 from voltwarden.sources.inputs import no_rows
@@ -81,7 +81,8 @@ class AppendTable:
 
     def read_range(self, start: datetime, stop: datetime) -> DataFrame:
         """The rows in [start, stop). Only the folders of those dates are scanned."""
-        return self._resolve(self.writes().where(self._during([(start, stop - MICROSECOND)])))
+        span = (epoch_micros(start), epoch_micros(stop) - 1)
+        return self._resolve(self.writes().where(self._during([span])))
 
     def read_around(
         self, rows: DataFrame, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
@@ -97,18 +98,18 @@ class AppendTable:
         time = F.unix_micros(self.dated_by)
         by_date = rows.where(time.isNotNull()).groupBy(utc_date(F.col(self.dated_by)))
         spans = sorted(
-            (from_epoch_micros(first) - before, from_epoch_micros(last) + after)
+            (first - micros(before), last + micros(after))
             for _, first, last in by_date.agg(F.min(time), F.max(time)).collect()
         )
         if len(spans) > MAX_FILTER_SPANS:
             spans = [(spans[0][0], spans[-MAX_FILTER_SPANS][1]), *spans[1 - MAX_FILTER_SPANS :]]
         return self._resolve(stored.where(self._during(spans)))
 
-    def _during(self, spans: Sequence[tuple[datetime, datetime]]) -> Column:
-        """Whether a row lies in one of the closed spans, stated for folders and for row groups."""
+    def _during(self, spans: Sequence[tuple[int, int]]) -> Column:
+        """Whether a row is in a closed span of epoch microseconds, for folders and row groups."""
         if not self.dated_by:
             raise ValueError(f"{self.path} is not partitioned by date")
-        ends = [(instant(first), instant(last)) for first, last in spans]
+        ends = [[F.timestamp_micros(F.lit(end)) for end in span] for span in spans]
         dates = (F.col("event_date").between(*map(utc_date, span)) for span in ends)
         times = (F.col(self.dated_by).between(*span) for span in ends)
         return reduce(or_, dates, F.lit(False)) & reduce(or_, times, F.lit(False))
