@@ -78,6 +78,22 @@ def lstm_error(weights: dict[str, np.ndarray], window: np.ndarray) -> float:
     return float(np.abs(decoded @ weights["dense_kernel"] + weights["dense_bias"] - window).mean())
 
 
+def exact_svm_values(z: np.ndarray, nu: float, gamma: float) -> np.ndarray:
+    """Each vector's kernel sum under the exact one-class SVM, solved pair by pair in the dual."""
+    kernel = np.exp(-gamma * np.square(z[:, None] - z).sum(axis=2))
+    alphas, most = np.full(len(z), 1 / len(z)), 1 / (nu * len(z))
+    values = kernel @ alphas
+    while True:
+        giver = np.where(alphas > 1e-15, values, -np.inf).argmax()
+        taker = np.where(alphas < most - 1e-15, values, np.inf).argmin()
+        gap = values[giver] - values[taker]
+        if gap < 1e-7:
+            return values
+        moved = min(gap / (2 - 2 * kernel[giver, taker]), alphas[giver], most - alphas[taker])
+        alphas[[giver, taker]] += [-moved, moved]
+        values += moved * (kernel[taker] - kernel[giver])
+
+
 class StoredModels:
     """Whichever model tables a folder holds, evaluated one reading at a time."""
 

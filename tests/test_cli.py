@@ -2,7 +2,7 @@ import json
 
 import pyarrow.parquet as pq
 
-from tests.builders import deliver, message
+from tests.builders import deliver, message, note_message
 from tests.compare import rows_of
 from voltwarden.cli import main
 from voltwarden.jobs.dashboard import Dashboard
@@ -43,6 +43,14 @@ def test_collecting_into_a_database_and_refusing_to_train_on_it(spark, tmp_path,
     assert "training needs 1,000 usable rows, but there are 3" in caplog.messages
 
 
+def test_collecting_notes(spark, tmp_path):
+    deliver(spark, tmp_path / "folder", 0, [note_message(1, 5, "made-up note")])
+    locations = paths(tmp_path, "folder", "notes", "quarantine", "progress")
+    assert main(["collect-notes", *locations]) == 0
+    notes = stores.notes_table(spark, f"{tmp_path}/notes").read()
+    assert rows_of(notes.select("log_message")) == [("made-up note",)]
+
+
 def test_a_query_is_stored_for_the_given_moment(spark, small_dir, tmp_path):
     arguments = ["query", "current_severity", f"--data={small_dir}"]
     assert main([*arguments, f"--to={tmp_path}/now"]) == 0

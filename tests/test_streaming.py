@@ -67,7 +67,7 @@ def collect(spark, feed, tmp_path, progress="progress", every=None):
     baseline = stores.baseline_table(spark, f"{tmp_path}/baseline")
     quarantine = stores.quarantine_table(spark, f"{tmp_path}/quarantine")
     progress = f"{tmp_path}/{progress}"
-    return collectors.start_collector(spark, feed, baseline, quarantine, progress, every)
+    return collectors.start_collector(spark, feed, baseline, quarantine, progress, every=every)
 
 
 def stored_seqs(spark, path):

@@ -14,10 +14,15 @@ from tests.builders import gaussian_baseline, readings
 from tests.compare import assert_same_rows, rows_of, run_sql
 from voltwarden.jobs.trainer import TrainerSettings, run_trainer
 from voltwarden.jobs.tuning import SearchGrid
-from voltwarden.models import lstm, sensor_forests
+from voltwarden.models import lstm, sensor_forests, svm
 from voltwarden.models.forest import Forest
 from voltwarden.models.scaler import clipped_scaler_statistics, fit_scaler, standardize
-from voltwarden.models.training_set import NotEnoughDataError, draw_pool, row_count_gate
+from voltwarden.models.training_set import (
+    NotEnoughDataError,
+    draw_pool,
+    prepare_training_set,
+    row_count_gate,
+)
 from voltwarden.operators.ingest import valid_readings
 from voltwarden.queries import training
 from voltwarden.queries.common import SQL_FINITE
@@ -110,6 +115,23 @@ def test_the_svm(spark, medium_dir, tmp_path):
     assert result.anomaly_svm[result.status == "FAULT"].all()
 
 
+def test_the_svm_reaches_the_exact_solution_from_a_small_pool(spark, monkeypatch):
+    monkeypatch.setattr(svm, "POOL_ROWS", 500)
+    data = prepare_training_set(gaussian_baseline(spark, 2000))
+    model = svm.fit_one_class_svm(data, svm.SvmSettings(nu=0.05))
+    z = np.array(data.vectors().toArrow()["z"].to_pylist())
+    exact = brute_force.exact_svm_values(z, nu=0.05, gamma=0.1)
+    assert model.decision(z) + model.offset == pytest.approx(exact, abs=0.002)
+    assert ((model.decision(z) <= 0) == (exact <= np.quantile(exact, 0.05))).mean() >= 0.995
+
+
+def test_a_refused_query_warns_and_has_its_columns_but_no_rows(spark, tmp_path, caplog):
+    gaussian_baseline(spark, 999).write.parquet(f"{tmp_path}/baseline_readings.parquet")
+    result = training.fit_one_class_svm(spark, str(tmp_path), f"{tmp_path}/models")
+    assert result.columns == ["seq", "status", "decision", "anomaly_svm"] and result.isEmpty()
+    assert "refuses to train" in caplog.text and not (tmp_path / "models").exists()
+
+
 def test_the_autoencoder(spark, small_dir, tmp_path, caplog):
     caplog.set_level("INFO", "voltwarden")
     result = training.fit_lstm_autoencoder(spark, small_dir, output=str(tmp_path)).toArrow()

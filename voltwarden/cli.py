@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -61,16 +62,18 @@ def collect(spark: SparkSession, given: Arguments) -> None:
     baseline = _in_database(spark, given, given.baseline, schemas.BASELINE)
     baseline = baseline or stores.baseline_table(spark, given.baseline)
     quarantine = stores.quarantine_table(spark, given.quarantine)
-    job = start_collector(spark, _feed(given), baseline, quarantine, given.progress, given.every)
-    job.awaitTermination()
+    start_collector(
+        spark, _feed(given), baseline, quarantine, given.progress, every=given.every
+    ).awaitTermination()
 
 
 def collect_notes(spark: SparkSession, given: Arguments) -> None:
     """Store the operator feed's notes as a table."""
     notes = stores.notes_table(spark, given.notes)
     quarantine = stores.quarantine_table(spark, given.quarantine)
-    job = start_note_collector(spark, _feed(given), notes, quarantine, given.progress, given.every)
-    job.awaitTermination()
+    start_note_collector(
+        spark, _feed(given), notes, quarantine, given.progress, every=given.every
+    ).awaitTermination()
 
 
 def train(spark: SparkSession, given: Arguments) -> None:
@@ -96,7 +99,7 @@ def analyze(spark: SparkSession, given: Arguments) -> None:
         given.models,
         targets,
         given.progress,
-        given.every,
+        every=given.every,
         notes=stores.notes_table(spark, given.notes) if given.notes else None,
         follow_models=given.follow_models,
     ).awaitTermination()
@@ -109,20 +112,21 @@ def train_and_analyze(spark: SparkSession, given: Arguments) -> None:
 
 
 def refresh(spark: SparkSession, given: Arguments) -> None:
-    """Publish all dashboard panels for one moment."""
+    """Publish all dashboard panels for one moment, once or again and again."""
+    dashboard = Dashboard(spark, given.target)
+    metrics = stores.metrics_table(spark, given.metrics)
     alerts = _in_database(spark, given, given.alerts, stores.STORED_ALERT)
-    Dashboard(spark, given.target).refresh(
-        stores.metrics_table(spark, given.metrics).read(),
-        (alerts or stores.alert_table(spark, given.alerts)).read(),
-        _baseline(spark, given),
-        given.as_of or datetime.now(UTC),
-        given.span,
-        given.bucket,
-    )
+    alerts = alerts or stores.alert_table(spark, given.alerts)
+    while True:
+        inputs = (metrics.read(), alerts.read(), _baseline(spark, given))
+        dashboard.refresh(*inputs, given.as_of or datetime.now(UTC), given.span, given.bucket)
+        if given.every is None:
+            return
+        time.sleep(given.every.total_seconds())
 
 
 def rescore(spark: SparkSession, given: Arguments) -> None:
-    """Replace the stored verdicts by those of the newest models."""
+    """Replace the stored verdicts by the newest models', and add their alerts to --alerts."""
     maintenance.rescore_history(
         stores.metrics_table(spark, given.metrics),
         stores.alert_table(spark, given.alerts),
@@ -222,6 +226,7 @@ def _parser() -> Parser:
         command.add_argument("--as-of", type=_moment, help="ISO time; UTC unless it has a zone")
     refreshing.add_argument("--span", type=_seconds, default=DEFAULT_SPAN, metavar="SECONDS")
     refreshing.add_argument("--bucket", type=_seconds, default=DEFAULT_BUCKET, metavar="SECONDS")
+    refreshing.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep refreshing")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     querying.add_argument("--to", metavar="PATH", help="write the result here as Parquet")
     return parser

@@ -1,16 +1,18 @@
 """Standardisation: every detector sees a reading as the vector (measurement - mean) / scale."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.functions.statistics import feature_rows, scale_of
-from voltwarden.plans.reuse import cached
+from voltwarden.plans.parallelism import run_together
+from voltwarden.plans.reuse import computed
 from voltwarden.schemas import MEASUREMENTS
 from voltwarden.sources.inputs import few_rows
 
@@ -102,17 +104,6 @@ def fit_scaler(rows: DataFrame) -> Scaler:
     return Scaler.from_table(scaler_statistics(rows).toArrow())
 
 
-@dataclass(frozen=True)
-class _Clip:
-    """One feature's progress: it keeps the values in [low, high] that are within `reach`."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    centre: float = 0.0
-    reach: float = math.inf
-    rounds: int = 0
-
-
 def clipped_scaler_statistics(rows: DataFrame, deviations: float = 4.0) -> DataFrame:
     """Each feature's mean and scale after dropping outliers until none is left.
 
@@ -120,59 +111,43 @@ def clipped_scaler_statistics(rows: DataFrame, deviations: float = 4.0) -> DataF
     still kept. Sensors report few distinct values, so the rows are counted by value once and all
     further passes read only those counts.
     """
+    spark = rows.sparkSession
     counts = (
         rows.unpivot([], list(MEASUREMENTS), "feature", "value")
         .groupBy("feature", "value")
         .agg(F.count("*").alias("copies"))
     )
-    unsettled = dict.fromkeys(MEASUREMENTS, _Clip())
-    totals: dict[str, int] = {}
-    settled = []
-    with cached(counts):
-        while unsettled:
-            clips, unsettled = unsettled, {}
-            for kept in _kept_moments(counts, clips):
-                total = totals.setdefault(kept.feature, kept.rows)
-                clip = clips[kept.feature]
-                is_constant = kept.low == kept.high
-                mean = kept.low if is_constant else clip.centre + kept.shift
-                variance = 0.0 if is_constant else kept.square - kept.shift * kept.shift
-                clip = _Clip(kept.low, kept.high, mean, rounds=clip.rounds)
-                if variance < kept.square / 2 and mean != clips[kept.feature].centre:
-                    # Moments about a distant centre lose digits: take them again about the mean.
-                    unsettled[kept.feature] = clip
-                    continue
-                deviation = math.sqrt(max(variance, 0.0))
-                if max(kept.high - mean, mean - kept.low) > deviations * deviation:
-                    reach = deviations * deviation
-                    unsettled[kept.feature] = replace(clip, reach=reach, rounds=clip.rounds + 1)
-                else:
-                    scale = 1.0 if is_constant else deviation
-                    settled.append(
-                        (kept.feature, clip.rounds, kept.rows, total - kept.rows, mean, scale)
-                    )
-    return few_rows(rows.sparkSession, settled, CLIPPED_STATISTICS)
-
-
-def _kept_moments(counts: DataFrame, clips: dict[str, _Clip]) -> list[Row]:
-    """Per feature: the kept values' count, extremes, and first two moments about the centre."""
-
-    def setting(name: str) -> Column:
-        cases = (F.when(F.col("feature") == key, getattr(clips[key], name)) for key in clips)
-        return F.coalesce(*cases)
+    with computed(counts):
+        clips = (partial(_clip, counts, name, deviations) for name in MEASUREMENTS)
+        settled = [] if counts.isEmpty() else run_together(spark, *clips)
+    return few_rows(spark, settled, CLIPPED_STATISTICS)
+
 
+def without_gross_outliers(rows: DataFrame, scales: float = 8.0) -> DataFrame:
+    """The rows whose measurements all lie within so many clipped scales of the clipped mean."""
+    for feature in clipped_scaler_statistics(rows).collect():
+        rows = rows.where(F.abs(F.col(feature.feature) - feature.mean) <= scales * feature.scale)
+    return rows
+
+
+def _clip(counts: DataFrame, feature: str, deviations: float) -> tuple:
+    """One feature's row of `CLIPPED_STATISTICS`."""
     value, copies = F.col("value"), F.col("copies")
-    offset = value - setting("centre")
-    is_kept = value.between(setting("low"), setting("high")) & (F.abs(offset) <= setting("reach"))
-    return (
-        counts.where(is_kept)
-        .groupBy("feature")
-        .agg(
-            F.sum(copies).alias("rows"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            (F.sum(copies * offset) / F.sum(copies)).alias("shift"),
-            (F.sum(copies * offset * offset) / F.sum(copies)).alias("square"),
-        )
-        .collect()
-    )
+
+    def mean_of(term: Column) -> Column:
+        return F.sum(copies * term) / F.sum(copies)
+
+    values = kept = counts.where(F.col("feature") == feature)
+    sizes = []
+    while True:
+        size, low, high, mean = kept.agg(
+            F.sum(copies), F.min(value), F.max(value), mean_of(value)
+        ).first()
+        sizes.append(size)
+        progress = (feature, len(sizes) - 1, size, sizes[0] - size)
+        if low == high:
+            return *progress, low, 1.0
+        scale = math.sqrt(kept.agg(mean_of((value - mean) ** 2)).first()[0])
+        if not max(high - mean, mean - low) > deviations * scale:
+            return *progress, mean, scale
+        kept = values.where(value.between(low, high) & (F.abs(value - mean) <= deviations * scale))

@@ -43,26 +43,29 @@ def sensor_outages(readings: DataFrame, as_of: datetime, gap: timedelta = MINUTE
 
 
 def stuck_spells(readings: DataFrame, min_readings: int = 10) -> DataFrame:
-    """The runs in which a sensor repeats all three measurements at `min_readings` instants or more.
+    """The runs in which a sensor repeats one measurement at `min_readings` instants or more.
 
-    A frozen sensor reports plausible values, so no detector flags it.
+    A frozen channel reports a plausible value, so no detector flags it.
     """
-    values = F.struct(*MEASUREMENTS)
 
-    def start_of_run(in_order: WindowSpec) -> dict[str, Column]:
-        has_changed = ~values.eqNullSafe(F.lag(values).over(in_order))
-        return {"_start": F.when(has_changed, F.col("event_time"))}
+    def starts_of_runs(in_order: WindowSpec) -> dict[str, Column]:
+        def start(name: str) -> Column:
+            return F.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), F.col("event_time"))
+
+        return {f"{name}_since": start(name) for name in MEASUREMENTS}
 
     slices = Slices.plan(readings, ["sensor_id"], ["event_time"])
-    instants = dedup_readings(readings).select(*POINT_KEY, *MEASUREMENTS)
-    marked = slices.look_back(instants, 1, start_of_run)
+    marked = slices.look_back(dedup_readings(readings), 1, starts_of_runs)
+    carried = {f"{name}_since": (F.max, f"{name}_since") for name in MEASUREMENTS}
+    runs = feature_rows(lambda name: {"value": F.col(name), "started_at": F.col(f"{name}_since")})
     return (
-        slices.running(marked, {"started_at": (F.max, "_start")})
-        .where(F.col("_start").isNull())
-        .groupBy("sensor_id", "started_at", *MEASUREMENTS)
+        slices.running(marked, carried)
+        .select(*POINT_KEY, runs)
+        # Nearly every run has one reading; leaving out each run's first spares their shuffle.
+        .where(F.col("event_time") > F.col("started_at"))
+        .groupBy("sensor_id", "feature", "value", "started_at")
         .agg(F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings"))
         .where(F.col("readings") >= min_readings)
-        .select("sensor_id", "started_at", "ended_at", "readings", *MEASUREMENTS)
     )
 
 
@@ -96,6 +99,19 @@ def feed_health(decoded: DataFrame) -> DataFrame:
     )
 
 
+def feed_traffic(decoded: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
+    """Messages, invalid ones and late ones per minute of arrival. Works on streams too."""
+    is_valid = reading_defect().isNull()
+    delay = F.when(is_valid, F.unix_micros("arrived_at") - F.unix_micros("event_time"))
+    minutes = decoded.groupBy(F.window("arrived_at", "1 minute")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(~is_valid).alias("invalid"),
+        F.count_if(delay > micros(late_after)).alias("late"),
+        F.max(delay).alias("max_delay_us"),
+    )
+    return minutes.select(F.col("window.start").alias("minute_start"), *minutes.columns[1:])
+
+
 def feature_drift(baseline: DataFrame, live: DataFrame) -> DataFrame:
     """Whether each sensor's live means lie more than one baseline deviation from its baseline's.
 

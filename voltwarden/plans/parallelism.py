@@ -3,10 +3,16 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from voltwarden.sources import files
+
+# By default, Spark gives no scan task less of a file than this.
+MIN_SPLIT_BYTES = 4 * 2**20
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -19,8 +25,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A scan that occupies at least half of the cores by itself is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(paths) >= cores:
+        return scan
+    splits = sum(files.size(spark, unquote(path)) for path in paths) / MIN_SPLIT_BYTES
+    return scan.repartition(cores) if 2 * splits < cores else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

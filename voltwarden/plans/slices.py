@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from voltwarden.plans.parallelism import shuffle_tasks
+from voltwarden.plans.reuse import cached
 
 # The session setting for the size below which cutting a key costs more than it saves.
 MIN_ROWS_SETTING = "spark.voltwarden.minSliceRows"
@@ -25,13 +26,11 @@ DEFAULT_MIN_ROWS = 50_000
 
 # A key is large if it holds this share of what one shuffle task gets on average.
 LARGE_SHARE_OF_TASK = 1 / 8
-# These bound the collected sample and the list of cuts, whatever the size of the input.
+# Whatever the input's size, these bound the cuts to 65,536 and the collected sample to 524,288.
 MAX_LARGE_KEYS = 16_384
-SLICES_PER_LARGE_KEY = 4
+MIN_SLICES_PER_KEY = 4
 SAMPLES_PER_SLICE = 8
 
-_SLICE = 16
-
 _SLICE = "_slice"
 _HANDED_OVER = "_handed_over"
 
@@ -53,23 +52,31 @@ class Slices:
         """Choose cuts from a sample of `rows`. An empty `key` orders the whole table.
 
         `rows` need only be distributed like the rows that the slices are later used on, so a
-        cheap scan can stand in for a costly result. Pass their `count`, or an upper bound of it,
-        if it is known. Rows that tie in `order` share a slice.
+        cheap scan can stand in for a costly result. They are scanned once, or not at all if their
+        `count` is known and small. Rows that tie in `order` share a slice.
         """
         spark = rows.sparkSession
-        count = rows.count() if count is None else count
-        share = max(LARGE_SHARE_OF_TASK / shuffle_tasks(spark), 1 / MAX_LARGE_KEYS)
-        large = max(share * count, int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))))
-        if count <= large:
+        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        if count is not None and count <= min_rows:
             return cls(key, order)
 
-        slice_rows = max(large / SLICES_PER_LARGE_KEY, 1)
-        step = min(SAMPLES_PER_SLICE, int(slice_rows))
-        sample = rows.select(*_place(rows, key, order)).sample(step / slice_rows, seed=0).toArrow()
+        # A first sample, dense enough for the smallest slices, stays on the executors. Its size
+        # tells how far to thin it out. From here on, sizes are counted in its rows.
+        rate = min(MIN_SLICES_PER_KEY * SAMPLES_PER_SLICE / min_rows, 1.0)
+        share = max(LARGE_SHARE_OF_TASK / shuffle_tasks(spark), 1 / MAX_LARGE_KEYS)
+        with cached(rows.select(*_place(rows, key, order)).sample(rate, seed=1)) as dense:
+            total = dense.count()
+            large = max(share * total, round(rate * min_rows))
+            if total <= large:
+                return cls(key, order)
+            slice_size = max(large / MIN_SLICES_PER_KEY, 1)
+            step = min(SAMPLES_PER_SLICE, int(slice_size))
+            sample = dense.sample(step / slice_size, seed=2**20).toArrow()
+
         sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
         marks = sample[::step].to_pylist() if sample.num_rows else []
         marks_of = Counter(mark["_key"] for mark in marks)
-        cuts = [mark for mark in marks if marks_of[mark["_key"]] > SLICES_PER_LARGE_KEY]
+        cuts = [mark for mark in marks if marks_of[mark["_key"]] > MIN_SLICES_PER_KEY]
         return cls(key, order, cuts)
 
     def look_back(

@@ -214,7 +214,7 @@ FROM pairs WHERE gap_us > 60000000
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str, min_readings: int = 10) -> DataFrame:
-    """The spells in which a sensor's values were frozen, which look healthy to the detectors."""
+    """The spells in which a measurement was frozen, which look healthy to the detectors."""
     return health.stuck_spells(read_baseline(spark, data_dir), min_readings)
 
 
@@ -223,12 +223,12 @@ WITH {WITH_BASELINE}, instants AS (
     SELECT * FROM baseline
     QUALIFY row_number() OVER (PARTITION BY sensor_id, event_time ORDER BY seq DESC) = 1),
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time) - row_number() OVER (
-        PARTITION BY sensor_id, voltage, frequency, current ORDER BY event_time) AS run
-    FROM instants)
-SELECT sensor_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS readings,
-    voltage, frequency, current
-FROM numbered GROUP BY sensor_id, run, voltage, frequency, current HAVING readings >= 10
+    SELECT *, row_number() OVER (PARTITION BY sensor_id, feature ORDER BY event_time)
+        - row_number() OVER (PARTITION BY sensor_id, feature, value ORDER BY event_time) AS run
+    FROM instants UNPIVOT (value FOR feature IN (voltage, frequency, current)))
+SELECT sensor_id, feature, value, min(event_time) AS started_at, max(event_time) AS ended_at,
+    count(*) AS readings
+FROM numbered GROUP BY sensor_id, feature, value, run HAVING readings >= 10
 """
 
 

@@ -8,8 +8,9 @@ from datetime import datetime, timedelta
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltwarden.functions.times import MINUTE
+from voltwarden.functions.times import MICROSECOND, MINUTE
 from voltwarden.plans.parallelism import run_together
 from voltwarden.plans.reuse import fresh_path, scratch_folder
 from voltwarden.queries.common import (
@@ -186,6 +187,31 @@ GROUP BY feature
 """
 
 
+def stream_feed_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The feed's messages, invalid ones and late ones by minute of arrival, to spot floods.
+
+    An archive's arrival times need not ascend, so the watermark is given their whole span.
+    """
+    arrival = F.unix_micros("arrived_at")
+    archive = read_input(spark, data_dir, "sensor_messages")
+    span = MINUTE + MICROSECOND * (archive.agg(F.max(arrival) - F.min(arrival)).first()[0] or 0)
+    traffic = stores.traffic_table(spark, output or fresh_path(spark, "traffic"))
+    for feed, progress in replay(read_messages(spark, data_dir)):
+        job = summaries.start_feed_traffic(spark, feed, traffic, progress, clock_skew=span)
+        job.awaitTermination()
+    return traffic.read().drop("event_date")
+
+
+STREAM_FEED_TRAFFIC_SQL = f"""
+WITH {WITH_LIVE},
+delays AS (SELECT seq, epoch_us(arrived_at) - epoch_us(event_time) AS delay FROM live)
+SELECT time_bucket(INTERVAL 1 MINUTE, arrived_at) AS minute_start, count(*) AS messages,
+    count(*) - count(delay) AS invalid, count(*) FILTER (delay > 60000000) AS late,
+    max(delay) AS max_delay_us
+FROM sensor_messages LEFT JOIN delays USING (seq) GROUP BY ALL
+"""
+
+
 def stream_minute_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Scoring costs much per byte, so partitions below the default of 1 MB still merit a core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Lets a small cached micro-batch shrink to a few partitions, and so to a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default, INT96, has no column statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression slows the planning of each micro-batch.

@@ -18,6 +18,7 @@ MAX_PARTS = 512
 
 def arrival_cuts(archive: DataFrame, min_parts: int = 2) -> list[int]:
     """The `seq` at which the second and each later part starts, for parts of about equal size."""
+    # One JSON literal stands for the array, which would otherwise take a JVM call per element.
     grid = json.dumps([mark / MAX_PARTS for mark in range(MAX_PARTS)])
     shares = F.from_json(F.lit(grid), "ARRAY<DOUBLE>")
     count, marks = archive.agg(F.count("*"), F.percentile_approx("seq", shares)).first()
@@ -28,30 +29,27 @@ def arrival_cuts(archive: DataFrame, min_parts: int = 2) -> list[int]:
     return sorted({marks[part * MAX_PARTS // parts] for part in range(1, parts)})
 
 
-def successive_loads(archive: DataFrame, min_parts: int = 3) -> list[DataFrame]:
-    """The archive as consecutive ranges of `seq`."""
-    cuts = arrival_cuts(archive, min_parts)
-    from_cut = [F.lit(True), *(F.col("seq") >= cut for cut in cuts)]
-    up_to_cut = [*(F.col("seq") < cut for cut in cuts), F.lit(True)]
-    return [archive.where(low & high) for low, high in zip(from_cut, up_to_cut)]
+def successive_loads(archive: DataFrame, folder: str, min_parts: int = 3) -> list[DataFrame]:
+    """The archive as consecutive ranges of `seq`, stored under the new path `folder`."""
+    parts = _store_parts(archive, folder, arrival_cuts(archive, min_parts))
+    reader = archive.sparkSession.read.schema(archive.schema)
+    return [reader.parquet(f"{folder}/part={part}") for part in parts]
 
 
 class Replay:
     """An archive that is cut into deliveries, which iteration moves into `feed` one by one.
 
-    A file source reads files in no useful order, so the archive is first written out again under
-    `folder`, by range of `seq`. That takes one scan and no shuffle.
+    A file source reads files in no useful order, so the deliveries are first written out under
+    `folder`.
     """
 
     def __init__(self, archive: DataFrame, folder: str, cuts: Sequence[int] | None = None) -> None:
         self.spark = archive.sparkSession
         self.feed = FolderFeed(f"{folder}/feed", archive.schema.toNullable().toDDL())
         self._waiting = f"{folder}/waiting"
-        part = _part_number(arrival_cuts(archive) if cuts is None else cuts)
-        writer = archive.withColumn("part", part).write.options(**SMALL_ROW_GROUPS)
-        writer.partitionBy("part").parquet(self._waiting)
+        cuts = arrival_cuts(archive) if cuts is None else cuts
+        self.parts = _store_parts(archive, self._waiting, cuts)
         files.make_folder(self.spark, self.feed.path)
-        self.parts = files.numbered_children(self.spark, self._waiting, "part")
 
     def __iter__(self) -> Iterator[int]:
         """Deliver each part that has rows, and yield how many cuts lie before it."""
@@ -72,6 +70,13 @@ def replay(
             yield deliveries.feed, f"{scratch}/progress"
 
 
+def _store_parts(archive: DataFrame, folder: str, cuts: Sequence[int]) -> list[int]:
+    """Write a folder per range of `seq`, in one scan and without a shuffle, and list them."""
+    numbered = archive.withColumn("part", _part_number(cuts))
+    numbered.write.options(**SMALL_ROW_GROUPS).partitionBy("part").parquet(folder)
+    return files.numbered_children(archive.sparkSession, folder, "part")
+
+
 def _part_number(cuts: Sequence[int], first: int = 0) -> Column:
     """The number of ascending cuts at or below `seq`, as a balanced tree of comparisons."""
     if not cuts:

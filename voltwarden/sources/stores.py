@@ -18,7 +18,6 @@ ARRIVAL = "sensor_id STRING, event_time TIMESTAMP, seq BIGINT"
 MEASURED_ARRIVAL = f"{ARRIVAL}, voltage DOUBLE, frequency DOUBLE, current DOUBLE"
 _BUCKET = "sensor_id STRING, bucket_start TIMESTAMP"
 _BUCKET_KEY = ("sensor_id", "bucket_start")
-_LATEST = ("event_time", "seq")
 
 
 def baseline_table(spark: SparkSession, path: str) -> AppendTable:
@@ -81,15 +80,16 @@ def severity_change_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schema, "event_time")
 
 
-def sensor_state_table(spark: SparkSession, path: str) -> UpsertTable:
-    """Each sensor's latest reading."""
-    return UpsertTable(spark, path, schemas.READING, key=("sensor_id",), version=_LATEST)
+def sensor_state_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """Each sensor's latest reading. Most change in every batch, so no older ones are kept."""
+    return SnapshotTable(spark, path, schemas.READING)
 
 
 def relay_table(spark: SparkSession, path: str) -> UpsertTable:
     """Each sensor's latest raw message per bucket."""
     schema = f"{_BUCKET}, seq BIGINT, event_time TIMESTAMP, payload STRING"
-    return UpsertTable(spark, path, schema, "bucket_start", key=_BUCKET_KEY, version=_LATEST)
+    latest = ("event_time", "seq")
+    return UpsertTable(spark, path, schema, "bucket_start", key=_BUCKET_KEY, version=latest)
 
 
 def rollup_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -112,6 +112,16 @@ def correlated_alert_table(spark: SparkSession, path: str) -> UpsertTable:
     )
 
 
+def traffic_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The feed's counts per minute of arrival; the row that has seen the most messages wins."""
+    schema = (
+        "minute_start TIMESTAMP, messages BIGINT, invalid BIGINT, late BIGINT, max_delay_us BIGINT"
+    )
+    return UpsertTable(
+        spark, path, schema, "minute_start", key=("minute_start",), version=("messages",)
+    )
+
+
 def buffer_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The points of all sensors' chart buffers."""
     return SnapshotTable(spark, path, MEASURED_ARRIVAL)

@@ -171,6 +171,11 @@ class SnapshotTable:
             if properties:
                 files.write_json(self.spark, f"{unfinished}/_properties.json", properties)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Publish a version in which the rows replace those of the same key."""
+        kept = self.read().join(rows, list(key), "left_anti")
+        self.publish(kept.unionByName(conform(rows, self.schema)))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below `before`. No rows if there is none."""
         path = self._folder.newest(before)

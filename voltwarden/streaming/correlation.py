@@ -26,6 +26,7 @@ def start_note_correlation(
     alerts: UpsertTable,
     notes: AppendTable,
     progress: str,
+    *,
     every: timedelta | None = None,
     tolerance: timedelta = NOTE_TOLERANCE,
 ) -> StreamingQuery:

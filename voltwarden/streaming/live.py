@@ -21,21 +21,26 @@ from voltwarden.operators.points import fill_defaults
 from voltwarden.plans.picks import last_per_key
 from voltwarden.schemas import MEASUREMENTS, POINT_KEY, READING_COLUMNS
 from voltwarden.sources.feeds import Feed
-from voltwarden.sources.tables import Sink, SnapshotTable, UpsertTable
+from voltwarden.sources.tables import SnapshotTable, UpsertTable
 from voltwarden.streaming.runner import Batch, start_job
 
 RELAY_INTERVAL = 2 * SECOND
 
 
 def start_sensor_state(
-    spark: SparkSession, feed: Feed, state: Sink, progress: str, every: timedelta | None = None
+    spark: SparkSession,
+    feed: Feed,
+    state: SnapshotTable,
+    progress: str,
+    *,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Upsert each sensor's latest reading. A late reading never replaces a newer one."""
     readings = live_readings(feed.read(spark, progress, fail_on_data_loss=False))
     latest = fill_defaults(latest_readings(readings.select(*READING_COLUMNS)))
 
     def upsert(batch: Batch) -> None:
-        state.write(batch.rows, batch.load)
+        state.upsert(batch.rows, ["sensor_id"])
 
     return start_job("sensor state", latest, upsert, progress, every, output_mode="update")
 
@@ -45,6 +50,7 @@ def start_relay(
     feed: Feed,
     relayed: UpsertTable,
     progress: str,
+    *,
     every: timedelta | None = None,
     interval: timedelta = RELAY_INTERVAL,
 ) -> StreamingQuery:
@@ -80,7 +86,7 @@ class RollingBuffers:
     cap: int = BUFFER_POINTS
     stop_clock_at: datetime | None = None
 
-    def start(self, feed: Feed, progress: str, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, feed: Feed, progress: str, *, every: timedelta | None = None) -> StreamingQuery:
         """Publish the buffers after every batch. Merging a batch twice changes nothing."""
 
         def merge(batch: Batch) -> None:
@@ -115,7 +121,7 @@ class SilenceWatch:
     patience: timedelta = MINUTE
     stop_clock_at: datetime | None = None
 
-    def start(self, feed: Feed, progress: str, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, feed: Feed, progress: str, *, every: timedelta | None = None) -> StreamingQuery:
         """Publish the list after every batch: other sensors' messages move the clock."""
 
         def update(batch: Batch) -> None:
