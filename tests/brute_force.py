@@ -4,6 +4,7 @@ import json
 import math
 from collections import defaultdict
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,6 +15,14 @@ from voltwarden.queries.common import WITH_BASELINE, WITH_LIVE, WITH_POINTS
 FEATURES = ("voltage", "frequency", "current")
 
 
+class Verdict(NamedTuple):
+    iforest: bool
+    svm: bool
+    lstm: bool
+    votes: int
+    severity: str
+
+
 def live_rows(data_dir: str) -> list[dict]:
     return run_sql(f"WITH {WITH_LIVE} FROM live ORDER BY seq", data_dir).to_pylist()
 
@@ -135,10 +144,11 @@ class StoredModels:
     def error(self, window: list[dict]) -> float:
         return lstm_error(self.lstm, np.array([self.z(row) for row in window]))
 
-    def verdict(self, row: dict, window: list[dict] | None) -> tuple:
+    def verdict(self, row: dict, window: list[dict] | None) -> Verdict:
         flags = (
             self.score(row) > self.cutoff,
             self.decision(row) <= 0,
             window is not None and self.error(window) > 0.75,
         )
-        return *flags, sum(flags), ["NORMAL", "WARNING", "CRITICAL", "CRITICAL"][sum(flags)]
+        votes = sum(flags)
+        return Verdict(*flags, votes, ["NORMAL", "WARNING", "CRITICAL", "CRITICAL"][votes])

@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from itertools import product
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -104,11 +105,12 @@ def test_verdicts_on_an_archive(spark, awkward_dir, finely_sliced, judged_messag
 
 
 def test_detector_quality(spark, awkward_dir, judged_messages):
-    flags = {"iforest": (0, 1), "svm": (1, 1), "lstm": (2, 1)}
-    rules = {**flags, "any_vote": (3, 1), "critical": (3, 2)}
+    rules = {name: attrgetter(name) for name in ("iforest", "svm", "lstm")}
+    rules["any_vote"] = lambda verdict: verdict.votes >= 1
+    rules["critical"] = lambda verdict: verdict.votes >= 2
     expected = []
-    for name, (place, least) in rules.items():
-        pairs = [(verdict[place] >= least, row["status"]) for row, verdict in judged_messages]
+    for name, predicts_fault in rules.items():
+        pairs = [(predicts_fault(verdict), row["status"]) for row, verdict in judged_messages]
         counts = list(map(pairs.count, product([True, False], ["FAULT", "NORMAL"])))
         hits, false_alarms, misses, _ = counts
         expected.append((name, *counts, hits / (hits + false_alarms), hits / (hits + misses)))
@@ -130,8 +132,8 @@ def test_fault_episodes(spark, awkward_dir, judged_messages):
     expected = []
     for episode in episodes:
         sensor, start, _ = episode[0]
-        delays = [micros(time - start) for _, time, verdict in episode if verdict[3]]
-        worst = max(verdict[3:] for *_, verdict in episode)[1]
+        delays = [micros(time - start) for _, time, verdict in episode if verdict.votes]
+        worst = max((verdict for *_, verdict in episode), key=attrgetter("votes")).severity
         delay = min(delays, default=None)
         expected.append((sensor, start, episode[-1][1], len(episode), worst, delay))
     assert_same_rows(scoring.fault_episodes(spark, awkward_dir), expected)
@@ -184,5 +186,5 @@ def test_rescoring_replaces_verdicts_once(spark, awkward_dir, models, tmp_path):
     assert_same_table(scoring.rescore_metric_history(spark, awkward_dir, str(tmp_path)), first)
     assert sorted(tmp_path.rglob("*")) == files
     alerts = stores.alert_table(spark, f"{tmp_path}/alerts").read().select("seq", "severity")
-    raised = [(seq, verdict[-1]) for seq, verdict in verdicts.items() if verdict[3]]
+    raised = [(seq, verdict.severity) for seq, verdict in verdicts.items() if verdict.votes]
     assert_same_rows(alerts, raised)

@@ -90,11 +90,13 @@ def test_a_running_collector_reports_its_batches_and_quarantines(spark, feed, tm
     assert rows_of(quarantined) == [(2, at(2), "link up", "unreadable")]
 
 
-def test_the_collector_fails_when_unread_input_is_gone(spark, feed, tmp_path):
+@pytest.mark.parametrize("left", [[2], [1, 3]])
+def test_the_collector_fails_when_unread_input_is_gone(spark, feed, tmp_path, left):
     deliver(spark, tmp_path / "feed", 0, [message(1, "A", 1)])
     collect(spark, feed, tmp_path).awaitTermination()
-    deliver(spark, tmp_path / "feed", 2, [message(3, "A", 3)])
-    with pytest.raises(StreamingQueryException, match="lost some of the deliveries 1 to 2"):
+    for number in left:
+        deliver(spark, tmp_path / "feed", number, [message(number + 1, "A", number + 1)])
+    with pytest.raises(StreamingQueryException, match=f"unread input before delivery {left[-1]}"):
         collect(spark, feed, tmp_path).awaitTermination()
     assert stored_seqs(spark, tmp_path / "baseline") == [1]
 

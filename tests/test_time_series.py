@@ -11,7 +11,7 @@ from voltwarden import schemas
 from voltwarden.functions.times import DAY, MICROSECOND, MINUTE
 from voltwarden.jobs.dashboard import View
 from voltwarden.operators import (
-    alerts,
+    alert_reports,
     buckets,
     buffers,
     filters,
@@ -156,6 +156,6 @@ def test_only_listed_silent_sensors_get_placeholders(spark):
 
 def test_a_gap_of_exactly_the_limit_continues_an_incident(spark):
     rows = [("A", at(t), 250.0, 50.0, 15.0, "WARNING", "") for t in (0, 60, 120.000001)]
-    incidents = alerts.alert_incidents(few_rows(spark, rows, schemas.ALERT))
+    incidents = alert_reports.alert_incidents(few_rows(spark, rows, schemas.ALERT))
     expected = [(at(0), at(60), 2), (at(120.000001), at(120.000001), 1)]
     assert_same_rows(incidents.select("started_at", "ended_at", "alerts"), expected)

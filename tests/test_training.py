@@ -17,6 +17,7 @@ from voltwarden.jobs.tuning import SearchGrid
 from voltwarden.models import lstm, sensor_forests, svm
 from voltwarden.models.forest import Forest
 from voltwarden.models.scaler import clipped_scaler_statistics, fit_scaler, standardize
+from voltwarden.models.store import load_parts
 from voltwarden.models.training_set import (
     NotEnoughDataError,
     draw_pool,
@@ -137,6 +138,9 @@ def test_the_autoencoder(spark, small_dir, tmp_path, caplog):
     result = training.fit_lstm_autoencoder(spark, small_dir, output=str(tmp_path)).toArrow()
     result = result.sort_by([("event_time", "ascending"), ("sensor_id", "ascending")]).to_pandas()
     assert sum("validation error" in line for line in caplog.messages) == 10
+    (model,) = load_parts(spark, str(tmp_path), "lstm")
+    assert [report.epoch for report in model.history] == list(range(1, 11))
+    assert model.history[-1].validation_error == pytest.approx(result.error[result.held_out].mean())
 
     windows = brute_force.windows_by_time(brute_force.baseline_rows(small_dir)).values()
     windows = sorted(windows, key=end_of)
@@ -221,7 +225,7 @@ def test_the_threshold_can_be_set_from_held_out_windows(spark):
     baseline = valid_readings(gaussian_baseline(spark, 1027))
     settings = lstm.LstmSettings(epochs=1, flagged_share=0.05)
     data, scaler = lstm.prepare_windows(baseline), fit_scaler(baseline)
-    model, _ = lstm.fit_lstm_autoencoder(data, scaler, settings)
+    model = lstm.fit_lstm_autoencoder(data, scaler, settings)
     flagged = lstm.score_lstm(data.windows.where("held_out"), model, scaler).where("anomaly_lstm")
     assert (data.validation, flagged.count()) == (100, 5)
 

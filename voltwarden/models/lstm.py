@@ -6,7 +6,7 @@ the same weights, and the results are averaged (McMahan et al., 2017).
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
@@ -62,14 +62,26 @@ class LstmSettings:
     seed: int = SEED
 
 
+class Epoch(NamedTuple):
+    """The mean window errors after an epoch; epoch 0 stands for the starting weights."""
+
+    epoch: int
+    training_error: float
+    validation_error: float
+
+
 @dataclass(frozen=True, eq=False)
 class Autoencoder:
-    """Weights in their working form. It flags a `window` whose error is above `threshold`."""
+    """Weights in their working form. It flags a `window` whose error is above `threshold`.
+
+    `history` tells how the training that gave these weights went.
+    """
 
     weights: np.ndarray
     hidden: int
     window: int = WINDOW_SIZE
     threshold: float = 0.75
+    history: tuple[Epoch, ...] = ()
 
     @classmethod
     def fresh(cls, settings: LstmSettings) -> Self:
@@ -78,7 +90,7 @@ class Autoencoder:
         return cls(to_working_form(weights), settings.hidden, settings.window, settings.threshold)
 
     @classmethod
-    def from_table(cls, table: pa.Table, **settings: float) -> Self:
+    def from_table(cls, table: pa.Table, history: Iterable = (), **settings: float) -> Self:
         """Read and check the stored form."""
         arrays = {
             row["name"]: np.array(row["weights"], float).reshape(row["shape"])
@@ -91,7 +103,7 @@ class Autoencoder:
         weights = to_working_form(arrays)
         if not np.isfinite(weights).all():
             raise ValueError("an autoencoder's weights must be finite")
-        return cls(weights, hidden, **settings)
+        return cls(weights, hidden, history=tuple(map(Epoch._make, history)), **settings)
 
     def to_table(self) -> pa.Table:
         """The stored form: one row per array, with its weights row by row."""
@@ -164,22 +176,14 @@ def prepare_windows(
     return WindowSet(windows.withColumn("held_out", held_out), training, validation)
 
 
-class Epoch(NamedTuple):
-    """The mean window errors after an epoch; epoch 0 stands for the starting weights."""
-
-    epoch: int
-    training_error: float
-    validation_error: float
-
-
 def fit_lstm_autoencoder(
     data: WindowSet,
     scaler: Scaler,
     settings: LstmSettings = LstmSettings(),
     start: Autoencoder | None = None,
     remeasure: bool = False,
-) -> tuple[Autoencoder, list[Epoch]]:
-    """Train from fresh weights or on from `start`. Return the model and its errors by epoch.
+) -> Autoencoder:
+    """Train from fresh weights or on from `start`. Each epoch's errors are logged and kept.
 
     An epoch's training error is the mean met while the weights were moving, which costs nothing.
     With `remeasure` it is that of the epoch's final weights, for one more forward pass per epoch,
@@ -202,7 +206,7 @@ def fit_lstm_autoencoder(
                 model = replace(model, weights=sums[3:])
     if settings.flagged_share is not None:
         model = replace(model, threshold=_threshold(model, data, scaler, settings.flagged_share))
-    return model, history
+    return replace(model, history=tuple(history))
 
 
 def _threshold(model: Autoencoder, data: WindowSet, scaler: Scaler, flagged_share: float) -> float:

@@ -1,8 +1,9 @@
 """Models as Parquet tables with a JSON manifest. Nothing is pickled, so loading runs no code.
 
 A model folder holds `version=N` folders, of which the newest is the deployed one. Each has
-`model_<part>.parquet` for its parts, and `manifest.json` with the feature order and thresholds.
-A folder with the tables alone can be loaded too; it gets the default thresholds.
+`model_<part>.parquet` for its parts, and `manifest.json` with the feature order, the thresholds
+and the errors by epoch. A folder with the tables alone can be loaded too; it gets the default
+thresholds.
 """
 
 from dataclasses import dataclass
@@ -38,7 +39,7 @@ _PARTS = {
     "scaler": _Part(Scaler, schemas.MODEL_SCALER, ()),
     "forest": _Part(Forest, schemas.MODEL_FOREST, ("sample_size", "cutoff")),
     "svm": _Part(OneClassSvm, schemas.MODEL_SVM, ("gamma", "offset")),
-    "lstm": _Part(Autoencoder, schemas.MODEL_LSTM, ("window", "threshold")),
+    "lstm": _Part(Autoencoder, schemas.MODEL_LSTM, ("window", "threshold", "history")),
 }
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from voltwarden.functions.times import DAY, MINUTE
-from voltwarden.operators import alerts, health, notes, severities
+from voltwarden.operators import alert_reports, alerts, health, notes, severities
 from voltwarden.operators.filters import trailing
 from voltwarden.operators.ingest import decode_readings
 from voltwarden.queries.common import (
@@ -44,7 +44,7 @@ def reconcile_alert_stores(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = DAY
 ) -> DataFrame:
     """Where the metrics store and the alert table disagree, since either can lose a write."""
-    return alerts.reconcile_alerts(
+    return alert_reports.reconcile_alerts(
         trailing(read_points(spark, data_dir), span, as_of),
         trailing(read_input(spark, data_dir, "alert_rows"), span, as_of),
     )
@@ -66,7 +66,7 @@ WHERE {_SQL_LAST_DAY} AND finding IS NOT NULL
 
 def alert_incidents(spark: SparkSession, data_dir: str, gap: timedelta = MINUTE) -> DataFrame:
     """Bursts of alerts as incidents, since one spike can raise ten alerts in a row."""
-    return alerts.alert_incidents(read_input(spark, data_dir, "alert_rows"), gap)
+    return alert_reports.alert_incidents(read_input(spark, data_dir, "alert_rows"), gap)
 
 
 ALERT_INCIDENTS_SQL = f"""
@@ -89,7 +89,7 @@ def alert_lead_up(
 ) -> DataFrame:
     """For every critical alert, a summary of its sensor's preceding quarter of an hour."""
     writes = read_input(spark, data_dir, "metric_points")
-    return alerts.alert_lead_up(read_input(spark, data_dir, "alert_rows"), writes, duration)
+    return alert_reports.alert_lead_up(read_input(spark, data_dir, "alert_rows"), writes, duration)
 
 
 ALERT_LEAD_UP_SQL = f"""
@@ -124,7 +124,7 @@ GROUP BY ALL
 
 def daily_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per day and substation, with the sensor that raised the most."""
-    return alerts.daily_alert_report(read_input(spark, data_dir, "alert_rows"))
+    return alert_reports.daily_alert_report(read_input(spark, data_dir, "alert_rows"))
 
 
 DAILY_ALERT_REPORT_SQL = f"""

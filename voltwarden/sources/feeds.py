@@ -103,16 +103,15 @@ class FolderFeed:
 
     def check_complete(self, batch: DataFrame, progress: str) -> None:
         """Raise `InputLostError` if the batch skips a delivery number."""
-        spark = batch.sparkSession
-        marks = files.VersionedFolder(spark, f"{progress}/deliveries-read")
-        due = max(marks.versions(), default=self._start(spark, progress) - 1) + 1
-        new = batch.where(F.col("delivery") >= due)
-        last, found = new.agg(F.max("delivery"), F.count_distinct("delivery")).first()
-        if last is None:
-            return
-        if found < last - due + 1:
-            raise InputLostError(f"{self.path} has lost some of the deliveries {due} to {last}")
-        files.make_folder(spark, marks.path_of(last))
+        spark, delivery = batch.sparkSession, F.col("delivery")
+        extent = batch.agg(F.min(delivery), F.max(delivery), F.count_distinct(delivery))
+        first, last, found = extent.first()
+        # Each batch marks the delivery that it ends in; the next may begin in the same one.
+        marks = (f"{progress}/batch-ends/{number}" for number in (first - 1, first))
+        follows_on = any(files.exists(spark, mark) for mark in marks)
+        if found <= last - first or not (follows_on or first == self._start(spark, progress)):
+            raise InputLostError(f"{self.path} has lost unread input before delivery {last}")
+        files.make_folder(spark, f"{progress}/batch-ends/{last}")
 
     def passed_over(self, spark: SparkSession, progress: str) -> DataFrame:
         """What the folder still holds from before the job with this progress folder attached."""
