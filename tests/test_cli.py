@@ -1,6 +1,8 @@
 import json
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import deliver, message, note_message
 from tests.compare import rows_of
@@ -8,6 +10,7 @@ from voltwarden.cli import main
 from voltwarden.jobs.dashboard import Dashboard
 from voltwarden.sources import stores
 from voltwarden.sources.database import in_process_database
+from voltwarden.sources.files import VersionedFolder
 
 
 def paths(folder, *names):
@@ -51,6 +54,22 @@ def test_collecting_notes(spark, tmp_path):
     assert rows_of(notes.select("log_message")) == [("made-up note",)]
 
 
+def test_a_repeating_refresh_keeps_its_newest_versions(spark, small_dir, tmp_path, monkeypatch):
+    pauses = []
+
+    def pause_or_stop(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 4:
+            raise InterruptedError
+
+    monkeypatch.setattr("voltwarden.cli.time", SimpleNamespace(sleep=pause_or_stop))
+    baseline = f"--baseline={small_dir}/baseline_readings.parquet"
+    with pytest.raises(InterruptedError):
+        main(["refresh", baseline, "--every=5", *paths(tmp_path, "metrics", "alerts", "target")])
+    assert pauses == [5.0] * 4
+    assert VersionedFolder(spark, f"{tmp_path}/target").versions() == [2, 3, 4]
+
+
 def test_a_query_is_stored_for_the_given_moment(spark, small_dir, tmp_path):
     arguments = ["query", "current_severity", f"--data={small_dir}"]
     assert main([*arguments, f"--to={tmp_path}/now"]) == 0

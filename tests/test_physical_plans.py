@@ -5,7 +5,9 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark import SparkContext
 
+from voltwarden.plans import parallelism
 from voltwarden.queries import dashboard, operator_app, reports, scoring, series, services
 from voltwarden.queries.catalog import all_queries
 
@@ -77,3 +79,12 @@ def test_a_message_is_decoded_once_however_many_fields_are_checked(spark, small_
 @pytest.mark.parametrize("query", [scoring.detect_readings, scoring.detector_quality])
 def test_three_detectors_share_one_trip_to_python(spark, small_dir, query):
     assert nodes(plan_of(query(spark, small_dir))).count("ArrowEvalPython") == 1
+
+
+def test_only_a_small_scan_is_dealt_out_to_the_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    spark.range(100, numPartitions=1).write.parquet(f"{tmp_path}/name with blanks")
+    scan = spark.read.parquet(f"{tmp_path}/name with blanks")
+    assert "Exchange" in nodes(plan_of(parallelism.spread(scan)))
+    monkeypatch.setattr(parallelism, "MIN_SPLIT_BYTES", 10)
+    assert "Exchange" not in nodes(plan_of(parallelism.spread(scan)))
