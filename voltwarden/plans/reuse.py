@@ -1,6 +1,5 @@
 """Computing an intermediate result once, in ways that survive the loss of an executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -18,15 +17,17 @@ SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32768"}
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all of the cluster's machines can reach.
 
-    Only a single-machine session may do without the setting; it then gets a temporary folder.
+    Without the setting, it lies on the default file system. A cluster is refused if that is each
+    machine's own disk.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    fallback = files.default_scratch_root(spark)
+    if fallback.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="voltwarden-"))
+    context.setCheckpointDir(fallback)
     return context.getCheckpointDir()
 
 

@@ -25,6 +25,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def default_scratch_root(spark: SparkSession) -> str:
+    """The full address of Hadoop's folder for temporary data on the default file system."""
+    system, location = _locate(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
