@@ -28,7 +28,7 @@ SHARD = (
     "terms array<long>, list_sizes array<int>, postings binary, frequencies binary"
 )
 BEST = "query_id long, lane int, best array<struct<loss: double, doc_id: long>>"
-SHARD_POSTINGS = 3_000_000
+SHARD_POSTINGS = 2_000_000
 BLOCK_TERMS = 2_000_000
 MERGE_LANES = 1024
 # Term scores are multiples of this, so their sums are exact and do not depend on the order.

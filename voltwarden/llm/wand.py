@@ -16,7 +16,7 @@ from voltwarden.llm.batches import as_binaries, offsets_of, owners_of
 
 BLOCK_DOCS = 8
 # Lists that hold this share of the documents are laid out for probing. Shorter ones always lead.
-LONG_LIST_SHARE = 1 / 6
+LONG_LIST_SHARE = 1 / 10
 FIRST_WAVE = 64
 
 
@@ -46,7 +46,7 @@ class ShardSearcher:
         """The k documents with the highest sums over `lists`, and all that tie with the last."""
         rows = self._row_of_list[lists]
         lead, rows = self._read(lists[rows < 0]), rows[rows >= 0]
-        starters = np.argpartition(lead, -min(2 * k, len(lead)))[-2 * k :]
+        starters = _highest(lead, 2 * k)
         threshold = _kth_best(lead[starters] + self._probe(starters, rows), k)
 
         rows = rows[np.argsort(self._list_maxima[rows])]
@@ -60,12 +60,11 @@ class ShardSearcher:
         docs, scores, wave = np.empty(0, np.int64), np.empty(0), FIRST_WAVE
         while (alive := bounds >= threshold).any():
             pivots, bounds = pivots[alive], bounds[alive]
-            order = np.argpartition(bounds, -min(wave, len(bounds)))
-            now, later = pivots[order[-wave:]], order[:-wave]
-            docs = np.concatenate([docs, now])
-            scores = np.concatenate([scores, lead[now] + self._probe(now, tail)])
+            now = _highest(bounds, wave)
+            docs = np.concatenate([docs, pivots[now]])
+            scores = np.concatenate([scores, lead[pivots[now]] + self._probe(pivots[now], tail)])
             threshold = max(threshold, _kth_best(scores, k))
-            pivots, bounds, wave = pivots[later], bounds[later], 4 * wave
+            bounds[now], wave = 0, 4 * wave
         return docs[scores >= threshold], scores[scores >= threshold]
 
     def _read(self, lists: np.ndarray) -> np.ndarray:
@@ -80,6 +79,11 @@ class ShardSearcher:
         return self._by_doc.take(docs, axis=0) @ wanted
 
 
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` highest positive scores, and of those that tie with them."""
+    return np.flatnonzero(scores >= _kth_best(scores, count))
+
+
 def _kth_best(scores: np.ndarray, k: int) -> float:
     """The score to beat or equal. It is positive, so a document that matches nothing never does."""
     return max(np.partition(scores, -k)[-k] if len(scores) >= k else 0, np.finfo(float).tiny)
