@@ -39,9 +39,20 @@ def with_group_total(
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, *, spread_by: Sequence[str | Column]
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    spread_by: Sequence[str | Column],
+    is_small: bool = False,
 ) -> DataFrame:
-    """Left-join a table that has at most one row per key and may be too large to broadcast."""
+    """Left-join a table that has at most one row per key.
+
+    It is broadcast if the caller has checked that it `is_small`. Otherwise the rows are read twice,
+    so they should be stored or cheap.
+    """
+    if is_small:
+        return rows.join(F.broadcast(table), key, "left")
     lane = unused_name("lane", rows, table)
     laned = rows.withColumn(lane, _lane(rows, spread_by))
     needed = laned.select(key, lane).distinct().join(table, key)
