@@ -1,8 +1,9 @@
 """A quality filter: fixed rules on counts, then a calibrated logistic regression on n-grams.
 
-The regression sees hashed word and character n-grams. It is fitted on three quarters of a bounded
-sample, and Platt scaling on the last quarter turns its margins into probabilities. These are held
-against fixed thresholds, so a document's verdict does not depend on what it is scored with.
+The regression sees hashed word and character n-grams. It learns from the rows of a bounded sample
+that pass the rules, as only those are left to it. Three quarters fit it, and Platt scaling on the
+last quarter turns its margins into probabilities. These are held against fixed thresholds, so a
+document's verdict does not depend on what it is scored with.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.llm.batches import as_lists, as_struct, map_texts, owners_of, unpack, valid_text
@@ -48,6 +49,10 @@ class Thresholds:
     keep_probability: float = 0.5
     high_probability: float = 0.9
 
+    def rule_out[T: (Column, np.ndarray)](self, words: T, repeat_words: T) -> T:
+        """Whether the counts alone reject a document."""
+        return (words < self.min_words) | (100 * repeat_words > self.max_repeat_percent * words)
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -60,6 +65,7 @@ class NgramModel:
 def fit_ngram_model(
     docs: DataFrame,
     labels: DataFrame,
+    thresholds: Thresholds = Thresholds(),
     bound: SampleBound = SampleBound(rows=4000, text_bytes=8 * 2**20),
     penalty: float = 0.1,
 ) -> NgramModel:
@@ -69,12 +75,17 @@ def fit_ngram_model(
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        rows = _ngram_features(texts, Words.of(texts))
-        columns, values = as_lists(rows.columns, rows.sizes), as_lists(rows.values, rows.sizes)
-        return as_struct(buckets=columns, amounts=values)
-
-    described = map_texts(describe, "buckets array<int>, amounts array<float>", F.col("text"))
-    sample = labelled_sample(docs, labels, 2, described, bound)
+        words = Words.of(texts)
+        rows = _ngram_features(texts, words)
+        return as_struct(
+            buckets=as_lists(rows.columns, rows.sizes),
+            amounts=as_lists(rows.values, rows.sizes),
+            passes=~thresholds.rule_out(words.counts, _repeated_words(words)),
+        )
+
+    fields = "buckets array<int>, amounts array<float>, passes boolean"
+    sample = labelled_sample(docs, labels, 2, map_texts(describe, fields, F.col("text")), bound)
+    sample = sample.filter(sample["passes"])
     buckets, amounts = sample["buckets"], sample["amounts"].flatten().to_numpy()
     rows = SparseRows(buckets.flatten().to_numpy(), amounts, buckets.value_lengths().to_numpy())
     good, shares = sample["label"].to_numpy(), relative_weights(sample)
@@ -112,9 +123,8 @@ def judge_quality(
 
     fields = ", ".join(f"{name} long" for name in COUNTS) + ", probability double"
     measured = docs.select(doc_id(), map_texts(measure, fields, valid_text()).alias("measured"))
-    words, probability = F.col("n_words"), F.col("probability")
-    repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * words
-    failed = (words < thresholds.min_words) | repetitive
+    failed = thresholds.rule_out(F.col("n_words"), F.col("n_repeat_words"))
+    probability = F.col("probability")
     kept = ~failed & (probability >= thresholds.keep_probability)
     tier = F.when(~kept, "rejected").when(probability >= thresholds.high_probability, "high")
     return measured.select("doc_id", "measured.*").select(
@@ -182,7 +192,7 @@ def _ngram_features(texts: pa.Array, words: Words) -> SparseRows:
 def _ngram_cells(
     symbols: np.ndarray, lengths: np.ndarray, orders: tuple[int, ...]
 ) -> Iterator[np.ndarray]:
-    """Each n-gram as its text's number and its bucket, which a portion's size lets share 32 bits."""
+    """Each n-gram as its text's number and its bucket, which in a portion fit 32 bits."""
     owners = owners_of(lengths).astype(np.uint32) << BUCKET_BITS
     hashes = symbols * SPREAD
     for order in range(1, max(orders) + 1):
@@ -209,7 +219,7 @@ def _fit_logistic(
 
 
 def _calibration(margins: np.ndarray, good: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Platt scaling's slope and shift. Softened targets keep them finite if the classes separate."""
+    """Platt scaling's slope and shift. Soft targets keep them finite if classes separate."""
     positives, negatives = good.sum(), len(good) - good.sum()
     targets = np.where(good, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     rows = SparseRows(np.zeros(len(good), int), margins, np.ones(len(good), int))
