@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,13 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from voltwarden.jobs.trainer import TrainerSettings, run_trainer
 from voltwarden.jobs.tuning import SearchGrid
 from voltwarden.models import lstm, sensor_forests, svm
-from voltwarden.models.forest import Forest
-from voltwarden.models.scaler import clipped_scaler_statistics, fit_scaler, standardize
+from voltwarden.models.forest import Forest, ForestSettings, grow_forests
+from voltwarden.models.scaler import (
+    clipped_scaler_statistics,
+    fit_scaler,
+    standardize,
+    without_gross_outliers,
+)
 from voltwarden.models.store import load_parts
 from voltwarden.models.training_set import (
     NotEnoughDataError,
@@ -116,10 +122,9 @@ def test_the_svm(spark, medium_dir, tmp_path):
     assert result.anomaly_svm[result.status == "FAULT"].all()
 
 
-def test_the_svm_reaches_the_exact_solution_from_a_small_pool(spark, monkeypatch):
-    monkeypatch.setattr(svm, "POOL_ROWS", 500)
+def test_the_svm_reaches_the_exact_solution_from_a_small_pool(spark):
     data = prepare_training_set(gaussian_baseline(spark, 2000))
-    model = svm.fit_one_class_svm(data, svm.SvmSettings(nu=0.05))
+    model = svm.fit_one_class_svm(data, svm.SvmSettings(nu=0.05, start_rows=500))
     z = np.array(data.vectors().toArrow()["z"].to_pylist())
     exact = brute_force.exact_svm_values(z, nu=0.05, gamma=0.1)
     assert model.decision(z) + model.offset == pytest.approx(exact, abs=0.002)
@@ -166,7 +171,7 @@ def test_windows_that_end_together_are_held_out_by_sensor(spark):
 def test_refreshing_reports_the_errors_of_the_old_and_new_weights(
     spark, small_dir, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(lstm, "MIN_SHARD_WINDOWS", 500)
+    monkeypatch.setattr(lstm, "LstmSettings", partial(lstm.LstmSettings, steps_per_average=16))
     report = rows_of(training.refresh_lstm_autoencoder(spark, small_dir, 3, str(tmp_path)))
     windows = brute_force.windows_by_time(brute_force.baseline_rows(small_dir)).values()
     windows = sorted(windows, key=end_of)
@@ -241,8 +246,10 @@ def test_the_whole_bundle(spark, small_dir, tmp_path):
 
 def test_partitioning_does_not_change_the_models(spark, tmp_path):
     baseline = gaussian_baseline(spark, 1500)
-    first = run_trainer(baseline.coalesce(1), str(tmp_path), ONE_EPOCH)
-    second = run_trainer(baseline.repartition(5), str(tmp_path), ONE_EPOCH)
+    five_shards = TrainerSettings(lstm=lstm.LstmSettings(epochs=2, steps_per_average=10))
+    first = run_trainer(baseline.coalesce(1), str(tmp_path), five_shards)
+    second = run_trainer(baseline.repartition(5), str(tmp_path), five_shards)
+    assert load_parts(spark, str(tmp_path), "lstm")[0].steps_per_average == 10
     z = np.random.default_rng(0).normal(size=(50, 3))
     assert (first.version, second.version) == (1, 2)
     assert second.forest.score(z) == pytest.approx(first.forest.score(z), rel=1e-9)
@@ -250,6 +257,48 @@ def test_partitioning_does_not_change_the_models(spark, tmp_path):
     assert second.lstm.weights == pytest.approx(first.lstm.weights, abs=1e-5)
 
 
+def test_an_extreme_reading_leaves_all_errors_finite(spark):
+    voltage = F.when(F.col("seq") == 100, 3.4e38).otherwise(F.col("voltage"))
+    baseline, settings = gaussian_baseline(spark, 400), lstm.LstmSettings(epochs=1)
+    data = lstm.prepare_windows(valid_readings(baseline.withColumn("voltage", voltage)), settings)
+    scaler = fit_scaler(baseline)
+    for remeasure in (False, True):
+        fitted = lstm.fit_lstm_autoencoder(data, scaler, settings, remeasure=remeasure)
+        assert all(1e30 < epoch.training_error < math.inf for epoch in fitted.history)
+        assert np.isfinite(fitted.weights).all()
+
+
+def test_every_tree_has_rows_of_its_own(spark):
+    trees = ForestSettings(trees=200, sample_size=2)
+    values = F.array(F.pow(F.lit(2.0), F.col("id")), F.lit(0.0), F.lit(0.0)).alias("z")
+    pool = spark.range(400).select(F.lit("A").alias("sensor_id"), F.col("id").alias("draw"), values)
+    nodes = Forest.from_grown(grow_forests(pool, trees).toArrow()).nodes.to_pandas()
+    # A tree splits below its greater row, so the k-th highest split is below the k-th highest row.
+    splits = np.sort(nodes.split[nodes.depth == 0])[::-1]
+    assert len(splits) == 200 and (splits < 2.0 ** np.arange(399, 199, -1)).all()
+    assert ForestSettings().pool_rows > 100 * 256
+
+
+def test_a_rare_region_outside_the_start_sample_gets_a_landmark(spark, caplog):
+    is_rare = F.col("seq") % 1000 == 7
+    baseline = gaussian_baseline(spark, 3000)
+    shifted = baseline.withColumn("voltage", F.when(is_rare, 260.0).otherwise(F.col("voltage")))
+    rows, settings = prepare_training_set(shifted), svm.SvmSettings(start_rows=100)
+    assert draw_pool(rows.vectors(), 100 / 3000, settings.seed).where(is_rare).isEmpty()
+    assert svm.fit_one_class_svm(rows, settings).landmarks[:, 0].max() > 20
+
+    svm.fit_one_class_svm(rows, replace(settings, max_landmarks=6, max_passes=1))
+    assert "max_landmarks = 6" in caplog.text and "max_passes = 1" in caplog.text
+
+
+def test_leaving_out_gross_outliers_is_logged(spark, caplog):
+    caplog.set_level("INFO", "voltwarden")
+    voltage = F.when(F.col("seq") < 3, 999.0).otherwise(F.col("voltage"))
+    baseline = gaussian_baseline(spark, 300).withColumn("voltage", voltage)
+    assert without_gross_outliers(baseline, scales=8).count() == 297
+    assert "leaving out 3 of 300 rows, which lie beyond 8 scales" in caplog.messages
+
+
 def test_a_constant_baseline_without_windows_still_gives_a_bundle(spark, tmp_path):
     constants = {"voltage": F.lit(230.0), "frequency": F.lit(50.0), "current": F.lit(15.0)}
     bundle = run_trainer(gaussian_baseline(spark, 1000, 1000).withColumns(constants), str(tmp_path))
@@ -261,6 +310,7 @@ def test_a_constant_baseline_without_windows_still_gives_a_bundle(spark, tmp_pat
 
 def test_the_search_ranks_settings_by_held_out_labels(spark, small_dir):
     grid = replace(SearchGrid(), outlier_shares=(0.01, 0.3), gammas=(0.1,), window_sizes=(3,))
+    assert grid.epochs == lstm.LstmSettings().epochs
     result = training.tune_detector_settings(spark, small_dir, grid).toPandas()
     statuses = [row["status"] for row in brute_force.live_rows(small_dir)]
     assert result.groupby("detector").size().to_dict() == {"iforest": 2, "svm": 2, "lstm": 4}

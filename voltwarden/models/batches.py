@@ -48,10 +48,11 @@ def sum_vectors(rows: DataFrame, task: Callable) -> np.ndarray:
     """Run `task` on each partition's Arrow batches and add up the `vector_batch`es that it yields.
 
     The sum is a shuffle by position, so one vector is collected however many tasks there are.
-    A position at which any task gave a value that is not finite, or beyond 1e18, is NaN.
+    Where values are too large for exact sums, they are added as doubles.
     """
     exact = F.col("value").try_cast(_FIXED_POINT)
-    total = F.when(F.count(exact) == F.count("*"), F.try_sum(exact).cast("double"))
+    exact_total = F.when(F.count(exact) == F.count("*"), F.try_sum(exact).cast("double"))
+    total = F.coalesce(exact_total, F.sum("value"))
     sums = (
         rows.mapInArrow(task, "position BIGINT, value DOUBLE")
         .groupBy("position")

@@ -36,8 +36,9 @@ class ForestSettings:
 
     @property
     def pool_rows(self) -> int:
-        """How many rows are drawn from the table for the trees to take their samples from."""
-        return max(self.trees, 4) * self.sample_size
+        """How many rows to draw from the table so that every tree can have rows of its own."""
+        needed = self.trees * self.sample_size
+        return needed + 6 * math.isqrt(needed)
 
 
 @dataclass(frozen=True, eq=False)
@@ -193,8 +194,11 @@ def grow_forests(pools: DataFrame, settings: ForestSettings) -> DataFrame:
         z = z[np.lexsort((*z.T, pool["draw"].to_numpy()))]
         random = np.random.default_rng(settings.seed)
         size = min(settings.sample_size, len(z))
-        samples = np.stack([random.choice(z, size, replace=False) for _ in range(settings.trees)])
-        nodes = _grow_trees(samples, random)
+        # Each tree is dealt its own rows. Only a table with too few is shuffled and dealt again.
+        hands = len(z) // size
+        deals = [random.permutation(z)[: hands * size] for _ in range(-(-settings.trees // hands))]
+        samples = np.concatenate(deals).reshape(-1, size, z.shape[1])
+        nodes = _grow_trees(samples[: settings.trees], random)
         return pa.table(
             {
                 "sensor_id": pool["sensor_id"][:1],

@@ -1,7 +1,7 @@
 """The LSTM autoencoder (Malhotra et al., 2016): unusual windows are hard to reconstruct.
 
-Training deals the windows into shards of a bounded size. In each epoch every shard runs Adam from
-the same weights, and the results are averaged (McMahan et al., 2017).
+Training deals the windows into shards of one size, so tasks grow with the data. In each epoch every
+shard runs Adam from the same state, and weights and moments are averaged (McMahan et al., 2017).
 """
 
 import logging
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from voltwarden.functions.numbers import exceeds
 from voltwarden.models.batches import score_column, sum_vectors, to_matrix, vector_batch
 from voltwarden.models.network import (
+    AdamState,
     descend,
     errors,
     fresh_weights,
@@ -36,12 +37,6 @@ from voltwarden.schemas import MEASUREMENTS, POINT_KEY
 
 log = logging.getLogger(__name__)
 
-# A shard must be large enough to learn from in one epoch and small enough for a task's memory.
-# Their number depends on the data alone, so that the cluster's size does not change the model.
-MIN_SHARD_WINDOWS = 2048
-MAX_SHARD_WINDOWS = 131_072
-SHARD_MULTIPLE = 8
-
 
 @dataclass(frozen=True)
 class LstmSettings:
@@ -49,6 +44,9 @@ class LstmSettings:
 
     A fixed `threshold` suits only some scalers: pure noise has an error of 0.8. With
     `flagged_share`, the threshold is instead the error that this share of held-out windows exceed.
+
+    A shard holds the windows for up to about `steps_per_average` batches, whatever the size of the
+    data or the cluster. More steps learn more per epoch, on fewer tasks.
     """
 
     window: int = WINDOW_SIZE
@@ -57,6 +55,7 @@ class LstmSettings:
     flagged_share: float | None = None
     epochs: int = 10
     batch_size: int = 32
+    steps_per_average: int = 256
     learning_rate: float = 0.001
     validation: float = 0.1
     seed: int = SEED
@@ -74,13 +73,14 @@ class Epoch(NamedTuple):
 class Autoencoder:
     """Weights in their working form. It flags a `window` whose error is above `threshold`.
 
-    `history` tells how the training that gave these weights went.
+    `steps_per_average` and `history` tell how the training that gave these weights went.
     """
 
     weights: np.ndarray
     hidden: int
     window: int = WINDOW_SIZE
     threshold: float = 0.75
+    steps_per_average: int | None = None
     history: tuple[Epoch, ...] = ()
 
     @classmethod
@@ -190,12 +190,12 @@ def fit_lstm_autoencoder(
     and the errors of the starting weights are reported too.
     """
     model = start or Autoencoder.fresh(settings)
-    history, error_on_the_way = [], None
-    with cached(_sharded(data, settings.seed)) as shards:
+    state, history, error_on_the_way = AdamState.at(model.weights), [], None
+    with cached(_sharded(data, settings)) as shards:
         # A pass first measures the weights of the epoch before, so one more pass ends the run.
         for epoch in range(settings.epochs + 1):
             totals = (data.training, data.validation)
-            task = _EpochTask(epoch, model, scaler, settings, *totals, remeasure)
+            task = _EpochTask(epoch, model, state, scaler, settings, *totals, remeasure)
             sums = sum_vectors(shards, task.run)
             training_error = sums[0] if remeasure else error_on_the_way
             if training_error is not None:
@@ -203,10 +203,11 @@ def fit_lstm_autoencoder(
                 log.info("epoch %d: training error %.6f, validation error %.6f", *history[-1])
             error_on_the_way = sums[2]
             if task.trains:
-                model = replace(model, weights=sums[3:])
+                state = AdamState.from_vector(sums[3:])
+                model = replace(model, weights=state.weights)
     if settings.flagged_share is not None:
         model = replace(model, threshold=_threshold(model, data, scaler, settings.flagged_share))
-    return replace(model, history=tuple(history))
+    return replace(model, steps_per_average=settings.steps_per_average, history=tuple(history))
 
 
 def _threshold(model: Autoencoder, data: WindowSet, scaler: Scaler, flagged_share: float) -> float:
@@ -217,12 +218,11 @@ def _threshold(model: Autoencoder, data: WindowSet, scaler: Scaler, flagged_shar
         return percentile(held_out, "error", 1 - flagged_share, data.validation)
 
 
-def _sharded(data: WindowSet, seed: int) -> DataFrame:
+def _sharded(data: WindowSet, settings: LstmSettings) -> DataFrame:
     """One partition per shard, shuffled by a hash so that a lost one is rebuilt exactly."""
-    waves = math.ceil(data.training / (SHARD_MULTIPLE * MAX_SHARD_WINDOWS))
-    shards = max(1, min(waves * SHARD_MULTIPLE, data.training // MIN_SHARD_WINDOWS))
+    shards = math.ceil(data.training / (settings.steps_per_average * settings.batch_size))
     return (
-        data.windows.withColumn("_draw", F.xxhash64(*POINT_KEY, F.lit(seed)))
+        data.windows.withColumn("_draw", F.xxhash64(*POINT_KEY, F.lit(settings.seed)))
         .repartitionById(shards, F.pmod("_draw", F.lit(shards)).cast("int"))
         .sortWithinPartitions("_draw", *POINT_KEY)
         .select("held_out", "sequence")
@@ -235,6 +235,7 @@ class _EpochTask:
 
     epoch: int
     model: Autoencoder
+    state: AdamState
     scaler: Scaler
     settings: LstmSettings
     training_total: int
@@ -247,7 +248,7 @@ class _EpochTask:
         return self.epoch < self.settings.epochs
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Yield the shard's share of three mean errors and, if it trains, of the next weights.
+        """Yield the shard's share of three mean errors and, if it trains, of the next state.
 
         The errors are those of the incoming weights on the training and the validation windows,
         and the error met on the way.
@@ -258,13 +259,13 @@ class _EpochTask:
         shard = pa.Table.from_batches(received)
         sequences, held_out = to_matrix(shard["sequence"]), shard["held_out"].to_numpy()
         training = sequences[~held_out]
-        weights, on_the_way = self._train(training) if self.trains else (np.zeros(0), 0.0)
+        state, on_the_way = self._train(training) if self.trains else (np.zeros(0), 0.0)
         shares = [
             self._error_sum(training) / self.training_total if self.remeasures else 0.0,
             self._error_sum(sequences[held_out]) / max(self.validation_total, 1),
             on_the_way / self.training_total,
         ]
-        weighted = weights.astype(np.float64) * (len(training) / self.training_total)
+        weighted = state * (len(training) / self.training_total)
         yield vector_batch(np.concatenate([shares, weighted]))
 
     def _train(self, sequences: np.ndarray) -> tuple[np.ndarray, float]:
@@ -272,9 +273,10 @@ class _EpochTask:
         shuffled = np.random.default_rng([settings.seed, self.epoch]).permutation(sequences)
         # Training magnifies the smallest change of its input, and reruns have to agree.
         windows = self.scaler.rounded().windows(shuffled)
-        return descend(
-            model.weights, model.hidden, windows, settings.batch_size, settings.learning_rate
+        state, error_sum = descend(
+            self.state, model.hidden, windows, settings.batch_size, settings.learning_rate
         )
+        return state.to_vector(), error_sum
 
     def _error_sum(self, sequences: np.ndarray) -> float:
         return self.model.errors(sequences, self.scaler).sum() if len(sequences) else 0.0

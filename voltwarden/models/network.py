@@ -11,6 +11,7 @@ few calls. Arrays are laid out as (step, unit, window) and are reused from batch
 
 import math
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -23,6 +24,8 @@ _GATE_SIGNS = np.array([-1.0, -1.0, -1.0, 1.0])[:, None, None]
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-7
 # ReLU cells are unbounded, so one fault in a batch could otherwise wreck the weights.
 MAX_GRADIENT_NORM = 1.0
+# The largest standardised value of a window that has to be scaled down to give a gradient.
+MAX_RESCALED_VALUE = 1e4
 
 
 def weight_shapes(features: int, hidden: int) -> dict[str, tuple[int, ...]]:
@@ -199,28 +202,58 @@ def errors(flat: np.ndarray, hidden: int, windows: np.ndarray) -> np.ndarray:
         return np.concatenate([network.errors(batch) for network, batch in batches])
 
 
-def descend(
-    flat: np.ndarray, hidden: int, windows: np.ndarray, batch_size: int, learning_rate: float
-) -> tuple[np.ndarray, float]:
-    """One pass of Adam over the windows: the new weights, and the sum of the errors on the way.
+class AdamState(NamedTuple):
+    """Weights, and Adam's running averages of their gradient and of its square."""
 
-    A batch that overflows has no gradient to follow and is passed over.
-    """
-    flat = flat.astype(np.float32)
-    mean, square = np.zeros_like(flat), np.zeros_like(flat)
-    steps, error_sum = 0, 0.0
+    weights: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    steps: float
+
+    @classmethod
+    def at(cls, weights: np.ndarray) -> Self:
+        """The state before the first step."""
+        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0.0)
+
+    @classmethod
+    def from_vector(cls, vector: np.ndarray) -> Self:
+        """The inverse of `to_vector`."""
+        return cls(*np.split(vector[:-1], 3), float(vector[-1]))
+
+    def to_vector(self) -> np.ndarray:
+        """All of the state in a row. A weighted mean of such vectors is a state too."""
+        return np.concatenate([self.weights, self.mean, self.square, [self.steps]])
+
+
+def descend(
+    state: AdamState, hidden: int, windows: np.ndarray, batch_size: int, learning_rate: float
+) -> tuple[AdamState, float]:
+    """One pass of Adam over all windows: the new state, and the sum of the errors on the way."""
+    flat, mean, square = (array.astype(np.float32) for array in state[:3])
+    steps, error_sum = state.steps, 0.0
     with np.errstate(all="ignore"):
         for network, batch in _in_batches(flat, hidden, windows, batch_size):
             error, slope = network.gradient(batch)
-            norm = math.sqrt(slope @ slope)
-            if not math.isfinite(error + norm):
-                continue
+            if not math.isfinite(error + slope @ slope):
+                error, slope = _gradient_of_extremes(flat, hidden, batch)
             steps, error_sum = steps + 1, error_sum + error * len(batch)
-            slope *= MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM)
+            slope *= MAX_GRADIENT_NORM / max(math.sqrt(slope @ slope), MAX_GRADIENT_NORM)
             # This keeps an idle weight's averages from decaying into slow subnormal numbers.
             slope += 1e-15
             mean += (1 - BETA_1) * (slope - mean)
             square += (1 - BETA_2) * (slope * slope - square)
             rate = learning_rate * math.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
             flat -= rate * mean / (np.sqrt(square) + EPSILON)
-    return flat, error_sum
+    return AdamState(flat, mean, square, steps), error_sum
+
+
+def _gradient_of_extremes(
+    flat: np.ndarray, hidden: int, batch: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """Redo in double precision a batch that overflows single precision.
+
+    Its error is the true one. Its gradient is clipped anyway, so huge windows are scaled down.
+    """
+    network = Network(flat.astype(np.float64), hidden, batch.shape)
+    excess = np.maximum(np.abs(batch).max(axis=(1, 2), keepdims=True) / MAX_RESCALED_VALUE, 1)
+    return float(network.errors(batch).mean()), network.gradient(batch / excess)[1]

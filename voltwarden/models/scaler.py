@@ -1,5 +1,6 @@
 """Standardisation: every detector sees a reading as the vector (measurement - mean) / scale."""
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -10,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltwarden.functions.numbers import all_finite
 from voltwarden.functions.statistics import feature_rows, scale_of
 from voltwarden.plans.parallelism import run_together
 from voltwarden.plans.reuse import computed
 from voltwarden.schemas import MEASUREMENTS
 from voltwarden.sources.inputs import few_rows
 
+log = logging.getLogger(__name__)
+
 CLIPPED_STATISTICS = (
     "feature STRING, rounds INT, kept_rows BIGINT, dropped_rows BIGINT, mean DOUBLE, scale DOUBLE"
 )
@@ -123,11 +127,17 @@ def clipped_scaler_statistics(rows: DataFrame, deviations: float = 4.0) -> DataF
     return few_rows(spark, settled, CLIPPED_STATISTICS)
 
 
-def without_gross_outliers(rows: DataFrame, scales: float = 8.0) -> DataFrame:
-    """The rows whose measurements all lie within so many clipped scales of the clipped mean."""
-    for feature in clipped_scaler_statistics(rows).collect():
-        rows = rows.where(F.abs(F.col(feature.feature) - feature.mean) <= scales * feature.scale)
-    return rows
+def without_gross_outliers(rows: DataFrame, scales: float) -> DataFrame:
+    """The usable rows that lie within so many clipped scales of the clipped mean in all features.
+
+    How many are left out is logged.
+    """
+    usable, is_near = rows.where(all_finite(MEASUREMENTS)), F.lit(True)
+    for feature in clipped_scaler_statistics(usable).collect():
+        is_near &= F.abs(F.col(feature.feature) - feature.mean) <= scales * feature.scale
+    left_out, total = usable.agg(F.count_if(~is_near), F.count("*")).first()
+    log.info("leaving out %d of %d rows, which lie beyond %g scales", left_out, total, scales)
+    return usable.where(is_near)
 
 
 def _clip(counts: DataFrame, feature: str, deviations: float) -> tuple:

@@ -17,9 +17,10 @@ from voltwarden.models.forest import Forest, ForestSettings, grow_forests
 from voltwarden.models.training_set import MIN_TRAINING_ROWS, NotEnoughDataError, draw_pool
 from voltwarden.operators.ingest import without_replays
 from voltwarden.operators.sequences import feature_vector
+from voltwarden.plans.lanes import look_up
 from voltwarden.plans.parallelism import run_together, shuffle_tasks
 from voltwarden.plans.ranks import percentile, percentile_per_key
-from voltwarden.plans.reuse import materialize
+from voltwarden.plans.reuse import fresh_path, materialize, scratch_folder
 from voltwarden.schemas import MEASUREMENTS
 
 # A sensor's readings are scored in groups of about this many, each with a copy of its forest.
@@ -42,48 +43,64 @@ def fit_sensor_forests(
     readings: DataFrame,
     min_rows: int = MIN_TRAINING_ROWS,
     settings: ForestSettings = ForestSettings(),
+    folder: str | None = None,
 ) -> SensorForests:
-    """Fit a forest for each sensor with `min_rows` valid readings, and one on all for the rest."""
-    rows = materialize(without_replays(readings.select("seq", "sensor_id", *MEASUREMENTS)))
-    total = rows.count()
-    if total == 0:
-        raise NotEnoughDataError("there are no valid readings")
-    large = materialize(_counts(rows).where(F.col("readings") >= min_rows))
-    vectors = _vectors(rows).join(large, "sensor_id", "left")
-    forests = materialize(grow_forests(_pools(vectors, total, settings), settings))
-
-    # The shared forest's cut-off needs its score of every reading, not only of those it judges.
-    scores = materialize(
-        _with_own_scores(vectors, forests.join(large, "sensor_id"))
-        .withColumn("shared_score", score_column(_shared_forest(forests).score, F.col("z")))
-        .drop("z")
-    )
+    """Fit a forest for each sensor with `min_rows` valid readings, and one on all for the rest.
+
+    The result rests on tables in the new `folder`, by default in the shared folder.
+    """
+    spark = readings.sparkSession
+    folder = folder or fresh_path(spark, "sensor-forests")
+    with scratch_folder(spark, "sensor-forests") as scratch:
+        distinct = without_replays(readings.select("seq", "sensor_id", *MEASUREMENTS))
+        rows = materialize(distinct, f"{scratch}/rows")
+        total = rows.count()
+        if total == 0:
+            raise NotEnoughDataError("there are no valid readings")
+        large = materialize(_counts(rows).where(F.col("readings") >= min_rows), f"{scratch}/large")
+        vectors = materialize(_by_sensor(_vectors(rows), large), f"{scratch}/vectors")
+        grown = grow_forests(_pools(vectors, total, settings), settings)
+        forests = materialize(grown, f"{folder}/forests")
+
+        # The shared forest's cut-off needs its score of every reading, not only of those it judges.
+        shared_score = score_column(_shared_forest(forests).score, F.col("z"))
+        scored = _with_own_scores(vectors, forests.join(large, "sensor_id"))
+        scores = materialize(
+            scored.withColumn("shared_score", shared_score).drop("z"), f"{folder}/scores"
+        )
     kept, own_scores = 1 - settings.contamination, scores.where(_has_own_forest())
     shared_cutoff, own_cutoffs = run_together(
-        readings.sparkSession,
+        spark,
         lambda: percentile(scores, "shared_score", kept, total, bounds=(0, 1)),
         lambda: materialize(
-            percentile_per_key(own_scores, ["sensor_id"], "own_score", kept, "readings")
+            percentile_per_key(own_scores, ["sensor_id"], "own_score", kept, "readings"),
+            f"{folder}/cutoffs",
         ),
     )
 
-    def with_cutoff(per_sensor: DataFrame) -> DataFrame:
-        joined = per_sensor.join(own_cutoffs, "sensor_id", "left")
+    def with_cutoff(joined: DataFrame) -> DataFrame:
         return joined.withColumnRenamed("percentile", "cutoff").fillna(shared_cutoff, "cutoff")
 
-    return SensorForests(with_cutoff(forests), _judged(with_cutoff(scores)))
+    return SensorForests(
+        with_cutoff(forests.join(own_cutoffs, "sensor_id", "left")),
+        _judged(with_cutoff(_by_sensor(scores, own_cutoffs))),
+    )
 
 
 def score_with_sensor_forests(readings: DataFrame, forests: DataFrame) -> DataFrame:
     """Judge a stored table of readings, each by its sensor's own forest or else the shared one."""
     own = forests.join(_counts(readings), "sensor_id")
     shared = _shared_forest(forests)
-    vectors = _vectors(readings).join(own.drop("sample_size", "nodes"), "sensor_id", "left")
+    vectors = _by_sensor(_vectors(readings), own.drop("sample_size", "nodes"))
     shared_score = score_column(shared.score, F.when(~_has_own_forest(), F.col("z")))
     scores = _with_own_scores(vectors, own).withColumn("shared_score", shared_score)
     return _judged(scores.fillna(shared.cutoff, "cutoff"))
 
 
+def _by_sensor(readings: DataFrame, per_sensor: DataFrame) -> DataFrame:
+    return look_up(readings, per_sensor, "sensor_id", spread_by=["seq"])
+
+
 def _counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("sensor_id").agg(F.count("*").alias("readings"))
 

@@ -1,13 +1,15 @@
 """Models as Parquet tables with a JSON manifest. Nothing is pickled, so loading runs no code.
 
 A model folder holds `version=N` folders, of which the newest is the deployed one. Each has
-`model_<part>.parquet` for its parts, and `manifest.json` with the feature order, the thresholds
-and the errors by epoch. A folder with the tables alone can be loaded too; it gets the default
-thresholds.
+`model_<part>.parquet` for its parts, and `manifest.json` with the feature order, the thresholds,
+the training schedule and the errors by epoch. A folder with the tables alone can be loaded too; it
+gets the default thresholds.
 """
 
+import hashlib
+import json
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -35,11 +37,12 @@ class _Part(NamedTuple):
     settings: tuple[str, ...]
 
 
+_LSTM_SETTINGS = ("window", "threshold", "steps_per_average", "history")
 _PARTS = {
     "scaler": _Part(Scaler, schemas.MODEL_SCALER, ()),
     "forest": _Part(Forest, schemas.MODEL_FOREST, ("sample_size", "cutoff")),
     "svm": _Part(OneClassSvm, schemas.MODEL_SVM, ("gamma", "offset")),
-    "lstm": _Part(Autoencoder, schemas.MODEL_LSTM, ("window", "threshold", "history")),
+    "lstm": _Part(Autoencoder, schemas.MODEL_LSTM, _LSTM_SETTINGS),
 }
 
 
@@ -58,6 +61,16 @@ class Bundle:
         """The number of readings in a window."""
         return self.lstm.window if self.lstm else WINDOW_SIZE
 
+    @cached_property
+    def content_id(self) -> str:
+        """A digest of the models, which unlike `version` does not depend on their folder."""
+        digest = hashlib.sha256()
+        for name, part in _PARTS.items():
+            if model := getattr(self, name):
+                settings = [getattr(model, setting) for setting in part.settings]
+                digest.update(json.dumps([name, model.to_table().to_pydict(), settings]).encode())
+        return digest.hexdigest()[:16]
+
 
 def save_models(spark: SparkSession, folder: str, bundle: Bundle, training_rows: int = 0) -> int:
     """Store a bundle as the folder's next version, and return that version."""

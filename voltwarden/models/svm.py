@@ -6,6 +6,7 @@ data. Here the boundary is a sum of kernels on a fixed number of landmarks (Will
 (Chapelle, 2007): one pass over the table gives the gradient and the curvature for one step.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
@@ -22,10 +23,12 @@ from voltwarden.plans.ranks import number_at_rank
 from voltwarden.plans.reuse import cached
 from voltwarden.schemas import MEASUREMENTS
 
-# The size of the sample that supplies the landmarks and the starting point.
-POOL_ROWS = 16_384
-# Landmarks are added until they span every pool vector's kernel up to this squared error.
+log = logging.getLogger(__name__)
+
+# Landmarks are added until they span the table's kernels up to this mean squared error.
 LANDMARK_TOLERANCE = 1e-4
+# So many badly spanned rows are drawn from the table in one pass, to become landmarks.
+CANDIDATES_PER_PASS = 32
 # Newton's method needs curvature, so the hinge's corner is rounded over this half-width. The
 # starting point is approached through the wider ones.
 HINGE_WIDTHS = (0.1, 0.02, 0.004, 0.001)
@@ -37,12 +40,17 @@ OFFSET_MARGIN = 1e-12
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """How an SVM is fitted. `nu` is the share of training rows that it should flag."""
+    """How an SVM is fitted. `nu` is the share of training rows that it should flag.
+
+    A sample of about `start_rows` gives the first landmarks and weights, and passes over all rows
+    complete both. A warning tells if `max_landmarks` or `max_passes` ends that early.
+    """
 
     nu: float = 0.01
     gamma: float = 0.1
     max_landmarks: int = 192
     max_passes: int = 12
+    start_rows: int = 16_384
     seed: int = SEED
 
 
@@ -89,9 +97,12 @@ def score_one_class_svm(readings: DataFrame, svm: OneClassSvm, scaler: Scaler) -
 def fit_one_class_svm(training: TrainingSet, settings: SvmSettings = SvmSettings()) -> OneClassSvm:
     """Fit the boundary to all training rows, and set its offset so that a share nu lies outside."""
     vectors = training.vectors()
-    pool = to_matrix(draw_pool(vectors, POOL_ROWS / training.count, settings.seed).toArrow()["z"])
+    drawn = draw_pool(vectors, settings.start_rows / training.count, settings.seed)
+    pool = to_matrix(drawn.toArrow()["z"])
     pool = pool[np.lexsort(pool.T)]
-    landmarks = _choose_landmarks(pool, settings)
+    central = pool[[np.abs(pool - np.median(pool, axis=0)).sum(axis=1).argmin()]]
+    landmarks = _add_landmarks(central, pool, settings.gamma, 2 * settings.max_landmarks // 3)
+    landmarks = _span_table(landmarks, training, settings)
     gram = _kernel(landmarks, landmarks, settings.gamma)
     weights = _starting_point(_kernel(pool, landmarks, settings.gamma), gram, settings.nu)
 
@@ -109,7 +120,9 @@ def fit_one_class_svm(training: TrainingSet, settings: SvmSettings = SvmSettings
 
         return sum_vectors(vectors.select("z", "copies"), task)
 
-    weights = _minimise(loss_over_table, gram, weights, settings.max_passes)
+    weights, has_settled = _minimise(loss_over_table, gram, weights, settings.max_passes)
+    if not has_settled:
+        log.warning("the SVM was still improving after max_passes = %d", settings.max_passes)
     svm = OneClassSvm(landmarks, weights[:-1], settings.gamma, offset=0.0)
     return replace(svm, offset=_offset(svm, training, settings.nu))
 
@@ -134,20 +147,54 @@ def _kernel(z: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(np.maximum(-gamma * distance, -100.0))
 
 
-def _choose_landmarks(pool: np.ndarray, settings: SvmSettings) -> np.ndarray:
-    """Keep picking the vector that the landmarks so far describe worst (pivoted Cholesky)."""
-    factors = np.zeros((settings.max_landmarks, len(pool)))
-    unexplained = np.ones(len(pool))
-    chosen = [int(np.abs(pool - np.median(pool, axis=0)).sum(axis=1).argmin())]
-    while True:
-        step, pivot = len(chosen) - 1, chosen[-1]
-        kernel = _kernel(pool[[pivot]], pool, settings.gamma)[0]
+def _add_landmarks(landmarks: np.ndarray, pool: np.ndarray, gamma: float, limit: int) -> np.ndarray:
+    """Keep adding the vector that the landmarks so far describe worst (pivoted Cholesky)."""
+    vectors, chosen = np.vstack([landmarks, pool]), list(range(len(landmarks)))
+    factors = np.zeros((max(limit, len(landmarks)), len(vectors)))
+    unexplained = np.ones(len(vectors))
+    for step, pivot in enumerate(chosen):
+        kernel = _kernel(vectors[[pivot]], vectors, gamma)[0]
         explained = factors[:step, pivot] @ factors[:step]
         factors[step] = (kernel - explained) / np.sqrt(unexplained[pivot])
         unexplained -= np.square(factors[step])
-        if len(chosen) == settings.max_landmarks or unexplained.max() < LANDMARK_TOLERANCE:
-            return pool[chosen]
-        chosen.append(int(unexplained.argmax()))
+        if step + 1 == len(chosen) < limit and unexplained.max() >= LANDMARK_TOLERANCE:
+            chosen.append(int(unexplained.argmax()))
+    return vectors[chosen]
+
+
+def _span_table(landmarks: np.ndarray, training: TrainingSet, settings: SvmSettings) -> np.ndarray:
+    """Add rows of the whole table as landmarks, drawn by how badly they are spanned."""
+    while True:
+        mean_error, candidates = _badly_spanned(landmarks, training, settings)
+        if mean_error < LANDMARK_TOLERANCE:
+            return landmarks
+        more = _add_landmarks(landmarks, candidates, settings.gamma, settings.max_landmarks)
+        if len(more) == len(landmarks):
+            limit = settings.max_landmarks
+            log.warning("max_landmarks = %d leaves a mean kernel error of %.2g", limit, mean_error)
+            return landmarks
+        landmarks = more
+
+
+def _badly_spanned(
+    landmarks: np.ndarray, training: TrainingSet, settings: SvmSettings
+) -> tuple[float, np.ndarray]:
+    """What rows beyond the tolerance add to the mean squared error, and a weighted draw of them."""
+    whitening = np.linalg.inv(np.linalg.cholesky(_kernel(landmarks, landmarks, settings.gamma))).T
+
+    def unexplained(z: np.ndarray) -> np.ndarray:
+        return 1 - np.square(_kernel(z, landmarks, settings.gamma) @ whitening).sum(axis=1)
+
+    error = score_column(lambda z: in_blocks(unexplained, z, 128), F.col("z"))
+    weight = F.col("error") * F.col("copies")
+    draw = F.shiftrightunsigned(F.xxhash64("seq", F.lit(settings.seed), F.lit(len(landmarks))), 11)
+    vectors = training.vectors().withColumn("error", error)
+    with cached(vectors.where(F.col("error") >= LANDMARK_TOLERANCE)) as missed:
+        mean_error = (missed.agg(F.sum(weight)).first()[0] or 0.0) / training.count
+        if mean_error < LANDMARK_TOLERANCE:
+            return mean_error, landmarks[:0]
+        drawn = missed.orderBy(draw / weight).limit(CANDIDATES_PER_PASS)
+        return mean_error, to_matrix(drawn.toArrow()["z"])
 
 
 def _starting_point(pool_kernel: np.ndarray, gram: np.ndarray, nu: float) -> np.ndarray:
@@ -155,7 +202,7 @@ def _starting_point(pool_kernel: np.ndarray, gram: np.ndarray, nu: float) -> np.
     row_weights = np.full(len(pool_kernel), 1 / (nu * len(pool_kernel)))
     weights = np.zeros(len(gram) + 1)
     for width in HINGE_WIDTHS:
-        weights = _minimise(
+        weights, _ = _minimise(
             lambda trial, width=width: _hinge_loss(pool_kernel, row_weights, trial, width),
             gram,
             weights,
@@ -189,8 +236,11 @@ def _minimise(
     gram: np.ndarray,
     weights: np.ndarray,
     max_evaluations: int,
-) -> np.ndarray:
-    """Minimise alpha'K alpha / 2 - offset + loss by Newton steps, shortened until they descend."""
+) -> tuple[np.ndarray, bool]:
+    """Minimise alpha'K alpha / 2 - offset + loss by Newton steps, shortened until they descend.
+
+    Return the weights, and whether they had settled within the given number of evaluations.
+    """
     size = len(weights)
     penalty = np.pad(gram, (0, 1))
     reward = np.eye(size)[-1]
@@ -206,6 +256,6 @@ def _minimise(
         hessian = terms[size + 1 :].reshape(size, size) + penalty + np.diag(reward)
         step = np.linalg.solve(hessian, -gradient)
         if -gradient @ step / 2 < OBJECTIVE_TOLERANCE:
-            break
+            return weights, True
         trial = weights + step
-    return weights
+    return weights, False
