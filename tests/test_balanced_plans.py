@@ -1,6 +1,8 @@
 """The skew-proof query shapes equal the plain ones that they stand in for."""
 
 import random
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, assert_same_table, rows_of
-from voltwarden.plans import picks, ranks
+from voltwarden.plans import lanes, picks, ranks
 from voltwarden.plans.parallelism import run_together
 from voltwarden.plans.slices import Slices
 from voltwarden.sources.inputs import few_rows
@@ -136,3 +138,25 @@ def test_actions_that_run_together_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(9).count()))
     assert finished == [9]
+
+
+@pytest.mark.parametrize("min_rows", [1, 3])
+def test_runs_across_slices(skewed, finely_sliced, min_rows):
+    rows = skewed.select("key", "seq", (F.col("value") > -3).alias("high"))
+    expected = []
+    for key, own in groupby(rows_of(rows.orderBy("key", "seq")), itemgetter(0)):
+        runs = [list(run) for _, run in groupby(own, itemgetter(2))]
+        for run, following in zip(runs, [*(run[0][1] for run in runs[1:]), None]):
+            expected.append((key, "high", run[0][2], len(run), run[0][1], run[-1][1], following))
+    found = Slices.plan(rows, ["key"], ["seq"]).runs(rows, ["high"], min_rows)
+    assert_same_rows(found, [run for run in expected if run[3] >= min_rows])
+
+
+def test_lanes_equal_a_plain_window_and_a_plain_join(spark, skewed):
+    named = skewed.dropna(subset="key")
+    totals = lanes.with_group_total(named, ["key"], "total", F.col("value"), spread_by=["seq"])
+    plain = named.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
+    assert_same_table(totals, plain)
+    table = few_rows(spark, [("hot", 1), ("a", 2), ("absent", 3)], "key STRING, _lane INT")
+    found = lanes.look_up(skewed, table, "key", spread_by=["seq"])
+    assert_same_table(found, skewed.join(table, "key", "left"))

@@ -81,6 +81,19 @@ def test_three_detectors_share_one_trip_to_python(spark, small_dir, query):
     assert nodes(plan_of(query(spark, small_dir))).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(
+    "query", [scoring.detect_readings, reports.stuck_sensors, reports.time_in_severity]
+)
+def test_chained_windows_over_slices_scan_once(spark, small_dir, finely_sliced, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "xxhash64(sensor_id" in plan
+    assert nodes(plan).count("Scan") == 1 and nodes(plan).count("Exchange") <= 4
+
+
+def test_notes_are_decoded_before_they_are_matched(spark, small_dir):
+    assert "from_json" not in plan_of(series.correlate_operator_notes(spark, small_dir))
+
+
 def test_only_a_small_scan_is_dealt_out_to_the_cores(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
     spark.range(100, numPartitions=1).write.parquet(f"{tmp_path}/name with blanks")

@@ -8,6 +8,7 @@ from voltwarden.functions.numbers import round_metric
 from voltwarden.functions.payloads import PUSH_TITLE, push_body
 from voltwarden.functions.times import iso_time
 from voltwarden.operators.filters import by_substation_tab
+from voltwarden.plans.lanes import look_up
 from voltwarden.plans.picks import top
 from voltwarden.plans.slices import Slices
 from voltwarden.schemas import ALERT_COLUMNS, ALERT_VALUES, NOTE_SENSOR_ID, POINT_KEY
@@ -59,7 +60,7 @@ def alert_log(alerts: DataFrame) -> DataFrame:
     counted = Slices.plan(aged, [], ["_age"]).running(per_instant, {"_through": (F.sum, "_rows")})
     positions = counted.select("_age", (F.col("_through") - F.col("_rows") + 1).alias("position"))
     return (
-        aged.join(positions, "_age")
+        look_up(aged, positions, "_age", spread_by=["sensor_id", "voltage_val"])
         .withColumn("event_time", iso_time(F.col("event_time")))
         .select("position", *ALERT_COLUMNS)
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwarden.functions.labels import NORMAL
@@ -13,7 +13,7 @@ from voltwarden.operators.buffers import dedup_readings
 from voltwarden.operators.ingest import reading_defect
 from voltwarden.plans.reuse import materialize
 from voltwarden.plans.slices import Slices
-from voltwarden.schemas import FAULT_STATUS, MEASUREMENTS, POINT_KEY
+from voltwarden.schemas import FAULT_STATUS, MEASUREMENTS
 
 RANGE_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # 2**14 registers give a distinct count a standard error of about 0.8 %.
@@ -47,26 +47,11 @@ def stuck_spells(readings: DataFrame, min_readings: int = 10) -> DataFrame:
 
     A frozen channel reports a plausible value, so no detector flags it.
     """
-
-    def starts_of_runs(in_order: WindowSpec) -> dict[str, Column]:
-        def start(name: str) -> Column:
-            return F.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), F.col("event_time"))
-
-        return {f"{name}_since": start(name) for name in MEASUREMENTS}
-
     slices = Slices.plan(readings, ["sensor_id"], ["event_time"])
-    marked = slices.look_back(dedup_readings(readings), 1, starts_of_runs)
-    carried = {f"{name}_since": (F.max, f"{name}_since") for name in MEASUREMENTS}
-    runs = feature_rows(lambda name: {"value": F.col(name), "started_at": F.col(f"{name}_since")})
-    return (
-        slices.running(marked, carried)
-        .select(*POINT_KEY, runs)
-        # Nearly every run has one reading; leaving out each run's first spares their shuffle.
-        .where(F.col("event_time") > F.col("started_at"))
-        .groupBy("sensor_id", "feature", "value", "started_at")
-        .agg(F.max("event_time").alias("ended_at"), (F.count("*") + 1).alias("readings"))
-        .where(F.col("readings") >= min_readings)
-    )
+    runs = slices.runs(dedup_readings(readings), MEASUREMENTS, min_readings)
+    names = {"column": "feature", "first": "started_at", "last": "ended_at", "rows": "readings"}
+    spells = runs.select("sensor_id", "column", "value", "first", "last", "rows")
+    return spells.withColumnsRenamed(names)
 
 
 def feed_health(decoded: DataFrame) -> DataFrame:
@@ -100,7 +85,7 @@ def feed_health(decoded: DataFrame) -> DataFrame:
 
 
 def feed_traffic(decoded: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
-    """Messages, invalid ones and late ones per minute of arrival. Works on streams too."""
+    """Messages, invalid ones and late ones per minute of arrival."""
     is_valid = reading_defect().isNull()
     delay = F.when(is_valid, F.unix_micros("arrived_at") - F.unix_micros("event_time"))
     minutes = decoded.groupBy(F.window("arrived_at", "1 minute")).agg(

@@ -6,7 +6,7 @@ all its readings, oldest first, and `window_start` is the time of the oldest.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltwarden.operators.buffers import dedup_readings
@@ -33,11 +33,13 @@ def with_windows(
     *,
     skip: str | None = None,
     any_of: Sequence[str] = (),
+    all_of: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each reading the window that it ends; `sequence` is null if it ends none.
 
     Rows whose boolean column `skip` is true join no window. For each boolean column in `any_of`,
-    `any_<column>` tells whether it holds for a reading of the window.
+    `any_<column>` tells whether it holds for a reading of the window. For each column in `all_of`,
+    `all_<column>` lists the window's values.
     """
 
     def window_columns(in_order: WindowSpec) -> dict[str, Column]:
@@ -46,16 +48,16 @@ def with_windows(
 
         return {
             "window_start": F.lag("event_time", size - 1).over(in_order),
-            "sequence": F.concat(*members("_features")),
+            "sequence": F.concat(*members("features")),
             **{f"any_{name}": F.greatest(*members(name), F.lit(False)) for name in any_of},
+            **{f"all_{name}": F.array(*members(name)) for name in all_of},
         }
 
-    with_features = readings.withColumn("_features", feature_vector())
     among = [skip] if skip else []
-    windows = slices.look_back(with_features, size - 1, window_columns, among=among)
+    windows = slices.look_back(assemble_features(readings), size - 1, window_columns, among=among)
     if skip:
         windows = windows.withColumn("sequence", F.when(~F.col(skip), F.col("sequence")))
-    return windows.drop("_features")
+    return windows.drop("features")
 
 
 def sliding_sequences(
@@ -67,18 +69,23 @@ def sliding_sequences(
     return windows.where(F.col("window_start").isNotNull())
 
 
-def attach_windows(readings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
+def attach_windows(
+    readings: DataFrame, size: int = WINDOW_SIZE, all_of: Sequence[str] = ()
+) -> DataFrame:
     """The windows of `sliding_sequences`, attached to the readings, of which none is dropped.
 
     `seq` must be unique. Superseded readings, and those without a sensor or a time, join no
-    window. The readings are read more than once, so they should be a stored table.
+    window. The readings are sampled first, so they should be a stored table.
     """
 
-    def superseded(newest_first: WindowSpec) -> dict[str, Column]:
+    def left_out(in_order: WindowSpec) -> Column:
         is_unplaced = F.col("sensor_id").isNull() | F.col("event_time").isNull()
-        comes_again = F.lag("event_time").over(newest_first).eqNullSafe(F.col("event_time"))
-        return {"_left_out": is_unplaced | comes_again}
+        return is_unplaced | F.lead("event_time").over(in_order).eqNullSafe(F.col("event_time"))
+
+    def attach(rows: DataFrame, uncut: Slices) -> DataFrame:
+        in_order = Window.partitionBy(*uncut.key).orderBy(*uncut.order)
+        marked = rows.withColumn("_left_out", left_out(in_order))
+        return with_windows(marked, uncut, size, skip="_left_out", all_of=all_of).drop("_left_out")
 
     slices = Slices.plan(readings, ["sensor_id"], ["event_time", "seq"])
-    marked = slices.look_back(readings, 1, superseded, descending=True)
-    return with_windows(marked, slices, size, skip="_left_out").drop("_left_out")
+    return slices.apply(readings, size - 1, left_out, attach)

@@ -10,7 +10,7 @@ from voltwarden.functions.times import instant
 from voltwarden.operators.filters import time_range
 from voltwarden.operators.points import current_points
 from voltwarden.plans.slices import Slices
-from voltwarden.schemas import FLAGS, POINT_KEY
+from voltwarden.schemas import FLAGS
 
 
 def severity_changes(points: DataFrame, slices: Slices) -> DataFrame:
@@ -28,15 +28,9 @@ def time_in_severity(writes: DataFrame, start: datetime, stop: datetime) -> Data
     """
     in_range = time_range(writes, start, stop)
     slices = Slices.plan(in_range, ["sensor_id"], ["event_time"])
-    changes = severity_changes(current_points(in_range).select(*POINT_KEY, "severity"), slices)
-    spells = slices.look_back(
-        changes.drop("previous_severity"),
-        1,
-        lambda newest_first: {"_end": F.lag("event_time").over(newest_first)},
-        descending=True,
-    )
-    length = F.unix_micros(F.coalesce("_end", instant(stop))) - F.unix_micros("event_time")
-    return spells.groupBy("sensor_id", "severity").agg(
+    spells = slices.runs(current_points(in_range), ["severity"])
+    length = F.unix_micros(F.coalesce("next", instant(stop))) - F.unix_micros("first")
+    return spells.groupBy("sensor_id", F.col("value").alias("severity")).agg(
         F.sum(length).alias("duration_us"),
         F.count("*").alias("spells"),
         F.max(length).alias("longest_us"),

@@ -147,6 +147,80 @@ class Slices:
         in_slice = Window.partitionBy(*self.key, _SLICE).orderBy(F.desc(_HANDED_OVER), *self.order)
         return _with_hand_over(sliced, handed, over(in_slice, include_current))
 
+    def apply(
+        self,
+        rows: DataFrame,
+        reach: int,
+        left_out: Callable[[WindowSpec], Column],
+        compute: Callable[[DataFrame, Self], DataFrame],
+    ) -> DataFrame:
+        """Run a chain of windows on one scan of the rows. `compute` gets slices without cuts.
+
+        It may look one row ahead, and back over `reach` rows that are not left out. `left_out`
+        tells those that are, from at most the next row of the ordered window.
+
+        The few rows near the ends of their slices are computed together, in a further group.
+        """
+        if not self.cuts:
+            return compute(rows, self)
+        in_slice = Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
+        counted = F.count_if(~F.col("_out"))
+        so_far = counted.over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+        in_all = counted.over(_whole(in_slice))
+        placed = (
+            self._with_slice(rows)
+            .withColumn("_out", left_out(in_slice) | ~self._is_cut())
+            .withColumns({"_before": so_far - 1, "_after": in_all - so_far})
+        )
+        at_end = ~F.col("_out") & ((F.col("_before") < reach) | (F.col("_after") == 0))
+        near_end = at_end | ~F.col("_out") & (F.least("_before", F.col("_after") - reach) <= 0)
+        home = F.struct(F.col(_SLICE), at_end.alias(_HANDED_OVER))
+        seams = F.struct(F.lit(-1).alias(_SLICE), (~at_end).alias(_HANDED_OVER))
+        groups = F.when(near_end, F.array(home, seams)).otherwise(F.array(home))
+        regrouped = placed.select(*rows.columns, F.inline(groups))
+        computed = compute(regrouped, type(self)([*self.key, _SLICE], self.order))
+        return computed.where(~F.col(_HANDED_OVER)).drop(_SLICE, _HANDED_OVER)
+
+    def runs(self, rows: DataFrame, columns: Sequence[str], min_rows: int = 1) -> DataFrame:
+        """The runs of at least `min_rows` equal values in each of `columns`, from one scan.
+
+        The order must be one column that is unique within a key. A run has its key, `column`,
+        `value`, its number of `rows`, and the places of its `first` and `last` row and of the
+        `next` one, if there is any.
+        """
+        (place,), series = self.order, [*self.key, "column"]
+        sliced = self._with_slice(rows) if self.cuts else rows.withColumn(_SLICE, F.lit(0))
+        values = (
+            F.struct(F.lit(name).alias("column"), F.col(name).alias("value")) for name in columns
+        )
+        long = sliced.repartition(*self.key, _SLICE).select(
+            *self.key, _SLICE, F.col(place).alias("first"), F.inline(F.array(*values))
+        )
+        in_slice = Window.partitionBy(*series, _SLICE).orderBy("first")
+        starts = long.withColumns(
+            {
+                "_number": F.row_number().over(in_slice),
+                "_repeats": F.col("value").eqNullSafe(F.lag("value").over(in_slice)),
+                "_previous": F.lag("first").over(in_slice),
+                "_count": F.count("*").over(_whole(in_slice)),
+                "_final": F.max("first").over(_whole(in_slice)),
+            }
+        ).where((F.col("_number") == 1) | ~F.col("_repeats"))
+        following = F.coalesce(F.lead("_number").over(in_slice), F.col("_count") + 1)
+        runs = starts.withColumns(
+            {
+                "rows": following - F.col("_number"),
+                "last": F.coalesce(F.lead("_previous").over(in_slice), "_final"),
+                "next": F.lead("first").over(in_slice),
+            }
+        )
+        is_long = F.col("rows") >= min_rows
+        if self.cuts:
+            at_end = (F.col("_number") == 1) | F.isnull("next")
+            grouped = runs.withColumn(_SLICE, F.when(at_end, -1).otherwise(F.col(_SLICE)))
+            runs = _joined_runs(grouped.where(at_end | is_long), series)
+        return runs.where(is_long).select(*series, "value", "rows", "first", "last", "next")
+
     def _is_cut(self) -> Column:
         return _key_hash(self.key).isin(sorted({cut["_key"] for cut in self.cuts}))
 
@@ -184,6 +258,32 @@ def _place(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[Co
     return [_key_hash(key).alias("_key"), *map(exact, order)]
 
 
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _joined_runs(runs: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Join each run that opens a slice to an equal one that closes the slice before."""
+    in_order = Window.partitionBy(*series, _SLICE).orderBy("first")
+    value = F.struct("value")
+    goes_on = (F.col("_number") == 1) & (F.lag(value).over(in_order) == value)
+    linked = runs.withColumns(
+        {
+            "_start": F.when(goes_on, None).otherwise(F.col("first")),
+            "next": F.coalesce("next", F.lead("first").over(in_order)),
+        }
+    )
+    return (
+        linked.withColumn("first", F.max("_start").over(in_order))
+        .groupBy(*series, _SLICE, "value", "first")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("last").alias("last"),
+            F.max_by("next", "last").alias("next"),
+        )
+    )
+
+
 def _sorted(names: Sequence[str], descending: bool) -> list[Column]:
     return [F.desc(name) if descending else F.asc(name) for name in names]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.operators import buffers, latest, notes, sequences
 from voltwarden.operators.ingest import placed_rows, without_replays
+from voltwarden.plans.reuse import materialize
 from voltwarden.queries.common import (
     SQL_EVENT_TIME,
     WITH_BASELINE,
@@ -122,7 +123,7 @@ def correlate_operator_notes(
     """Every current point with the latest operator note of the five minutes before it."""
     matched = notes.correlate_logs(
         read_points(spark, data_dir).select(*POINT_KEY, "severity"),
-        read_notes(spark, data_dir),
+        materialize(read_notes(spark, data_dir).select("seq", "event_time", "log_message")),
         tolerance,
         like=read_input(spark, data_dir, "metric_points").select(*POINT_KEY),
     )
