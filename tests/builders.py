@@ -67,10 +67,13 @@ def deliver(
     number: int,
     rows: list[tuple],
     schema: str = schemas.RAW_MESSAGE,
+    files: int = 1,
 ) -> Path:
-    """Put one delivery into a folder feed, and return its file."""
+    """Put one delivery into a folder feed, dealt over some files, and return the first of them."""
     table: pa.Table = few_rows(spark, rows, schema).toArrow()
     unfinished = feed / "_unfinished"
     unfinished.mkdir(parents=True)
-    pq.write_table(table, unfinished / "rows.parquet")
-    return unfinished.rename(feed / f"delivery={number}") / "rows.parquet"
+    for file in range(files):
+        share = table.take(np.arange(file, len(table), files))
+        pq.write_table(share, unfinished / f"rows-{file}.parquet")
+    return unfinished.rename(feed / f"delivery={number}") / "rows-0.parquet"

@@ -4,13 +4,15 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import deliver, message, note_message
-from tests.compare import rows_of
+from tests.builders import at, deliver, message, note_message
+from tests.compare import assert_same_rows, rows_of
+from voltwarden import cli, schemas
 from voltwarden.cli import main
 from voltwarden.jobs.dashboard import Dashboard
 from voltwarden.sources import stores
 from voltwarden.sources.database import in_process_database
 from voltwarden.sources.files import VersionedFolder
+from voltwarden.sources.inputs import few_rows
 
 
 def paths(folder, *names):
@@ -46,6 +48,42 @@ def test_collecting_into_a_database_and_refusing_to_train_on_it(spark, tmp_path,
     assert "training needs 1,000 usable rows, but there are 3" in caplog.messages
 
 
+@pytest.mark.parametrize("kind", cli._COMPACTABLE)
+def test_every_kind_of_table_can_be_compacted(spark, tmp_path, kind):
+    table = cli._COMPACTABLE[kind]
+    source, target = table(spark, f"{tmp_path}/source"), table(spark, f"{tmp_path}/target")
+    schema = "seq BIGINT, sensor_id STRING, event_time TIMESTAMP, bucket_start TIMESTAMP"
+    for seq in (1, 2):
+        source.write(few_rows(spark, [(seq, "A", at(seq), at(seq))], schema))
+    assert main(["compact", kind, *paths(tmp_path, "source", "target")]) == 0
+    assert_same_rows(target.writes().select("seq"), [(1,), (2,)])
+    assert len(target.writes().inputFiles()) == 1
+
+
+def test_the_live_views(spark, tmp_path):
+    deliver(spark, tmp_path / "folder", 0, [message(1, "A", 1), (2, at(2), "link up")])
+    few_rows(spark, [("A",), ("B",)], schemas.ROSTER).write.parquet(f"{tmp_path}/roster")
+    views = paths(tmp_path, "relay", "sensor-state", "buffers", "silences", "roster")
+    assert main(["live-views", *views, *paths(tmp_path, "folder", "progress")]) == 0
+    tables = {"relay": stores.relay_table, "sensor-state": stores.sensor_state_table}
+    for name, table in {**tables, "buffers": stores.buffer_table}.items():
+        assert rows_of(table(spark, f"{tmp_path}/{name}").read().select("seq")) == [(1,)]
+    silences = stores.silence_table(spark, f"{tmp_path}/silences").read()
+    assert_same_rows(silences, [("A", at(1), False), ("B", None, True)])
+
+
+def test_a_correction_on_a_shorter_partition_withdraws_its_alert(spark, small_dir, tmp_path):
+    fault = (at(1), 0, 9_000_000, 1, message(1, "A", 1, voltage=330.0)[2])
+    correction, junk = (at(2), 1, 5, 2, message(2, "A", 1)[2]), (at(3), 1, 6, 3, "link up")
+    tables = paths(tmp_path, "folder", "metrics", "alerts", "quarantine", "progress")
+    for number, (records, alerts) in enumerate([([fault], 1), ([correction, junk], 0)]):
+        deliver(spark, tmp_path / "folder", number, records, schemas.TOPIC_RECORD)
+        assert main(["analyze-topic", f"--models={small_dir}", *tables]) == 0
+        assert stores.alert_table(spark, f"{tmp_path}/alerts").read().count() == alerts
+    quarantined = stores.topic_quarantine_table(spark, f"{tmp_path}/quarantine").read()
+    assert rows_of(quarantined) == [(*junk, "unreadable")]
+
+
 def test_collecting_notes(spark, tmp_path):
     deliver(spark, tmp_path / "folder", 0, [note_message(1, 5, "made-up note")])
     locations = paths(tmp_path, "folder", "notes", "quarantine", "progress")

@@ -168,6 +168,25 @@ def test_cutoffs_lie_within_a_thousandth_in_rank(spark, awkward_dir, models, sco
         assert values[detector][low - 1] - 1e-9 <= cutoff <= values[detector][high - 1] + 1e-9
 
 
+def test_alerts_are_explained_by_their_most_extreme_measurement(
+    spark, awkward_dir, finely_sliced, models, judged_messages
+):
+    windows, expected = brute_force.windows_by_time([row for row, _ in judged_messages]), []
+    for row, verdict in judged_messages:
+        evidence = windows[row["seq"]] if verdict.lstm and verdict.votes == 1 else [row]
+        causes = [
+            (reading["seq"], name, reading[name], (reading[name] - own["mean"]) / own["scale"])
+            for reading in reversed(evidence)
+            for name, own in ((name, models.scaler[name]) for name in brute_force.FEATURES)
+        ]
+        cause = max(causes, key=lambda cause: abs(cause[-1]))
+        if verdict.votes:
+            alert = row["seq"], row["sensor_id"], row["event_time"], verdict.severity
+            expected.append((*alert, *cause, cause[0] != row["seq"]))
+    assert {row[-1] for row in expected} == {False, True}
+    assert_same_rows(scoring.explain_alerts(spark, awkward_dir), expected)
+
+
 def test_rescoring_replaces_verdicts_once(spark, awkward_dir, models, tmp_path):
     points = brute_force.point_rows(awkward_dir)
     scorable = [row for row in points if None not in map(row.get, brute_force.FEATURES)]

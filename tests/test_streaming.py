@@ -1,6 +1,9 @@
 """The streaming jobs: batch boundaries, failures, and what they show while they run."""
 
+import shutil
+import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,23 +42,24 @@ def feed(tmp_path):
 @pytest.fixture
 def unreliable(monkeypatch):
     """Replay in three uneven parts, and let the second batch fail once after all its writes."""
-    cuts, start_job = replay.arrival_cuts, runner.start_job
+    cuts = replay.arrival_cuts
 
-    def start_and_recover(name, stream, handle, *args, **kwargs):
+    def start_and_recover(start, name, source, handle, *args, **kwargs):
         def fail_after(batch):
             handle(batch)
             if batch.number == 1:
                 raise ConnectionError("lost on purpose")
 
         try:
-            start_job(name, stream, fail_after, *args, **kwargs).awaitTermination()
+            start(name, source, fail_after, *args, **kwargs).awaitTermination()
         except StreamingQueryException as failure:
             assert "lost on purpose" in str(failure)
-        return start_job(name, stream, handle, *args, **kwargs)
+        return start(name, source, handle, *args, **kwargs)
 
-    monkeypatch.setattr(replay, "arrival_cuts", lambda archive: cuts(archive, 5)[::3])
+    monkeypatch.setattr(replay, "arrival_cuts", lambda archive, **_: cuts(archive, 5)[::3])
     for module in (collectors, correlation, first_arrivals, live, ordered, summaries):
-        monkeypatch.setattr(module, "start_job", start_and_recover)
+        for start in (runner.start_job, runner.follow_feed):
+            monkeypatch.setattr(module, start.__name__, partial(start_and_recover, start), False)
 
 
 @pytest.mark.parametrize("query", STREAMS)
@@ -101,6 +105,20 @@ def test_the_collector_fails_when_unread_input_is_gone(spark, feed, tmp_path, le
     assert stored_seqs(spark, tmp_path / "baseline") == [1]
 
 
+@pytest.mark.parametrize("fault", ["late", "split"])
+def test_a_late_or_split_delivery_fails_the_job(spark, feed, tmp_path, fault):
+    target = stores.readings_table(spark, f"{tmp_path}/readings")
+    run = partial(first_arrivals.start_dedup, spark, feed, target, f"{tmp_path}/progress")
+    _, file = (deliver(spark, tmp_path / "feed", n, [message(n, "A", n)]) for n in (0, 2))
+    run().awaitTermination()
+    if fault == "late":
+        deliver(spark, tmp_path / "feed", 1, [message(1, "A", 1)])
+    else:
+        shutil.copy(file, file.with_name("more.parquet"))
+    with pytest.raises(StreamingQueryException, match="late, or in several steps"):
+        run().awaitTermination()
+
+
 def test_a_job_with_new_progress_does_not_mistake_old_loads_for_its_own(spark, feed, tmp_path):
     deliver(spark, tmp_path / "feed", 0, [message(1, "A", 1)])
     collect(spark, feed, tmp_path).awaitTermination()
@@ -124,7 +142,9 @@ def test_kafka_options_and_records(spark):
     }
     records = [(b"a", 1, 7, at(0)), (b"b", 0, 8, at(1)), (None, 1, 8, at(2))]
     schema = "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    seqs, times, values = zip(*rows_of(from_kafka_records(few_rows(spark, records, schema))))
+    messages = from_kafka_records(few_rows(spark, records, schema))
+    assert rows_of(messages.select("partition_id", "record_offset")) == [(1, 7), (0, 8), (1, 8)]
+    seqs, times, values = zip(*rows_of(messages.select("seq", "arrived_at", "value")))
     assert seqs[0] < seqs[1] < seqs[2]
     assert (times, values) == ((at(0), at(1), at(2)), ("a", "b", None))
 
@@ -144,7 +164,8 @@ def test_the_relay_publishes_only_changed_buckets(spark, feed, tmp_path):
     batches = [[message(1, "A", 1), message(2, "B", 0)], [message(3, "A", 0), message(4, "B", 1)]]
     for number, rows in enumerate(batches):
         deliver(spark, tmp_path / "feed", number, rows)
-        live.start_relay(spark, feed, relayed, f"{tmp_path}/progress").awaitTermination()
+        job = live.start_live_views(spark, feed, [live.Relay(relayed)], f"{tmp_path}/progress")
+        job.awaitTermination()
     assert stored_seqs(spark, tmp_path / "relay") == [1, 2, 4]
 
 
@@ -178,6 +199,24 @@ def test_a_sensor_is_listed_while_it_is_silent(spark, feed, tmp_path):
     assert rows_of(watch.silent_sensors()) == [("B", at(61))]
 
 
+def test_a_running_job_notices_that_its_feed_is_dead(spark, feed, tmp_path):
+    roster, short = few_rows(spark, [("A",)], schemas.ROSTER), timedelta(seconds=1)
+    watch = live.SilenceWatch(stores.silence_table(spark, f"{tmp_path}/silences"), roster, short)
+    buffers = live.RollingBuffers(stores.buffer_table(spark, f"{tmp_path}/buffers"), short)
+    start = partial(live.start_live_views, spark, feed, [watch, buffers], f"{tmp_path}/progress")
+    deliver(spark, tmp_path / "feed", 0, [message(1, "A", 1)])
+    start().awaitTermination()
+    assert (rows_of(watch.silent_sensors()), buffers.table.read().count()) == ([], 1)
+
+    job, deadline = start(every=short), time.monotonic() + 60
+    try:
+        while len(job.recentProgress) < 3 and time.monotonic() < deadline:
+            assert not job.awaitTermination(0.2)
+    finally:
+        job.stop()
+    assert (rows_of(watch.silent_sensors()), buffers.table.read().count()) == ([("A", at(1))], 0)
+
+
 def test_a_late_note_repairs_a_stored_alert_only_if_it_is_better(spark, feed, tmp_path):
     points = FolderFeed(f"{tmp_path}/points", schemas.METRIC_POINT)
     alerts = stores.correlated_alert_table(spark, f"{tmp_path}/alerts")

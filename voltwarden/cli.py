@@ -12,12 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from voltwarden import schemas
+from voltwarden.functions.times import MICROSECOND, MINUTE
 from voltwarden.jobs import maintenance
 from voltwarden.jobs.dashboard import DEFAULT_BUCKET, DEFAULT_SPAN, Dashboard
 from voltwarden.jobs.trainer import TrainerSettings, run_trainer
 from voltwarden.models.lstm import LstmSettings
+from voltwarden.models.scaler import without_gross_outliers
 from voltwarden.models.store import ModelError, load_models
 from voltwarden.models.training_set import NotEnoughDataError
+from voltwarden.operators.points import with_finite_measurements
 from voltwarden.queries.catalog import all_queries
 from voltwarden.session import build_session
 from voltwarden.sources import stores
@@ -25,9 +28,11 @@ from voltwarden.sources.database import Database, DatabaseTable
 from voltwarden.sources.exports import export_table
 from voltwarden.sources.feeds import OPERATOR_TOPIC, SENSOR_TOPIC, Feed, FolderFeed, KafkaFeed
 from voltwarden.sources.inputs import read_table
+from voltwarden.streaming import live
 from voltwarden.streaming.analyzer import AnalyzerTargets, start_analyzer
 from voltwarden.streaming.collectors import start_collector, start_note_collector
 from voltwarden.streaming.retraining import retrain_if_grown
+from voltwarden.streaming.unordered import start_unordered_analyzer
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +44,10 @@ _COMPACTABLE = {
     "metrics": stores.metrics_table,
     "alerts": stores.alert_table,
     "notes": stores.notes_table,
-    "sensor-state": stores.sensor_state_table,
     "rollups": stores.rollup_table,
+    "relay": stores.relay_table,
+    "outbox": stores.point_outbox_table,
+    "topic-metrics": stores.topic_metrics_table,
 }
 
 
@@ -79,10 +86,13 @@ def collect_notes(spark: SparkSession, given: Arguments) -> None:
 def train(spark: SparkSession, given: Arguments) -> None:
     """Fit the scaler and the three detectors, and store them as the next version."""
     settings = TrainerSettings(lstm=LstmSettings(epochs=given.epochs))
+    baseline = _baseline(spark, given)
+    if given.outlier_scales is not None:
+        baseline = without_gross_outliers(baseline, given.outlier_scales)
     if given.if_grown is None:
-        run_trainer(_baseline(spark, given), given.models, settings)
+        run_trainer(baseline, given.models, settings)
     else:
-        retrain_if_grown(_baseline(spark, given), given.models, given.if_grown, settings)
+        retrain_if_grown(baseline, given.models, given.if_grown, settings)
 
 
 def analyze(spark: SparkSession, given: Arguments) -> None:
@@ -92,6 +102,8 @@ def analyze(spark: SparkSession, given: Arguments) -> None:
         stores.metrics_table(spark, given.metrics),
         alerts or stores.alert_table(spark, given.alerts),
         stores.quarantine_table(spark, given.quarantine),
+        stores.rollup_table(spark, given.rollups) if given.rollups else None,
+        stores.point_outbox_table(spark, given.outbox) if given.outbox else None,
     )
     start_analyzer(
         spark,
@@ -105,6 +117,50 @@ def analyze(spark: SparkSession, given: Arguments) -> None:
     ).awaitTermination()
 
 
+def analyze_topic(spark: SparkSession, given: Arguments) -> None:
+    """Judge an unkeyed topic with several partitions, revising verdicts as readings come in."""
+    start_unordered_analyzer(
+        spark,
+        _feed(given, schemas.TOPIC_RECORD),
+        given.models,
+        stores.topic_metrics_table(spark, given.metrics),
+        stores.alert_table(spark, given.alerts),
+        stores.topic_quarantine_table(spark, given.quarantine),
+        given.progress,
+        every=given.every,
+    ).awaitTermination()
+
+
+def live_views(spark: SparkSession, given: Arguments) -> None:
+    """Keep current those of the operator app's views that are given a path."""
+    views: list[live.LiveView] = []
+    if given.relay:
+        views.append(live.Relay(stores.relay_table(spark, given.relay)))
+    if given.sensor_state:
+        views.append(live.SensorState(stores.sensor_state_table(spark, given.sensor_state)))
+    if given.buffers:
+        views.append(live.RollingBuffers(stores.buffer_table(spark, given.buffers)))
+    if given.silences and given.roster:
+        table = stores.silence_table(spark, given.silences)
+        roster = read_table(spark, given.roster, schemas.ROSTER)
+        views.append(live.SilenceWatch(table, roster, given.patience))
+    if not views or bool(given.silences) != bool(given.roster):
+        raise SystemExit("name at least one view, and give --silences together with --roster")
+    job = live.start_live_views(spark, _feed(given), views, given.progress, every=given.every)
+    job.awaitTermination()
+
+
+def catch_up(spark: SparkSession, given: Arguments) -> None:
+    """Judge the messages of an archive that the analyzer has missed, and mend their windows."""
+    maintenance.catch_up(
+        read_table(spark, given.archive, schemas.RAW_MESSAGE),
+        stores.metrics_table(spark, given.metrics),
+        stores.alert_table(spark, given.alerts),
+        stores.quarantine_table(spark, given.quarantine),
+        load_models(spark, given.models),
+    )
+
+
 def train_and_analyze(spark: SparkSession, given: Arguments) -> None:
     """Train on the baseline, then judge the sensor feed with the stored result."""
     train(spark, given)
@@ -118,15 +174,17 @@ def refresh(spark: SparkSession, given: Arguments) -> None:
     alerts = _in_database(spark, given, given.alerts, stores.STORED_ALERT)
     alerts = alerts or stores.alert_table(spark, given.alerts)
     while True:
-        inputs = (metrics.read(), alerts.read(), _baseline(spark, given))
-        dashboard.refresh(*inputs, given.as_of or datetime.now(UTC), given.span, given.bucket)
+        now = given.as_of or datetime.now(UTC)
+        points = with_finite_measurements(metrics.read_range(now - given.span, now + MICROSECOND))
+        inputs = (points, alerts.read(), _baseline(spark, given))
+        dashboard.refresh(*inputs, now, given.span, given.bucket)
         if given.every is None:
             return
         time.sleep(given.every.total_seconds())
 
 
 def rescore(spark: SparkSession, given: Arguments) -> None:
-    """Replace the stored verdicts by the newest models', and add their alerts to --alerts."""
+    """Replace the stored verdicts and their alerts by those of the newest models."""
     maintenance.rescore_history(
         stores.metrics_table(spark, given.metrics),
         stores.alert_table(spark, given.alerts),
@@ -151,12 +209,12 @@ def query(spark: SparkSession, given: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _feed(given: Arguments) -> Feed:
+def _feed(given: Arguments, schema: str = schemas.RAW_MESSAGE) -> Feed:
     start = {"starting_offsets": given.starting_offsets} if given.starting_offsets else {}
     if given.kafka:
         limit = given.batch_limit
         return KafkaFeed(given.kafka, given.topic, max_messages_per_batch=limit, **start)
-    return FolderFeed(given.folder, max_files_per_batch=given.batch_limit, **start)
+    return FolderFeed(given.folder, schema, max_deliveries_per_batch=given.batch_limit, **start)
 
 
 def _in_database(
@@ -200,13 +258,19 @@ def _parser() -> Parser:
     training = add(train, "baseline", "models")
     analyzing = add(analyze, *analyzer_locations)
     both = add(train_and_analyze, "baseline", *analyzer_locations)
+    _add_feed(add(analyze_topic, *analyzer_locations), SENSOR_TOPIC)
+    viewing = add(live_views, "progress")
+    add(catch_up, "archive", "models", "metrics", "alerts", "quarantine")
     refreshing = add(refresh, "metrics", "alerts", "baseline", "target")
     add(rescore, "metrics", "alerts", "models")
     add(compact, "source", "target").add_argument("kind", choices=_COMPACTABLE)
     querying = add(query, "data")
 
-    for command in (collecting, analyzing, both):
+    for command in (collecting, analyzing, both, viewing):
         _add_feed(command, SENSOR_TOPIC)
+    for table in ("relay", "sensor-state", "buffers", "silences", "roster"):
+        viewing.add_argument(f"--{table}", metavar="PATH")
+    viewing.add_argument("--patience", type=_seconds, default=MINUTE, metavar="SECONDS")
     for command in (collecting, training, analyzing, both, refreshing):
         command.add_argument(
             "--database",
@@ -219,9 +283,14 @@ def _parser() -> Parser:
         command.add_argument(
             "--if-grown", type=float, metavar="SHARE", help="only if the baseline grew this much"
         )
+        command.add_argument(
+            "--outlier-scales", type=float, metavar="N", help="leave out rows that lie further out"
+        )
     for command in (analyzing, both):
         command.add_argument("--notes", metavar="PATH", help="attach this table's operator notes")
         command.add_argument("--follow-models", action="store_true", help="switch to new versions")
+        command.add_argument("--rollups", metavar="PATH", help="keep the minute rollup here")
+        command.add_argument("--outbox", metavar="PATH", help="queue critical push messages here")
     for command in (refreshing, querying):
         command.add_argument("--as-of", type=_moment, help="ISO time; UTC unless it has a zone")
     refreshing.add_argument("--span", type=_seconds, default=DEFAULT_SPAN, metavar="SECONDS")
@@ -238,7 +307,7 @@ def _add_feed(command: Parser, topic: str) -> None:
     source.add_argument("--folder", metavar="PATH", help="read numbered deliveries from a folder")
     command.add_argument("--topic", default=topic)
     command.add_argument("--starting-offsets", choices=("earliest", "latest"))
-    command.add_argument("--batch-limit", type=int, help="most messages or files in one batch")
+    command.add_argument("--batch-limit", type=int, help="most messages or deliveries per batch")
     command.add_argument(
         "--every", type=_seconds, metavar="SECONDS", help="keep running; else stop when caught up"
     )

@@ -12,7 +12,6 @@ from voltwarden.functions.times import DAY, MINUTE, SECOND
 from voltwarden.operators import alerts as alert_views
 from voltwarden.operators import buckets, latest
 from voltwarden.operators.filters import trailing
-from voltwarden.operators.points import current_points
 from voltwarden.plans.parallelism import run_together
 from voltwarden.plans.reuse import computed
 from voltwarden.sources import files
@@ -73,17 +72,16 @@ class Dashboard:
 
     def refresh(
         self,
-        metric_points: DataFrame,
+        current: DataFrame,
         alerts: DataFrame,
         baseline: DataFrame,
         as_of: datetime,
         span: timedelta = DEFAULT_SPAN,
         every: timedelta = DEFAULT_BUCKET,
     ) -> None:
-        """Compute and publish every panel. The points and the baseline are scanned only once."""
-        in_range = current_points(trailing(metric_points, span, as_of, "both"))
+        """Publish every panel. The `current` points and the baseline are scanned only once."""
         with (
-            computed(in_range) as points,
+            computed(trailing(current, span, as_of, "both")) as points,
             computed(buckets.baseline_trend(baseline, as_of - BASELINE_SPAN, as_of)) as trend,
             self._refreshes.publishing() as folder,
         ):

@@ -1,18 +1,29 @@
 """Jobs that keep the stored tables complete and tidy. Running one again adds no rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.functions.numbers import all_finite
 from voltwarden.functions.times import utc_date
-from voltwarden.models.ensemble import detect
+from voltwarden.models.ensemble import detect, signed, with_verdict
 from voltwarden.models.store import Bundle
 from voltwarden.operators import alerts as alert_views
-from voltwarden.operators.ingest import rejected, screen_readings
+from voltwarden.operators.ingest import accepted, rejected, screen_readings
+from voltwarden.operators.sequences import with_windows
 from voltwarden.plans.reuse import cached, materialize, scratch_folder
-from voltwarden.schemas import ALERT_COLUMNS, MEASUREMENTS, NOTE_SENSOR_ID, VERDICT
+from voltwarden.plans.slices import Slices
+from voltwarden.schemas import (
+    ALERT_COLUMNS,
+    MEASUREMENTS,
+    NOTE_SENSOR_ID,
+    POINT_KEY,
+    READING_COLUMNS,
+    VERDICT,
+)
 from voltwarden.sources.exports import export_table
-from voltwarden.sources.tables import AppendTable, Sink, UpsertTable
+from voltwarden.sources.tables import AppendTable, RevisableTable, UpsertTable
 
 
 def upsert_points(metrics: UpsertTable, writes: DataFrame, load: str | None = None) -> None:
@@ -59,23 +70,68 @@ def compact_table(source: AppendTable, target: AppendTable) -> None:
     target.write(rows.hint("rebalance", *(["event_date"] if source.dated_by else [])), "compacted")
 
 
-def rescore_history(metrics: UpsertTable, alerts: Sink, bundle: Bundle) -> None:
-    """Replace the stored verdicts by the bundle's, and write the alerts that the new ones give.
+def rescore_history(metrics: UpsertTable, alerts: RevisableTable, bundle: Bundle) -> int:
+    """Replace the verdicts and alerts that other bundles gave by this one's, and count the points.
 
-    Points that lack a finite measurement keep their verdict and join no window. Both loads are
-    named after the bundle's version, so a second run with the same bundle changes nothing.
+    Points that lack a finite measurement keep their verdict and join no window. A bundle is known
+    by its content, so a second run with the same models changes nothing.
     """
-    load = f"rescore-{bundle.version}"
     scorable = metrics.read().where(all_finite(MEASUREMENTS))
-    with scratch_folder(metrics.spark, "rescore") as scratch:
-        unjudged = scorable.withColumn("old_severity", F.col("severity")).drop(*VERDICT)
-        verdicts = detect(materialize(unjudged, f"{scratch}/points"), bundle)
-        is_outdated = F.coalesce(F.col("model_version") < bundle.version, F.lit(True))
-        updates = verdicts.where(is_outdated).withColumn("model_version", F.lit(bundle.version))
-        with cached(updates):
-            # Alerts go first: once the points are updated, a rerun finds nothing outdated.
-            alerts.write(alert_views.extract_alerts(updates), load)
-            metrics.write(updates, load)
+    is_outdated = ~F.col("bundle_id").eqNullSafe(bundle.content_id)
+    outdated = scorable.where(is_outdated).count()
+    if outdated:
+        with scratch_folder(metrics.spark, "rescore") as scratch:
+            unjudged = scorable.withColumn("old_severity", F.col("severity")).drop(*VERDICT)
+            verdicts = detect(materialize(unjudged, f"{scratch}/points"), bundle)
+            _revise(signed(verdicts.where(is_outdated), bundle), metrics, alerts, POINT_KEY)
+    return outdated
+
+
+def catch_up(
+    archive: DataFrame,
+    metrics: UpsertTable,
+    alerts: RevisableTable,
+    quarantine: AppendTable,
+    bundle: Bundle,
+) -> None:
+    """Give an analyzer's tables what they would hold had it missed none of an archive's messages.
+
+    The missed readings are judged, and so are again those whose window or lateness they change.
+    """
+    with scratch_folder(metrics.spark, "catch-up") as scratch:
+        screened = materialize(screen_readings(archive), f"{scratch}/screened")
+        quarantine.write(_not_yet_in(quarantine.read(), rejected(screened)))
+        judged = metrics.writes().groupBy("seq").agg(
+            *(F.max(name).alias(name) for name in ("revision", "has_manual_correlation"))
+        )
+        joined = accepted(screened).select(*READING_COLUMNS).join(judged, "seq", "left")
+        marked = joined.withColumn("is_missed", F.isnull("has_manual_correlation"))
+        readings = materialize(marked.fillna(0, "has_manual_correlation"), f"{scratch}/readings")
+
+        slices, time = Slices.plan(readings, ["sensor_id"], ["seq"]), F.col("event_time")
+        compared = slices.running(
+            readings.withColumn("_seen", F.when(~F.col("is_missed"), time)),
+            {"_newest": (F.max, "event_time"), "_newest_seen": (F.max, "_seen")},
+            include_current=False,
+        )
+        is_late, seemed_late = (
+            (time <= F.col(newest)).eqNullSafe(True) for newest in ("_newest", "_newest_seen")
+        )
+        arrivals, size = compared.withColumn("is_late", is_late), bundle.window
+        windows = with_windows(arrivals, slices, size, skip="is_late", any_of=["is_missed"])
+        is_affected = F.when(is_late, F.col("is_missed") | ~seemed_late)
+        affected = windows.where(is_affected.otherwise(F.col("any_is_missed")))
+        _revise(signed(with_verdict(affected, bundle), bundle), metrics, alerts, alerts.key)
+
+
+def _revise(
+    verdicts: DataFrame, metrics: UpsertTable, alerts: RevisableTable, key: Sequence[str]
+) -> None:
+    """Store verdicts as their next revision, with their alerts in place of those of their `key`."""
+    with cached(verdicts.withColumn("revision", F.coalesce("revision", F.lit(0)) + 1)) as revised:
+        # Alerts go first: once the points are stored, a rerun finds nothing left to do.
+        alerts.replace(alert_views.extract_alerts(revised), of=revised.select(*key))
+        metrics.write(revised)
 
 
 def _not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:

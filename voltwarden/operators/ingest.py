@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.numbers import all_finite
 from voltwarden.functions.times import is_usable_timestamp, to_event_time
-from voltwarden.schemas import MEASUREMENTS, NOTE_COLUMNS, OPERATOR_MESSAGE, SENSOR_MESSAGE
+from voltwarden.schemas import (
+    BROKER_ORDER,
+    MEASUREMENTS,
+    NOTE_COLUMNS,
+    OPERATOR_MESSAGE,
+    SENSOR_MESSAGE,
+)
 
 # The columns that come with a message but are not part of what it says.
 _ENVELOPE = ("value", "delivery")
@@ -143,4 +149,5 @@ def accepted(screened: DataFrame) -> DataFrame:
 def rejected(screened: DataFrame) -> DataFrame:
     """The screened messages that have a defect, with their original text and the `reason`."""
     defective = screened.where(F.col("reason").isNotNull())
-    return defective.select("seq", "arrived_at", "value", "reason")
+    place = [name for name in ("seq", *BROKER_ORDER) if name in screened.columns]
+    return defective.select(*place, "value", "reason")

@@ -30,11 +30,14 @@ def current_points(writes: DataFrame) -> DataFrame:
     filter reaches the scan.
     """
     named = writes.where(F.col("sensor_id").isNotNull())
-    cleaned = {name: finite_or_null(F.col(name)) for name in MEASUREMENTS}
     # Severity follows from the votes; picking the text instead would make the aggregate sort.
-    return last_per_key(named.drop("severity"), POINT_KEY, ["seq"]).withColumns(
-        {**cleaned, "severity": severity(F.col("alert_votes"))}
-    )
+    latest = last_per_key(named.drop("severity"), POINT_KEY, ["seq"])
+    return with_finite_measurements(latest).withColumn("severity", severity(F.col("alert_votes")))
+
+
+def with_finite_measurements(points: DataFrame) -> DataFrame:
+    """Replace NaN and infinite measurements by null."""
+    return points.withColumns({name: finite_or_null(F.col(name)) for name in MEASUREMENTS})
 
 
 def fill_defaults(rows: DataFrame) -> DataFrame:

@@ -221,8 +221,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all nine panels for one moment, and count each sensor's rows in the stored panels."""
     dashboard = Dashboard(spark, output or fresh_path(spark, "dashboard"))
-    inputs = ("metric_points", "alert_rows", "baseline_readings")
-    dashboard.refresh(*(read_input(spark, data_dir, name) for name in inputs), as_of, span, every)
+    inputs = (read_input(spark, data_dir, name) for name in ("alert_rows", "baseline_readings"))
+    dashboard.refresh(read_points(spark, data_dir), *inputs, as_of, span, every)
     panels = dashboard.panels()
     notes = panels["operator_annotations"].withColumn("sensor_id", F.lit(NOTE_SENSOR_ID))
     rows = combine_series({**panels, "operator_annotations": notes}, ["sensor_id"])

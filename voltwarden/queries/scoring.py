@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwarden.jobs.maintenance import rescore_history, upsert_points
-from voltwarden.models import evaluation, forest, lstm, svm
+from voltwarden.models import ensemble, evaluation, forest, lstm, svm
 from voltwarden.models.ensemble import detect, with_scores
 from voltwarden.models.scaler import standardize
-from voltwarden.models.store import load_models, load_parts
+from voltwarden.models.store import Bundle, load_models, load_parts
 from voltwarden.operators.ingest import without_replays
 from voltwarden.operators.sequences import attach_windows, sliding_sequences
 from voltwarden.plans.parallelism import run_together
@@ -34,13 +34,17 @@ def _distinct_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_replays(read_baseline(spark, data_dir).select(*_IDENTITY, *MEASUREMENTS))
 
 
-def _judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _readings_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bundle]:
     readings, bundle = run_together(
         spark,
         lambda: materialize(read_live(spark, data_dir).select(*READING_COLUMNS)),
         lambda: load_models(spark, data_dir),
     )
-    return detect(readings, bundle)
+    return readings, bundle
+
+
+def _judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detect(*_readings_and_models(spark, data_dir))
 
 
 def standardize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +114,11 @@ def detect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged_messages(spark, data_dir).select(*_IDENTITY, *MEASUREMENTS, *VERDICT)
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurement behind each alert, and whether the alert only echoes an earlier spike."""
+    return ensemble.explain_alerts(*_readings_and_models(spark, data_dir))
+
+
 def detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector and the vote, measured against the sensors' own fault labels."""
     return evaluation.detector_quality(_judged_messages(spark, data_dir))

@@ -4,13 +4,16 @@ The job is stopped after each delivery and started again from its saved progress
 result is the job's table as read back at the end.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwarden.functions.times import MICROSECOND, MINUTE
+from voltwarden.functions.times import HOUR, MICROSECOND, MINUTE, instant
 from voltwarden.plans.parallelism import run_together
 from voltwarden.plans.reuse import fresh_path, scratch_folder
 from voltwarden.queries.common import (
@@ -26,10 +29,17 @@ from voltwarden.queries.series import SQL_WINDOWS_OF_KEPT, WITH_MATCHED
 from voltwarden.schemas import BASELINE_COLUMNS, MEASUREMENTS, POINT_KEY
 from voltwarden.sources import stores
 from voltwarden.sources.inputs import read_input
-from voltwarden.sources.replay import Replay, replay
+from voltwarden.sources.replay import Replay, first_arrivals_from, replay
+from voltwarden.sources.tables import AppendTable
 from voltwarden.streaming import collectors, first_arrivals, live, ordered, summaries
 from voltwarden.streaming.correlation import start_note_correlation
 
+_CHECKED_AT = (AS_OF - 30 * MINUTE, AS_OF, AS_OF + 10 * MINUTE, AS_OF + 2 * HOUR)
+_VIEW_RECORD = (
+    "checked_at TIMESTAMP, sensor_id STRING, seq BIGINT, status STRING, last_heard TIMESTAMP, "
+    "relayed BIGINT, buffered BIGINT, silent BOOLEAN"
+)
+
 _SQL_NOT_LATE = """coalesce(event_time > max(event_time) OVER (PARTITION BY sensor_id ORDER BY seq
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)"""
 
@@ -70,7 +80,7 @@ def live_feed(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """The live relay: each sensor's latest raw message of every two seconds."""
     relayed = stores.relay_table(spark, output or fresh_path(spark, "relay"))
     for feed, progress in replay(read_messages(spark, data_dir)):
-        live.start_relay(spark, feed, relayed, progress).awaitTermination()
+        live.start_live_views(spark, feed, [live.Relay(relayed)], progress).awaitTermination()
     return relayed.read().drop("event_date")
 
 
@@ -87,7 +97,7 @@ def live_sensor_state(spark: SparkSession, data_dir: str, output: str | None = N
     """Every sensor's current reading and status, kept up to date from the stream."""
     state = stores.sensor_state_table(spark, output or fresh_path(spark, "sensor-state"))
     for feed, progress in replay(read_messages(spark, data_dir)):
-        live.start_sensor_state(spark, feed, state, progress).awaitTermination()
+        live.start_live_views(spark, feed, [live.SensorState(state)], progress).awaitTermination()
     return state.read().select("sensor_id", "seq", "event_time", *MEASUREMENTS, "status")
 
 
@@ -104,9 +114,7 @@ def stream_rolling_buffer(
     """Every sensor's 15-minute chart buffer, kept up to date until the clock stands at `as_of`."""
     table = stores.buffer_table(spark, output or fresh_path(spark, "buffers"))
     buffers = live.RollingBuffers(table, stop_clock_at=as_of)
-    for feed, progress in replay(read_messages(spark, data_dir)):
-        buffers.start(feed, progress).awaitTermination()
-    buffers.advance_clock(as_of)
+    _run_until(spark, data_dir, buffers, as_of)
     return table.read()
 
 
@@ -123,9 +131,7 @@ def stream_silent_sensors(
     """The expected sensors that have stopped reporting by the time the clock stands at `as_of`."""
     table = stores.silence_table(spark, output or fresh_path(spark, "silences"))
     watch = live.SilenceWatch(table, read_input(spark, data_dir, "sensor_roster"), patience, as_of)
-    for feed, progress in replay(read_messages(spark, data_dir)):
-        watch.start(feed, progress).awaitTermination()
-    watch.advance_clock(as_of)
+    _run_until(spark, data_dir, watch, as_of)
     return watch.silent_sensors()
 
 
@@ -137,6 +143,79 @@ HAVING last_heard IS NULL OR last_heard < {SQL_AS_OF} - INTERVAL 60 SECOND
 """
 
 
+def _run_until(spark: SparkSession, data_dir: str, view: live.LiveView, as_of: datetime) -> None:
+    """Replay the messages into a view, and then let its job run on until `as_of`."""
+    with scratch_folder(spark, "replay") as scratch:
+        deliveries = Replay(read_messages(spark, data_dir), scratch)
+        feed, progress = deliveries.feed, f"{scratch}/progress"
+        start = partial(live.start_live_views, spark, feed, [view], progress)
+        for _ in deliveries:
+            start().awaitTermination()
+        start(clock=lambda: as_of).awaitTermination()
+
+
+def run_live_views(
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = _CHECKED_AT,
+    output: str | None = None,
+) -> DataFrame:
+    """All four live views as one job, and what they show of each sensor at each of the `moments`.
+
+    A moment sees the messages up to the first that arrived later. Where none has come since the
+    moment before, the job's clock alone moves the views.
+    """
+    output = output or fresh_path(spark, "live-views")
+    roster, archive = read_input(spark, data_dir, "sensor_roster"), read_messages(spark, data_dir)
+    views = state, relay, buffers, watch = (
+        live.SensorState(stores.sensor_state_table(spark, f"{output}/sensor-state")),
+        live.Relay(stores.relay_table(spark, f"{output}/relay")),
+        live.RollingBuffers(stores.buffer_table(spark, f"{output}/buffers")),
+        live.SilenceWatch(stores.silence_table(spark, f"{output}/silences"), roster),
+    )
+    record, moments = AppendTable(spark, f"{output}/record", _VIEW_RECORD), sorted(set(moments))
+    stops = first_arrivals_from(archive, [moment + MICROSECOND for moment in moments])
+
+    def rows_per_sensor(view: live.Relay | live.RollingBuffers, name: str) -> DataFrame:
+        return view.table.read().groupBy("sensor_id").agg(F.count("*").alias(name))
+
+    with scratch_folder(spark, "replay") as scratch:
+        deliveries = Replay.with_stops(archive, scratch, stops)
+        feed = replace(deliveries.feed, max_deliveries_per_batch=1)
+        start = partial(live.start_live_views, spark, feed, views, f"{scratch}/progress")
+        for number, (moment, stop) in enumerate(zip(moments, stops)):
+            deliveries.deliver_until(stop)
+            start(clock=lambda moment=moment: moment).awaitTermination()
+            shown = (
+                watch.table.read()
+                .withColumns({"checked_at": instant(moment), "silent": F.col("is_silent")})
+                .join(state.table.read(), "sensor_id", "left")
+                .join(rows_per_sensor(relay, "relayed"), "sensor_id", "left")
+                .join(rows_per_sensor(buffers, "buffered"), "sensor_id", "left")
+            )
+            record.write(shown.fillna(0, ["relayed", "buffered"]), f"moment-{number}")
+    return record.read()
+
+
+RUN_LIVE_VIEWS_SQL = f"""
+WITH {WITH_LIVE}, moments AS (
+    SELECT checked_at, (SELECT min(seq) FROM sensor_messages WHERE arrived_at > checked_at) AS stop
+    FROM (SELECT {SQL_AS_OF} + to_minutes(unnest([-30, 0, 10, 120])) AS checked_at)),
+heard AS (
+    SELECT checked_at, sensor_id, arg_max(seq, (event_time, seq)) AS seq,
+        arg_max(coalesce(status, 'OK'), (event_time, seq)) AS status, max(arrived_at) AS last_heard,
+        count(DISTINCT time_bucket(INTERVAL 2 SECOND, event_time)) AS relayed,
+        least(1000, count(DISTINCT event_time)
+            FILTER (event_time >= checked_at - INTERVAL 15 MINUTE)) AS buffered
+    FROM moments JOIN live ON stop IS NULL OR seq < stop GROUP BY ALL),
+expected AS (SELECT DISTINCT checked_at, sensor_id, true AS listed FROM moments, sensor_roster)
+SELECT checked_at, sensor_id, seq, status, last_heard, coalesce(relayed, 0) AS relayed,
+    coalesce(buffered, 0) AS buffered,
+    listed IS NOT NULL AND coalesce(last_heard < checked_at - INTERVAL 60 SECOND, true) AS silent
+FROM heard FULL JOIN expected USING (checked_at, sensor_id)
+"""
+
+
 def stream_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each sensor's windows of ten readings, formed on the stream across batch boundaries."""
     windows = stores.sequence_table(spark, output or fresh_path(spark, "sequences"))
@@ -188,17 +267,10 @@ GROUP BY feature
 
 
 def stream_feed_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The feed's messages, invalid ones and late ones by minute of arrival, to spot floods.
-
-    An archive's arrival times need not ascend, so the watermark is given their whole span.
-    """
-    arrival = F.unix_micros("arrived_at")
-    archive = read_input(spark, data_dir, "sensor_messages")
-    span = MINUTE + MICROSECOND * (archive.agg(F.max(arrival) - F.min(arrival)).first()[0] or 0)
+    """The feed's messages, invalid ones and late ones by minute of arrival, to spot floods."""
     traffic = stores.traffic_table(spark, output or fresh_path(spark, "traffic"))
     for feed, progress in replay(read_messages(spark, data_dir)):
-        job = summaries.start_feed_traffic(spark, feed, traffic, progress, clock_skew=span)
-        job.awaitTermination()
+        summaries.start_feed_traffic(spark, feed, traffic, progress).awaitTermination()
     return traffic.read().drop("event_date")
 
 

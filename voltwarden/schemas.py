@@ -35,6 +35,10 @@ SERIES_FIELDS = {
 
 # What a feed delivers, and the JSON that its `value` holds. `seq` is the order of arrival.
 RAW_MESSAGE = "seq BIGINT, arrived_at TIMESTAMP, value STRING"
+# A record of a topic with several partitions, and the order in which the broker received them.
+TOPIC_PLACE = "arrived_at TIMESTAMP, partition_id BIGINT, record_offset BIGINT, record_id BIGINT"
+TOPIC_RECORD = f"{TOPIC_PLACE}, value STRING"
+BROKER_ORDER = ("arrived_at", "partition_id", "record_offset", "record_id")
 SENSOR_MESSAGE = (
     "sensor_id STRING, timestamp DOUBLE, "
     "metrics STRUCT<voltage: DOUBLE, frequency: DOUBLE, current: DOUBLE>, status STRING"

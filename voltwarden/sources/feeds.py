@@ -1,14 +1,16 @@
 """Streams of messages: a Kafka topic, or a folder that receives numbered deliveries."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from itertools import batched
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwarden import schemas
 from voltwarden.sources import files
+from voltwarden.sources.tables import SNAPSHOTS_KEPT
 
 # The topics that sensors and operators publish to.
 SENSOR_TOPIC = "sensor_stream"
@@ -21,21 +23,39 @@ class InputLostError(RuntimeError):
     """Messages expired from a feed before a job that needs all of them had read them."""
 
 
+class DeliveryOrderError(RuntimeError):
+    """A delivery appeared, or gained a file, after it or a later one had been read."""
+
+
+class Subscription(NamedTuple):
+    """A stream that announces input, and a function that fetches it.
+
+    Given a micro-batch of `stream` and its number, `portions` gives the numbered portions of input
+    that are still to be done, in their order of arrival.
+    """
+
+    stream: DataFrame
+    portions: Callable[[DataFrame, int], Iterable[tuple[int, DataFrame]]]
+
+
 class Feed(Protocol):
     """A stream whose rows arrive in the order of their unique `seq`."""
 
     def read(self, spark: SparkSession, progress: str, fail_on_data_loss: bool) -> DataFrame:
-        """Open the stream for the job that keeps its progress in the given folder."""
+        """Open the stream for a job to which the order of arrival does not matter."""
 
-    def check_complete(self, batch: DataFrame, progress: str) -> None:
-        """Raise `InputLostError` if input is missing between earlier batches and this one's end."""
+    def subscribe(
+        self, spark: SparkSession, progress: str, fail_on_data_loss: bool
+    ) -> Subscription:
+        """Open the feed, in order, for the job that keeps its progress in the given folder."""
 
 
 @dataclass(frozen=True)
 class KafkaFeed:
     """A Kafka topic. Spark's Kafka connector must be on the class path.
 
-    Offsets order only the messages of one partition, so producers should key messages by sensor.
+    Offsets order only the messages of one partition, so `seq` follows a sensor's messages only if
+    producers key them by sensor. Otherwise use `streaming.unordered`, which goes by broker order.
     """
 
     servers: str
@@ -61,16 +81,27 @@ class KafkaFeed:
         reader = spark.readStream.format("kafka").options(**self.source_options(fail_on_data_loss))
         return from_kafka_records(reader.load())
 
-    def check_complete(self, batch: DataFrame, progress: str) -> None:
-        """Nothing to do: the connector itself fails on lost offsets."""
+    def subscribe(
+        self, spark: SparkSession, progress: str, fail_on_data_loss: bool
+    ) -> Subscription:
+        """The connector keeps each partition's order and limits batches by itself."""
+        stream = self.read(spark, progress, fail_on_data_loss)
+        return Subscription(stream, lambda rows, _: [(0, rows)])
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as raw messages. `seq` follows the offset, and the partition breaks ties."""
+    """Kafka records as raw messages with their place in the topic.
+
+    `seq` follows the offset, and the partition breaks ties.
+    """
+    seq = F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")
     return records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
+        seq.alias("seq"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("value"),
+        F.col("partition").cast("long").alias("partition_id"),
+        F.col("offset").alias("record_offset"),
+        seq.alias("record_id"),
     )
 
 
@@ -80,14 +111,13 @@ class FolderFeed:
 
     Each delivery holds at least one row, and higher `seq` than those before it. With
     `starting_offsets="latest"`, a new job skips what the folder holds when it first attaches.
-    `max_files_per_batch` may split a delivery, so jobs that depend on the order of arrival should
-    use it only with deliveries of one file.
+    A subscriber gets whole deliveries in order, at most `max_deliveries_per_batch` at a time.
     """
 
     path: str
     schema: str = schemas.RAW_MESSAGE
     starting_offsets: str = "earliest"
-    max_files_per_batch: int | None = None
+    max_deliveries_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.starting_offsets not in ("earliest", "latest"):
@@ -97,26 +127,16 @@ class FolderFeed:
         """Watch the folder. The rows carry the number of their `delivery`."""
         reader = spark.readStream.schema(f"{self.schema}, delivery BIGINT")
         reader = reader.option("ignoreMissingFiles", not fail_on_data_loss)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path).where(F.col("delivery") >= self._start(spark, progress))
 
-    def check_complete(self, batch: DataFrame, progress: str) -> None:
-        """Raise `InputLostError` if the batch skips a delivery number."""
-        spark, delivery = batch.sparkSession, F.col("delivery")
-        extent = batch.agg(F.min(delivery), F.max(delivery), F.count_distinct(delivery))
-        first, last, found = extent.first()
-        # Each batch marks the delivery that it ends in; the next may begin in the same one.
-        marks = (f"{progress}/batch-ends/{number}" for number in (first - 1, first))
-        follows_on = any(files.exists(spark, mark) for mark in marks)
-        if found <= last - first or not (follows_on or first == self._start(spark, progress)):
-            raise InputLostError(f"{self.path} has lost unread input before delivery {last}")
-        files.make_folder(spark, f"{progress}/batch-ends/{last}")
-
-    def passed_over(self, spark: SparkSession, progress: str) -> DataFrame:
-        """What the folder still holds from before the job with this progress folder attached."""
-        stored = spark.read.schema(f"{self.schema}, delivery BIGINT").parquet(self.path)
-        return stored.where(F.col("delivery") < self._start(spark, progress))
+    def subscribe(
+        self, spark: SparkSession, progress: str, fail_on_data_loss: bool
+    ) -> Subscription:
+        """A file source takes files in no useful order, so it only tells which deliveries came."""
+        first = self._start(spark, progress)
+        deliveries = _Deliveries(spark, self, progress, first, fail_on_data_loss)
+        stream = self.read(spark, progress, fail_on_data_loss).select("delivery")
+        return Subscription(stream, deliveries.portions)
 
     def _start(self, spark: SparkSession, progress: str) -> int:
         """The first delivery that a job reads. It is fixed when the job first attaches."""
@@ -128,3 +148,47 @@ class FolderFeed:
         first = max(present, default=-1) + 1 if latest else min(present, default=0)
         files.make_folder(spark, f"{progress}/first-delivery={first}")
         return first
+
+
+class _Deliveries:
+    """Divides each micro-batch into portions, and notes them so that a replay finds the same."""
+
+    def __init__(
+        self, spark: SparkSession, feed: FolderFeed, progress: str, first: int, needs_all: bool
+    ) -> None:
+        self._spark, self._feed, self._first, self._needs_all = spark, feed, first, needs_all
+        self._plans = files.VersionedFolder(spark, f"{progress}/deliveries", keep=SNAPSHOTS_KEPT)
+
+    def portions(self, announced: DataFrame, batch: int) -> Iterator[tuple[int, DataFrame]]:
+        if batch not in self._plans.versions():
+            numbers = sorted(number for (number,) in announced.distinct().collect())
+            if not numbers:
+                return
+            self._check(numbers)
+            plan = list(batched(numbers, self._feed.max_deliveries_per_batch or len(numbers)))
+            with self._plans.publishing(batch) as unfinished:
+                files.write_json(self._spark, f"{unfinished}/portions.json", plan)
+        folder = self._plans.path_of(batch)
+        done = set(files.numbered_children(self._spark, folder, "done"))
+        for portion, numbers in enumerate(files.read_json(self._spark, f"{folder}/portions.json")):
+            if portion not in done and (rows := self._fetch(numbers)) is not None:
+                yield portion, rows
+                files.make_folder(self._spark, f"{folder}/done={portion}")
+
+    def _check(self, numbers: Sequence[int]) -> None:
+        due, path = self._first, self._feed.path
+        if previous := self._plans.newest():
+            due = files.read_json(self._spark, f"{previous}/portions.json")[-1][-1] + 1
+        if numbers[0] < due:
+            raise DeliveryOrderError(f"{path} got delivery {numbers[0]} late, or in several steps")
+        if self._needs_all and numbers[-1] - due >= len(numbers):
+            raise InputLostError(f"{path} has lost unread input before delivery {numbers[-1]}")
+
+    def _fetch(self, numbers: Sequence[int]) -> DataFrame | None:
+        wanted = (f"{self._feed.path}/delivery={number}" for number in numbers)
+        present = [path for path in wanted if files.exists(self._spark, path)]
+        if self._needs_all and len(present) < len(numbers):
+            raise InputLostError(f"{self._feed.path} has lost one of the deliveries {numbers}")
+        reader = self._spark.read.schema(self._feed.schema)
+        reader = reader.option("ignoreMissingFiles", not self._needs_all)
+        return reader.parquet(*present) if present else None

@@ -37,12 +37,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def numbered_children(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The ascending numbers N of the folders `path/name=N`."""
+def child_values(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values V of the folders `path/name=V`."""
     system, location = _locate(spark, path)
     children = system.listStatus(location) if system.exists(location) else []
     parts = (child.getPath().getName().partition("=") for child in children)
-    return sorted(int(number) for label, _, number in parts if label == name)
+    return [value for label, _, value in parts if label == name]
+
+
+def numbered_children(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The ascending numbers N of the folders `path/name=N`."""
+    return sorted(map(int, child_values(spark, path, name)))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -87,11 +92,12 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
 
 
 @contextmanager
-def appearing_at(spark: SparkSession, path: str) -> Iterator[str]:
+def appearing_at(spark: SparkSession, path: str, hidden_in: str | None = None) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes `path` only if the block succeeds."""
     parent = path.rstrip("/").rpartition("/")[0] or "."
-    with temporary_folder(spark, parent, "_unfinished") as hidden:
+    with temporary_folder(spark, hidden_in or parent, "_unfinished") as hidden:
         yield f"{hidden}/content"
+        make_folder(spark, parent)
         move(spark, f"{hidden}/content", path)
 
 

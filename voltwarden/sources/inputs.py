@@ -13,6 +13,7 @@ INPUT_SCHEMAS = {
     "baseline_readings": schemas.BASELINE,
     "sensor_messages": schemas.RAW_MESSAGE,
     "operator_messages": schemas.RAW_MESSAGE,
+    "topic_messages": schemas.TOPIC_RECORD,
     "metric_points": schemas.METRIC_POINT,
     "metric_fields": schemas.METRIC_FIELD,
     "alert_rows": schemas.ALERT,

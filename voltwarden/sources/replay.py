@@ -2,11 +2,15 @@
 
 import json
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltwarden.functions.times import bucket_start, instant
 from voltwarden.plans.reuse import SMALL_ROW_GROUPS, scratch_folder
 from voltwarden.sources import files
 from voltwarden.sources.feeds import FolderFeed
@@ -29,6 +33,20 @@ def arrival_cuts(archive: DataFrame, min_parts: int = 2) -> list[int]:
     return sorted({marks[part * MAX_PARTS // parts] for part in range(1, parts)})
 
 
+def first_arrivals_from(archive: DataFrame, moments: Sequence[datetime]) -> list[int | None]:
+    """For each moment, the first `seq` that arrived then or later, if any did."""
+    since = (F.when(F.col("arrived_at") >= instant(moment), F.col("seq")) for moment in moments)
+    return list(archive.agg(*map(F.min, since)).first())
+
+
+def period_starts(archive: DataFrame, length: timedelta) -> list[int]:
+    """Each `seq` with which arrivals reach a new period, counted from 1970, after the first."""
+    period = bucket_start(F.col("arrived_at"), length).alias("period")
+    firsts = archive.groupBy(period).agg(F.min("seq").alias("seq"))
+    reaching = firsts.select(F.min("seq").over(Window.orderBy(F.desc("period")))).distinct()
+    return sorted(seq for (seq,) in reaching.collect())[1:]
+
+
 def successive_loads(archive: DataFrame, folder: str, min_parts: int = 3) -> list[DataFrame]:
     """The archive as consecutive ranges of `seq`, stored under the new path `folder`."""
     parts = _store_parts(archive, folder, arrival_cuts(archive, min_parts))
@@ -47,17 +65,40 @@ class Replay:
         self.spark = archive.sparkSession
         self.feed = FolderFeed(f"{folder}/feed", archive.schema.toNullable().toDDL())
         self._waiting = f"{folder}/waiting"
-        cuts = arrival_cuts(archive) if cuts is None else cuts
-        self.parts = _store_parts(archive, self._waiting, cuts)
+        self._cuts = arrival_cuts(archive) if cuts is None else cuts
+        self._parts = _store_parts(archive, self._waiting, self._cuts)
+        self._next = 0
         files.make_folder(self.spark, self.feed.path)
 
+    @classmethod
+    def with_stops(cls, archive: DataFrame, folder: str, stops: Sequence[int | None]) -> Self:
+        """A replay that can be halted before each of `stops`. Longer stretches are cut by size."""
+        return cls(archive, folder, sorted({*arrival_cuts(archive, min_parts=1), *stops} - {None}))
+
     def __iter__(self) -> Iterator[int]:
-        """Deliver each part that has rows, and yield how many cuts lie before it."""
-        for delivery, part in enumerate(self.parts):
-            files.move(
-                self.spark, f"{self._waiting}/part={part}", f"{self.feed.path}/delivery={delivery}"
-            )
-            yield part
+        """Deliver each remaining part that has rows, and yield its delivery's number."""
+        return self.until(None)
+
+    def until(self, stop: int | None) -> Iterator[int]:
+        """Like iteration, but halt before the cut `stop`, unless that is None."""
+        for delivery in self._advance(stop):
+            part = f"{self._waiting}/part={self._parts[delivery]}"
+            files.move(self.spark, part, f"{self.feed.path}/delivery={delivery}")
+            yield delivery
+
+    def deliver_until(self, stop: int | None) -> None:
+        """Deliver all parts before `stop` at once."""
+        deque(self.until(stop), maxlen=0)
+
+    def expire_until(self, stop: int | None) -> None:
+        """Pass over the parts before `stop`, as if they had come and expired unread."""
+        deque(self._advance(stop), maxlen=0)
+
+    def _advance(self, stop: int | None) -> Iterator[int]:
+        last_part = len(self._cuts) if stop is None else self._cuts.index(stop)
+        while self._next < len(self._parts) and self._parts[self._next] <= last_part:
+            self._next += 1
+            yield self._next - 1
 
 
 def replay(

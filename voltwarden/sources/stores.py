@@ -3,14 +3,17 @@
 from pyspark.sql import SparkSession
 
 from voltwarden import schemas
-from voltwarden.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from voltwarden.sources.tables import AppendTable, RevisableTable, SnapshotTable, UpsertTable
 
 STORED_BASELINE = f"{schemas.BASELINE}, event_time TIMESTAMP"
 # `seq` is that of the message behind an alert or note; imported rows have none.
 STORED_ALERT = f"seq BIGINT, {schemas.ALERT}"
-# `model_version` names the bundle that gave the verdict, and `old_severity` is the verdict that
-# it replaced when history was scored again.
-STORED_POINT = f"{schemas.METRIC_POINT}, status STRING, model_version INT, old_severity STRING"
+# `model_version` and `bundle_id` name the bundle that gave the verdict. When a reading is judged
+# again, `revision` counts up from null, and `old_severity` is the verdict that was replaced.
+STORED_POINT = (
+    f"{schemas.METRIC_POINT}, status STRING, model_version INT, bundle_id STRING, "
+    "revision BIGINT, old_severity STRING"
+)
 QUARANTINED = f"{schemas.RAW_MESSAGE}, reason STRING"
 PUSH_MESSAGE = "seq BIGINT, topic STRING, title STRING, body STRING"
 
@@ -26,20 +29,37 @@ def baseline_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def metrics_table(spark: SparkSession, path: str) -> UpsertTable:
-    """One scored point per sensor and instant. The last arrival wins, then the newest model."""
+    """One scored point per sensor and instant. The last arrival wins, then its last verdict."""
     return UpsertTable(
         spark,
         path,
         STORED_POINT,
         "event_time",
         key=schemas.POINT_KEY,
-        version=("seq", "model_version"),
+        version=("seq", "revision"),
     )
 
 
-def alert_table(spark: SparkSession, path: str) -> AppendTable:
+def topic_metrics_table(spark: SparkSession, path: str) -> UpsertTable:
+    """`metrics_table` for a topic with several partitions, where broker order replaces `seq`."""
+    return UpsertTable(
+        spark,
+        path,
+        f"{STORED_POINT}, {schemas.TOPIC_PLACE}",
+        "event_time",
+        key=schemas.POINT_KEY,
+        version=(*schemas.BROKER_ORDER, "revision"),
+    )
+
+
+def topic_quarantine_table(spark: SparkSession, path: str) -> AppendTable:
+    """`quarantine_table` with each message's partition and offset."""
+    return AppendTable(spark, path, f"{schemas.TOPIC_RECORD}, reason STRING")
+
+
+def alert_table(spark: SparkSession, path: str) -> RevisableTable:
     """The readings that were not NORMAL, and the operator notes filed among them."""
-    return AppendTable(spark, path, STORED_ALERT, "event_time")
+    return RevisableTable(spark, path, STORED_ALERT, "event_time", key=("seq", *schemas.POINT_KEY))
 
 
 def notes_table(spark: SparkSession, path: str) -> AppendTable:
@@ -128,7 +148,7 @@ def buffer_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def silence_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """When each expected sensor was last heard."""
+    """When each sensor was last heard, and whether it is missed."""
     return SnapshotTable(spark, path, "sensor_id STRING, last_heard TIMESTAMP, is_silent BOOLEAN")
 
 

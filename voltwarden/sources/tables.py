@@ -1,8 +1,9 @@
 """Parquet tables that can be written to again after a failure without repeating rows.
 
-A table is a plain partitioned Parquet folder, `load=<name>/event_date=<date>/`. Every write is a
-named load that appears at once or not at all, and a load that is already there is skipped.
-Nothing is ever rewritten in place.
+A table is a plain partitioned Parquet folder, `event_date=<date>/load=<name>/`, so a read of some
+dates lists no other. Every write is a named load, and a load that is already there is skipped. One
+rename into `_loads` commits it, and then each of its dates is moved into place; if that is
+interrupted, the repeated write finishes it. Nothing is ever rewritten in place.
 """
 
 import uuid
@@ -17,16 +18,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltwarden.functions.times import epoch_micros, micros, utc_date
+from voltwarden.functions.times import (
+    DAY,
+    MINUTE,
+    bucket_start,
+    epoch_micros,
+    from_epoch_micros,
+    micros,
+    utc_date,
+)
 from voltwarden.plans.picks import last_per_key
 from voltwarden.sources import files
 from voltwarden.sources.inputs import no_rows
 
-# A scan filter lists at most this many time spans; further ones are covered by widening the first.
+# A scan filter lists at most this many time spans; beyond that, the closest ones are joined.
 MAX_FILTER_SPANS = 32
+# A batch that touches more minutes than this is looked up by its dates.
+MAX_TOUCHED_MINUTES = 4096
 # A replayed batch needs the snapshot before its own, and one more leaves slow readers time.
 SNAPSHOTS_KEPT = 3
 
+# A closed range of epoch microseconds.
+Span = tuple[int, int]
+
 
 class Sink(Protocol):
     """Anything that takes named loads and ignores one that it has already taken."""
@@ -56,33 +70,35 @@ class AppendTable:
 
     def write(self, rows: DataFrame, load: str | None = None) -> bool:
         """Add the rows unless the load is already there. Return whether they were added."""
-        target = f"{self.path}/load={load or uuid.uuid4().hex}"
-        if files.exists(self.spark, target):
-            return False
-        rows = conform(rows, self.schema)
-        with files.appearing_at(self.spark, target) as unfinished:
-            if self.dated_by:
-                dated = rows.withColumn("event_date", utc_date(F.col(self.dated_by)))
-                dated.write.partitionBy("event_date").parquet(unfinished)
-            else:
-                rows.write.parquet(unfinished)
-        return True
+        load = load or uuid.uuid4().hex
+        committed = f"{self.path}/_loads/{load}" if self.dated_by else f"{self.path}/load={load}"
+        is_new = not files.exists(self.spark, committed)
+        if is_new:
+            rows = conform(rows, self.schema)
+            with files.appearing_at(self.spark, committed, hidden_in=self.path) as unfinished:
+                if self.dated_by:
+                    dated = rows.withColumn("event_date", utc_date(F.col(self.dated_by)))
+                    dated.write.partitionBy("event_date").parquet(unfinished)
+                else:
+                    rows.write.parquet(unfinished)
+        unplaced = files.child_values(self.spark, committed, "event_date") if self.dated_by else ()
+        for date in unplaced:
+            folder = f"{self.path}/event_date={date}"
+            files.make_folder(self.spark, folder)
+            files.move(self.spark, f"{committed}/event_date={date}", f"{folder}/load={load}")
+        return is_new
 
     def writes(self) -> DataFrame:
         """Every row that was ever written."""
-        schema = f"{self.schema}, event_date DATE" if self.dated_by else self.schema
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(f"{schema}, load STRING").parquet(self.path).drop("load")
+        return self._scan().drop("load")
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._resolve(self.writes())
+        return self._current().drop("load")
 
     def read_range(self, start: datetime, stop: datetime) -> DataFrame:
-        """The rows in [start, stop). Only the folders of those dates are scanned."""
-        span = (epoch_micros(start), epoch_micros(stop) - 1)
-        return self._resolve(self.writes().where(self._during([span])))
+        """The rows in [start, stop). Only the folders of those dates are listed."""
+        return self._current([(epoch_micros(start), epoch_micros(stop) - 1)]).drop("load")
 
     def read_around(
         self, rows: DataFrame, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
@@ -90,32 +106,61 @@ class AppendTable:
         """At least the stored rows that lie from `before` to `after` around any of the given rows.
 
         A micro-batch is compared with this part of the table instead of the whole. The scan takes
-        one span per date of the batch, so a stray clock does not pull in the years between.
+        one span per minute that the batch touches, so a late row pulls in only its own.
         """
-        stored = self.writes()
+        return self._current(self._spans_around(rows, before, after)).drop("load")
+
+    def writes_around(
+        self, rows: DataFrame, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
+    ) -> DataFrame:
+        """`read_around` with replaced rows included, to narrow them down before resolving them."""
+        return self._scan(self._spans_around(rows, before, after)).drop("load")
+
+    def _current(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        return self._scan(spans)
+
+    def _scan(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        """All writes, or those in the ascending `spans`, with the name of their `load`."""
+        dating = ", event_date DATE" if self.dated_by else ""
+        schema = f"{self.schema}{dating}, load STRING"
+        if spans is None:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            folders = [f"{self.path}/event_date={date}" for date in self._dates_in(spans)]
+        if not folders:
+            return no_rows(self.spark, schema)
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return stored if spans is None else stored.where(self._during(spans))
+
+    def _spans_around(self, rows: DataFrame, before: timedelta, after: timedelta) -> list[Span]:
         if not files.exists(self.spark, self.path):
-            return stored
+            return []
         time = F.unix_micros(self.dated_by)
-        by_date = rows.where(time.isNotNull()).groupBy(utc_date(F.col(self.dated_by)))
-        spans = sorted(
-            (first - micros(before), last + micros(after))
-            for _, first, last in by_date.agg(F.min(time), F.max(time)).collect()
-        )
-        if len(spans) > MAX_FILTER_SPANS:
-            spans = [(spans[0][0], spans[-MAX_FILTER_SPANS][1]), *spans[1 - MAX_FILTER_SPANS :]]
-        return self._resolve(stored.where(self._during(spans)))
-
-    def _during(self, spans: Sequence[tuple[int, int]]) -> Column:
-        """Whether a row is in a closed span of epoch microseconds, for folders and row groups."""
+
+        def extents(width: timedelta) -> DataFrame:
+            groups = rows.where(time.isNotNull()).groupBy(bucket_start(F.col(self.dated_by), width))
+            return groups.agg(F.min(time), F.max(time))
+
+        touched = extents(MINUTE).limit(MAX_TOUCHED_MINUTES + 1).collect()
+        if len(touched) > MAX_TOUCHED_MINUTES:
+            touched = extents(DAY).collect()
+        return sorted((first - micros(before), last + micros(after)) for _, first, last in touched)
+
+    def _dates_in(self, spans: Sequence[Span]) -> list[str]:
         if not self.dated_by:
             raise ValueError(f"{self.path} is not partitioned by date")
-        ends = [[F.timestamp_micros(F.lit(end)) for end in span] for span in spans]
-        dates = (F.col("event_date").between(*map(utc_date, span)) for span in ends)
-        times = (F.col(self.dated_by).between(*span) for span in ends)
-        return reduce(or_, dates, F.lit(False)) & reduce(or_, times, F.lit(False))
+        ranges = {tuple(str(from_epoch_micros(end).date()) for end in span) for span in spans}
+        stored = files.child_values(self.spark, self.path, "event_date")
+        return [date for date in stored if any(first <= date <= last for first, last in ranges)]
 
-    def _resolve(self, writes: DataFrame) -> DataFrame:
-        return writes
+    def _during(self, spans: Sequence[Span]) -> Column:
+        """A filter that holds within the spans and that lets a scan skip row groups."""
+        gaps = sorted((spans[at][0] - spans[at - 1][1], at) for at in range(1, len(spans)))
+        breaks = sorted(at for gap, at in gaps[1 - MAX_FILTER_SPANS :] if gap > 0)
+        joined = zip([0, *breaks], [*breaks, len(spans)])
+        ends = ([F.lit(spans[first][0]), F.lit(spans[stop - 1][1])] for first, stop in joined)
+        time = F.col(self.dated_by)
+        return reduce(or_, (time.between(*map(F.timestamp_micros, span)) for span in ends))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -134,20 +179,58 @@ class UpsertTable(AppendTable):
 
         If the rows are costly to compute, pass cheaper ones with the same times as `like`.
         """
-        version = F.struct(*self.version)
-        stored = self.read_around(rows if like is None else like)
-        return (
-            rows.join(stored.select(*self.key, version.alias("_stored")), list(self.key), "left")
-            .where(F.col("_stored").isNull() | (F.col("_stored") < version))
-            .drop("_stored")
-        )
-
-    def _resolve(self, writes: DataFrame) -> DataFrame:
+        key, version = F.struct(*self.key), F.struct(*self.version)
+        stored = self.writes_around(rows if like is None else like)
+        known = stored.select(key.alias("_key"), version.alias("_version"))
+        is_outdone = (key == F.col("_key")) & (version <= F.col("_version"))
+        return rows.join(known, is_outdone, "left_anti")
+
+    def resolve(self, writes: DataFrame) -> DataFrame:
+        """The highest version of each key among some of this table's writes."""
         # As part of the key, time and date can be filtered on before the versions are compared.
         dating = (self.dated_by, "event_date") if self.dated_by else ()
         key = list(dict.fromkeys([*self.key, *dating]))
         return last_per_key(writes, key, self.version).select(*writes.columns)
 
+    def _current(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        return self.resolve(self._scan(spans).drop("load"))
+
+
+@dataclass(frozen=True, kw_only=True)
+class RevisableTable(AppendTable):
+    """A dated table that mostly grows, but whose rows can be withdrawn by their `key`.
+
+    Withdrawals are listed beside the rows, so a table without any is read by a plain scan.
+    """
+
+    key: Sequence[str]
+
+    def replace(self, rows: DataFrame, of: DataFrame, load: str | None = None) -> None:
+        """Add the rows, and withdraw all others that match a row of `of`.
+
+        The columns of `of` are part of the key and include the time.
+        """
+        load = load or uuid.uuid4().hex
+        spans = self._spans_around(of, timedelta(0), timedelta(0))
+        earlier = self._current(spans).where(F.col("load") != load)
+        outdated = earlier.join(of, of.columns, "left_semi")
+        self.write(rows, load)
+        if spans:
+            self._withdrawals().write(outdated.withColumnRenamed("load", "from_load"), load)
+
+    def _withdrawals(self) -> AppendTable:
+        fields = StructType([StructType.fromDDL(self.schema)[name] for name in self.key])
+        schema = f"{fields.toDDL()}, from_load STRING"
+        return AppendTable(self.spark, f"{self.path}/_withdrawn/rows", schema, self.dated_by)
+
+    def _current(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        stored = self._scan(spans)
+        if not files.exists(self.spark, f"{self.path}/_withdrawn"):
+            return stored
+        origin = F.struct(*self.key, F.col("from_load").alias("load")).alias("_origin")
+        withdrawn = self._withdrawals()._scan(spans).select(origin)
+        return stored.join(withdrawn, F.struct(*self.key, "load") == F.col("_origin"), "left_anti")
+
 
 class SnapshotTable:
     """A table that is replaced as a whole, together with a few properties that describe it."""
@@ -171,11 +254,6 @@ class SnapshotTable:
             if properties:
                 files.write_json(self.spark, f"{unfinished}/_properties.json", properties)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Publish a version in which the rows replace those of the same key."""
-        kept = self.read().join(rows, list(key), "left_anti")
-        self.publish(kept.unionByName(conform(rows, self.schema)))
-
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below `before`. No rows if there is none."""
         path = self._folder.newest(before)

@@ -5,7 +5,6 @@ running query. With `every`, the job looks for input at that interval until it i
 it works off what the feed holds and ends. Started again on the same progress folder, a job goes
 on where it was: batch boundaries, failures and restarts change no result.
 
-Only the broker's clock is ever given a watermark. Readings arrive up to hours late and some
-sensors' clocks are years off, so a watermark on event time would drop good rows. State is instead
-a few rows per sensor, or the stored table itself.
+No job has a watermark. Readings arrive up to hours late and some sensors' clocks are years off, so
+one would drop good rows. State is instead a few rows per sensor, or the stored table itself.
 """

@@ -1,7 +1,10 @@
 """What the operator app shows live: sensor state, the relayed feed, chart buffers and silences."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,111 +12,151 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltwarden.functions.times import MINUTE, SECOND, bucket_start, from_epoch_micros, instant
 from voltwarden.operators.buffers import BUFFER_DURATION, BUFFER_POINTS, rolling_buffer
-from voltwarden.operators.ingest import (
-    accepted,
-    decode_readings,
-    live_readings,
-    reading_defect,
-    screen_readings,
-)
+from voltwarden.operators.ingest import decode_readings, reading_defect
 from voltwarden.operators.latest import latest_readings
 from voltwarden.operators.points import fill_defaults
+from voltwarden.plans.parallelism import run_together
 from voltwarden.plans.picks import last_per_key
 from voltwarden.schemas import MEASUREMENTS, POINT_KEY, READING_COLUMNS
 from voltwarden.sources.feeds import Feed
 from voltwarden.sources.tables import SnapshotTable, UpsertTable
-from voltwarden.streaming.runner import Batch, start_job
+from voltwarden.streaming.runner import Batch, follow_feed
 
 RELAY_INTERVAL = 2 * SECOND
 
 
-def start_sensor_state(
-    spark: SparkSession,
-    feed: Feed,
-    state: SnapshotTable,
-    progress: str,
-    *,
-    every: timedelta | None = None,
-) -> StreamingQuery:
-    """Upsert each sensor's latest reading. A late reading never replaces a newer one."""
-    readings = live_readings(feed.read(spark, progress, fail_on_data_loss=False))
-    latest = fill_defaults(latest_readings(readings.select(*READING_COLUMNS)))
+class LiveView(Protocol):
+    """A table that follows the feed."""
 
-    def upsert(batch: Batch) -> None:
-        state.upsert(batch.rows, ["sensor_id"])
+    def update(self, readings: DataFrame, now: datetime, load: str) -> None:
+        """Merge a batch of valid readings. Merging it twice changes nothing."""
 
-    return start_job("sensor state", latest, upsert, progress, every, output_mode="update")
 
-
-def start_relay(
+def start_live_views(
     spark: SparkSession,
     feed: Feed,
-    relayed: UpsertTable,
+    views: Sequence[LiveView],
     progress: str,
     *,
     every: timedelta | None = None,
-    interval: timedelta = RELAY_INTERVAL,
+    clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
-    """Publish each sensor's latest raw message of every `interval`.
+    """Keep any of the views current from one feed, which is decoded once for all.
 
-    A load holds only the buckets that its batch changed, so clients can follow the loads.
+    Their clock is the latest arrival at the broker; no sensor's own clock has any say in it. While
+    nothing arrives it runs on in real time, so a dead feed empties the buffers and lists every
+    sensor as silent. A replay can give its own `clock` instead.
     """
+    clocked = [view for view in views if isinstance(view, _ClockedView)]
+    needs_text = any(isinstance(view, Relay) for view in views)
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        decoded = decode_readings(raw).withColumn("is_valid", reading_defect().isNull())
+        return decoded if needs_text else decoded.drop("value")
+
+    def update(batch: Batch) -> None:
+        arrived = from_epoch_micros(batch.rows.agg(F.max(F.unix_micros("arrived_at"))).first()[0])
+        now, readings = max(arrived, clock() if clock else arrived), batch.rows.where("is_valid")
+        run_together(spark, *(partial(view.update, readings, now, batch.load) for view in views))
 
-    def publish(batch: Batch) -> None:
-        latest = last_per_key(batch.rows, relayed.key, relayed.version)
-        relayed.write(relayed.changes(latest, like=batch.rows), batch.load)
+    def tick() -> None:
+        now = clock() if clock else None
+        run_together(spark, *(partial(view.advance_clock, now) for view in clocked))
 
-    decoded = decode_readings(feed.read(spark, progress, fail_on_data_loss=False))
-    stream = decoded.where(reading_defect().isNull()).select(
-        *POINT_KEY,
-        "seq",
-        bucket_start(F.col("event_time"), interval).alias("bucket_start"),
-        F.col("value").alias("payload"),
-    )
-    return start_job("relay", stream, publish, progress, every)
+    options = {"spark": spark, "prepare": prepare, "when_idle": tick if clocked else None}
+    return follow_feed("live views", feed, update, progress, every, **options)
 
 
 @dataclass(frozen=True)
-class RollingBuffers:
-    """Every sensor's chart buffer of the last `duration`, at most `cap` points, in `table`.
+class SensorState:
+    """Each sensor's latest reading, in `table`. A late reading never replaces a newer one."""
 
-    The clock is the latest arrival at the broker, and never passes `stop_clock_at`. It moves all
-    buffers, also those of silent sensors, and no sensor's own clock has any say in it.
-    """
+    table: SnapshotTable
+
+    def update(self, readings: DataFrame, now: datetime, load: str) -> None:
+        """Publish the state with the readings merged in."""
+        known = readings.select(*READING_COLUMNS).unionByName(self.table.read())
+        self.table.publish(fill_defaults(latest_readings(known)))
+
+
+@dataclass(frozen=True)
+class Relay:
+    """Each sensor's latest raw message of every `interval`, in `table`."""
+
+    table: UpsertTable
+    interval: timedelta = RELAY_INTERVAL
+
+    def update(self, readings: DataFrame, now: datetime, load: str) -> None:
+        """Write only the buckets that change, so that clients can follow the loads."""
+        bucket = bucket_start(F.col("event_time"), self.interval).alias("bucket_start")
+        messages = readings.select(*POINT_KEY, "seq", bucket, F.col("value").alias("payload"))
+        latest = last_per_key(messages, self.table.key, self.table.version)
+        self.table.write(self.table.changes(latest, like=messages), load)
+
+
+class _ClockedView:
+    """A view that changes with time alone. Its clock never runs backwards or past its stop."""
 
     table: SnapshotTable
-    duration: timedelta = BUFFER_DURATION
-    cap: int = BUFFER_POINTS
-    stop_clock_at: datetime | None = None
+    stop_clock_at: datetime | None
 
     def start(self, feed: Feed, progress: str, *, every: timedelta | None = None) -> StreamingQuery:
-        """Publish the buffers after every batch. Merging a batch twice changes nothing."""
+        """Run this view as a job of its own."""
+        return start_live_views(self.table.spark, feed, [self], progress, every=every)
+
+    def advance_clock(self, now: datetime | None = None) -> None:
+        """Publish the view for `now`, by default for its last moment plus the time since."""
+        last = {name: datetime.fromisoformat(at) for name, at in self.table.properties().items()}
+        if now is None and not last:
+            self._publish(self.table.read(), None)
+            return
+        now = now or last["clock"] + (datetime.now(UTC) - last["published_at"])
+        if self._moved_to(now) != last.get("clock"):
+            self._publish(self.table.read(), now)
 
-        def merge(batch: Batch) -> None:
-            readings = accepted(batch.rows).select(*POINT_KEY, "seq", *MEASUREMENTS)
-            now = _latest(batch.rows, "arrived_at")
-            self._publish(readings.unionByName(self.table.read()), now)
+    def _at(self, known: DataFrame, clock: datetime) -> DataFrame:
+        """The view's rows at a moment, from its stored rows and any new ones."""
+        raise NotImplementedError
 
-        screened = screen_readings(feed.read(self.table.spark, progress, fail_on_data_loss=False))
-        return start_job("rolling buffers", screened.drop("value"), merge, progress, every)
+    def _moved_to(self, now: datetime) -> datetime:
+        published = self.table.properties().get("clock")
+        moved = max(datetime.fromisoformat(published) if published else now, now)
+        return min(moved, self.stop_clock_at or moved)
 
-    def advance_clock(self, now: datetime) -> None:
-        """Expire points while no batch is running, as when the whole feed is quiet."""
-        if _next_clock(self.table, now, self.stop_clock_at) != _clock(self.table):
-            self._publish(self.table.read(), now)
+    def _publish(self, known: DataFrame, now: datetime | None) -> None:
+        if now is None:
+            # Only the first arrival sets the clock, but a feed that is dead from the start shows.
+            self.table.publish(self._at(known, datetime.now(UTC)))
+            return
+        clock = self._moved_to(now)
+        times = {"clock": clock.isoformat(), "published_at": datetime.now(UTC).isoformat()}
+        self.table.publish(self._at(known, clock), properties=times)
+
+
+@dataclass(frozen=True)
+class RollingBuffers(_ClockedView):
+    """Every sensor's chart buffer of the last `duration`, at most `cap` points, in `table`."""
+
+    table: SnapshotTable
+    duration: timedelta = BUFFER_DURATION
+    cap: int = BUFFER_POINTS
+    stop_clock_at: datetime | None = None
+
+    def update(self, readings: DataFrame, now: datetime, load: str) -> None:
+        """Add the readings, and expire old points, also those of silent sensors."""
+        points = readings.select(*POINT_KEY, "seq", *MEASUREMENTS)
+        self._publish(points.unionByName(self.table.read()), now)
 
-    def _publish(self, readings: DataFrame, now: datetime) -> None:
-        clock = _next_clock(self.table, now, self.stop_clock_at)
-        buffers = rolling_buffer(readings, clock, self.duration, self.cap)
-        self.table.publish(buffers, properties={"clock": clock.isoformat()})
+    def _at(self, known: DataFrame, clock: datetime) -> DataFrame:
+        return rolling_buffer(known, clock, self.duration, self.cap)
 
 
 @dataclass(frozen=True)
-class SilenceWatch:
+class SilenceWatch(_ClockedView):
     """Which sensors of a `roster` have sent no valid reading for longer than `patience`.
 
-    `table` holds every expected sensor with `last_heard` and `is_silent`. Times are arrivals at
-    the broker; those after `stop_clock_at` do not count.
+    `table` holds every sensor that is expected or was heard, with `last_heard` and `is_silent`.
+    Times are arrivals at the broker; those after `stop_clock_at` do not count.
     """
 
     table: SnapshotTable
@@ -121,44 +164,21 @@ class SilenceWatch:
     patience: timedelta = MINUTE
     stop_clock_at: datetime | None = None
 
-    def start(self, feed: Feed, progress: str, *, every: timedelta | None = None) -> StreamingQuery:
-        """Publish the list after every batch: other sensors' messages move the clock."""
-
-        def update(batch: Batch) -> None:
-            self._publish(batch.rows, _latest(batch.rows, "last_heard"))
-
-        readings = live_readings(feed.read(self.table.spark, progress, fail_on_data_loss=False))
+    def update(self, readings: DataFrame, now: datetime, load: str) -> None:
+        """Note who was heard. Other sensors' messages move the clock too."""
         if self.stop_clock_at:
             readings = readings.where(F.col("arrived_at") <= instant(self.stop_clock_at))
-        heard = readings.groupBy("sensor_id").agg(F.max("arrived_at").alias("last_heard"))
-        return start_job("silence watch", heard, update, progress, every, output_mode="complete")
-
-    def advance_clock(self, now: datetime) -> None:
-        """Update the list while no batch is running, as when the whole feed is quiet."""
-        self._publish(self.table.read().select("sensor_id", "last_heard"), now)
+        heard = readings.select("sensor_id", F.col("arrived_at").alias("last_heard"))
+        self._publish(heard.unionByName(self.table.read().drop("is_silent")), now)
 
     def silent_sensors(self) -> DataFrame:
         """The expected sensors that are silent, with `last_heard` null if they never reported."""
         return self.table.read().where("is_silent").drop("is_silent")
 
-    def _publish(self, heard: DataFrame, now: datetime) -> None:
-        clock = _next_clock(self.table, now, self.stop_clock_at)
-        is_silent = F.coalesce(F.col("last_heard") < instant(clock - self.patience), F.lit(True))
-        expected = self.roster.select("sensor_id").distinct().join(heard, "sensor_id", "left")
-        listed = expected.withColumn("is_silent", is_silent)
-        self.table.publish(listed, properties={"clock": clock.isoformat()})
-
-
-def _latest(rows: DataFrame, column: str) -> datetime:
-    return from_epoch_micros(rows.agg(F.max(F.unix_micros(column))).first()[0])
-
-
-def _clock(table: SnapshotTable) -> datetime | None:
-    published = table.properties().get("clock")
-    return datetime.fromisoformat(published) if published else None
-
-
-def _next_clock(table: SnapshotTable, now: datetime, limit: datetime | None) -> datetime:
-    """The table's clock moved on to `now`. It never runs backwards or past the limit."""
-    moved = max(_clock(table) or now, now)
-    return min(moved, limit or moved)
+    def _at(self, known: DataFrame, clock: datetime) -> DataFrame:
+        expected = self.roster.select("sensor_id", F.lit(True).alias("is_expected"))
+        sensors = known.unionByName(expected, allowMissingColumns=True).groupBy("sensor_id")
+        last_heard = F.max("last_heard")
+        is_overdue = F.coalesce(last_heard < instant(clock - self.patience), F.lit(True))
+        is_silent = (F.count("is_expected") > 0) & is_overdue
+        return sensors.agg(last_heard.alias("last_heard"), is_silent.alias("is_silent"))

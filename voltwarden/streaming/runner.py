@@ -5,18 +5,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from voltwarden.functions.times import micros
 from voltwarden.plans.reuse import cached
+from voltwarden.sources.feeds import Feed
 
 log = logging.getLogger(__name__)
 
+MAX_PORTIONS = 10**9
+
 
 @dataclass(frozen=True)
 class Batch:
-    """A non-empty, cached micro-batch.
+    """A non-empty, cached micro-batch, or one `portion` of it.
 
     `load` names its writes. The name is the same when the batch is replayed after a failure, and
     differs between jobs, so several of them can share a table.
@@ -24,9 +27,15 @@ class Batch:
 
     rows: DataFrame
     number: int
+    portion: int
     count: int
     load: str
 
+    @property
+    def version(self) -> int:
+        """A number that ascends with the job's batches, under which to keep state."""
+        return self.number * MAX_PORTIONS + self.portion
+
 
 def start_job(
     name: str,
@@ -39,13 +48,63 @@ def start_job(
     """Hand each non-empty micro-batch to `handle`. A batch counts as done only once it returns."""
 
     def process(rows: DataFrame, number: int) -> None:
-        job_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
-            count = rows.count()
-            if count:
-                log.info("%s: batch %d has %d rows", name, number, count)
-                handle(Batch(rows, number, count, f"{job_id}-{number:010d}"))
+        _hand_over(name, rows, number, 0, handle)
+
+    return _start(stream, process, progress, every, output_mode)
+
+
+def follow_feed(
+    name: str,
+    feed: Feed,
+    handle: Callable[[Batch], None],
+    progress: str,
+    every: timedelta | None = None,
+    *,
+    spark: SparkSession,
+    prepare: Callable[[DataFrame], DataFrame],
+    fail_on_data_loss: bool = False,
+    when_idle: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """`start_job` for a feed's rows, passed through `prepare`, with batches in order of arrival.
 
+    `when_idle` is called for every trigger that finds no input.
+    """
+    stream, portions = feed.subscribe(spark, progress, fail_on_data_loss)
+    if when_idle:
+        # This source has news at every trigger, so Spark runs a batch even if the feed has none.
+        ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        stream = stream.unionByName(ticks.load().where("value < 0").select(), True)
+
+    def process(announced: DataFrame, number: int) -> None:
+        handled = [
+            _hand_over(name, prepare(rows), number, portion, handle)
+            for portion, rows in portions(announced, number)
+        ]
+        if when_idle and not any(handled):
+            when_idle()
+
+    return _start(stream, process, progress, every, "append")
+
+
+def _hand_over(
+    name: str, rows: DataFrame, number: int, portion: int, handle: Callable[[Batch], None]
+) -> bool:
+    job_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    with cached(rows):
+        count = rows.count()
+        if count:
+            log.info("%s: batch %d has %d rows", name, number, count)
+            handle(Batch(rows, number, portion, count, f"{job_id}-{number:010d}-{portion}"))
+    return count > 0
+
+
+def _start(
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    progress: str,
+    every: timedelta | None,
+    output_mode: str,
+) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     if every is None:
         writer = writer.trigger(availableNow=True)
