@@ -39,7 +39,7 @@ from voltwarden.llm.batches import (
     whole_groups,
 )
 from voltwarden.llm.staging import Stage, doc_id, row_key, staging
-from voltwarden.llm.stretches import StretchFinder
+from voltwarden.llm.stretches import Stretches, StretchFinder
 from voltwarden.llm.suffix_sort import sort_suffixes
 from voltwarden.plans.lanes import unused_name, with_group_total
 from voltwarden.plans.reuse import materialize
@@ -110,7 +110,7 @@ def drop_repeated_passages(
 def _with_cuts(
     docs: DataFrame, settings: RepeatSettings, whole_characters: bool
 ) -> tuple[DataFrame, str]:
-    """Add a struct of `spans` and `kept`, null where nothing repeats, and tell its name."""
+    """Add a struct of `spans` and `kept`, which is null without spans, and tell its name."""
     with staging(docs.sparkSession, "repeats") as stage:
         ranges = _repeated_ranges(docs, settings, stage)
         bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias("bounds")
@@ -148,11 +148,8 @@ def _shared_seeds(texts: DataFrame, settings: RepeatSettings, stage: Stage) -> D
     finder = StretchFinder(settings.min_bytes, settings.anchor_places)
 
     def seeds_of(portion: pa.Array) -> pa.Array:
-        stretches = finder.find(portion)
-        counted = stretches.group_by(["row", "seed"], use_threads=False).aggregate(
-            [([], "count_all")]
-        )
-        rows, seeds, counts = (column.to_numpy() for column in counted.sort_by("row").columns)
+        by_block = (block.seed_uses() for block in finder.find(portion))
+        rows, seeds, counts = np.hstack([np.empty((3, 0), np.int64), *by_block])
         return as_lists(as_struct(seed=seeds, uses=counts), np.bincount(rows, None, len(portion)))
 
     listed = map_texts(seeds_of, "array<struct<seed: long, uses: long>>", F.col("text"))
@@ -171,25 +168,27 @@ def _with_bucket_size(rows: DataFrame, uses: Column, spread_by: list[str]) -> Da
 def _extract(
     batches: Iterator[pa.RecordBatch], settings: RepeatSettings
 ) -> Iterator[pa.RecordBatch]:
-    """The stretches with shared seeds. Those that are equal within a text are settled here."""
     finder = StretchFinder(settings.min_bytes, settings.anchor_places)
     for portion in (batch[rows] for batch in batches for rows in portions(batch["text"])):
         rows = portion.to_pylist()
-        sizes = [{entry["seed"]: entry["bucket_size"] for entry in row["seeds"]} for row in rows]
-        places = defaultdict(list)
-        stretches = (column.to_numpy().tolist() for column in finder.find(portion["text"]).columns)
-        for row, start, stop, anchor, seed in zip(*stretches):
-            if seed in sizes[row]:
-                places[row, rows[row]["text"][start:stop], anchor, seed].append(start)
-        ranges = []
-        for (row, content, anchor, seed), starts in places.items():
-            key, first = (rows[row]["row_id"], rows[row]["row_hash"]), starts[0]
-            size = sizes[row][seed]
-            ranges.append((*key, first, first + len(content), content, anchor, seed, size))
-            if len(starts) > 1:
-                spans = _merged(np.array(starts), np.array(starts) + len(content))
-                ranges += [(*key, *span, None, None, None, None) for span in spans.tolist()]
-        yield from _as_batches(ranges)
+        for row in rows:
+            row["seeds"] = {entry["seed"]: entry["bucket_size"] for entry in row["seeds"]}
+        blocks = finder.find(portion["text"])
+        yield from _as_batches([found for block in blocks for found in _wanted(block, rows)])
+
+
+def _wanted(stretches: Stretches, rows: list[dict]) -> Iterator[tuple]:
+    """The stretches with shared seeds. Those that are equal within a text are settled here."""
+    places = defaultdict(list)
+    for row, start, stop, anchor, seed in zip(*(column.tolist() for column in stretches)):
+        if seed in rows[row]["seeds"]:
+            places[row, rows[row]["text"][start:stop], anchor, seed].append(start)
+    for (row, content, anchor, seed), starts in places.items():
+        key, size = (rows[row]["row_id"], rows[row]["row_hash"]), rows[row]["seeds"][seed]
+        yield *key, starts[0], starts[0] + len(content), content, anchor, seed, size
+        if len(starts) > 1:
+            for span in _merged(np.array(starts), np.array(starts) + len(content)).tolist():
+                yield *key, *span, None, None, None, None
 
 
 def _search(ranges: DataFrame, settings: RepeatSettings, next_places: int) -> DataFrame:
@@ -201,7 +200,8 @@ def _search(ranges: DataFrame, settings: RepeatSettings, next_places: int) -> Da
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket", STRETCHES_PER_SORT):
-            yield batch.filter(batch["seed"].is_null()).select(RANGE_FIELDS.names).cast(RANGE_FIELDS)
+            settled = batch.filter(batch["seed"].is_null())
+            yield settled.select(RANGE_FIELDS.names).cast(RANGE_FIELDS)
             if len(stretches := batch.filter(batch["seed"].is_valid())):
                 yield _repeats_among(stretches, settings.min_bytes)
                 parted = stretches["bucket_size"].to_numpy() > settings.bucket_stretches

@@ -1,7 +1,9 @@
 """Choosing the same anchor in equal windows, by winnowing (Schleimer et al., 2003)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,25 @@ from voltwarden.llm.batches import unpack
 from voltwarden.llm.words import MIXER
 
 WINDOWS_PER_BLOCK = 2**15
-COLUMNS = ["row", "start", "stop", "anchor", "seed"]
+
+
+class Stretches(NamedTuple):
+    """Runs of windows with one anchor: their text, their bytes in it, and the anchor's seed.
+
+    An anchor is counted from its stretch's start, and a seed is given by its hash.
+    """
+
+    rows: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    anchors: np.ndarray
+    seeds: np.ndarray
+
+    def seed_uses(self) -> np.ndarray:
+        """Three rows that list each text's distinct seeds: text, seed, and number of stretches."""
+        pairs = np.stack([self.rows, self.seeds])[:, np.lexsort([self.seeds, self.rows])]
+        firsts = np.flatnonzero(np.diff(pairs, prepend=-1).any(axis=0))
+        return np.vstack([pairs[:, firsts], np.diff(firsts, append=len(self.rows))])
 
 
 @dataclass
@@ -20,16 +40,11 @@ class StretchFinder:
     window: int
     places: int
 
-    def find(self, texts: pa.Array) -> pa.Table:
-        """The runs of windows with one anchor; each window of each text is in exactly one.
-
-        A stretch has its text's `row`, its `start` and `stop` there, the offset of its `anchor`
-        from the start, and the hash of the `seed` at the anchor.
-        """
+    def find(self, texts: pa.Array) -> Iterator[Stretches]:
+        """The stretches, a bounded block at a time. Each window of each text is in exactly one."""
         data, offsets = unpack(texts)
         # A run must also end where a text starts, and where windows begin to overhang its end.
         borders = np.unique(np.concatenate([offsets, offsets - self.window + 1]))
-        found = [np.empty((len(COLUMNS), 0), np.int64)]
         for first in range(0, len(data) - self.window + 1, WINDOWS_PER_BLOCK):
             seeds = self._seeds(data[first : first + WINDOWS_PER_BLOCK + self.window - 1])
             anchors = self._anchors(seeds)
@@ -40,8 +55,7 @@ class StretchFinder:
             rows = np.searchsorted(offsets, first + starts, "right") - 1
             shift, chosen = first - offsets[rows], anchors[starts]
             runs = [rows, starts + shift, stops + shift, chosen - starts, seeds[chosen]]
-            found.append(np.stack(runs)[:, first + stops <= offsets[rows + 1]])
-        return pa.table(list(np.hstack(found)), COLUMNS)
+            yield Stretches(*np.stack(runs)[:, first + stops <= offsets[rows + 1]])
 
     @cached_property
     def _powers(self) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 The common extension of two suffixes is found by binary search on polynomial prefix hashes, and the
 next symbol decides their order, so a comparison takes logarithmic time. Mergesort uses it. The
-result is then checked on the symbols themselves, and a collision repeats the sort with another base.
+result is then checked on the symbols themselves, and a collision repeats it with another base.
 """
 
 import itertools
