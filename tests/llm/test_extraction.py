@@ -25,6 +25,7 @@ PAGE = "page_id long, url string, html string, text string"
 ONE, TWO, ASIDE = (" ".join(prose(seed, 60).split()) for seed in range(3))
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 MARKUP = ["<p>", "</p>", "<div", ">", "</div>", "<![x", "<!--", "&#", "<li>", "<td>", "w ", "</"]
+MARKUP += ["9" * 5000]
 
 
 @pytest.fixture(scope="module")

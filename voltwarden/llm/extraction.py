@@ -43,7 +43,7 @@ MAX_FEATURES = 50_000
 
 @dataclass(frozen=True)
 class ExtractionModel:
-    """For each token path and its prefixes: how many such tokens were content, and how many seen."""
+    """For each token path and its prefixes: how many such tokens were content, of how many."""
 
     counts: Mapping[tuple[str, ...], tuple[int, int]] = field(default_factory=dict)
 
@@ -168,7 +168,7 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, list[Token]]]:
 
 
 def _labelled_paths(html: str, label: str) -> Iterator[tuple[tuple[str, ...], bool]]:
-    """Each token's paths, and whether it is content: the words of the label and the tags between."""
+    """Each token's paths, and whether it is content: the label's words and the tags between."""
     tokens, wanted = page_tokens(html), {" ".join(block.split()) for block in label.split("\n\n")}
     matching = {runs[0].block for text, runs in _blocks(tokens) if text in wanted}
     signs = [1 if token.block in matching else -1e-3 for token in tokens]

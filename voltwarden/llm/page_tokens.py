@@ -7,11 +7,13 @@ from typing import NamedTuple
 
 # HTML elements by their part in a page's layout. All others are inline.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("button iframe noscript object script select style svg template textarea title".split())
-TEXT_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+UNSEEN = set("iframe noscript object script style svg template title".split())
+CONTROLS = set("button select textarea".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = set("blockquote caption dd dt figcaption li p pre summary td th".split()) | HEADINGS
 GROUPS = set("dl figure hr ol table tbody tfoot thead tr ul".split())
 FURNITURE = set("aside dialog footer form header menu nav".split())
-CONTAINERS = set("address article body center details div fieldset html main section summary".split())
+CONTAINERS = set("address article body center details div fieldset html main section".split())
 BLOCKS = TEXT_BLOCKS | GROUPS | FURNITURE | CONTAINERS
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
@@ -29,6 +31,8 @@ FURNITURE_NAMES = set(
 # Class names that describe a layout or a topic, such as "has-sidebar" or "tag-social".
 DESCRIPTIVE_NAME = re.compile(r"(?:.*[-_])?(?:category|has|no|tag|with)[-_]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A reference this long names no character, and Python refuses to read so many digits.
+ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Token(NamedTuple):
@@ -56,7 +60,7 @@ class _Element(NamedTuple):
 def page_tokens(html: str) -> list[Token]:
     """The visible tokens in page order, with character references decoded. Any text is accepted."""
     reader = _PageReader()
-    reader.feed(html)
+    reader.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.tokens
 
@@ -134,7 +138,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         kind=kind,
         block_tag=tag if tag in BLOCKS else parent.block_tag,
         styled_as=f"{tag}.{style[:64]}" if style and tag in BLOCKS else parent.styled_as,
-        unseen=parent.unseen or tag in UNSEEN or bool(hidden),
+        unseen=parent.unseen or tag in UNSEEN or tag in CONTROLS or bool(hidden),
         in_link=parent.in_link or tag == "a" and "href" in attributes,
         in_furniture=in_furniture,
         in_article=parent.in_article or tag == "article" and not in_furniture,
