@@ -15,9 +15,9 @@ SYLLABLES = {
 }
 # Names that the operators use for their results and their working columns.
 CLASHING = """
-    fingerprint component_id root score size target copies rate plan start length ids seed kept label
-    weight draw verdict features row_id row_hash bounds _row_id _row_hash _bounds _lane _size _plan
-    _copy _source _language _shard odd.name
+    fingerprint component_id root score size target copies rate plan start length ids seed kept
+    label weight draw verdict features row_id row_hash bounds _row_id _row_hash _bounds _lane _size
+    _plan _copy _source _language _shard odd.name
 """.split()
 
 

@@ -36,6 +36,7 @@ def test_held_out_labels_change_no_result(spark, small_dir, tmp_path, query):
     for table, changes in wrong.items():
         rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
         for name, value in changes.items():
-            rows = rows.withColumn(name, F.when(queries.is_held_out(), value).otherwise(F.col(name)))
+            changed = F.when(queries.is_held_out(), value).otherwise(F.col(name))
+            rows = rows.withColumn(name, changed)
         rows.write.parquet(str(tmp_path / f"{table}.parquet"))
     assert_same_table(query(spark, str(tmp_path)), query(spark, small_dir))

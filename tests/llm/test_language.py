@@ -11,7 +11,8 @@ from voltwarden.llm.language import fit_language_model, identify_languages, keep
 
 @pytest.fixture(scope="module")
 def taught(spark):
-    return documents(spark, [(n, prose(n, 400, lang), lang) for lang in SYLLABLES for n in range(9)])
+    rows = [(n, prose(n, 400, lang), lang) for lang in SYLLABLES for n in range(9)]
+    return documents(spark, rows)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,8 @@ def test_mixtures_have_just_their_languages_in_their_proportions(spark, model):
 
 
 def test_a_verdict_does_not_depend_on_the_neighbouring_rows(spark, model):
-    docs = numbered(spark, [prose(n, 1 + n % 3, lang) for n in range(20) for lang in SYLLABLES] + ["a"])
+    texts = [prose(n, 1 + n % 3, lang) for n in range(20) for lang in SYLLABLES]
+    docs = numbered(spark, [*texts, "a"])
     shuffled = identify_languages(docs.repartition(7), model)
     assert_same_table(shuffled, identify_languages(docs, model))
 

@@ -42,9 +42,9 @@ def test_a_mixed_document_scores_its_good_share(spark, model):
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     known = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    held_out = queries.line_quality_scores(spark, medium_dir).where("held_out").join(known, "doc_id")
+    held_out = queries.line_quality_scores(spark, medium_dir).where("held_out")
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
-    assert held_out.agg(right).first()[0] > 0.92
+    assert held_out.join(known, "doc_id").agg(right).first()[0] > 0.92
 
 
 def test_odd_rows(spark, odd_docs, model):

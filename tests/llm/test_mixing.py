@@ -54,7 +54,8 @@ def uneven(spark):
     rng = random.Random(3)
     sources = ["hot"] * 8 + ["Z", "a", "é", "￿", "😀", "", None]
     sizes = [int(rng.lognormvariate(3, 1.3)) for _ in range(1500)]
-    return documents(spark, [(n, "w " * size, "en", rng.choice(sources)) for n, size in enumerate(sizes)])
+    rows = [(n, "w " * size, "en", rng.choice(sources)) for n, size in enumerate(sizes)]
+    return documents(spark, rows)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,7 @@ def test_partitioning_and_join_strategy_change_nothing(uneven, uneven_mix, monke
 
 def test_sources_without_a_weight_get_nothing(spark):
     docs = documents(spark, [(n, "a b c d", "en", "xyz"[n % 3]) for n in range(30)])
-    weights = few_rows(spark, [("x", 3.0), ("y", 1.0), ("gone", 9.0)], "source string, weight double")
+    weights = few_rows(spark, [("x", 3.0), ("y", 1.0), ("w", 9.0)], "source string, weight double")
     mixed = mix_sources(docs, weights, MixSettings(budget=4 / 3, max_copies=4))
     found = mixed.select("source", "copies").distinct()
     assert_same_rows(found, [("x", 3), ("y", 1), ("z", 0)])

@@ -9,9 +9,9 @@ from voltwarden.plans.reuse import materialize
 
 
 def test_each_stage_s_decisions_take_effect_on_odd_rows(spark, tmp_path):
-    passage, original = prose("passage", 150), prose("original", 4000)
-    planted = [(20, original), (21, f"{original} more"), (22, f"Th er <{passage}> on")]
-    planted += [(23, f"He in [{passage}] ed"), (24, passage, None, None)]
+    one, other, original = prose("one", 150), prose("other", 150), prose("original", 4000)
+    planted = [(20, original), (21, f"{original} more"), (22, f"Th er <{one}> on")]
+    planted += [(23, f"He in [{other}] ed"), (24, one + other, None, None)]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + planted))
     results = [materialize(docs, str(tmp_path / "documents.parquet"))]
     for _, stage in corpus_pipeline.STAGES:

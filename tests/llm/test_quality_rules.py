@@ -65,7 +65,8 @@ def test_probabilities_follow_the_labels_noise(spark):
     texts = [prose(n, 40) if n % 2 else junk(n, 40) for n in range(1600)]
     noisy = [(n, int(rng.random() < (0.8 if n % 2 else 0.1))) for n in range(1200)]
     docs = numbered(spark, texts)
-    unseen = judge_quality(docs.where("doc_id >= 1200"), fit_ngram_model(docs, labels(spark, noisy)))
+    model = fit_ngram_model(docs, labels(spark, noisy))
+    unseen = judge_quality(docs.where("doc_id >= 1200"), model)
     means = dict(rows_of(unseen.groupBy(F.col("doc_id") % 2).avg("probability")))
     assert means == pytest.approx({0: 0.1, 1: 0.8}, abs=0.08)
 

@@ -98,7 +98,7 @@ def test_odd_rows(odd_docs):
 
 def test_the_smallest_id_of_each_group_stays(spark):
     text = prose(1, 4000)
-    rows = [(None, text), (9, text.upper()), (4, f"{text} more"), (4, f"{text} more"), (6, prose(2))]
+    rows = [(None, text), (9, text.upper()), *[(4, f"{text} more")] * 2, (6, prose(2))]
     kept = drop_near_duplicates(documents(spark, rows))
     assert_same_rows(kept.select("doc_id", "text"), rows[3:])
 

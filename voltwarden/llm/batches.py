@@ -50,7 +50,9 @@ def map_texts(
     return F.arrow_udf(apply, result_type).asNondeterministic()(texts)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by `key` anew: after about `rows` rows, and only between keys."""
     pending = None
     for batch in batches:

@@ -50,8 +50,9 @@ def labelled_sample(
     executors. Classes get equal room, and `weight` restores their true shares. A document with
     several labels has the highest; null labels and ids are left out.
     """
-    usable = labels.where(F.col("label").cast("int").between(0, classes - 1) & F.isnotnull("doc_id"))
-    known = usable.groupBy(doc_id()).agg(F.max(F.col("label").cast("int")).alias("label"))
+    label = F.col("label").cast("int")
+    usable = labels.where(label.between(0, classes - 1) & F.isnotnull("doc_id"))
+    known = usable.groupBy(doc_id()).agg(F.max(label).alias("label"))
     counts = dict(known.groupBy("label").count().collect())
     shares = [min(1.0, bound.rows / max(1, len(counts) * counts.get(n, 0))) for n in range(classes)]
     share = F.lit(shares)[F.col("label")]

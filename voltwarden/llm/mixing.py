@@ -85,7 +85,8 @@ def repeat_by_mix(
 
 
 def _word_count() -> Column:
-    return F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD))
+    return F.coalesce(words, F.lit(0)).cast("long")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
@@ -132,9 +133,9 @@ def _targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """
     weight, everything = F.col("weight"), Window.partitionBy()
     supply = F.when(weight > 0, F.col("source_size") * settings.max_copies).otherwise(0)
-    by_exhaustion = Window.orderBy(F.try_divide(supply, weight), "source")
-    exhausted = F.sum(supply).over(by_exhaustion) - supply
-    sharing = F.sum(weight).over(Window.orderBy(F.try_divide(supply, weight).desc(), F.desc("source")))
+    runs_out_at = F.try_divide(supply, weight)
+    exhausted = F.sum(supply).over(Window.orderBy(runs_out_at, "source")) - supply
+    sharing = F.sum(weight).over(Window.orderBy(runs_out_at.desc(), F.desc("source")))
     budget = F.sum("source_size").over(everything) * float(settings.budget)
     levels = sources.withColumn("level", F.try_divide(budget - exhausted, sharing))
     target = F.least(supply.cast("double"), weight * F.max("level").over(everything))
@@ -269,6 +270,4 @@ def _attach(
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     table = sources.select(source.alias(key), F.struct(*sources.drop("source")).alias(name))
     keyed = rows.withColumn(key, source)
-    if small:
-        return keyed.join(F.broadcast(table), key).drop(key)
-    return look_up(keyed, table, key, spread_by=spread_by).drop(key)
+    return look_up(keyed, table, key, spread_by=spread_by, is_small=small).drop(key)

@@ -28,7 +28,7 @@ MAX_SHARD_BITS = 15
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """The longest sequence and a batch's tokens, both powers of two, and the id that ends a text."""
+    """The longest sequence and a batch's tokens, both powers of two, and a text's last id."""
 
     max_tokens: int = 1024
     batch_tokens: int = 2**16

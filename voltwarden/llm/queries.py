@@ -52,7 +52,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text, with weights learned from the pages that mark their article."""
     pages = _read(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_extraction_model(label_by_markup(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, and its source's size and target."""
     mixed = mix_sources(_read(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
