@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
-last return the columns that they were given. An empty corpus stays empty throughout, long texts are
-processed whole, and a null id, language or source removes no row.
+Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
+the last return the columns that they were given. An empty corpus stays empty throughout, long texts
+are processed whole, and a null id, language or source removes no row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
