@@ -3,12 +3,15 @@
 import json
 import os
 import string
+from collections.abc import Iterable
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from voltwarden.llm.batches import as_binaries, offsets_of, unpack
 from voltwarden.llm.words import byte_set
@@ -16,12 +19,16 @@ from voltwarden.llm.words import byte_set
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 * 2**20
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 400_000
-WORDS_PER_CALL = 256
+REMEMBERED_WORDS = 600_000
+WORDS_PER_CALL = 64
 
 LETTER = byte_set(string.ascii_letters)
 VISIBLE = byte_set(string.ascii_letters + string.digits + string.punctuation)
 STOP = byte_set(".,;:!?")
+# Latin and Cyrillic letters, perhaps after a space: the splitter leaves such a word in one piece.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# UTF-8 never holds this byte, so no merge reaches across it.
+BARRIER = 0xFF
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -31,9 +38,10 @@ def read_vocabulary(path: str | None = None) -> str:
         raise ValueError(f"{file} is too large to send to every executor")
     text = file.read_text(encoding="utf-8")
     layout = json.loads(text)
-    splitter = layout.get("pre_tokenizer") or {}
+    splitter, model = layout.get("pre_tokenizer") or {}, layout["model"]
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if layout.get("normalizer") or not expected.items() <= splitter.items():
+    is_byte_level = expected.items() <= splitter.items() and chr(BARRIER) in model["vocab"]
+    if not is_byte_level or layout.get("normalizer") or model.get("ignore_merges"):
         raise ValueError(f"{file} is no plain byte-level vocabulary")
     return text
 
@@ -47,34 +55,61 @@ class Encoder:
 
     def __init__(self, vocabulary: str) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._merger = Tokenizer(self._tokenizer.model)
         spellings = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
         self._token_bytes[list(spellings.values())] = list(map(len, spellings))
-        self._known: dict[bytes, bytes] = {}
+        self._barrier_id = spellings[chr(BARRIER)]
+        # A printable byte is spelt as itself, and the others as the code points from 256 on.
+        printable = np.isin(np.arange(256), list(map(ord, ByteLevel.alphabet())))
+        self._alphabet = np.where(printable, range(256), 255 + np.cumsum(~printable)).astype("<u2")
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them."""
         data, offsets = unpack(texts)
         cuts = _safe_cuts(data, offsets)
         words = pc.dictionary_encode(as_binaries(data, cuts))
-        distinct = words.dictionary.to_numpy(False).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in distinct if word in self._known}
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[first : first + WORDS_PER_CALL])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, before = unpack(encoded.take(words.indices))
+        ids, before = unpack(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), before[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. The first words are remembered, as far as they fit."""
+        asked_at = pc.index_in(self._words, distinct).fill_null(len(distinct)).to_numpy()
+        places = np.full(len(distinct) + 1, -1)
+        places[asked_at] = np.arange(len(asked_at))
+        new = np.flatnonzero(places[:-1] < 0)
+        spelt = distinct.take(new).cast(pa.large_string())
+        plain = pc.match_substring_regex(spelt, PLAIN_WORD).to_numpy(False)
+        new = np.concatenate([new[plain], new[~plain]])
+        places[new] = len(self._words) + np.arange(len(new))
+
+        unknown = distinct.take(new)
+        flat = np.append(self._merged(spelt.filter(plain)), self._split(spelt.filter(~plain)))
+        firsts = np.searchsorted(offsets_of(self._token_bytes[flat]), unpack(unknown)[1])
+        ids = pa.concat_arrays([self._ids, as_binaries(flat, firsts)])
+        if len(self._words) < REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+        return ids.take(places[:-1])
+
+    def _merged(self, words: pa.Array) -> np.ndarray:
+        """The ids of words that need no splitting. Many go straight to the merges as one."""
+        data, offsets = unpack(words)
+        text = self._alphabet[np.insert(data, offsets[1:], BARRIER)].tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[:-1:WORDS_PER_CALL].tolist()
+        rows = ([text[start:stop]] for start, stop in pairwise([*starts, len(text)]))
+        ids = _all_ids(map(self._merger.encode_batch_fast, rows))
+        return ids[ids != self._barrier_id]
+
+    def _split(self, words: pa.Array) -> np.ndarray:
+        return _all_ids(
+            self._tokenizer.encode_batch_fast([row], is_pretokenized=True, add_special_tokens=False)
+            for row in batched(words.to_pylist(), WORDS_PER_CALL)
         )
-        ids = np.array(encoding.ids, ID_TYPE)
-        borders = offsets_of(np.fromiter(map(len, words), np.int64))
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
-        self._known.update(zip(words, as_binaries(ids, firsts).to_numpy(False)))
+
+
+def _all_ids(batches: Iterable[list[Encoding]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in batches), ID_TYPE)
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
