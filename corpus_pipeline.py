@@ -86,7 +86,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each to the Parquet that the last one wrote.
 
-    Only the sequences are kept: in the new folder `output`, by default in the shared folder.
+    Those tables last until the sequences are written: to the new folder `output`, by default in the
+    shared folder.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *cleaning, (_, last) = STAGES
