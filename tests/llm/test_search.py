@@ -58,13 +58,17 @@ def test_pruning_skips_most_documents_and_no_winner(k):
     rng, n_docs = np.random.default_rng(k), 5000
     shares = np.minimum(0.9, 8 / np.arange(1, 401))[:, None]
     steps = np.ceil(-64 * np.log(shares) * rng.uniform(1, 2, (400, n_docs)))
-    table = steps / 64 * (rng.random((400, n_docs)) < shares)
-    searcher = ShardSearcher(n_docs, (table > 0).sum(axis=1), np.nonzero(table)[1], table[table > 0])
-    for size in [1, 2, 3, 10, 60] * 10:
-        lists = rng.choice(400, size, replace=False, p=shares[:, 0] / shares.sum())
+    table = steps.astype(int) * (rng.random((400, n_docs)) < shares)
+    held = table > 0
+    searcher = ShardSearcher(n_docs, held.sum(axis=1), np.nonzero(held)[1], table[held])
+    sizes, expected = np.array([1, 2, 3, 10, 60] * 10), set()
+    asked = [rng.choice(400, size, replace=False, p=shares[:, 0] / shares.sum()) for size in sizes]
+    for query, lists in enumerate(asked):
         totals = table[lists].sum(axis=0)
         winners = np.flatnonzero(totals >= np.sort(totals)[-k])
-        assert dict(zip(*searcher.best(lists, k))) == dict(zip(winners, totals[winners]))
+        expected |= {(query, doc, totals[doc]) for doc in winners}
+    found = searcher.best(np.concatenate(asked), sizes, k)
+    assert {hit for step in found for hit in zip(*step)} == expected
     assert searcher.scored_in_full < 0.2 * 50 * n_docs
 
 

@@ -31,7 +31,7 @@ BEST = "query_id long, lane int, best array<struct<loss: double, doc_id: long>>"
 SHARD_POSTINGS = 2_000_000
 BLOCK_TERMS = 2_000_000
 MERGE_LANES = 1024
-# Term scores are multiples of this, so their sums are exact and do not depend on the order.
+# A term's score is counted in whole steps of this size, so equal documents tie in any shard.
 SCORE_STEP = 2.0**-30
 
 
@@ -42,6 +42,10 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.k1 <= 20 and 0 <= self.b <= 1):
+            raise ValueError(f"out of range: {self}")
+
 
 def build_index(
     docs: DataFrame, path: str | None = None, shard_postings: int = SHARD_POSTINGS
@@ -81,13 +85,13 @@ def search(
     n_docs, n_tokens = index.agg(F.sum("n_docs"), F.sum("n_tokens")).first()
     scoring = _Scoring(bm25, n_docs or 0, (n_tokens or 1) / (n_docs or 1))
     # Both sides hold few, large rows: this pairs whole shards with whole blocks of queries.
-    work = index.hint("shuffle_replicate_nl").join(_query_blocks(index, queries, block_terms))
+    work = _query_blocks(index, queries, block_terms).join(index.hint("shuffle_replicate_nl"))
     found = work.mapInArrow(partial(_search_shards, scoring=scoring, k=k), BEST)
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     best = found.groupBy("query_id", "lane").agg(merged).groupBy("query_id").agg(merged)
-    return best.select("query_id", F.posexplode("best")).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.doc_id", (-F.col("col.loss")).alias("score")
-    )
+    rank, score = (F.col("pos") + 1).alias("rank"), (-F.col("col.loss")).alias("score")
+    hits = best.select("query_id", F.posexplode("best"))
+    return hits.select("query_id", rank, "col.doc_id", score)
 
 
 @dataclass(frozen=True)
@@ -179,8 +183,10 @@ def _query_blocks(index: DataFrame, queries: DataFrame, block_terms: int) -> Dat
             .groupBy("block")
             .agg(F.collect_list(F.struct("term", "holders")).alias("vocabulary"))
         )
-        complete = members.join(vocabularies.hint("merge"), "block").drop("block")
-        return _store_large_rows(complete, fresh_path(spark, "query-blocks"))
+        # One file per block: every shard is read once for each split of this table.
+        complete = members.join(vocabularies, "block")
+        by_block = complete.repartitionById(blocks, F.col("block").cast("int")).drop("block")
+        return _store_large_rows(by_block, fresh_path(spark, "query-blocks"))
 
 
 def _search_shards(
@@ -198,19 +204,20 @@ def _search_shard(pair: dict[str, pa.Scalar], scoring: _Scoring, k: int) -> pa.R
     id_ranks = pc.rank(ids, null_placement="at_start").to_numpy()
     asked = queries.field("terms")
     lists = pc.index_in(asked.flatten(), terms).fill_null(-1).to_numpy()
+    counts = np.bincount(asked.value_parent_indices().filter(lists >= 0), minlength=len(queries))
     found = []
-    for own in np.split(lists, offsets_of(asked.value_lengths().to_numpy())[1:-1]):
-        docs, scores = searcher.best(own[own >= 0], k)
-        top = np.lexsort([id_ranks[docs], -scores])[:k]
-        found.append((docs[top], scores[top]))
-    docs, scores = map(np.concatenate, zip(*found))
+    for owners, docs, scores in searcher.best(lists[lists >= 0], counts, k):
+        order = np.lexsort([id_ranks[docs], -scores, owners])
+        top = order[np.arange(len(order)) - np.searchsorted(owners, owners) < k]
+        found.append((owners[top], docs[top], scores[top]))
+    owners, docs, scores = map(np.concatenate, zip(*found))
     lane = ((ids[0].as_py() or 0) + pair["n_tokens"].as_py()) % MERGE_LANES
-    hits = as_struct(loss=-scores, doc_id=ids.take(docs))
+    hits = as_struct(loss=-SCORE_STEP * scores, doc_id=ids.take(docs))
     return pa.record_batch(
         {
             "query_id": queries.field("query_id"),
             "lane": np.full(len(queries), lane, np.int32),
-            "best": as_lists(hits, [len(docs) for docs, _ in found]),
+            "best": as_lists(hits, np.bincount(owners, minlength=len(queries))),
         }
     )
 
@@ -227,6 +234,5 @@ def _open_shard(pair: dict[str, pa.Scalar], scoring: _Scoring) -> tuple[pa.Array
     scores += frequencies
     np.divide(frequencies, scores, out=scores)
     scores *= np.repeat(scoring.rarity(holders.drop_null().to_numpy()) / SCORE_STEP, sizes[asked])
-    np.maximum(np.rint(scores, out=scores), 1, out=scores)
-    scores *= SCORE_STEP
+    scores = np.maximum(np.rint(scores, out=scores), 1, out=scores).astype(np.int64)
     return terms.filter(asked), ShardSearcher(pair["n_docs"].as_py(), sizes[asked], docs, scores)

@@ -1,89 +1,118 @@
 """Exact top-k search of one shard by block-max WAND (Ding and Suel, 2011).
 
 WAND scores a document only if the upper bounds of the lists that may hold it reach the threshold,
-the k-th best score so far. A query's lists form a lead, which is read, and a tail, whose maxima
-together stay below the threshold. The tail alone can lift no document over it, so its lists are
-never traversed, only probed. A pivot is a document whose lead score and the tail's maxima reach the
-threshold. It is probed only if that still holds with the maxima of its own block.
+the k-th best score so far. A query's short lists form its lead, which is read. Its long lists form
+its tail, which is never traversed: for each block of documents, only their maxima there are added
+up. A block is skipped if these and its best lead score stay below the threshold. In the other
+blocks, a document whose own bound reaches it is a pivot, and the tail is probed for it.
 
-Cursors would advance one document at a time. Here each test runs on arrays of documents, and pivots
-are probed in waves, best bound first, with the threshold rising after each wave.
+Cursors would advance one document at a time. Here each test runs on arrays, for several queries at
+once. Pivots are probed in waves, best bound first, and the thresholds rise after each wave.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from voltwarden.llm.batches import as_binaries, offsets_of, owners_of
 
 BLOCK_DOCS = 8
-# Lists that hold this share of the documents are laid out for probing. Shorter ones always lead.
-LONG_LIST_SHARE = 1 / 10
-FIRST_WAVE = 64
+# Lists that hold this share of the documents are laid out for probing. Shorter ones lead.
+LONG_LIST_SHARE = 1 / 4
+# Queries are searched together until their lead scores fill about this many cells.
+CELLS_PER_STEP = 2**17
+# A wave takes the pivots whose bound lies this far above the threshold, as a share of their tail's.
+WAVE_MARGINS = (0.5, 0.25, 0.0)
+# A posting is one integer, with its score in this many low bits.
+SCORE_BITS = 40
 
 
 class ShardSearcher:
-    """Posting lists of document numbers and positive scores, given one after the other."""
+    """Posting lists of document numbers and scores, given one after the other.
+
+    Scores are positive integers, so their sums are exact and do not depend on the order.
+    """
 
     def __init__(
         self, n_docs: int, list_sizes: np.ndarray, docs: np.ndarray, scores: np.ndarray
     ) -> None:
         self.scored_in_full = 0
-        self._slots = -(-n_docs // BLOCK_DOCS) * BLOCK_DOCS
-        offsets = offsets_of(list_sizes)
-        self._docs = as_binaries(docs.astype(np.int32, copy=False), offsets)
-        self._scores = as_binaries(scores, offsets)
+        self._blocks = -(-n_docs // BLOCK_DOCS)
+        # Lead scores lie by place in the block and then by block, so block maxima are quick.
+        blocks, places = np.divmod(np.arange(n_docs), BLOCK_DOCS)
+        postings = ((places * self._blocks + blocks) << SCORE_BITS)[docs]
+        postings |= scores
+        self._lists = as_binaries(postings, offsets_of(list_sizes)).to_numpy(False)
 
         is_long = list_sizes >= max(1, LONG_LIST_SHARE * n_docs)
-        self._row_of_list = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        self._tail_column = np.where(is_long, np.cumsum(is_long) - 1, -1)
         in_long = np.repeat(is_long, list_sizes)
-        self._by_list = np.zeros((is_long.sum(), self._slots))
-        self._by_list[owners_of(list_sizes[is_long]), docs[in_long]] = scores[in_long]
-        self._by_doc = np.ascontiguousarray(self._by_list.T)
-        blocks = self._by_list.reshape(len(self._by_list), self._slots // BLOCK_DOCS, BLOCK_DOCS)
-        self._block_maxima = blocks.max(axis=2)
-        self._list_maxima = self._block_maxima.max(axis=1)
-
-    def best(self, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k documents with the highest sums over `lists`, and all that tie with the last."""
-        rows = self._row_of_list[lists]
-        lead, rows = self._read(lists[rows < 0]), rows[rows >= 0]
-        starters = _highest(lead, 2 * k)
-        threshold = _kth_best(lead[starters] + self._probe(starters, rows), k)
-
-        rows = rows[np.argsort(self._list_maxima[rows])]
-        in_tail = np.cumsum(self._list_maxima[rows]) < threshold
-        tail = rows[in_tail]
-        for row in rows[~in_tail]:
-            lead += self._by_list[row]
-        pivots = np.flatnonzero(lead >= threshold - self._list_maxima[tail].sum())
-        bounds = lead[pivots] + self._block_maxima[tail].sum(axis=0)[pivots // BLOCK_DOCS]
-
-        docs, scores, wave = np.empty(0, np.int64), np.empty(0), FIRST_WAVE
-        while (alive := bounds >= threshold).any():
-            pivots, bounds = pivots[alive], bounds[alive]
-            now = _highest(bounds, wave)
-            docs = np.concatenate([docs, pivots[now]])
-            scores = np.concatenate([scores, lead[pivots[now]] + self._probe(pivots[now], tail)])
-            threshold = max(threshold, _kth_best(scores, k))
-            bounds[now], wave = 0, 4 * wave
-        return docs[scores >= threshold], scores[scores >= threshold]
-
-    def _read(self, lists: np.ndarray) -> np.ndarray:
-        docs = np.frombuffer(self._docs.take(lists).buffers()[2], np.int32)
-        scores = np.frombuffer(self._scores.take(lists).buffers()[2], np.float64)
-        return np.bincount(docs, scores, self._slots).astype(float, copy=False)
-
-    def _probe(self, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        self.scored_in_full += len(docs)
-        wanted = np.zeros(len(self._by_list))
-        wanted[rows] = 1
-        return self._by_doc.take(docs, axis=0) @ wanted
-
-
-def _highest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of the `count` highest positive scores, and of those that tie with them."""
-    return np.flatnonzero(scores >= _kth_best(scores, count))
-
-
-def _kth_best(scores: np.ndarray, k: int) -> float:
-    """The score to beat or equal. It is positive, so a document that matches nothing never does."""
-    return max(np.partition(scores, -k)[-k] if len(scores) >= k else 0, np.finfo(float).tiny)
+        self._by_doc = np.zeros((self._blocks * BLOCK_DOCS, is_long.sum()))
+        self._by_doc[docs[in_long], owners_of(list_sizes[is_long])] = scores[in_long]
+        self._block_maxima = self._by_doc.reshape(self._blocks, BLOCK_DOCS, -1).max(axis=1)
+
+    def best(
+        self, lists: np.ndarray, counts: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Queries, documents and scores: each query's best k, and all that tie with the last.
+
+        `lists` holds the queries' lists in a row, and `counts` how many each has.
+        """
+        bounds, step = offsets_of(counts), max(1, CELLS_PER_STEP // len(self._by_doc))
+        for first in range(0, len(counts), step):
+            own = counts[first : first + step]
+            queries, docs, scores = self._search(lists[bounds[first] :][: own.sum()], own, k)
+            yield first + queries, docs, scores
+
+    def _search(
+        self, lists: np.ndarray, counts: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners, columns = owners_of(counts), self._tail_column[lists]
+        tails = np.zeros((len(counts), self._by_doc.shape[1]))
+        tails[owners[columns >= 0], columns[columns >= 0]] = 1
+        lead = self._read(lists[columns < 0], owners[columns < 0], len(counts))
+        ceilings = tails @ self._block_maxima.T
+        block_bounds = lead.max(axis=1) + ceilings
+
+        def probe(queries: np.ndarray, places: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+            self.scored_in_full += len(queries)
+            postings = self._by_doc.take(blocks * BLOCK_DOCS + places, axis=0)
+            return lead[queries, places, blocks] + np.vecdot(postings, tails.take(queries, axis=0))
+
+        # The first threshold comes from the best document of each of the most promising blocks.
+        width = min(2 * k, self._blocks)
+        blocks = np.argpartition(block_bounds, -width, axis=1)[:, -width:].ravel()
+        queries = np.arange(len(blocks)) // width
+        scores = probe(queries, lead[queries, :, blocks].argmax(axis=1), blocks)
+        thresholds = _kth_best(queries, scores, len(counts), k)
+
+        queries, blocks = np.nonzero(block_bounds >= thresholds[:, None])
+        bounds = lead[queries, :, blocks] + ceilings[queries, blocks, None]
+        live, places = np.nonzero(bounds >= thresholds[queries, None])
+        queries, blocks, bounds = queries[live], blocks[live], bounds[live, places]
+        scores = np.zeros(len(live))
+        for margin in WAVE_MARGINS:
+            needed = thresholds[queries] + margin * ceilings[queries, blocks]
+            wave = np.flatnonzero((bounds >= needed) & (scores == 0))
+            scores[wave] = probe(queries[wave], places[wave], blocks[wave])
+            kept = scores >= thresholds[queries]
+            raised = _kth_best(queries[kept], scores[kept], len(counts), k)
+            thresholds = np.maximum(thresholds, raised)
+        kept = scores >= thresholds[queries]
+        return queries[kept], (blocks * BLOCK_DOCS + places)[kept], scores[kept]
+
+    def _read(self, lists: np.ndarray, owners: np.ndarray, n_queries: int) -> np.ndarray:
+        """The sums of each query's lists, by query, place in the block, and block."""
+        sums = np.zeros((n_queries, len(self._by_doc)), np.int64)
+        for row, own in zip(sums, np.split(lists, np.searchsorted(owners, range(1, n_queries)))):
+            postings = np.frombuffer(b"".join(self._lists[own].tolist()), np.int64)
+            np.add.at(row, postings >> SCORE_BITS, postings & (2**SCORE_BITS - 1))
+        return sums.reshape(n_queries, BLOCK_DOCS, self._blocks)
+
+
+def _kth_best(queries: np.ndarray, scores: np.ndarray, n_queries: int, k: int) -> np.ndarray:
+    """Each query's score to beat or equal, which a document that matches nothing never does."""
+    counts, thresholds = np.bincount(queries, minlength=n_queries), np.zeros(n_queries)
+    ranked = scores[np.lexsort([scores, queries])]
+    thresholds[counts >= k] = ranked[counts.cumsum()[counts >= k] - k]
+    return np.maximum(thresholds, 1)
