@@ -27,7 +27,7 @@ def connected_components(
 
     The smallest node of a component gets no row.
     """
-    edges = stage(_downward(edges, "node", "root"))
+    edges = stage(edges)
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
         stars = stage(edges.repartition(tasks, "node", "root").mapInArrow(_collapse, EDGE))

@@ -30,6 +30,7 @@ from voltwarden.plans.reuse import materialize
 
 BITS = 64
 MAX_GRIDS = 4096
+MAX_BROADCAST_CELLS = 2**18
 POINTS_PER_PASS = 2**15
 # A long text is read in blocks that end where a word ends.
 TEXT_BLOCK = re.compile(rb".{1,262144}\S*", re.DOTALL)
@@ -77,11 +78,11 @@ def near_duplicate_groups(
     columns are ignored, and an empty corpus gives no rows.
     """
     with staging(docs.sparkSession, "simhash") as stage:
-        grouped = stage(_grouped(docs.select(doc_id(), "text"), settings, stage))
-        named = with_group_total(
-            grouped, ["root"], "component_id", F.col("doc_id"), spread_by=["doc_id"], combine=F.min
-        )
-        return materialize(named.select("doc_id", "fingerprint", "component_id"))
+        grouped = materialize(_grouped(docs.select(doc_id(), "text"), settings, stage))
+    named = with_group_total(
+        grouped, ["root"], "component_id", F.col("doc_id"), spread_by=["doc_id"], combine=F.min
+    )
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -104,19 +105,21 @@ def drop_near_duplicates(
 def link_fingerprints(points: DataFrame, settings: SimHashSettings, stage: Stage) -> DataFrame:
     """Edges that connect distinct `fingerprint` values just as all links between them would."""
     grids = _grids_by_depth(settings)
-    crowded = points.select(
-        "fingerprint", _embedding(settings.segment_bits).alias("point"), F.lit(0).alias("grid")
-    )
-    finished = []
+    embedding = _embedding(settings.segment_bits).alias("point")
+    unplaced, placed = points.select("fingerprint", embedding, F.lit(0).alias("grid")), []
     for depth, masks in enumerate(grids):
-        fan_out = len(masks) // (len(grids[depth - 1]) if depth else 1)
-        cells = stage(_shared_cells(crowded, masks, fan_out))
-        is_crowded = (F.col("size") > settings.cell_points) & F.lit(depth + 1 < len(grids))
-        finished.append(cells.where(~is_crowded))
-        crowded = cells.where(is_crowded)
-        if crowded.isEmpty():
+        cells = _cells(unplaced, masks, len(masks) // (len(grids[depth - 1]) if depth else 1))
+        sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = stage(sizes.where(F.col("size") > settings.cell_points))
+        if not (count := crowded.count()):
+            placed.append(cells.withColumn("size", F.lit(None)))
             break
-    tiles = _tiles(reduce(DataFrame.unionByName, finished), settings.cell_points)
+        is_small = count <= MAX_BROADCAST_CELLS
+        cells = look_up(cells, crowded, "cell", spread_by=["fingerprint"], is_small=is_small)
+        is_divided = F.isnotnull("size") & F.lit(depth + 1 < len(grids))
+        placed.append(cells.where(~is_divided))
+        unplaced = stage(cells.where(is_divided))
+    tiles = _tiles(reduce(DataFrame.unionByName, placed), settings.cell_points)
     search = partial(_link_within_tiles, max_distance=settings.max_distance)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, EDGE)
 
@@ -183,24 +186,22 @@ def _grids_by_depth(settings: SimHashSettings) -> list[list[int]]:
     return depths or [masks]
 
 
-def _shared_cells(points: DataFrame, masks: list[int], fan_out: int) -> DataFrame:
-    """Place points in the finer grids of their grid, and keep the cells that hold two or more."""
+def _cells(points: DataFrame, masks: list[int], fan_out: int) -> DataFrame:
+    """Give each point its `cell` in each of the finer grids of its grid."""
     first = F.col("grid") * fan_out
     finer = points.select(
         "fingerprint", "point", F.explode(F.sequence(first, first + fan_out - 1)).alias("grid")
     )
     mask = F.lit(np.array(masks, np.uint64).view(np.int64))[F.col("grid")]
-    placed = finer.withColumn("cell", F.col("point").bitwiseAND(mask))
-    sized = with_group_total(placed, ["grid", "cell"], "size", F.lit(1), spread_by=["fingerprint"])
-    return sized.where(F.col("size") > 1)
+    return finer.withColumn("cell", F.xxhash64("grid", F.col("point").bitwiseAND(mask)))
 
 
 def _tiles(cells: DataFrame, cell_points: int) -> DataFrame:
     """One tile per cell. A cell that no grid could thin out is cut, with a tile per two parts."""
-    parts = F.ceil(F.col("size") / cell_points)
+    parts = F.coalesce(F.ceil(F.col("size") / cell_points), F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), parts)
     paired = cells.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = F.xxhash64("grid", "cell", F.least(own, "other"), F.greatest(own, "other"))
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
     return paired.select(tile.alias("tile"), "point", "fingerprint")
 
 
