@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, numbered, prose
-from voltwarden.llm import queries, suffix_sort
+from tests.llm.corpora import ODD_ROWS, documents, numbered, prose
+from voltwarden.llm import queries, repeats, suffix_sort
 from voltwarden.llm.repeats import RepeatSettings, drop_repeated_passages, remove_repeats
 
 
@@ -89,6 +89,19 @@ def test_crowded_buckets_lose_no_match(spark, length, bucket):
     assert_same_rows(found, plain_removal(list(enumerate(texts)), length))
 
 
+def test_a_row_repeated_many_times_is_searched_once_per_task(spark, monkeypatch):
+    text, search, searched = prose("repeated"), repeats._search, []
+    rows = [(None, text)] * 500 + [(1, f"<{text[:450]}>"), (2, prose("clean"))]
+
+    def counting(ranges, *arguments):
+        searched.append(ranges.where("seed IS NOT NULL").count())
+        return search(ranges, *arguments)
+
+    monkeypatch.setattr(repeats, "_search", counting)
+    assert_same_rows(remove_repeats(documents(spark, rows)), plain_removal(rows, 400))
+    assert 0 < sum(searched) < 50
+
+
 def test_cuts_leave_whole_characters_and_no_emptied_row(spark):
     shared = prose("shared")
     texts = [f"one ä{shared}é", f"two Ĥ{shared}è", f"{shared}\n", "clean", "", None]

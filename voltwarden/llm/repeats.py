@@ -17,7 +17,7 @@ stretches; every match is verified on the bytes.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -47,6 +47,7 @@ from voltwarden.plans.reuse import materialize
 ROW_KEY = ["row_id", "row_hash"]
 NARROWING = 8
 STRETCHES_PER_SORT = 2048
+REMEMBERED_ROWS = 2**16
 SPANS = "array<struct<start: long, stop: long>>"
 # The bytes from `start` to `stop` of a row. Without `content`, they are known to repeat.
 RANGE = (
@@ -113,7 +114,7 @@ def _with_cuts(
     """Add a struct of `spans` and `kept`, which is null without spans, and tell its name."""
     with staging(docs.sparkSession, "repeats") as stage:
         ranges = _repeated_ranges(docs, settings, stage)
-        bounds = F.flatten(F.collect_list(F.array("start", "stop"))).alias("bounds")
+        bounds = F.flatten(F.collect_set(F.array("start", "stop"))).alias("bounds")
         by_row = materialize(ranges.groupBy(*ROW_KEY).agg(bounds))
     *key, name = (unused_name(column, docs) for column in by_row.columns)
     joined = docs.withColumns(dict(zip(key, row_key()))).join(by_row.toDF(*key, name), key, "left")
@@ -168,13 +169,35 @@ def _with_bucket_size(rows: DataFrame, uses: Column, spread_by: list[str]) -> Da
 def _extract(
     batches: Iterator[pa.RecordBatch], settings: RepeatSettings
 ) -> Iterator[pa.RecordBatch]:
-    finder = StretchFinder(settings.min_bytes, settings.anchor_places)
+    """The rows' wanted stretches. A row that the task has met before is settled as a whole.
+
+    Repeated rows have one key, so their stretches would all meet in the same part of a bucket.
+    """
+    finder, met = StretchFinder(settings.min_bytes, settings.anchor_places), Counter()
     for portion in (batch[rows] for batch in batches for rows in portions(batch["text"])):
-        rows = portion.to_pylist()
-        for row in rows:
-            row["seeds"] = {entry["seed"]: entry["bucket_size"] for entry in row["seeds"]}
-        blocks = finder.find(portion["text"])
-        yield from _as_batches([found for block in blocks for found in _wanted(block, rows)])
+        visits = _count_visits(portion, met)
+        yield from _as_batches(
+            [
+                (row["row_id"], row["row_hash"], 0, len(row["text"]), None, None, None, None)
+                for row in portion.filter(visits == 2).to_pylist()
+            ]
+        )
+        if rows := (fresh := portion.filter(visits == 1)).to_pylist():
+            for row in rows:
+                row["seeds"] = {entry["seed"]: entry["bucket_size"] for entry in row["seeds"]}
+            blocks = finder.find(fresh["text"])
+            yield from _as_batches([found for block in blocks for found in _wanted(block, rows)])
+
+
+def _count_visits(rows: pa.RecordBatch, met: Counter) -> np.ndarray:
+    """How often each row has now been met. Repeats of forgotten rows are found in the buckets."""
+    if len(met) > REMEMBERED_ROWS:
+        met.clear()
+    visits = np.zeros(len(rows), np.int64)
+    for row, key in enumerate(zip(*(rows[name].to_pylist() for name in ROW_KEY))):
+        met[key] += 1
+        visits[row] = met[key]
+    return visits
 
 
 def _wanted(stretches: Stretches, rows: list[dict]) -> Iterator[tuple]:
