@@ -3,6 +3,7 @@
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows, assert_same_table, rows_of
-from tests.llm.corpora import ODD_ROWS, numbered, prose
+from tests.llm.corpora import ODD_ROWS, documents, numbered, prose
 from voltwarden.llm import queries
 from voltwarden.llm.packing import PackingSettings, pack, write_buckets
 from voltwarden.llm.tokens import Encoder, read_vocabulary
@@ -76,6 +77,14 @@ def test_batches_hold_one_length_whatever_the_partitioning(spark, tmp_path):
     assert_same_rows(written, rows_of(packed))
 
 
+def test_rows_without_an_id_are_shuffled_among_the_others(spark):
+    rows = [(number if number % 2 else None, prose(number, 20)) for number in range(200)]
+    packed = pack(documents(spark, rows), PackingSettings(max_tokens=16))
+    openings = packed.where("start = 0").orderBy("sequence_id").collect()
+    nameless = [row.doc_id is None for row in openings]
+    assert len(nameless) == 200 and max(len(list(run)) for _, run in groupby(nameless)) < 20
+
+
 def test_lengths_must_be_powers_of_two():
     with pytest.raises(ValueError):
         PackingSettings(max_tokens=1000)

@@ -84,7 +84,9 @@ def bucket_by_length(pieces: DataFrame, settings: PackingSettings = PackingSetti
     # A shard is a range of the shuffled order, so ranks within shards add up to ranks in a bucket.
     shard, layout = unused_name("shard", pieces), unused_name("layout", pieces)
     shard_bits = min(MAX_SHARD_BITS, (8 * shuffle_tasks(spark)).bit_length())
-    draw = F.xxhash64("doc_id", "start", F.lit(settings.seed))
+    # Pieces without an id are drawn by their content, or all their openings would share a shard.
+    owner = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(*stored))
+    draw = F.xxhash64(owner, "start", F.lit(settings.seed))
     sharded = stored.withColumn(shard, F.shiftright(draw, 64 - shard_bits))
     layouts = _layouts(sharded.groupBy("length", shard).count(), settings.batch_tokens)
     placed = sharded.join(F.broadcast(layouts.toDF("length", shard, layout)), ["length", shard])
