@@ -3,8 +3,14 @@
 Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
 the last return the columns that they were given. An empty corpus stays empty throughout, long texts
 are processed whole, and a null id, language or source removes no row.
+
+As a job, `spark-submit corpus_pipeline.py DATA WORK` keeps every stage's table in WORK, goes on
+after the last finished stage if it is started again, and reports what each stage kept.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +19,12 @@ from voltwarden.llm.mixing import repeat_by_mix
 from voltwarden.llm.packing import pack
 from voltwarden.llm.queries import SOURCE_WEIGHTS, is_held_out
 from voltwarden.llm.repeats import drop_repeated_passages
+from voltwarden.llm.runs import run_stages, stage_totals
 from voltwarden.llm.simhash import drop_near_duplicates
 from voltwarden.llm.staging import staging
 from voltwarden.plans.parallelism import spread
 from voltwarden.plans.reuse import materialize
+from voltwarden.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -95,3 +103,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, step in cleaning:
             docs = stage(step(spark, spread(docs), sf_dir))
         return materialize(last(spark, spread(docs), sf_dir), output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that the work folder still lacks, and print each table's size."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("work", help="the folder for the stages' tables")
+    given = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    stage_totals(run_stages(spark, STAGES, given.data, given.work)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
