@@ -1,9 +1,16 @@
 """Ordinal regression on data drawn from a known model, and on planted insults."""
 
 import random
+import re
+from collections import Counter
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
@@ -11,6 +18,7 @@ from tests.llm.corpora import ODD_ROWS, labels, numbered, prose
 from voltwarden.llm import queries
 from voltwarden.llm.fitting import SparseRows
 from voltwarden.llm.toxicity import fit_ordinal, fit_toxicity_model, score_toxicity
+from voltwarden.llm.words import count_terms
 
 # Made-up stand-ins for insults.
 INSULTS = ["blargh", "snorf", "grumbo", "zonk"]
@@ -42,6 +50,31 @@ def test_severity_rises_with_the_insults(spark, graded):
     assert means == pytest.approx([0, 1, 2, 3], abs=0.3)
 
 
+@given(st.lists(st.text("abÉß ,-", max_size=30), max_size=4))
+def test_terms_and_stems_are_counted_as_by_hand(texts):
+    counted = count_terms(pa.array(texts, pa.string()), (2, 3))
+    entries = zip(counted.terms.view(np.uint64).tolist(), counted.counts.tolist())
+    for text, size in zip(texts, counted.sizes, strict=True):
+        terms = re.findall(r"\w+", text.lower())
+        stems = [f"{term[:length]}-" for term in terms for length in (2, 3) if len(term) >= length]
+        expected = Counter(xxhash.xxh3_64_intdigest(form.encode()) for form in terms + stems)
+        assert dict(islice(entries, size)) == expected
+
+
+def test_unseen_inflections_are_caught_at_any_length_and_long_clean_texts_are_not(spark):
+    def inflected(seed):
+        endings = prose(("endings", seed), 3).lower().split()
+        return " ".join(f"blargh{ending.strip('.')}{seed}" for ending in endings)
+
+    taught = [f"{prose(n, 60)} {inflected(n) if n % 4 == 0 else ''}" for n in range(400)]
+    known = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    model = fit_toxicity_model(numbered(spark, taught), known)
+    clean = [prose("short", 20), prose("long", 50_000)]
+    unseen = numbered(spark, clean + [f"{text} {inflected(999)}" for text in clean])
+    flags = dict(score_toxicity(unseen, model).select("doc_id", "toxic").collect())
+    assert flags == {0: False, 1: False, 2: True, 3: True}
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     known = spark.read.parquet(f"{medium_dir}/labels.parquet").where(queries.is_held_out())
     scored = queries.toxicity_grades(spark, medium_dir).withColumnRenamed("toxic", "flagged")

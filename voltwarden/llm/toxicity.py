@@ -3,6 +3,9 @@
 A text has one latent score, a weighted sum over the terms in it. Ordered thresholds cut that scale
 into grades: P(grade > k) = sigmoid(score - threshold k). The weights are shared by all thresholds,
 and the expected grade is the sum of those probabilities.
+
+Stems count as terms, so an insult is also known in inflections that no labelled text holds. A term
+counts only as far as it is more frequent than in harmless text of the same length.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwarden.llm.batches import as_lists, as_struct, map_texts, owners_of, valid_text
+from voltwarden.llm.batches import as_lists, as_struct, map_texts, offsets_of, owners_of, valid_text
 from voltwarden.llm.fitting import (
     SampleBound,
     SparseRows,
@@ -26,6 +29,7 @@ from voltwarden.llm.staging import doc_id
 from voltwarden.llm.words import TermCounts, count_terms
 
 MAX_GRADES = 16
+STEM_LENGTHS = (4, 5, 6)
 # The G statistic that a term unrelated to the labels exceeds once in a thousand times.
 MIN_ASSOCIATION = 10.83
 # A term marks toxic text if it is this many times as common there as elsewhere.
@@ -34,9 +38,13 @@ MARKER_RATIO = 20.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that matter, their weights, and the ascending thresholds."""
+    """The hashes of the terms that matter, their weights, and the ascending thresholds.
+
+    `usual_rates` are the terms' shares of all terms in harmless text.
+    """
 
     terms: np.ndarray
+    usual_rates: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -51,12 +59,13 @@ def fit_toxicity_model(
     """Fit on a bounded sample. `labels` has `doc_id` and `label`, the grade; 0 is harmless.
 
     Where labels only say yes or no, `marker_steps` grades the toxic rows: one grade more for each
-    of these numbers that their occurrences of marker terms reach. Without toxic or without harmless
-    rows, no term gets a weight and all texts score alike.
+    of these numbers that their marker words reach. A word counts in full if it and all its stems
+    are markers. Without toxic or without harmless rows, no term gets a weight and all texts score
+    alike.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        terms, counts, sizes = count_terms(texts)
+        terms, counts, sizes = count_terms(texts, STEM_LENGTHS)
         return as_struct(terms=as_lists(terms, sizes), counts=as_lists(counts, sizes))
 
     described = map_texts(describe, "terms array<long>, counts array<int>", F.col("text"))
@@ -69,13 +78,16 @@ def fit_toxicity_model(
     grades = sample["label"].to_numpy()
     terms, ratios = _telling_terms(counted, grades > 0)
     found = _occurrences(counted, terms)
-    markers = found.times(1.0 * (ratios >= MARKER_RATIO))
+    harmless, lengths = 1.0 * (grades == 0), _lengths(counted)
+    usual_rates = found.transposed_times(harmless, len(terms)) / max(1.0, harmless @ lengths)
+    markers = found.times(1.0 * (ratios >= MARKER_RATIO)) / (1 + len(STEM_LENGTHS))
     grades = grades + (grades > 0) * np.searchsorted(marker_steps, markers, "right")
     # Scaling a term by its log ratio lets the penalty hold back the weakly related terms most.
     scales = np.log(ratios)
-    rows = SparseRows(found.columns, _damped(found).values * scales[found.columns], found.sizes)
+    excess = _excess(found, lengths, usual_rates).values
+    rows = SparseRows(found.columns, excess * scales[found.columns], found.sizes)
     weights, thresholds = fit_ordinal(rows, len(terms), grades, relative_weights(sample), penalty)
-    return ToxicityModel(terms, weights * scales, thresholds)
+    return ToxicityModel(terms, usual_rates, weights * scales, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, flag_from: float = 0.5) -> DataFrame:
@@ -88,7 +100,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, flag_from: float = 0.5
     """
 
     def judge(texts: pa.Array) -> pa.Array:
-        latent = _damped(_occurrences(count_terms(texts), model.terms)).times(model.weights)
+        counted = count_terms(texts, STEM_LENGTHS)
+        found = _occurrences(counted, model.terms)
+        latent = _excess(found, _lengths(counted), model.usual_rates).times(model.weights)
         above = sigmoid(latent[:, None] - model.thresholds)
         median = (above >= 0.5).sum(axis=1, dtype=np.int32)
         return as_struct(score=above[:, 0], expected_severity=above.sum(axis=1), grade=median)
@@ -157,5 +171,12 @@ def _occurrences(counted: TermCounts, terms: np.ndarray) -> SparseRows:
     return SparseRows(columns[known], counted.counts[known], sizes)
 
 
-def _damped(rows: SparseRows) -> SparseRows:
-    return SparseRows(rows.columns, 1 + np.log(rows.values), rows.sizes)
+def _lengths(counted: TermCounts) -> np.ndarray:
+    return np.diff(offsets_of(counted.counts)[offsets_of(counted.sizes)])
+
+
+def _excess(found: SparseRows, lengths: np.ndarray, usual_rates: np.ndarray) -> SparseRows:
+    """How many doublings each count lies above that of a harmless text of the same length."""
+    usual = usual_rates[found.columns] * np.repeat(lengths, found.sizes)
+    doublings = np.log2((1 + found.values) / (1 + usual))
+    return SparseRows(found.columns, np.maximum(doublings, 0), found.sizes)

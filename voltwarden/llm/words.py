@@ -1,6 +1,7 @@
 """The words and terms of a portion of texts, as positions in its bytes."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -85,15 +86,37 @@ class TermCounts(NamedTuple):
     sizes: np.ndarray
 
 
-def count_terms(texts: pa.Array) -> TermCounts:
-    """Count terms: lower-cased runs of letters, digits and marks, known by a 64-bit hash."""
+def count_terms(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> TermCounts:
+    """Count terms: lower-cased runs of letters, digits and marks, known by a 64-bit hash.
+
+    With `stem_lengths`, a term's openings of that many characters count as further terms.
+    """
     cleaned = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
     words = Words.of(cleaned, TERM_BYTES)
-    numbers, distinct = words.numbered()
+    owners, (numbers, distinct) = words.owners(), words.numbered()
+    if stem_lengths:
+        forms, distinct = _with_stems(distinct, stem_lengths)
+        places, kinds = np.nonzero(forms[numbers] >= 0)
+        owners, numbers = owners[places], forms[numbers[places], kinds]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(False)), np.uint64)
-    pairs, counts = np.unique(words.owners() << 32 | numbers, return_counts=True)
+    pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
     return TermCounts(
         hashes.view(np.int64)[pairs & 0xFFFFFFFF],
         counts.astype(np.int32),
         np.bincount(pairs >> 32, minlength=len(texts)),
     )
+
+
+def _with_stems(terms: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray, pa.Array]:
+    """Per term, its own and its stems' places in a list of all forms, and that list.
+
+    A stem ends in a hyphen, which no term holds. One that is longer than its term has place -1.
+    """
+    terms = terms.cast(pa.string())
+    forms, sizes = [terms], pc.utf8_length(terms).to_numpy()
+    for length in lengths:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, length), "", "-")
+        forms.append(pc.if_else(sizes >= length, stems, None))
+    encoded = pc.dictionary_encode(pa.concat_arrays(forms))
+    places = encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), len(terms))
+    return places.T, encoded.dictionary.cast(pa.binary())
