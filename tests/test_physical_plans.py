@@ -6,8 +6,10 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from voltwarden.plans import parallelism
+from voltwarden.plans.slices import Slices
 from voltwarden.queries import dashboard, operator_app, reports, scoring, series, services
 from voltwarden.queries.catalog import all_queries
 
@@ -90,6 +92,13 @@ def test_chained_windows_over_slices_scan_once(spark, small_dir, finely_sliced,
     assert nodes(plan).count("Scan") == 1 and nodes(plan).count("Exchange") <= 4
 
 
+def test_the_search_for_a_row_s_slice_is_compiled(spark, finely_sliced):
+    rows = spark.range(500)
+    slices = Slices.plan(rows, [], ["id"])
+    plan = plan_of(slices.running(rows, {"total": (F.sum, "id")}))
+    assert len(slices.cuts) > 10 and "lambdafunction" not in plan and "from_json" not in plan
+
+
 def test_notes_are_decoded_before_they_are_matched(spark, small_dir):
     assert "from_json" not in plan_of(series.correlate_operator_notes(spark, small_dir))
 

@@ -225,22 +225,20 @@ class Slices:
         return _key_hash(self.key).isin(sorted({cut["_key"] for cut in self.cuts}))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: 0 in a small key, or else by a binary search of the cuts."""
+        """Number each row's slice: 0 in a small key, or else by a binary search of the cuts.
+
+        Each level of the search is a projection that adds one bit, so all of it is compiled.
+        """
         place = _place(rows, self.key, self.order)
         place_type = rows.select(*place).schema.toNullable()
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(place_type)))
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def cuts_passed(sought: Column) -> Column:
-            def stride_on(passed: Column, stride: Column) -> Column:
-                is_past = F.get(cuts, passed + stride - 1) <= sought
-                return F.when(is_past, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), stride_on)
-
-        # Going through an array of one element builds the place once and not at every stride.
-        found = F.transform(F.array(F.struct(*place).cast(place_type)), cuts_passed)[0]
-        return rows.withColumn(_SLICE, F.when(self._is_cut(), found).otherwise(0))
+        sought = F.when(self._is_cut(), F.struct(*place).cast(place_type))
+        searched = rows.withColumns({"_sought": sought, _SLICE: F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            level = json.dumps(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(level), ArrayType(place_type)), F.col(_SLICE))
+            bit = F.when(F.col("_sought") >= middle, 1).otherwise(0)
+            searched = searched.withColumn(_SLICE, 2 * F.col(_SLICE) + bit)
+        return searched.drop("_sought")
 
 
 def _key_hash(key: Sequence[str]) -> Column:
