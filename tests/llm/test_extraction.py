@@ -66,6 +66,43 @@ def test_other_layouts(model, page):
     assert main_text(page, model) == main_text(page, ExtractionModel()) == f"{ONE}\n\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><nav>{MENU}</nav><article><p>{ONE}<p>{TWO}</article><p>{ASIDE}</form>",
+        f'<div class="content-sidebar-wrap"><article><p>{ONE}<p>{TWO}</article><p>{ASIDE}</div>',
+        f'<div class="widget"><div class="post-body"><p>{ONE}<p>{TWO}</div></div>',
+        f'<article class="post comments-open"><p>{ONE}<p>{TWO}</article>',
+        f'<div><p>{ONE}<p>{TWO}</div><div class="sidebar"><article>{ASIDE}</article></div>',
+        f'<div><p>{ONE}<p>{TWO}</div><div id="comments"><article>{ASIDE * 9}</article></div>',
+        f'<div><p>{ONE}</p><div class="related"><ul>{MENU * 5}</ul></div><p>{TWO}</p></div>',
+    ],
+    ids=["form", "layout", "widget", "state", "teaser", "comment", "inset"],
+)
+def test_wrappers_and_insets_lose_no_text(model, page):
+    assert main_text(page, model) == main_text(page, ExtractionModel()) == f"{ONE}\n\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    ("opening", "kept"),
+    [
+        ("<h1>Short title</h1>", ["Short title"]),
+        ('<div class="post-header"><h1>Short title</h1></div>', ["Short title"]),
+        ("<header><h1>Site name</h1></header>", []),
+        (f"<div><h1>Site name</h1></div><nav>{MENU}</nav>", []),
+    ],
+    ids=["plain", "named", "banner", "distant"],
+)
+def test_only_the_story_s_own_headline_is_kept(model, opening, kept):
+    assert main_text(f"{opening}<div><p>{ONE}</div>", model) == "\n\n".join([*kept, ONE])
+
+
+def test_anchors_and_syntax_classes_are_no_furniture(model):
+    listing = '<pre>x = 1 <span class="comment"># why</span></pre>'
+    page = f'<article><h2 id="related-work">Related work</h2><p>{ONE}{listing}</article>'
+    assert main_text(page, model) == f"Related work\n\n{ONE}\n\nx = 1 # why"
+
+
 def test_references_inline_markup_and_white_space(model):
     page = "<article><p> a&amp;lt;\n\t<b>b</b>c <a href=x>&#233;</a><br>d&nbsp;</p><p> </p><p>e</p>"
     assert main_text(page, model) == "a&lt; bc é d\n\ne"

@@ -39,6 +39,7 @@ LEAST_TAG_PROBABILITY = 0.02
 # Blocks within the best region, such as lists of links, are left out below this probability.
 LEAST_BLOCK_PROBABILITY = 0.25
 MAX_FEATURES = 50_000
+HEADLINE = ("word", "prose", "h1")
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,8 @@ def extract_main_text(pages: DataFrame, model: ExtractionModel = ExtractionModel
 def main_text(html: str, model: ExtractionModel) -> str:
     """The blocks that one page's best region touches, less what is known to interrupt articles."""
     tokens = page_tokens(html)
-    touched = {token.block for token in tokens[best_region(map(model.score, tokens))]}
+    region = _with_headline(tokens, best_region(map(model.score, tokens)))
+    touched = {token.block for token in tokens[region]}
 
     def belongs(run: Token) -> bool:
         return run.in_article or model.probability(run.path) >= LEAST_BLOCK_PROBABILITY
@@ -151,6 +153,15 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
+def _with_headline(tokens: Sequence[Token], region: slice) -> slice:
+    """A region outside <article> that has no headline takes in one that directly precedes it."""
+    if not any(token.in_article or token.path[:3] == HEADLINE for token in tokens[region]):
+        for place in reversed(range(region.start)):
+            if (tokens[place].text or "").strip():
+                return slice(place, region.stop) if tokens[place].path[:3] == HEADLINE else region
+    return region
+
+
 def _paths(token: Token) -> list[tuple[str, ...]]:
     """A token's descriptions. A tag within <article> has a second one, which decides its score."""
     if token.text is None and token.in_article:

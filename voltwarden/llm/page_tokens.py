@@ -22,14 +22,21 @@ IMPLIED_ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"
 # Words in a class, id or role that announce what surrounds an article.
 FURNITURE_NAMES = set(
     """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar signup
-    social sponsor sponsored subscribe toolbar widget
+    ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
-# Class names that describe a layout or a topic, such as "has-sidebar" or "tag-social".
-DESCRIPTIVE_NAME = re.compile(r"(?:.*[-_])?(?:category|has|no|tag|with)[-_]")
+# Hints that sites also put around the article, as in a page-wide form or "content-sidebar-wrap".
+WRAPPER_HINTS = {"form", "sidebar", "widget"}
+# Class names for an article's text and for its heading, such as "entry-content" or "postHeader".
+STORY_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
+STORY_HEADER_NAME = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+# Class names that describe a layout, topic or state: "has-sidebar", "tag-social", "comments-open".
+DESCRIPTIVE_NAME = re.compile(
+    r"(?:.*[-_])?(?:category|has|no|tag|with)[-_]|.*[-_](?:closed|disabled|enabled|open)$"
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A reference this long names no character, and Python refuses to read so many digits.
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -45,7 +52,7 @@ class Token(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with all that its content inherits."""
+    """An open element, with all that its content inherits. Any `hints` make it furniture."""
 
     tag: str = ""
     kind: str = "container"
@@ -53,22 +60,45 @@ class _Element(NamedTuple):
     styled_as: str = ""
     unseen: bool = False
     in_link: bool = False
-    in_furniture: bool = False
+    hints: frozenset[str] = frozenset()
     in_article: bool = False
+    in_inset: bool = False
+    is_story: bool = False
 
 
 def page_tokens(html: str) -> list[Token]:
-    """The visible tokens in page order, with character references decoded. Any text is accepted."""
-    reader = _PageReader()
+    """The visible tokens in page order, with character references decoded. Any text is accepted.
+
+    If the page marks a story only within what looks like furniture, and most of its prose lies
+    there, that furniture is taken for a wrapper. Furniture that directly follows a paragraph is an
+    inset, and only its outer tags count, so that its size cannot cut an article in two.
+    """
+    strict = _read(html, unwraps=False)
+    if strict.story_hints and frozenset() not in strict.story_hints:
+        lenient = _read(html, unwraps=True)
+        if _prose_length(lenient.tokens) > 2 * _prose_length(strict.tokens):
+            return lenient.tokens
+    return strict.tokens
+
+
+def _read(html: str, unwraps: bool) -> "_PageReader":
+    reader = _PageReader(unwraps)
     reader.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
-    return reader.tokens
+    return reader
+
+
+def _prose_length(tokens: list[Token]) -> int:
+    return sum(len(token.text.strip()) for token in tokens if token.path[1] in ("prose", "loose"))
 
 
 class _PageReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, unwraps: bool) -> None:
         super().__init__()
         self.tokens: list[Token] = []
+        self.story_hints: set[frozenset[str]] = set()
+        self._unwraps = unwraps
+        self._paragraph_parent: _Element | None = None
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._block = 0
@@ -76,7 +106,14 @@ class _PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in BLOCKS and self._open[-1].block_tag in {"p", *IMPLIED_ENDS.get(tag, ())}:
             self.handle_endtag(self._open[-1].block_tag)
-        element = _child(self._open[-1], tag, {name: value or "" for name, value in attrs})
+        parent = self._open[-1]
+        element = _child(parent, tag, {name: value or "" for name, value in attrs}, self._unwraps)
+        if element.is_story:
+            self.story_hints.add(element.hints)
+        if element.hints and parent is self._paragraph_parent:
+            element = element._replace(in_inset=True)
+        elif tag == "p" and not element.hints:
+            self._paragraph_parent = parent
         self._break_at(element)
         self._add_tag(element)
         if tag == "br":
@@ -97,8 +134,8 @@ class _PageReader(HTMLParser):
         here = self._open[-1]
         if here.unseen:
             return
-        if here.in_furniture or here.in_link:
-            kind = "furniture" if here.in_furniture else "link"
+        if here.hints or here.in_link:
+            kind = "furniture" if here.hints else "link"
         else:
             kind = "prose" if here.block_tag in TEXT_BLOCKS else "loose"
         path = ("word", kind, here.block_tag, here.styled_as)
@@ -114,23 +151,22 @@ class _PageReader(HTMLParser):
         self._block += element.tag in BLOCKS and not element.unseen
 
     def _add_tag(self, element: _Element) -> None:
-        if not element.unseen:
+        if not element.unseen and not self._open[-1].in_inset:
             path = ("tag", element.kind, element.tag)
             self.tokens.append(Token(path, self._block, None, self._open[-1].in_article))
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str], unwraps: bool) -> _Element:
     style = attributes.get("class", "")
-    names = _names(f"{style} {attributes.get('id', '')} {attributes.get('role', '')}")
     is_main = tag == "main" or attributes.get("role") == "main"
-    hints = names & FURNITURE_NAMES | {tag} & FURNITURE
-    if parent.in_article:
-        hints -= {"header"}
-    is_furniture = bool(hints) and not is_main and tag not in ("html", "body")
-    in_furniture = is_furniture or parent.in_furniture and not is_main
+    is_story = tag == "article" or bool(style and STORY_NAME.search(style))
+    is_unwrapped = is_main or unwraps and is_story and parent.hints <= WRAPPER_HINTS
+    hints = frozenset() if is_unwrapped else parent.hints
+    if not is_main:
+        hints |= _hints(parent, tag, attributes)
     hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
-    if in_furniture or tag in CONTAINERS:
-        kind = "furniture" if in_furniture else "container"
+    if hints or tag in CONTAINERS:
+        kind = "furniture" if hints else "container"
     else:
         kind = "block" if tag in BLOCKS else "inline"
     return _Element(
@@ -140,11 +176,28 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         styled_as=f"{tag}.{style[:64]}" if style and tag in BLOCKS else parent.styled_as,
         unseen=parent.unseen or tag in UNSEEN or tag in CONTROLS or bool(hidden),
         in_link=parent.in_link or tag == "a" and "href" in attributes,
-        in_furniture=in_furniture,
-        in_article=parent.in_article or tag == "article" and not in_furniture,
+        hints=hints,
+        in_article=parent.in_article or tag == "article" and not hints,
+        in_inset=parent.in_inset and bool(hints),
+        is_story=is_story,
     )
 
 
+def _hints(parent: _Element, tag: str, attributes: dict[str, str]) -> set[str]:
+    """What marks an element as furniture.
+
+    Classes in a code listing name its syntax, and a heading's id repeats its words, so neither do.
+    """
+    if tag in ("html", "body") or parent.block_tag == "pre" and tag not in BLOCKS:
+        return set()
+    style, anchor = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
+    names = _names(f"{style} {anchor} {attributes.get('role', '')}")
+    hints = names & FURNITURE_NAMES | {tag} & FURNITURE
+    if "header" in hints and (parent.in_article or STORY_HEADER_NAME.search(style)):
+        hints.remove("header")
+    return hints
+
+
 def _names(labels: str) -> set[str]:
     if labels.isspace():
         return set()
