@@ -1,5 +1,7 @@
 """Language mixtures on texts of known composition, and on held-out documents."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,25 @@ def test_the_filter_keeps_known_and_wanted_languages(spark, model):
     assert rows_of(keep_identified(docs, model, ["de"]).select("doc_id")) == [(1,)]
 
 
+def test_the_filter_keeps_an_even_mixture_of_wanted_languages(spark, model):
+    text = " ".join(prose("even", 105 if lang == "de" else 100, lang) for lang in SYLLABLES)
+    docs = numbered(spark, [text])
+    kept = [keep_identified(docs, model, wanted).count() for wanted in (None, ["de", "fr"], ["de"])]
+    assert kept == [1, 1, 0]
+
+
+@pytest.mark.parametrize("known", [["en"], list(SYLLABLES)])
+def test_unknown_languages_score_low_and_go(spark, taught, known):
+    # Made-up words in an unknown script, and in the known script with other syllables.
+    rng, alphabets = random.Random(0), ["абвгдеклмнопрст", "ka ku mo vi sa jy uu ää".split()]
+    foreign = [" ".join("".join(rng.choices(own, k=4)) for _ in range(200)) for own in alphabets]
+    docs = numbered(spark, [prose("new"), *foreign])
+    model = fit_language_model(taught.where(F.col("lang").isin(known)))
+    scores = [row.score for row in identify_languages(docs, model).collect()]
+    assert scores == pytest.approx([1, 0, 0], abs=0.05)
+    assert rows_of(keep_identified(docs, model).select("doc_id")) == [(0,)]
+
+
 def test_too_many_languages_are_refused(taught, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError):

@@ -3,7 +3,8 @@
 Each language has a distribution over hashed byte 4-grams, counted over all labelled texts, which
 gives every word a likelihood in every language. A document draws its words from a mixture of
 languages. Expectation-maximisation estimates the proportions, and languages are added in the order
-of their shares for as long as the penalised likelihood can still rise.
+of their shares for as long as the penalised likelihood can still rise. Words that no language
+explains better than chance lower the score, which tells text in an unknown language apart.
 """
 
 import string
@@ -53,7 +54,10 @@ MAX_EM_STEPS = 200
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages from the most to the least text, and their log-likelihoods of every bucket."""
+    """Languages from the most to the least text, and their log-likelihoods of every bucket.
+
+    One more row, the last, holds the log-likelihoods of chance.
+    """
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
@@ -87,7 +91,10 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     order = np.argsort(-counts.sum(axis=1), kind="stable")
     shares = counts[order] / np.maximum(counts[order].sum(axis=1, keepdims=True), 1)
     pooled = shares.sum(axis=0) / max(1, len(languages)) + 1e-12
-    likelihoods = NGRAM_WEIGHT * np.log((1 - SMOOTHING) * shares / pooled + SMOOTHING)
+    # Chance is uniform, but held down on rare n-grams, or one typo would make a word foreign.
+    chance = np.minimum(2.0**-BUCKET_BITS / pooled, 1)
+    ratios = np.vstack([(1 - SMOOTHING) * shares / pooled + SMOOTHING, chance])
+    likelihoods = NGRAM_WEIGHT * np.log(ratios)
     return LanguageModel(tuple(languages[number] for number in order), likelihoods)
 
 
@@ -95,8 +102,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     """Per row: `doc_id`, `lang_pred`, `score`, and the `mixture` of languages with their shares.
 
     A further language must raise the log-likelihood by `penalty` times the logarithm of the number
-    of words. `score` is the main language's share, times the probability that it is not mistaken
-    for a language outside the mixture. Ties go to the language with the most training text.
+    of words. `score` is the main language's share times the mixture's reliability: the share of
+    words that some language explains better than chance, times the probability that the main one is
+    not mistaken for one outside the mixture. Ties go to the language with the most training text.
 
     A text that is null, empty or has no letter is `und` with score 0, as are all texts if the model
     knows no language. Long texts are read whole. Repeated rows and null ids are treated like
@@ -113,16 +121,21 @@ def keep_identified(
     min_score: float = 0.4,
     penalty: float = 4.0,
 ) -> DataFrame:
-    """The unchanged rows whose language is one of `languages`, by default any, with `min_score`.
+    """The unchanged rows whose main language is one of `languages`, by default any known one.
 
-    Texts without a letter always go. A model that knows no language has no grounds to reject more.
+    The shares of all wanted languages, times the mixture's reliability, must reach `min_score`, so
+    a text that mixes wanted languages stays. Texts without a letter always go. A model that knows
+    no language has no grounds to reject more.
     """
     if not model.languages:
         return docs.where(valid_text().rlike(r"\p{L}"))
-    name = unused_name("language", docs)
-    wanted = F.col(f"{name}.lang_pred").isin(list(languages or model.languages))
-    judged = docs.withColumn(name, _verdict(docs, model, penalty))
-    return judged.where(wanted & (F.col(f"{name}.score") >= min_score)).drop(name)
+    name, wanted = unused_name("language", docs), list(languages or model.languages)
+    verdict = F.col(name)
+    parts = F.filter(verdict["mixture"], lambda part: part["lang"].isin(wanted))
+    share = F.aggregate(parts["share"], F.lit(0.0), lambda total, more: total + more)
+    reliability = verdict["score"] / F.array_max(verdict["mixture"]["share"])
+    is_kept = verdict["lang_pred"].isin(wanted) & (share * reliability >= min_score)
+    return docs.withColumn(name, _verdict(docs, model, penalty)).where(is_kept).drop(name)
 
 
 def infer_mixtures(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -222,10 +235,12 @@ def _verdict(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
 
 def _judge(texts: pa.Array, table: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     buckets, starts, counts = _ngrams(texts)
-    by_word = np.stack([np.add.reduceat(language.take(buckets), starts) for language in table])
-    by_word = np.maximum(by_word - by_word.max(axis=0), np.float32(np.log(LEAST_LIKELIHOOD)))
+    sums = np.stack([np.add.reduceat(language.take(buckets), starts) for language in table])
+    best, chance = sums[:-1].max(axis=0), sums[-1]
+    explained = _sums(1.0 * (best > chance), counts) / counts
+    by_word = np.maximum(sums[:-1] - best, np.float32(np.log(LEAST_LIKELIHOOD)))
     shares = infer_mixtures(np.exp(by_word), counts, penalty)
     alone = _sums(by_word, counts)
     lead = alone - np.take_along_axis(alone, shares.argmax(axis=0)[None], axis=0)
     rivals = (np.exp(np.minimum(lead, 0)) * (shares == 0)).sum(axis=0)
-    return shares.T, np.minimum(shares.max(axis=0), 1) / (1 + rivals)
+    return shares.T, np.minimum(shares.max(axis=0), 1) * explained / (1 + rivals)
