@@ -103,5 +103,16 @@ def test_the_smallest_id_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), rows[3:])
 
 
+def test_repeated_rows_are_collapsed_before_the_texts_are_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1))] * 50))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("LeftSemi") < plan.index("Exchange") < plan.index("partial_first")
+    assert kept.count() == 1
+
+
 def test_no_rows(no_docs):
     assert near_duplicate_groups(no_docs).count() == 0

@@ -99,7 +99,8 @@ def drop_near_duplicates(
         kept = materialize(chosen)
     key = [unused_name(name, docs) for name in kept.columns]
     keyed = docs.withColumns(dict(zip(key, row_key())))
-    return keyed.join(kept.toDF(*key), key, "left_semi").dropDuplicates(key).drop(*key)
+    # Repeated rows share a key, so each task collapses them before they are shuffled.
+    return keyed.dropDuplicates(key).join(kept.toDF(*key), key, "left_semi").drop(*key)
 
 
 def link_fingerprints(points: DataFrame, settings: SimHashSettings, stage: Stage) -> DataFrame:
