@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voltwarden.llm.language import fit_language_model, keep_identified
 from voltwarden.llm.mixing import repeat_by_mix
 from voltwarden.llm.packing import pack
-from voltwarden.llm.queries import SOURCE_WEIGHTS, is_held_out
+from voltwarden.llm.queries import LONG_PASSAGES, SOURCE_WEIGHTS, is_held_out
 from voltwarden.llm.repeats import drop_repeated_passages
 from voltwarden.llm.runs import run_stages, stage_totals
 from voltwarden.llm.simhash import drop_near_duplicates
@@ -45,11 +45,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what is repeated over 400 bytes or more, and drop the rows that this empties.
+    """Cut out repeats of 400 bytes or of over 50 words, and drop the rows that this empties.
 
     Null and empty texts pass. `n_chars` follows the text.
     """
-    cut = drop_repeated_passages(docs)
+    cut = drop_repeated_passages(docs, LONG_PASSAGES)
     if "n_chars" not in docs.columns:
         return cut
     length = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -46,3 +46,14 @@ def test_the_sample_corpus_becomes_whole_sequences(spark, small_dir, tmp_path):
 def test_no_rows(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_repeated_passage_of_over_fifty_short_words_is_cut(spark, tmp_path):
+    # The passages are made up for the test.
+    long, short = (" ".join(f"{c}{n}" for n in range(size)) for c, size in [("ä", 51), ("b", 50)])
+    wrapped = long.replace(" ", "\n ", 9)
+    assert len(wrapped.encode()) < 400
+    spared = [(4, f"one {short} two"), (5, f"six {short} ten"), (6, None), (7, " ")]
+    docs = documents(spark, [(1, f"é {long} end"), (2, f"{wrapped}\tmore"), (3, long), *spared])
+    cut = corpus_pipeline.remove_repeated_passages(spark, docs, str(tmp_path))
+    assert sorted(rows_of(cut.select("doc_id", "text"))) == [(1, "é  end"), (2, "\tmore"), *spared]

@@ -14,7 +14,7 @@ from voltwarden.llm.line_quality import fit_line_model, score_lines
 from voltwarden.llm.mixing import mix_sources
 from voltwarden.llm.packing import bucket_by_length, decompose
 from voltwarden.llm.quality_rules import fit_ngram_model, judge_quality
-from voltwarden.llm.repeats import remove_repeats
+from voltwarden.llm.repeats import RepeatSettings, remove_repeats
 from voltwarden.llm.search import build_index, search
 from voltwarden.llm.simhash import near_duplicate_groups
 from voltwarden.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -25,6 +25,7 @@ GOOD_FROM = 0.7
 # Toxic rows are mild, then serious from 4 marker terms, and severe from 10.
 MARKER_STEPS = (4, 10)
 QUERY_EVERY = 50
+LONG_PASSAGES = RepeatSettings(min_words=51)
 
 
 def is_held_out() -> Column:

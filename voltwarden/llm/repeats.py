@@ -14,12 +14,15 @@ A bucket that is too large is searched in parts. Each part then passes its disti
 cut into narrower ones with longer seeds, until the seed is the whole window. So no task holds more
 than a bounded share of a frequent passage, and no match is lost. Hashes only route and order the
 stretches; every match is verified on the bytes.
+
+Passages of so many words, however few bytes they have, are found by the same search over texts in
+which a 32-bit hash stands for each word.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -30,9 +33,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltwarden.llm.batches import (
+    as_binaries,
     as_lists,
     as_struct,
     map_texts,
+    offsets_of,
     portions,
     text_bytes,
     unpack,
@@ -41,6 +46,7 @@ from voltwarden.llm.batches import (
 from voltwarden.llm.staging import Stage, doc_id, row_key, staging
 from voltwarden.llm.stretches import Stretches, StretchFinder
 from voltwarden.llm.suffix_sort import sort_suffixes
+from voltwarden.llm.words import Words
 from voltwarden.plans.lanes import unused_name, with_group_total
 from voltwarden.plans.reuse import materialize
 
@@ -48,6 +54,7 @@ ROW_KEY = ["row_id", "row_hash"]
 NARROWING = 8
 STRETCHES_PER_SORT = 2048
 REMEMBERED_ROWS = 2**16
+CODE_BYTES = 4
 SPANS = "array<struct<start: long, stop: long>>"
 # The bytes from `start` to `stop` of a row. Without `content`, they are known to repeat.
 RANGE = (
@@ -62,13 +69,18 @@ RANGE_FIELDS = pa.schema(
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """How long a repeat must be, and how many stretches are sorted together (for speed only)."""
+    """How long a repeat must be, and how many stretches are sorted together (for speed only).
+
+    With `min_words`, repeats of that many words are sought too, whatever white space divides them.
+    """
 
     min_bytes: int = 400
     bucket_stretches: int = 4096
+    min_words: int | None = None
 
     def __post_init__(self) -> None:
-        if self.min_bytes < 1 or self.bucket_stretches < 2:
+        too_few_words = self.min_words is not None and self.min_words < 2
+        if self.min_bytes < 1 or self.bucket_stretches < 2 or too_few_words:
             raise ValueError(f"out of range: {self}")
 
     @property
@@ -85,7 +97,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     shorter than that, lose nothing. Long texts are searched whole. Repeated rows are copies of each
     other, and a null id changes nothing. Other columns are ignored; an empty corpus gives no rows.
     """
-    cut, name = _with_cuts(docs.select(doc_id(), "text"), settings, whole_characters=False)
+    cut, name = _with_cuts(docs.select(doc_id(), "text"), settings, as_text=False)
     return cut.select(
         "doc_id",
         F.octet_length(text_bytes()).cast("long").alias("n_bytes"),
@@ -99,38 +111,70 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """The rows, with all their columns, with the spans of `remove_repeats` cut out of `text`.
 
+    With `min_words`, so is every passage of that many words that also starts anywhere else.
     A character that loses a byte goes whole, and a row goes if the cuts leave only white space.
     Rows without a repeat, null and empty texts among them, stay as they are.
     """
-    cut, name = _with_cuts(docs, settings, whole_characters=True)
+    cut, name = _with_cuts(docs, settings, as_text=True)
     kept = F.col(f"{name}.kept").cast("string")
     left = cut.where(kept.isNull() | kept.rlike(r"\S"))
     return left.withColumn("text", F.coalesce(kept, F.col("text").cast("string"))).drop(name)
 
 
-def _with_cuts(
-    docs: DataFrame, settings: RepeatSettings, whole_characters: bool
-) -> tuple[DataFrame, str]:
+def _with_cuts(docs: DataFrame, settings: RepeatSettings, as_text: bool) -> tuple[DataFrame, str]:
     """Add a struct of `spans` and `kept`, which is null without spans, and tell its name."""
-    with staging(docs.sparkSession, "repeats") as stage:
-        ranges = _repeated_ranges(docs, settings, stage)
-        bounds = F.flatten(F.collect_set(F.array("start", "stop"))).alias("bounds")
-        by_row = materialize(ranges.groupBy(*ROW_KEY).agg(bounds))
-    *key, name = (unused_name(column, docs) for column in by_row.columns)
-    joined = docs.withColumns(dict(zip(key, row_key()))).join(by_row.toDF(*key, name), key, "left")
+    by_row = _byte_bounds(docs, settings)
+    if settings.min_words:
+        by_row = by_row.join(_word_bounds(docs, settings), ROW_KEY, "full")
+    else:
+        by_row = by_row.withColumn("words", F.lit(None).cast("array<long>"))
+    *key, name, words = names = [unused_name(column, docs) for column in by_row.columns]
+    joined = docs.withColumns(dict(zip(key, row_key()))).join(by_row.toDF(*names), key, "left")
 
-    def cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
-        return _cut_out(texts, bounds, whole_characters)
+    def cut(texts: pa.Array, bounds: pa.Array, word_bounds: pa.Array) -> pa.Array:
+        return _cut_out(texts, bounds, word_bounds, as_text)
 
     cutter = F.arrow_udf(cut, f"spans {SPANS}, kept binary").asNondeterministic()
-    touched = F.when(F.isnotnull(name), text_bytes())
-    return joined.drop(*key).withColumn(name, cutter(touched, name)), name
+    touched = F.when(F.isnotnull(name) | F.isnotnull(words), text_bytes())
+    return joined.withColumn(name, cutter(touched, name, words)).drop(*key, words), name
 
 
-def _repeated_ranges(docs: DataFrame, settings: RepeatSettings, stage: Stage) -> DataFrame:
-    """Byte ranges, which may overlap, that together cover just the repeated windows."""
+def _byte_bounds(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """For each row with repeated bytes, the starts and stops of their ranges as `bounds`."""
     long_enough = docs.where(F.octet_length(text_bytes()) >= settings.min_bytes)
     texts = long_enough.select(*row_key(), text_bytes().alias("text"))
+    with staging(docs.sparkSession, "repeats") as stage:
+        return _stored_by_row(_repeated_ranges(texts, settings, stage), "bounds")
+
+
+def _word_bounds(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """For each row with repeated passages, their starts and stops among its words as `words`."""
+    coded = replace(settings, min_bytes=settings.min_words * CODE_BYTES)
+    codes = docs.select(*row_key(), map_texts(_word_codes, "binary", text_bytes()).alias("text"))
+    whole_words = {
+        "start": F.ceil(F.col("start") / CODE_BYTES),
+        "stop": F.floor(F.col("stop") / CODE_BYTES),
+    }
+    with staging(docs.sparkSession, "repeats") as stage:
+        texts = stage(codes.where(F.octet_length("text") >= coded.min_bytes))
+        ranges = _repeated_ranges(texts, coded, stage)
+        return _stored_by_row(ranges.withColumns(whole_words), "words")
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    numbers, distinct = words.numbered()
+    codes = np.fromiter(map(xxhash.xxh32_intdigest, distinct.to_numpy(False)), "<u4")
+    return as_binaries(codes[numbers], offsets_of(words.counts)).cast(pa.binary())
+
+
+def _stored_by_row(ranges: DataFrame, name: str) -> DataFrame:
+    bounds = F.flatten(F.collect_set(F.array("start", "stop"))).alias(name)
+    return materialize(ranges.groupBy(*ROW_KEY).agg(bounds))
+
+
+def _repeated_ranges(texts: DataFrame, settings: RepeatSettings, stage: Stage) -> DataFrame:
+    """Byte ranges, which may overlap, that together cover just the repeated windows."""
     wanted = stage(_shared_seeds(texts, settings, stage))
     ranges = texts.join(wanted, ROW_KEY).mapInArrow(partial(_extract, settings=settings), RANGE)
     found, places = [], settings.anchor_places
@@ -296,14 +340,25 @@ def _merged(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.column_stack([starts[np.append(True, apart)], stops[np.append(apart, True)]])
 
 
-def _cut_out(texts: pa.Array, bounds: pa.Array, whole_characters: bool) -> pa.Array:
+def _ranges_in(bounds: pa.ListScalar) -> np.ndarray:
+    return bounds.values.to_numpy().reshape(-1, 2) if bounds.is_valid else np.empty((0, 2), int)
+
+
+def _cut_out(texts: pa.Array, bounds: pa.Array, word_bounds: pa.Array, as_text: bool) -> pa.Array:
     kept, counts = [None] * len(texts), np.zeros(len(texts), np.int64)
     spans = [np.empty((0, 2), np.int64)]
-    for row in np.flatnonzero(bounds.is_valid()).tolist():
-        text, merged = texts[row].as_py(), _merged(*bounds[row].values.to_numpy().reshape(-1, 2).T)
+    for row in np.flatnonzero(texts.is_valid()).tolist():
+        ranges, passages = _ranges_in(bounds[row]), _ranges_in(word_bounds[row])
+        if as_text and len(passages):
+            words, (firsts, stops) = Words.of(texts[row : row + 1]), passages.T
+            in_bytes = np.column_stack([words.starts[firsts], words.ends[stops - 1]])
+            ranges = np.vstack([ranges, in_bytes])
+        if not len(ranges):
+            continue
+        text, merged = texts[row].as_py(), _merged(*ranges.T)
         edges = [0, *merged.ravel().tolist(), len(text)]
         gaps = [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
-        if whole_characters:
+        if as_text:
             gaps = [gap.decode(errors="ignore").encode() for gap in gaps]
         kept[row], counts[row] = b"".join(gaps), len(merged)
         spans.append(merged)
