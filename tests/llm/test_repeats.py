@@ -28,6 +28,14 @@ def plain_removal(rows, length):
         yield doc, len(text), spans, bytes(byte for byte, cut in zip(text, gone) if not cut)
 
 
+def plain_passage_words(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text, *_ in rows]
+    seen = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
+    for text in texts:
+        starts = (i for i in range(len(text) - length + 1) if seen[text[i : i + length]] > 1)
+        yield len({place for i in starts for place in range(i, i + length)})
+
+
 def as_symbols(suffixes):
     width = max(map(len, suffixes)) + 1
     return np.array([[*suffix, *[0] * (width - len(suffix))] for suffix in suffixes], np.uint16)
@@ -59,8 +67,10 @@ def test_a_collision_is_noticed_and_the_sort_repeated(monkeypatch):
 def test_the_query_matches_a_count_of_all_windows(spark, small_dir):
     docs = rows_of(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text"))
     expected = [
-        (doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, size, spans, kept in plain_removal(docs, 400)
+        (doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (doc, size, spans, kept), words in zip(
+            plain_removal(docs, 400), plain_passage_words(docs, 51)
+        )
     ]
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     assert_same_rows(queries.repeated_passages(spark, small_dir), expected)
@@ -115,3 +125,13 @@ def test_odd_rows(odd_docs):
 
 def test_no_rows(no_docs):
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_a_passage_of_many_short_words_is_reported_though_not_removed(spark, tmp_path):
+    # The passage is made up for the test.
+    passage = " ".join(f"w{number}" for number in range(60))
+    docs = numbered(spark, [f"one {passage}", f"{passage} two", prose("clean"), None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, 60), (1, 0, 60), (2, 0, 0), (3, 0, 0)]
+    assert_same_rows(found.select("doc_id", "n_removed", "n_passage_words"), expected)

@@ -94,14 +94,18 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document loses to repeated passages, and a digest of what is left."""
+    """How much each document loses to repeated passages, and a digest of what is left.
+
+    `n_passage_words` counts its words in repeats of over 50 words, even those too short to remove.
+    """
     removed = F.col("n_bytes") - F.octet_length("kept")
-    return remove_repeats(_read(spark, data_dir, "documents")).select(
+    return remove_repeats(_read(spark, data_dir, "documents"), LONG_PASSAGES).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_passage_words",
     )
 
 

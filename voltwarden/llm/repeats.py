@@ -56,6 +56,7 @@ STRETCHES_PER_SORT = 2048
 REMEMBERED_ROWS = 2**16
 CODE_BYTES = 4
 SPANS = "array<struct<start: long, stop: long>>"
+CUTS = f"spans {SPANS}, kept binary, n_passage_words long"
 # The bytes from `start` to `stop` of a row. Without `content`, they are known to repeat.
 RANGE = (
     "row_id long, row_hash long, start long, stop long, "
@@ -96,13 +97,18 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     input, in the same text or another; all occurrences go. Null and empty texts, like all that are
     shorter than that, lose nothing. Long texts are searched whole. Repeated rows are copies of each
     other, and a null id changes nothing. Other columns are ignored; an empty corpus gives no rows.
+
+    With `min_words`, `n_passage_words` counts the words in repeated passages of that many words.
+    They change neither `spans` nor `kept`; `drop_repeated_passages` cuts them out.
     """
     cut, name = _with_cuts(docs.select(doc_id(), "text"), settings, as_text=False)
+    counts = [f"{name}.n_passage_words"] if settings.min_words else []
     return cut.select(
         "doc_id",
         F.octet_length(text_bytes()).cast("long").alias("n_bytes"),
         F.col(f"{name}.spans").alias("spans"),
         F.coalesce(f"{name}.kept", text_bytes()).alias("kept"),
+        *counts,
     )
 
 
@@ -122,7 +128,7 @@ def drop_repeated_passages(
 
 
 def _with_cuts(docs: DataFrame, settings: RepeatSettings, as_text: bool) -> tuple[DataFrame, str]:
-    """Add a struct of `spans` and `kept`, which is null without spans, and tell its name."""
+    """Add a struct of `spans`, `kept` (null without spans) and `n_passage_words`, and name it."""
     by_row = _byte_bounds(docs, settings)
     if settings.min_words:
         by_row = by_row.join(_word_bounds(docs, settings), ROW_KEY, "full")
@@ -134,7 +140,7 @@ def _with_cuts(docs: DataFrame, settings: RepeatSettings, as_text: bool) -> tupl
     def cut(texts: pa.Array, bounds: pa.Array, word_bounds: pa.Array) -> pa.Array:
         return _cut_out(texts, bounds, word_bounds, as_text)
 
-    cutter = F.arrow_udf(cut, f"spans {SPANS}, kept binary").asNondeterministic()
+    cutter = F.arrow_udf(cut, CUTS).asNondeterministic()
     touched = F.when(F.isnotnull(name) | F.isnotnull(words), text_bytes())
     return joined.withColumn(name, cutter(touched, name, words)).drop(*key, words), name
 
@@ -346,9 +352,11 @@ def _ranges_in(bounds: pa.ListScalar) -> np.ndarray:
 
 def _cut_out(texts: pa.Array, bounds: pa.Array, word_bounds: pa.Array, as_text: bool) -> pa.Array:
     kept, counts = [None] * len(texts), np.zeros(len(texts), np.int64)
-    spans = [np.empty((0, 2), np.int64)]
+    spans, passage_words = [np.empty((0, 2), np.int64)], np.zeros_like(counts)
     for row in np.flatnonzero(texts.is_valid()).tolist():
         ranges, passages = _ranges_in(bounds[row]), _ranges_in(word_bounds[row])
+        if len(passages):
+            passage_words[row] = np.diff(_merged(*passages.T)).sum()
         if as_text and len(passages):
             words, (firsts, stops) = Words.of(texts[row : row + 1]), passages.T
             in_bytes = np.column_stack([words.starts[firsts], words.ends[stops - 1]])
@@ -364,4 +372,4 @@ def _cut_out(texts: pa.Array, bounds: pa.Array, word_bounds: pa.Array, as_text:
         spans.append(merged)
     starts, stops = np.concatenate(spans).T
     listed = as_lists(as_struct(start=starts, stop=stops), counts)
-    return as_struct(spans=listed, kept=pa.array(kept, pa.binary()))
+    return as_struct(spans=listed, kept=pa.array(kept, pa.binary()), n_passage_words=passage_words)
