@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from voltwarden.jobs.trainer import TrainerSettings, run_trainer
 from voltwarden.jobs.tuning import SearchGrid
 from voltwarden.models import lstm, sensor_forests, svm
-from voltwarden.models.forest import Forest, ForestSettings, grow_forests
+from voltwarden.models.forest import Forest, ForestSettings, grow_forests, outline
 from voltwarden.models.scaler import (
     clipped_scaler_statistics,
     fit_scaler,
@@ -319,3 +319,20 @@ def test_the_search_ranks_settings_by_held_out_labels(spark, small_dir):
     best = result[result.is_best].set_index("detector")
     assert best.f1.to_dict() == result.groupby("detector").f1.max().to_dict()
     assert best.outlier_share["svm"] == 0.01 and best.recall["svm"] > 0.9
+
+
+def test_stored_forests_are_read_a_few_at_a_time(spark, tmp_path):
+    baseline = valid_readings(gaussian_baseline(spark, 800, sensors=80))
+    small = ForestSettings(trees=2, sample_size=4)
+    fitted = sensor_forests.fit_sensor_forests(baseline, 10, small, f"{tmp_path}/fit")
+    assert sensor_forests.store_sensor_forests(fitted.forests, f"{tmp_path}/forests").count() == 81
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("forests/*.parquet")]
+    sizes = [file.row_group(at).num_rows for file in files for at in range(file.num_row_groups)]
+    assert sum(sizes) == 2 * 81 and max(sizes) <= 8
+
+
+def test_a_forest_s_outline_loses_nothing(spark):
+    z = F.array("voltage", "frequency", "current").alias("z")
+    pool = gaussian_baseline(spark, 300, sensors=1).select("*", F.col("seq").alias("draw"), z)
+    grown = grow_forests(pool, ForestSettings(trees=7)).select("nodes", *outline()).toArrow()
+    assert Forest.from_outline(grown).nodes.equals(Forest.from_grown(grown).nodes)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltwarden.functions.numbers import exceeds
 from voltwarden.models.batches import score_column, to_matrix
-from voltwarden.models.forest import Forest, ForestSettings, grow_forests
+from voltwarden.models.forest import Forest, ForestSettings, grow_forests, outline
 from voltwarden.models.training_set import MIN_TRAINING_ROWS, NotEnoughDataError, draw_pool
 from voltwarden.operators.ingest import without_replays
 from voltwarden.operators.sequences import feature_vector
@@ -22,9 +22,14 @@ from voltwarden.plans.parallelism import run_together, shuffle_tasks
 from voltwarden.plans.ranks import percentile, percentile_per_key
 from voltwarden.plans.reuse import fresh_path, materialize, scratch_folder
 from voltwarden.schemas import MEASUREMENTS
+from voltwarden.sources.exports import export_table
 
 # A sensor's readings are scored in groups of about this many, each with a copy of its forest.
 GROUP_ROWS = 20_000
+# A forest takes about a megabyte, and a scan decodes thousands of a row group's rows at once.
+FOREST_ROW_GROUPS = {"parquet.block.row.count.limit": "8"}
+# Up to this many cut-offs are broadcast, so that whole forests need not be shuffled to meet them.
+MAX_BROADCAST_CUTOFFS = 250_000
 
 
 @dataclass(frozen=True)
@@ -60,11 +65,11 @@ def fit_sensor_forests(
         large = materialize(_counts(rows).where(F.col("readings") >= min_rows), f"{scratch}/large")
         vectors = materialize(_by_sensor(_vectors(rows), large), f"{scratch}/vectors")
         grown = grow_forests(_pools(vectors, total, settings), settings)
-        forests = materialize(grown, f"{folder}/forests")
+        forests = materialize(grown, f"{folder}/forests", FOREST_ROW_GROUPS)
 
         # The shared forest's cut-off needs its score of every reading, not only of those it judges.
         shared_score = score_column(_shared_forest(forests).score, F.col("z"))
-        scored = _with_own_scores(vectors, forests.join(large, "sensor_id"))
+        scored = _with_own_scores(vectors, forests, large)
         scores = materialize(
             scored.withColumn("shared_score", shared_score).drop("z"), f"{folder}/scores"
         )
@@ -81,19 +86,26 @@ def fit_sensor_forests(
     def with_cutoff(joined: DataFrame) -> DataFrame:
         return joined.withColumnRenamed("percentile", "cutoff").fillna(shared_cutoff, "cutoff")
 
+    cutoffs = F.broadcast(own_cutoffs) if total <= min_rows * MAX_BROADCAST_CUTOFFS else own_cutoffs
     return SensorForests(
-        with_cutoff(forests.join(own_cutoffs, "sensor_id", "left")),
+        with_cutoff(forests.join(cutoffs, "sensor_id", "left")),
         _judged(with_cutoff(_by_sensor(scores, own_cutoffs))),
     )
 
 
+def store_sensor_forests(forests: DataFrame, path: str) -> DataFrame:
+    """Write forests so that a reader holds only a few at a time, and return them as read back."""
+    return export_table(forests, path, options=FOREST_ROW_GROUPS)
+
+
 def score_with_sensor_forests(readings: DataFrame, forests: DataFrame) -> DataFrame:
     """Judge a stored table of readings, each by its sensor's own forest or else the shared one."""
-    own = forests.join(_counts(readings), "sensor_id")
+    counts = _counts(readings)
+    own = forests.select("sensor_id", "cutoff").join(counts, "sensor_id")
     shared = _shared_forest(forests)
-    vectors = _by_sensor(_vectors(readings), own.drop("sample_size", "nodes"))
+    vectors = _by_sensor(_vectors(readings), own)
     shared_score = score_column(shared.score, F.when(~_has_own_forest(), F.col("z")))
-    scores = _with_own_scores(vectors, own).withColumn("shared_score", shared_score)
+    scores = _with_own_scores(vectors, forests, counts).withColumn("shared_score", shared_score)
     return _judged(scores.fillna(shared.cutoff, "cutoff"))
 
 
@@ -130,17 +142,18 @@ def _shared_forest(forests: DataFrame) -> Forest:
     return replace(forest, cutoff=row["cutoff"][0].as_py()) if has_cutoff else forest
 
 
-def _with_own_scores(vectors: DataFrame, forests: DataFrame) -> DataFrame:
+def _with_own_scores(vectors: DataFrame, forests: DataFrame, counts: DataFrame) -> DataFrame:
     """Add `own_score`. On both sides, a sensor's number of `readings` sets its number of salts."""
 
     def score(group: pa.Table, forest: pa.Table) -> pa.Table:
-        scores = Forest.from_grown(forest).score(to_matrix(group["z"])) if group.num_rows else []
+        scores = Forest.from_outline(forest).score(to_matrix(group["z"])) if group.num_rows else []
         return group.drop_columns("salt").append_column("own_score", pa.array(scores, pa.float64()))
 
     salts = F.ceil(F.col("readings") / GROUP_ROWS)
     salted = vectors.where(_has_own_forest()).withColumn("salt", F.pmod(F.xxhash64("seq"), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    copies = forests.select("sensor_id", every_salt, "sample_size", "nodes")
+    outlines = forests.select("sensor_id", *outline())
+    copies = outlines.join(counts, "sensor_id").select(*outlines.columns, every_salt)
     tasks = shuffle_tasks(vectors.sparkSession)
     left, right = (
         side.repartition(tasks, "sensor_id", "salt").groupBy("sensor_id", "salt")

@@ -1,6 +1,6 @@
 """Files for other systems. Each export goes to a new folder, which appears only when complete."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +16,20 @@ def export_lines(rows: DataFrame, line: Column, path: str) -> None:
         rows.select(line).write.text(unfinished)
 
 
-def export_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table and return it as read back.
+def export_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write a Parquet table, with any `options` of the writer, and return it as read back.
 
     Rebalancing gives each partition few, well-sized files, and splits a partition that is large.
     """
     spark = rows.sparkSession
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     with files.appearing_at(spark, path) as unfinished:
-        arranged.write.partitionBy(*partition_by).parquet(unfinished)
+        arranged.write.options(**(options or {})).partitionBy(*partition_by).parquet(unfinished)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
