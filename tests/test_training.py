@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from voltwarden.jobs.trainer import TrainerSettings, run_trainer
 from voltwarden.jobs.tuning import SearchGrid
 from voltwarden.models import lstm, sensor_forests, svm
+from voltwarden.models.batches import sum_vectors, summed_batches
 from voltwarden.models.forest import Forest, ForestSettings, grow_forests, outline
 from voltwarden.models.scaler import (
     clipped_scaler_statistics,
@@ -336,3 +337,28 @@ def test_a_forest_s_outline_loses_nothing(spark):
     pool = gaussian_baseline(spark, 300, sensors=1).select("*", F.col("seq").alias("draw"), z)
     grown = grow_forests(pool, ForestSettings(trees=7)).select("nodes", *outline()).toArrow()
     assert Forest.from_outline(grown).nodes.equals(Forest.from_grown(grown).nodes)
+
+
+def test_an_epoch_shuffles_a_few_states_however_many_shards_there_are(spark, monkeypatch):
+    baseline, sent = valid_readings(gaussian_baseline(spark, 300)), []
+
+    def counting(rows, task):
+        states = rows.mapInArrow(task, "position BIGINT, value DOUBLE").where("position = 0")
+        sent.append(states.count())
+        return sum_vectors(rows, task)
+
+    monkeypatch.setattr(lstm, "sum_vectors", counting)
+    sixty_shards = lstm.LstmSettings(hidden=2, epochs=1, batch_size=4, steps_per_average=1)
+    lstm.fit_lstm_autoencoder(lstm.prepare_windows(baseline), fit_scaler(baseline), sixty_shards)
+    assert 0 < max(sent) <= 16
+
+
+def test_sums_within_tasks_do_not_depend_on_the_tasks(spark):
+    vectors = np.random.default_rng(0).normal(size=(60, 5)) * [1e-9, 1e-3, 1, 300, np.nan]
+
+    def task(batches):
+        return summed_batches(vectors[at] for batch in batches for at in batch["id"].to_pylist())
+
+    one, many = (sum_vectors(spark.range(60, numPartitions=count), task) for count in (1, 7))
+    assert np.array_equal(one, many, equal_nan=True)
+    assert one == pytest.approx(vectors.sum(axis=0), rel=1e-13, abs=1e-18, nan_ok=True)
