@@ -32,6 +32,7 @@ from voltwarden.models.training_set import (
     row_count_gate,
 )
 from voltwarden.operators.ingest import valid_readings
+from voltwarden.plans.reuse import SHUFFLE_CLEANUP_SETTING
 from voltwarden.queries import training
 from voltwarden.queries.common import SQL_FINITE
 
@@ -362,3 +363,20 @@ def test_sums_within_tasks_do_not_depend_on_the_tasks(spark):
     one, many = (sum_vectors(spark.range(60, numPartitions=count), task) for count in (1, 7))
     assert np.array_equal(one, many, equal_nan=True)
     assert one == pytest.approx(vectors.sum(axis=0), rel=1e-13, abs=1e-18, nan_ok=True)
+
+
+def test_training_releases_its_shuffles_and_waves_change_no_weight(spark, monkeypatch):
+    baseline, releasing = valid_readings(gaussian_baseline(spark, 300)), set()
+
+    def watching(rows, task):
+        releasing.add(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        return sum_vectors(rows, task)
+
+    monkeypatch.setattr(lstm, "sum_vectors", watching)
+    settings = lstm.LstmSettings(hidden=2, epochs=1, steps_per_average=2)
+    data, scaler = lstm.prepare_windows(baseline), fit_scaler(baseline)
+    at_once = lstm.fit_lstm_autoencoder(data, scaler, settings)
+    monkeypatch.setattr(lstm, "SHARDS_PER_SORT", 1)
+    in_waves = lstm.fit_lstm_autoencoder(data, scaler, settings)
+    assert np.array_equal(in_waves.weights, at_once.weights)
+    assert releasing == {"true"} and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
