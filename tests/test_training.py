@@ -1,6 +1,7 @@
 """Properties of the fitted models. No fit sees the status, so it serves as held-out truth."""
 
 import math
+import time
 from dataclasses import replace
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import gaussian_baseline, readings
 from tests.compare import assert_same_rows, rows_of, run_sql
+from voltwarden.jobs import tuning
 from voltwarden.jobs.trainer import TrainerSettings, run_trainer
 from voltwarden.jobs.tuning import SearchGrid
 from voltwarden.models import lstm, sensor_forests, svm
@@ -380,3 +382,17 @@ def test_training_releases_its_shuffles_and_waves_change_no_weight(spark, monkey
     in_waves = lstm.fit_lstm_autoencoder(data, scaler, settings)
     assert np.array_equal(in_waves.weights, at_once.weights)
     assert releasing == {"true"} and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_the_search_holds_the_windows_of_one_size_at_a_time(spark, monkeypatch):
+    baseline, events = gaussian_baseline(spark, 1000), []
+
+    def fitting(_, settings):
+        events.append(settings.window)
+        time.sleep(0.5)
+        events.append(settings.window)
+
+    monkeypatch.setattr(tuning, "fit_sequence_detector", fitting)
+    grid = SearchGrid(outlier_shares=(0.01,), gammas=(0.1,))
+    tuning.tune_detectors(prepare_training_set(baseline), valid_readings(baseline), grid)
+    assert events == [5, 5, 10, 10]
