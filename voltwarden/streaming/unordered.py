@@ -34,6 +34,10 @@ from voltwarden.streaming.runner import Batch, follow_feed
 RECENT_READINGS = 64
 # How far around a very late reading the table is searched, one after the other, before all of it.
 SEARCH_REACHES = (2 * MINUTE, 2 * HOUR, 7 * DAY)
+# From this many rows within a reach, it pays to ask whether the table holds many more at all.
+WIDE_SEARCH_ROWS = 10_000
+# The ids of up to this many sensors are broadcast, so that the searched rows need no shuffle.
+MAX_BROADCAST_SENSORS = 500_000
 
 _READING = (*POINT_KEY, *MEASUREMENTS, "status", *BROKER_ORDER)
 _RECENT = (
@@ -111,19 +115,32 @@ def _neighbours(
     found = []
     for step, reach in enumerate([*SEARCH_REACHES, None]):
         points = materialize(points, f"{scratch}/sought-{step}")
-        if points.isEmpty():
-            break
-        stored = metrics.writes_around(points, reach, reach) if reach else metrics.writes()
         sensors = points.select("sensor_id", F.lit(True).alias("is_sought")).distinct()
-        own = look_up(stored.select(*_READING), sensors, "sensor_id", spread_by=POINT_KEY)
+        if not (sought := sensors.count()):
+            break
+        near = _near(points, metrics, reach) if reach else None
+        stored = (metrics.writes() if near is None else near).select(*_READING)
+        are_few = sought <= MAX_BROADCAST_SENSORS
+        own = look_up(stored, sensors, "sensor_id", spread_by=POINT_KEY, is_small=are_few)
         found.append(materialize(own.where("is_sought"), f"{scratch}/found-{step}"))
-        if reach:
-            instants = found[-1].select(*POINT_KEY).unionByName(points).distinct()
-            slices = Slices.plan(found[-1], ["sensor_id"], ["event_time"], found[-1].count())
-            spaced = slices.look_back(instants, count, lambda order: {"back": distances(order)})
-            spaced = slices.look_back(
-                spaced, count, lambda order: {"ahead": distances(order)}, descending=True
-            )
-            surrounded = (F.col("back") <= micros(reach)) & (F.col("ahead") <= micros(reach))
-            points = points.join(spaced.where(surrounded), list(POINT_KEY), "left_anti")
+        if near is None:
+            break
+        instants = found[-1].select(*POINT_KEY).unionByName(points).distinct()
+        slices = Slices.plan(found[-1], ["sensor_id"], ["event_time"], found[-1].count())
+        spaced = slices.look_back(instants, count, lambda order: {"back": distances(order)})
+        spaced = slices.look_back(
+            spaced, count, lambda order: {"ahead": distances(order)}, descending=True
+        )
+        surrounded = (F.col("back") <= micros(reach)) & (F.col("ahead") <= micros(reach))
+        points = points.join(spaced.where(surrounded), list(POINT_KEY), "left_anti")
     return found
+
+
+def _near(points: DataFrame, metrics: UpsertTable, reach: timedelta) -> DataFrame | None:
+    """The writes within `reach` of the points, or None if they are half of a large table or more.
+
+    All of it then costs at most twice as much to read, and leaves nothing to search for again.
+    """
+    near = metrics.writes_around(points, reach, reach)
+    rows = near.count()
+    return None if rows >= WIDE_SEARCH_ROWS and 2 * rows >= metrics.writes().count() else near
