@@ -160,3 +160,19 @@ def test_lanes_equal_a_plain_window_and_a_plain_join(spark, skewed):
     table = few_rows(spark, [("hot", 1), ("a", 2), ("absent", 3)], "key STRING, _lane INT")
     found = lanes.look_up(skewed, table, "key", spread_by=["seq"])
     assert_same_table(found, skewed.join(table, "key", "left"))
+
+
+@pytest.fixture
+def small_tasks(finely_sliced, monkeypatch):
+    monkeypatch.setattr("voltwarden.plans.slices.ROWS_PER_TASK", 200)
+
+
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_tasks_that_find_runs_do_not_grow_with_the_input(spark, small_tasks, count):
+    rows = spark.range(count).withColumn("key", F.floor(F.col("id") / 2))
+    runs = Slices.plan(rows, ["key"], ["id"]).runs(rows, ["id"])
+    assert runs.count() == count and largest_task(runs) < 300

@@ -8,6 +8,7 @@ are not cut, and when no key is large the plan is the plain window.
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -30,6 +31,9 @@ LARGE_SHARE_OF_TASK = 1 / 8
 MAX_LARGE_KEYS = 16_384
 MIN_SLICES_PER_KEY = 4
 SAMPLES_PER_SLICE = 8
+# A task sorts about this many rows at most. Spark would size it by its compressed shuffle bytes,
+# which are a small part of what a chain of sorts holds in memory.
+ROWS_PER_TASK = 250_000
 
 _SLICE = "_slice"
 _HANDED_OVER = "_handed_over"
@@ -39,11 +43,15 @@ Aggregate = Callable[[str], Column]
 
 @dataclass(frozen=True)
 class Slices:
-    """Where to cut the rows of each `key`, which are sorted by the columns of `order`."""
+    """Where to cut the rows of each `key`, which are sorted by the columns of `order`.
+
+    Where the rows are too many for one task per core, `tasks` tells how many they need.
+    """
 
     key: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[Mapping[str, Any]] = field(default=(), repr=False)
+    tasks: int | None = None
 
     @classmethod
     def plan(
@@ -66,7 +74,8 @@ class Slices:
         share = max(LARGE_SHARE_OF_TASK / shuffle_tasks(spark), 1 / MAX_LARGE_KEYS)
         with cached(rows.select(*_place(rows, key, order)).sample(rate, seed=1)) as dense:
             total = dense.count()
-            large = max(share * total, round(rate * min_rows))
+            fills_task = max(rate * ROWS_PER_TASK, total / MAX_LARGE_KEYS)
+            large = max(min(share * total, fills_task), round(rate * min_rows))
             if total <= large:
                 return cls(key, order)
             slice_size = max(large / MIN_SLICES_PER_KEY, 1)
@@ -77,7 +86,9 @@ class Slices:
         marks = sample[::step].to_pylist() if sample.num_rows else []
         marks_of = Counter(mark["_key"] for mark in marks)
         cuts = [mark for mark in marks if marks_of[mark["_key"]] > MIN_SLICES_PER_KEY]
-        return cls(key, order, cuts)
+        cores = spark.sparkContext.defaultParallelism
+        waves = math.ceil(total / rate / (cores * ROWS_PER_TASK))
+        return cls(key, order, cuts, waves * cores if waves > 1 else None)
 
     def look_back(
         self,
@@ -193,7 +204,10 @@ class Slices:
         values = (
             F.struct(F.lit(name).alias("column"), F.col(name).alias("value")) for name in columns
         )
-        long = sliced.repartition(*self.key, _SLICE).select(
+        tasks = [self.tasks] if self.tasks else []
+        # Dealt by a constant slice too, the rows would be shuffled again for the window.
+        group = self.key if self.key and not self.cuts else [*self.key, _SLICE]
+        long = sliced.repartition(*tasks, *group).select(
             *self.key, _SLICE, F.col(place).alias("first"), F.inline(F.array(*values))
         )
         in_slice = Window.partitionBy(*series, _SLICE).orderBy("first")
