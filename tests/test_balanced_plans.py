@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.builders import readings
 from tests.compare import assert_same_rows, assert_same_table, rows_of
+from voltwarden.operators.sequences import attach_windows, sliding_sequences
 from voltwarden.plans import lanes, picks, ranks
 from voltwarden.plans.parallelism import run_together
 from voltwarden.plans.slices import Slices
@@ -176,3 +178,14 @@ def test_tasks_that_find_runs_do_not_grow_with_the_input(spark, small_tasks, cou
     rows = spark.range(count).withColumn("key", F.floor(F.col("id") / 2))
     runs = Slices.plan(rows, ["key"], ["id"]).runs(rows, ["id"])
     assert runs.count() == count and largest_task(runs) < 300
+
+
+@pytest.mark.parametrize("flood", [0, 900])
+@pytest.mark.parametrize("windows_of", [attach_windows, sliding_sequences])
+def test_tasks_that_form_windows_hold_a_bounded_share(spark, small_tasks, windows_of, flood):
+    sensors = ["hot" if t < flood else f"S{t // 3}" for t in range(3000)]
+    windows = windows_of(readings(spark, [(name, t, t, t) for t, name in enumerate(sensors)]), 2)
+    ended = windows.where("sequence IS NOT NULL").select("seq", F.col("sequence")[0])
+    expected = [(t, t - 1.0) for t in range(1, 3000) if sensors[t] == sensors[t - 1]]
+    assert_same_rows(ended, expected)
+    assert largest_task(ended) < 400

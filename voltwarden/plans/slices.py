@@ -107,7 +107,8 @@ class Slices:
         group = [*self.key, *among]
         order = _sorted(self.order, descending)
         if not self.cuts or reach == 0:
-            return rows.withColumns(dict(columns(Window.partitionBy(*group).orderBy(*order))))
+            in_key = Window.partitionBy(*group).orderBy(*order)
+            return self._dealt(rows, group).withColumns(dict(columns(in_key)))
 
         sliced = self._with_slice(rows)
         in_slice = Window.partitionBy(*group, _SLICE)
@@ -123,7 +124,8 @@ class Slices:
         handed = tails.withColumn("_receivers", receivers).select(
             *rows.columns, F.explode("_receivers").alias(_SLICE)
         )
-        return _with_hand_over(sliced, handed, columns(in_slice.orderBy(*order)))
+        both = self._dealt(_with_hand_over(sliced, handed), [*group, _SLICE])
+        return _over_own_rows(both, columns(in_slice.orderBy(*order)))
 
     def running(
         self,
@@ -156,7 +158,7 @@ class Slices:
             .withColumns(over(Window.partitionBy(*self.key).orderBy(_SLICE), with_current=False))
         )
         in_slice = Window.partitionBy(*self.key, _SLICE).orderBy(F.desc(_HANDED_OVER), *self.order)
-        return _with_hand_over(sliced, handed, over(in_slice, include_current))
+        return _over_own_rows(_with_hand_over(sliced, handed), over(in_slice, include_current))
 
     def apply(
         self,
@@ -173,13 +175,13 @@ class Slices:
         The few rows near the ends of their slices are computed together, in a further group.
         """
         if not self.cuts:
-            return compute(rows, self)
+            return compute(self._dealt(rows, self.key), type(self)(self.key, self.order))
         in_slice = Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)
         counted = F.count_if(~F.col("_out"))
         so_far = counted.over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
         in_all = counted.over(_whole(in_slice))
         placed = (
-            self._with_slice(rows)
+            self._dealt(self._with_slice(rows), [*self.key, _SLICE])
             .withColumn("_out", left_out(in_slice) | ~self._is_cut())
             .withColumns({"_before": so_far - 1, "_after": in_all - so_far})
         )
@@ -188,7 +190,7 @@ class Slices:
         home = F.struct(F.col(_SLICE), at_end.alias(_HANDED_OVER))
         seams = F.struct(F.lit(-1).alias(_SLICE), (~at_end).alias(_HANDED_OVER))
         groups = F.when(near_end, F.array(home, seams)).otherwise(F.array(home))
-        regrouped = placed.select(*rows.columns, F.inline(groups))
+        regrouped = self._dealt(placed.select(*rows.columns, F.inline(groups)), [*self.key, _SLICE])
         computed = compute(regrouped, type(self)([*self.key, _SLICE], self.order))
         return computed.where(~F.col(_HANDED_OVER)).drop(_SLICE, _HANDED_OVER)
 
@@ -235,6 +237,10 @@ class Slices:
             runs = _joined_runs(grouped.where(at_end | is_long), series)
         return runs.where(is_long).select(*series, "value", "rows", "first", "last", "next")
 
+    def _dealt(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The shuffle that a window over `group` needs anyway, into tasks of a bounded size."""
+        return rows.repartition(self.tasks, *group) if self.tasks and group else rows
+
     def _is_cut(self) -> Column:
         return _key_hash(self.key).isin(sorted({cut["_key"] for cut in self.cuts}))
 
@@ -300,14 +306,12 @@ def _sorted(names: Sequence[str], descending: bool) -> list[Column]:
     return [F.desc(name) if descending else F.asc(name) for name in names]
 
 
-def _with_hand_over(
-    sliced: DataFrame, handed: DataFrame, columns: Mapping[str, Column]
-) -> DataFrame:
+def _with_hand_over(sliced: DataFrame, handed: DataFrame) -> DataFrame:
+    """The rows of each slice and, marked as such, those handed to it."""
+    own = sliced.withColumn(_HANDED_OVER, F.lit(False))
+    return own.unionByName(handed.withColumn(_HANDED_OVER, F.lit(True)), allowMissingColumns=True)
+
+
+def _over_own_rows(both: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Compute window columns over each slice and the rows handed to it, then drop the latter."""
-    return (
-        sliced.withColumn(_HANDED_OVER, F.lit(False))
-        .unionByName(handed.withColumn(_HANDED_OVER, F.lit(True)), allowMissingColumns=True)
-        .withColumns(dict(columns))
-        .where(~F.col(_HANDED_OVER))
-        .drop(_SLICE, _HANDED_OVER)
-    )
+    return both.withColumns(dict(columns)).where(~F.col(_HANDED_OVER)).drop(_SLICE, _HANDED_OVER)
