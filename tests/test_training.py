@@ -356,6 +356,23 @@ def test_an_epoch_shuffles_a_few_states_however_many_shards_there_are(spark, mon
     assert 0 < max(sent) <= 16
 
 
+def test_no_core_is_left_to_finish_an_epoch_alone(spark, monkeypatch):
+    baseline, tasks = valid_readings(gaussian_baseline(spark, 720)), []
+
+    def counting(rows, task):
+        per_task = rows.groupBy(F.spark_partition_id()).count()
+        tasks[:] = [count for _, count in sorted(rows_of(per_task))]
+        return sum_vectors(rows, task)
+
+    monkeypatch.setattr(lstm, "sum_vectors", counting)
+    eighty_shards = lstm.LstmSettings(hidden=2, epochs=1, batch_size=8, steps_per_average=1)
+    lstm.fit_lstm_autoencoder(lstm.prepare_windows(baseline), fit_scaler(baseline), eighty_shards)
+    cores = np.zeros(spark.sparkContext.defaultParallelism)
+    for shards in tasks:
+        cores[cores.argmin()] += shards
+    assert cores.sum() > 70 and cores.max() <= 1.1 * cores.mean()
+
+
 def test_sums_within_tasks_do_not_depend_on_the_tasks(spark):
     vectors = np.random.default_rng(0).normal(size=(60, 5)) * [1e-9, 1e-3, 1, 300, np.nan]
 
